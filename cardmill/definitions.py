@@ -31,8 +31,7 @@ READINGS = {
     ),
     "time": (
         f"CASE WHEN regexp_full_match($strip(@), '{_TIME}') AND $strip(@) NOT LIKE '0000%' "
-        r"THEN try_cast(rpad(regexp_extract($strip(@), '^.{10}(.\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?'), 26, ' ') "
-        "AS TIMESTAMP) END"
+        r"THEN try_cast(regexp_extract($strip(@), '^.{10}(.\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?') AS TIMESTAMP) END"
     ),
     "strip": f"regexp_replace(@, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')",
 }
