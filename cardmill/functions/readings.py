@@ -2,10 +2,11 @@
 
 Each reading ignores surrounding white space, judges a value on its own and gives null where the text
 is unreadable; none raises, with ANSI mode on or off. Spark's casts alone are too generous for money
-(`NaN`, `1d`) and for times (a bare year), so a pattern decides what is handed to them.
+(`NaN`, `1d`) and for times (a bare year), so a pattern decides what is handed to them. Capturing costs
+more than casting, so text of the usual shape is handed over as it is.
 """
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,38 +22,28 @@ _NUMBER = r"([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+)"
 # The empty second group records that seconds were present: only then may a zone follow.
 _TIME = r"((?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?())?)?)(?:\2(?:Z|[+-]\d\d:\d\d))?"
 
-
-def _literal(text: Column, pattern: str) -> Column:
-    """The first group of `pattern` if it matches the whole padded text, else null."""
-    return F.nullif(F.regexp_extract(text, rf"\A{_PADDING}{pattern}{_PADDING}\z", 1), F.lit(""))
+# The usual, unpadded shape of each.
+_PLAIN_INTEGER = r"\A\d++\z"
+_PLAIN_NUMBER = r"\A-?\d++\.?\d*+\z"
+_PLAIN_TIME = r"\A[12]\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 
 
 def strict_integer(text: Column) -> Column:
     """An optional sign and digits, within 64 bits: `007` is 7 and `7.0` is unreadable."""
-    return _literal(text, _INTEGER).try_cast("bigint")
+    return _literal(text, _PLAIN_INTEGER, _INTEGER).try_cast("bigint")
 
 
 def lenient_integer(text: Column) -> Column:
     """Any number whose exact value is whole and within 64 bits: `7`, `7.0` and `0.7e1` are all 7."""
-    return F.coalesce(strict_integer(text), _whole_number(text))
-
-
-def _whole_number(text: Column) -> Column:
-    """Read through a decimal, because ids beyond 2**53 would lose digits in a double.
-
-    A value is whole exactly if taking the nearest integer leaves its significant digits as they were.
-    """
-    literal = _literal(text, _NUMBER)
-    magnitude = F.abs(literal.try_cast("double"))
-    nearest = F.when(magnitude < 1, 0).otherwise(literal.try_cast("decimal(19,0)").try_cast("bigint"))
-    significant = F.btrim(F.regexp_replace(literal, r"[eE].*|\.", ""), F.lit("+-0"))
-    return F.when(F.btrim(nearest.cast("string"), F.lit("-0")) == significant, nearest)
+    whole = F.get(F.transform(_matches(text, _NUMBER), _if_whole), 0)
+    return F.coalesce(F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")), whole)
 
 
 def number(text: Column) -> Column:
     """A decimal literal with an optional exponent that is finite as a double."""
-    value = _literal(text, _NUMBER).try_cast("double")
-    return F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
+    value = F.array(_literal(text, _PLAIN_NUMBER, _NUMBER).try_cast("double"))
+    # A comparison would name the value twice, and Spark would then parse it twice.
+    return F.get(F.array_remove(F.array_remove(value, math.inf), -math.inf), 0)
 
 
 def money(text: Column) -> Column:
@@ -62,7 +53,7 @@ def money(text: Column) -> Column:
 
 def instant(text: Column) -> Column:
     """An ISO date with an optional time, cut to microseconds. A zone suffix is dropped, not applied."""
-    return _literal(text, _TIME).try_cast("timestamp_ntz")
+    return _literal(text, _PLAIN_TIME, _TIME).try_cast("timestamp_ntz")
 
 
 def flag(text: Column) -> Column:
@@ -73,3 +64,24 @@ def flag(text: Column) -> Column:
 def truthy(text: Column) -> Column:
     """False only for a zero or the word `false`; all else, null and `no` included, is true."""
     return ~(number(text).eqNullSafe(0.0) | normalize(text).eqNullSafe("false"))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """An array that holds the first group of `pattern` if it matches the whole padded text."""
+    return F.regexp_extract_all(text, F.lit(rf"\A{_PADDING}{pattern}{_PADDING}\z"))
+
+
+def _literal(text: Column, plain: str, pattern: str) -> Column:
+    """What to hand to the cast: the text itself, the part of it that `pattern` captures, or null."""
+    return F.when(text.rlike(plain), text).otherwise(F.get(_matches(text, pattern), 0))
+
+
+def _if_whole(literal: Column) -> Column:
+    """Read through a decimal, because ids beyond 2**53 would lose digits in a double.
+
+    A value is whole exactly if taking the nearest integer leaves its significant digits as they were.
+    """
+    is_tiny = F.abs(literal.try_cast("double")) < 1
+    nearest = F.when(is_tiny, 0).otherwise(literal.try_cast("decimal(19,0)").try_cast("bigint"))
+    significant = F.btrim(F.regexp_replace(literal, r"[eE].*|\.", ""), F.lit("+-0"))
+    return F.when(F.btrim(nearest.cast("string"), F.lit("-0")) == significant, nearest)

@@ -10,14 +10,21 @@ WHITE_SPACE = (
 )
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, even if it holds dots or backticks, as delivered headers may."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks, as delivered headers may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def strip(text: Column) -> Column:
     """Remove surrounding white space, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most values begin and end with a visible ASCII character, which is far cheaper to see.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize(text: Column) -> Column:

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from cardmill.functions.readings import instant
 from cardmill.functions.text import strip
 
-MICROS_PER_SECOND = 1_000_000
-
 # Non-ISO date layouts that senders have declared, by name.
 DECLARED_LAYOUTS = {"month_first": "MM/DD/YYYY", "day_first": "DD.MM.YYYY"}
 
@@ -20,16 +18,6 @@ def moment(value: datetime) -> Column:
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def micros(span: timedelta) -> int:
-    """A length of time in microseconds."""
-    return span // timedelta(microseconds=1)
-
-
-def micros_since(time: Column, origin: datetime = datetime.min) -> Column:
-    """Exact microseconds from `origin` to `time`; never negative from the default origin."""
-    return ((time - moment(origin)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
-
-
 def periods_since(time: Column, period: timedelta, origin: datetime = datetime.min) -> Column:
     """The number of whole periods from `origin` up to a `time` that is not before it."""
     return F.call_function("div", time - moment(origin), F.lit(period))

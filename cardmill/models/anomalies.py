@@ -1,17 +1,21 @@
 """How unusual each transaction is for its own card, learned without labels.
 
-A card's habits are counts and sums over its *other* transactions, so an outlier cannot excuse itself.
-They are blended with the habits of all cards, which is all that a new card, or a transaction without a
-sender, is judged by. Each surprise is a negative log-likelihood in nats, so the three add up to a score.
+Each surprise is the negative logarithm of the chance that the card does something at least this rare, so
+the three are on one scale and add up to a score (Fisher's method). A new payee, say, is no surprise from a
+card that always pays new ones. A card's habits of amount and hour come from its *other* transactions, so an
+outlier cannot excuse itself, and are blended with those of all cards, which is all there is to go by for a
+new card or a transaction without a sender.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.operators.joins import lookup
 from cardmill.workspace import checkpoint_measuring
 
-# The habits of all cards weigh as much as this many of a card's own transactions.
+# What is assumed about a card weighs as much as this many of its own transactions.
 PRIOR_TRANSACTIONS = 5.0
 HOURS_PER_BAND = 3
 BANDS = range(24 // HOURS_PER_BAND)
@@ -20,48 +24,63 @@ MIN_VARIANCE = 0.01
 
 
 def transaction_anomaly_scores(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """Each transaction's surprise in amount, hour and payee, their sum, and which of them weighs most."""
-    amount, size, band = F.col("TransactionAmount"), F.col("size"), F.col("band")
-    tallies = {
-        "sent": F.count("*"),
-        "size_sum": F.sum(size),
-        "square_sum": F.sum(size * size),
-        **{f"band{index}": F.count_if(band == index) for index in BANDS},
-    }
+    """Each transaction with its card and owner, its surprise in amount, hour and payee, and their sum."""
+    amount, size = F.col("TransactionAmount"), F.col("size")
+    habits = {"size": size, "square": size * size, **{f"band{n}": (F.col("band") == n).cast("int") for n in BANDS}}
     rows, overall = checkpoint_measuring(
         transactions.select(
             F.col("TransactionID").alias("transaction_id"),
             F.col("FromCardID").alias("card_id"),
-            # Wrapped so that "no payee", as in a withdrawal, is a payee that joins like any other.
+            # Wrapped so that having no payee, as in a withdrawal, joins like any other payee.
             F.struct("ToCardID").alias("payee"),
             (F.signum(amount) * F.log1p(F.abs(amount))).alias("size"),
             (F.hour("TransactionTimestamp") / HOURS_PER_BAND).cast("int").alias("band"),
         ),
-        **tallies,
+        **{name: F.zeroifnull(F.avg(value)) for name, value in habits.items()},
     )
-    total = max(overall["sent"], 1)
+    totals = (F.sum(value).alias(f"total_{name}") for name, value in habits.items())
     owners = cards.select(F.col("CardID").alias("card_id"), F.col("UserID").alias("user_id"))
-    habits = rows.groupBy("card_id").agg(*(tally.alias(name) for name, tally in tallies.items()))
-    pairs = rows.groupBy("card_id", "payee").agg(F.count("*").alias("paid"))
-    payees = rows.groupBy("payee").agg((F.count("*") / total).alias("payee_share"))
-    compared = lookup(rows, habits.join(owners, "card_id", "left"), "card_id")
-    compared = lookup(lookup(compared, pairs, ["card_id", "payee"]), payees, "payee")
-
-    mean = _usual(F.col("size_sum"), size, F.lit((overall["size_sum"] or 0.0) / total))
-    mean_square = _usual(F.col("square_sum"), size * size, F.lit((overall["square_sum"] or 0.0) / total))
-    variance = F.greatest(mean_square - mean * mean, F.lit(MIN_VARIANCE))
-    in_band = F.get(F.array(*(f"band{index}" for index in BANDS)), band)
-    band_share = F.get(F.lit([overall[f"band{index}"] / total for index in BANDS]), band)
+    per_card = rows.groupBy("card_id").agg(F.count("*").alias("sent"), *totals).join(owners, "card_id", "left")
+    usual = {name: _usual(F.col(f"total_{name}"), value, overall[name]) for name, value in habits.items()}
     surprises = {
-        "amount": F.pow(size - mean, 2) / (2 * variance),
-        "hour": -F.log(_usual(in_band, F.lit(1), band_share)),
-        "payee": -F.log(_usual(F.col("paid"), F.lit(1), F.col("payee_share"))),
+        "amount_surprise": _amount_surprise(usual),
+        "hour_surprise": _hour_surprise(usual),
+        "payee_surprise": F.zeroifnull("payee_surprise"),
     }
-    scored = compared.select("transaction_id", "card_id", "user_id", *(v.alias(f"{name}_surprise") for name, v in surprises.items()))
-    return scored.withColumn("anomaly_score", sum(F.col(f"{name}_surprise") for name in surprises))
+    compared = lookup(lookup(rows, per_card, "card_id"), _payee_surprises(rows), ["card_id", "payee"])
+    return compared.withColumns(surprises).select(
+        "transaction_id", "card_id", "user_id", *surprises, sum(map(F.col, surprises)).alias("anomaly_score")
+    )
 
 
-def _usual(card_total: Column, own_value: Column, overall_mean: Column) -> Column:
-    """The mean of a value over the card's other transactions, drawn towards its mean over all of them."""
+def _usual(card_total: Column, own_value: Column, overall_mean: float) -> Column:
+    """The mean of a value over the card's other transactions, drawn towards its mean over all cards."""
     others = F.zeroifnull(F.col("sent") - 1)
     return (F.zeroifnull(card_total - own_value) + PRIOR_TRANSACTIONS * overall_mean) / (others + PRIOR_TRANSACTIONS)
+
+
+def _amount_surprise(usual: Mapping[str, Column]) -> Column:
+    """Half the squared z-score of the log amount, which is about what a normal tail gives."""
+    variance = F.greatest(usual["square"] - F.pow(usual["size"], 2), F.lit(MIN_VARIANCE))
+    return F.pow(F.col("size") - usual["size"], 2) / (2 * variance)
+
+
+def _hour_surprise(usual: Mapping[str, Column]) -> Column:
+    """From the summed shares of all the bands of the day that are no busier than this one."""
+    shares = F.array(*(usual[f"band{n}"] for n in BANDS))
+    own_share = F.get(shares, "band")
+    no_busier = sum(usual[f"band{n}"] * (usual[f"band{n}"] <= own_share).cast("int") for n in BANDS)
+    return F.abs(F.log(no_busier))
+
+
+def _payee_surprises(rows: DataFrame) -> DataFrame:
+    """From the share of the card's transactions that go to payees whom it pays no more often than this one.
+
+    A card with n transactions has under the square root of 2n distinct counts, so the window stays small.
+    """
+    pairs = rows.groupBy("card_id", "payee").agg(F.count("*").alias("paid"))
+    levels = pairs.groupBy("card_id", "paid").agg(F.sum("paid").alias("sent"))
+    card = Window.partitionBy("card_id")
+    sent, no_more_often = (F.sum("sent").over(w) + PRIOR_TRANSACTIONS for w in (card, card.orderBy("paid")))
+    rated = levels.select("card_id", "paid", F.log(sent / no_more_often).alias("payee_surprise"))
+    return lookup(pairs, rated, ["card_id", "paid"], "inner").drop("paid")

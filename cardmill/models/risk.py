@@ -4,7 +4,6 @@ Both are logistic regressions over a few banded traits. The training rows are fi
 combination of traits, so the solver iterates over a table that stops growing long before the data does.
 """
 
-import json
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -16,6 +15,7 @@ from cardmill.cleaning.verdicts import fraud_verdicts
 from cardmill.cleaning.warehouse import has_status, with_sending_card
 from cardmill.functions.text import normalize
 from cardmill.functions.times import moment
+from cardmill.operators.columns import constant
 from cardmill.policy import COMPLETED, FAILED
 from cardmill.workspace import checkpoint, checkpoint_measuring
 
@@ -80,8 +80,8 @@ def _score_later_rows(rows: DataFrame, label: Column, cutoff: datetime, score_na
 
 def _probability(model: LogisticRegressionModel) -> Column:
     """The model as an expression over sparse `features`, so that only its weights travel to executors."""
-    weights = json.dumps({slot: weight for slot, weight in enumerate(model.coefficients.toArray()) if weight})
-    weight_of = F.from_json(F.lit(weights), "map<string,double>").cast("map<int,double>")
+    weights = {slot: weight for slot, weight in enumerate(model.coefficients.toArray()) if weight}
+    weight_of = constant(weights, "map<string,double>").cast("map<int,double>")
     features = F.unwrap_udt("features")
     terms = F.zip_with(features["indices"], features["values"], lambda slot, n: n * F.zeroifnull(weight_of[slot]))
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)))

@@ -1,12 +1,13 @@
 """Projections over tables whose columns vary from one delivery to the next."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.text import named
+from cardmill.functions.text import named, quoted
 
 Reading = Callable[[Column], Column]
 
@@ -30,9 +31,9 @@ def evaluated_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     doubles the cost of parsing. It cannot push one below a generator, even one that emits a single row.
     """
-    others = [named(name) for name in rows.columns if name not in names]
-    passed = rows.select(*others, F.inline(F.array(F.struct(*map(named, names)))))
-    return passed.select(*map(named, rows.columns))
+    others = [quoted(name) for name in rows.columns if name not in names]
+    passed = rows.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, names))})))")
+    return passed.selectExpr(*map(quoted, rows.columns))
 
 
 def drop_missing_required(rows: DataFrame, required: Iterable[str]) -> DataFrame:
@@ -56,6 +57,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested constant of the given type, such as a small lookup table, sent to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator with one row per record; values are columns or constants.
 

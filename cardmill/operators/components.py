@@ -1,56 +1,88 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of itself and its neighbours hashes lowest. That removes a
-constant share of the nodes whatever the graph's shape, so even one long chain takes a logarithmic number
-of passes, each over fewer edges than the last. Neighbours are only ever aggregated, never listed, so a hub
-costs no more than its edges.
+In each pass every node merges into the lowest-hashing node that it is seen to be connected to. Looking at
+direct neighbours alone already removes a constant share of the nodes, whatever the graph's shape, so even
+one long chain takes a logarithmic number of passes, each over fewer edges than the last. Tasks see further
+than that: they follow all the paths inside each bounded chunk of edges that they hold. A node's edges never
+have to meet in one task, so a hub costs no more than its edges.
 """
 
-from itertools import count
+import sys
+from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import partial
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.operators.joins import lookup
-from cardmill.workspace import checkpoint, checkpoint_measuring
+from cardmill.workspace import checkpoint, temporary_table
 
+# A task holds this many Arrow batches at once: a million edges, at Spark's default batch size.
+BATCHES_PER_CHUNK = 100
 
-def connected_components(links: DataFrame) -> DataFrame:
+# The task function travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Each linked `node` with its `component`, named by its lowest node, and that component's `size`.
 
-    `links` has two columns of node ids. Direction and repeats do not matter; loops and nulls link nothing.
+    `links` has two bigint columns. Direction and repeats do not matter; loops and nulls link nothing.
     """
-    edges, remaining = _distinct_edges(links.toDF("a", "b"))
-    merges = []
-    for attempt in count():
-        merges.append(checkpoint(_merge_targets(edges, attempt)))
-        edges, remaining = _distinct_edges(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]))
-        if not remaining:
-            break
+    links, merges = links.toDF("a", "b"), []
+    with ExitStack() as tables:
+        for seed in count():
+            # A checkpoint would keep Spark's size estimate, which the two joins below cube in every pass.
+            edges = tables.enter_context(temporary_table(links.sparkSession, _distinct_edges(links)))
+            if merges and edges.isEmpty():
+                break
+            merges.append(checkpoint(_merge_targets(edges, seed, batches_per_chunk)))
+            links = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
     # Unwinding from the smallest graph outwards touches the full set of nodes only once.
     members = merges.pop()
     while merges:
-        members = _renamed(merges.pop(), "target", members)
-    members = checkpoint(members)
+        members = checkpoint(_renamed(merges.pop(), "target", members))
     named = members.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(members, named, "target").drop("target")
 
 
-def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
-    edges = links.filter(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    saved, measured = checkpoint_measuring(edges.distinct(), edges=F.count("*"))
-    return saved, measured["edges"]
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    real = links.filter(F.col("a") != F.col("b"))
+    return real.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _merge_targets(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+    """Each `node` with its `target`: the lowest-ranking node that any chunk connects it to."""
+    ranked = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in "ab"))
+    options = ranked.mapInArrow(partial(_connect_chunks, batches_per_chunk), "node long, option long, rank long")
+    return options.groupBy("node").agg(F.min_by("option", "rank").alias("target"))
 
 
-def _merge_targets(edges: DataFrame, attempt: int) -> DataFrame:
-    """Each `node` with its `target`: the lowest-hashing end of all its edges."""
+def _connect_chunks(batches_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every node of each chunk, the lowest-ranking node of its component within that chunk."""
+    while chunk := list(islice(batches, batches_per_chunk)):
+        a, b, a_rank, b_rank = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        ranks = np.concatenate([a_rank, b_rank])[first_seen]
+        by_rank = np.argsort(ranks)
+        lowest = by_rank[_lowest_connected(np.argsort(by_rank)[ends].reshape(2, -1), len(nodes))]
+        yield pa.record_batch({"node": nodes[by_rank], "option": nodes[lowest], "rank": ranks[lowest]})
 
-    def rank(node: str):
-        return F.xxhash64(node, F.lit(attempt))
 
-    lower_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("option"))
-    return ends.groupBy("node").agg(F.min_by("option", rank("option")).alias("target"))
+def _lowest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+    """For each number below `size`, the lowest one that the pairs in the columns of `ends` connect it to."""
+    roots = np.arange(size)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, shortened := roots[roots]):
+            roots = shortened
+        ends = roots[ends]
+    return roots
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def page_rank(
     try:
         for _ in range(iterations):
             by_lane = scores.select("node", "score", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"))
-            inflow = routes.join(by_lane, ["node", "lane"]).groupBy(F.col("target").alias("node"))
+            inflow = routes.join(by_lane.hint("merge"), ["node", "lane"]).groupBy(F.col("target").alias("node"))
             received, measured = checkpoint_measuring(
                 inflow.agg(F.max("lanes").alias("lanes"), F.sum(F.col("score") * F.col("share")).alias("received")),
                 passed_on=F.zeroifnull(F.sum("received")),

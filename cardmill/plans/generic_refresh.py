@@ -41,7 +41,7 @@ def refresh_generic(
     with receive(files, list(feeds.values()), by_key) as delivery:
 
         def load(name: str) -> DataFrame:
-            rows = clean_generic(delivery.table(feeds[name]), delivery.readable_files(feeds[name]))
+            rows = clean_generic(delivery.table(feeds[name]), delivery.files_of(feeds[name]))
             return store_and_export(rows.drop(*FILE_POSITION), folder, name)
 
         def audit() -> None:
@@ -61,8 +61,7 @@ def refresh_generic(
     }
     tables |= for_each(spark, lists, lambda name: store_and_export(lists[name], folder, name))
     if database is not None:
-        for name, rows in tables.items():
-            database.replace_table(name, rows)
+        database.replace_tables(tables)
     return _summarize(tables)
 
 

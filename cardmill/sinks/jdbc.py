@@ -4,9 +4,11 @@ Executors insert the rows in parallel; only the DDL goes through one connection.
 the JVM's default zone, so run the JVMs in UTC.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 from urllib.parse import urlparse
 
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 
 from cardmill.operators.columns import as_rows
 from cardmill.operators.constraints import ForeignKey
-from cardmill.workspace import checkpoint, is_local, locate
+from cardmill.workspace import checkpoint, for_each, is_local, locate
+
+logger = logging.getLogger(__name__)
 
 # The declared type of each Spark type, of all other values, and the widths of bounded text columns.
 DECLARED_TYPES = {"bigint": "BIGINT", "double": "FLOAT", "timestamp_ntz": "DATETIME2", "boolean": "BIT"}
@@ -41,6 +45,9 @@ DIALECTS = {
     },
 }
 
+# How often doubled rows are reloaded before a broken key counts as a fault in the data.
+MAX_REPAIRS = 2
+
 # The class of SQL states that mean a constraint was violated.
 _INTEGRITY_VIOLATION = "23"
 
@@ -78,28 +85,29 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
         return cls(spark, f"jdbc:derby:{home}/bank;create=true")
 
-    def replace_table(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> None:
-        """Drop, recreate and fill a table. The first of `keys` is its primary key and the rest are unique.
+    def replace_tables(self, tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] | None = None) -> None:
+        """Drop, recreate and fill each table. The first of its `keys` is primary and the rest are unique.
 
-        Keys are declared after the load, which builds each index in one sort. It also lets a task that is
-        rerun after its commit finish; the rows that it doubled are then deleted and loaded again.
+        If one table fails, the others are still loaded before its error is raised. Tables are filled side by
+        side, but DDL runs one table at a time, because concurrent DDL deadlocks on a database's catalog.
         """
-        dialect = DIALECTS.get(self.url.split(":")[1], {})
-        columns = ", ".join(
-            f"{_quoted(column)} {dialect.get(declared, declared)}{' NOT NULL' if column in keys else ''}"
-            for column, declared in declared_types(rows).items()
-        )
-        self.execute([*self._statements_to_drop(name), f"CREATE TABLE {_quoted(name)} ({columns})"])
-        self.insert(name, rows)
-        constraints = [
-            f"ALTER TABLE {_quoted(name)} ADD CONSTRAINT "
-            + (f"{_quoted(f'UQ_{name}_{key}')} UNIQUE" if index else f"{_quoted(f'PK_{name}')} PRIMARY KEY")
-            + f" ({_quoted(key)})"
-            for index, key in enumerate(keys)
-        ]
-        if not self._try_constraints(constraints):
-            self._reload_repeated(name, rows, keys[0])
-            self.execute(constraints)
+        keys, failures = keys or {}, {}
+
+        def attempt(step: Callable[[str, DataFrame, Sequence[str]], None], name: str) -> None:
+            try:
+                if name not in failures:
+                    step(name, tables[name], keys.get(name, ()))
+            except Exception as error:
+                logger.exception("Could not load table %s.", name)
+                failures[name] = error
+
+        for name in tables:
+            attempt(self._recreate, name)
+        for_each(self.spark, tables, partial(attempt, lambda name, rows, _: self.insert(name, rows)))
+        for name in tables:
+            attempt(self._declare_keys, name)
+        if failures:
+            raise next(iter(failures.values()))
 
     def declare_foreign_keys(self, keys: Iterable[ForeignKey]) -> bool:
         """Declare all of the keys or, if an orphan breaks one, none; tell which happened."""
@@ -126,8 +134,10 @@ class Database:
 
     def column_counts(self, name: str, types: Mapping[str, str]) -> DataFrame:
         """A row per column with its declared type, and the rows and nulls that the database counts."""
-        filled = (f"SUM(CASE WHEN {_quoted(c)} IS NULL THEN CAST(1 AS BIGINT) END) AS n{i}" for i, c in enumerate(types))
-        counts = self._select(", ".join(["SUM(CAST(1 AS BIGINT)) AS total", *filled]), name)
+        # COUNT is limited to 32 bits in some databases.
+        one = "CAST(1 AS BIGINT)"
+        nulls = (f"SUM(CASE WHEN {_quoted(column)} IS NULL THEN {one} END) AS n{i}" for i, column in enumerate(types))
+        counts = self._select(", ".join([f"SUM({one}) AS total", *nulls]), name)
         report = (
             {
                 "table_name": name,
@@ -150,6 +160,31 @@ class Database:
         query = f"(SELECT {columns} FROM {_quoted(name)}) summary"
         return self.spark.read.jdbc(self.url, query, properties=dict(self.properties))
 
+    def _recreate(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        dialect = DIALECTS.get(self.url.split(":")[1], {})
+        columns = ", ".join(
+            f"{_quoted(column)} {dialect.get(declared, declared)}{' NOT NULL' if column in keys else ''}"
+            for column, declared in declared_types(rows).items()
+        )
+        self.execute([*self._statements_to_drop(name), f"CREATE TABLE {_quoted(name)} ({columns})"])
+
+    def _declare_keys(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Declaring keys after the load builds each index in one sort.
+
+        It also lets a task finish that is rerun after its commit, when its executor was lost. The rows that
+        it doubled then break the primary key here, and are deleted and loaded again.
+        """
+        kinds = [(f"PK_{name}", "PRIMARY KEY"), *((f"UQ_{name}_{key}", "UNIQUE") for key in keys[1:])]
+        constraints = [
+            f"ALTER TABLE {_quoted(name)} ADD CONSTRAINT {_quoted(constraint)} {kind} ({_quoted(key)})"
+            for key, (constraint, kind) in zip(keys, kinds)
+        ]
+        for _ in range(MAX_REPAIRS):
+            if self._try_constraints(constraints):
+                return
+            self._reload_repeated(name, rows, keys[0])
+        self.execute(constraints)
+
     def _try_constraints(self, statements: Iterable[str]) -> bool:
         try:
             self.execute(statements)

@@ -3,7 +3,6 @@
 Every file is decoded by its own header, so reordered, padded, absent and extra columns line up by name.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,9 +12,10 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.functions.text import strip
+from cardmill.functions.text import quoted, strip
+from cardmill.operators.columns import constant
 from cardmill.sources.column_map import Feed
-from cardmill.sources.landing import READABLE, inspect_files, split_records
+from cardmill.sources.landing import inspect_files, split_records
 from cardmill.sources.tables import FILE_POSITION, ROW_POSITION
 from cardmill.workspace import temporary_table
 
@@ -47,7 +47,7 @@ def inspect_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     for feed in feeds:
         if feed.file_name is not None:
             by_file[feed.file_name].append(asdict(feed))
-    expected = F.try_element_at(F.from_json(F.lit(json.dumps(by_file)), _FEEDS_BY_FILE), "file_name")
+    expected = F.try_element_at(constant(by_file, _FEEDS_BY_FILE), "file_name")
     return inspect_files(files.filter(F.col("file_name").isin(list(by_file))).select("*", F.inline(expected)))
 
 
@@ -73,7 +73,8 @@ def scan_feed(
     `carried` names findings of `inspect_files` to repeat on every record.
     """
     named = _with_names(inspect_feeds(files, [feed]), rule)
-    return _decoded_records(named, {name: name for name in columns}, carried)
+    records = _records(named, {feed.table_id: columns}, carried)
+    return records.selectExpr(*FILE_POSITION, *carried, *_picked_fields(columns))
 
 
 class Delivery:
@@ -81,44 +82,38 @@ class Delivery:
 
     def __init__(self, files: DataFrame, feeds: Sequence[Feed]):
         self.files = files
-        self.feeds = feeds
-        self._names_by_table = self._find_names()
+        self._found = _decoded_names(files, feeds)
+        self._wanted = {feed.table_id: self._names_with_columns(feed) for feed in feeds}
+        self._records = _records(files, self._wanted)
 
     def has_records_for(self, feed: Feed) -> bool:
         """Whether any of a feed's files is readable, if only as a header."""
-        return feed.table_id in self._names_by_table
+        return feed.table_id in self._found
 
-    def readable_files(self, feed: Feed) -> DataFrame:
-        """The inspected files that give a feed its records."""
-        return self.files.filter((F.col("table_id") == feed.table_id) & (F.col("state") == READABLE))
+    def files_of(self, feed: Feed) -> DataFrame:
+        """The inspected files of one feed."""
+        return self.files.filter(F.col("table_id") == feed.table_id)
 
     def table(self, feed: Feed) -> DataFrame:
         """A feed's records as text, with their file order and every column that any of its files has.
 
         A feed without a readable file gives an empty table with its mapped columns.
         """
-        files = self.readable_files(feed)
-        found = self._names_by_table.get(feed.table_id) or feed.mapped_columns
-        mapped = [name for name in feed.mapped_columns if name in found]
-        unmapped = [name for name in found if name not in mapped]
-        names = _column_names([*mapped, *unmapped[:MAX_UNMAPPED_COLUMNS]], ["id", *feed.mapped_columns])
-        return _decoded_records(files, names, keep_others=len(unmapped) > MAX_UNMAPPED_COLUMNS)
-
-    def _find_names(self) -> dict[str, list[str]]:
-        """Each table's decoded names, most common first, and no more than it takes to see an overflow."""
-        enough = max((len(feed.codes) for feed in self.feeds), default=0) + MAX_UNMAPPED_COLUMNS + 1
-        fields = self.files.select("table_id", "codes", F.posexplode("names").alias("place", "name"))
-        names = fields.groupBy("table_id", "name").agg(
-            F.bool_or(F.array_contains(F.map_values("codes"), F.col("name"))).alias("mapped"),
-            F.count("*").alias("files"),
-            F.min("place").alias("place"),
+        wanted = self._wanted[feed.table_id]
+        records = self._records.filter(F.col("table_id") == feed.table_id)
+        columns = [*FILE_POSITION, *_picked_fields(_column_names(wanted, ["id", *feed.mapped_columns]))]
+        if len(self._found.get(feed.table_id, ())) <= len(wanted):
+            return records.selectExpr(*columns)
+        pairs = F.arrays_zip(F.col("names").alias("name"), F.col("fields").alias("value"))
+        others = F.filter(pairs, lambda pair: ~F.array_contains(constant(wanted, "array<string>"), pair["name"]))
+        return records.withColumn(OTHER_FIELDS, F.nullif(F.to_json(others), F.lit("[]"))).selectExpr(
+            *columns, OTHER_FIELDS
         )
-        by_use = Window.partitionBy("table_id").orderBy(F.desc("mapped"), F.desc("files"), "place", "name")
-        ranked = names.withColumn("rank", F.row_number().over(by_use)).filter(F.col("rank") <= enough)
-        found = defaultdict(list)
-        for row in sorted(ranked.collect(), key=lambda row: row.rank):
-            found[row.table_id].append(row.name)
-        return found
+
+    def _names_with_columns(self, feed: Feed) -> list[str]:
+        found = self._found.get(feed.table_id, feed.mapped_columns)
+        mapped = [name for name in feed.mapped_columns if name in found]
+        return mapped + [name for name in found if name not in mapped][:MAX_UNMAPPED_COLUMNS]
 
 
 @contextmanager
@@ -133,7 +128,24 @@ def _with_names(inspected: DataFrame, rule: DecodingRule) -> DataFrame:
     return inspected.withColumn("names", F.transform("header", rule))
 
 
-def _column_names(decoded: Sequence[str], expected: Sequence[str]) -> dict[str, str]:
+def _decoded_names(named: DataFrame, feeds: Sequence[Feed]) -> dict[str, list[str]]:
+    """Each table's decoded names, most common first, and no more than it takes to see an overflow."""
+    enough = max((len(feed.codes) for feed in feeds), default=0) + MAX_UNMAPPED_COLUMNS + 1
+    fields = named.select("table_id", "codes", F.posexplode("names").alias("place", "name"))
+    names = fields.groupBy("table_id", "name").agg(
+        F.bool_or(F.array_contains(F.map_values("codes"), F.col("name"))).alias("mapped"),
+        F.count("*").alias("files"),
+        F.min("place").alias("place"),
+    )
+    by_use = Window.partitionBy("table_id").orderBy(F.desc("mapped"), F.desc("files"), "place", "name")
+    ranked = names.withColumn("rank", F.row_number().over(by_use)).filter(F.col("rank") <= enough)
+    found = defaultdict(list)
+    for row in sorted(ranked.collect(), key=lambda row: row.rank):
+        found[row.table_id].append(row.name)
+    return dict(found)
+
+
+def _column_names(decoded: Sequence[str], expected: Sequence[str]) -> list[str]:
     """A column name for each decoded name.
 
     Spark ignores case in names, so `ID` beside `id`, or a name that this library uses for itself, gets a
@@ -141,26 +153,25 @@ def _column_names(decoded: Sequence[str], expected: Sequence[str]) -> dict[str,
     """
     taken = {*FILE_POSITION, *ROW_POSITION, OTHER_FIELDS}
     spelling = {name.lower(): name for name in expected}
-    names = {}
+    names = []
     for name in decoded:
         stem = f"column{name}" if not name or name.startswith("_") else name
         options = chain([stem], (f"{stem}_{number}" for number in count(2)))
         free = (option for option in options if option.lower() not in taken)
-        names[name] = next(option for option in free if spelling.get(option.lower(), option) == option)
-        taken.add(names[name].lower())
+        names.append(next(option for option in free if spelling.get(option.lower(), option) == option))
+        taken.add(names[-1].lower())
     return names
 
 
-def _decoded_records(
-    named: DataFrame, columns: Mapping[str, str], carried: Sequence[str] = (), keep_others: bool = False
-) -> DataFrame:
-    """Pick each decoded name's field out of every record; of two equal names the left one counts."""
-    wanted = F.lit(list(columns)).cast("array<string>")
-    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    records = split_records(named.withColumn("places", places), "names", "places", *carried)
-    picked = [F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(columns.values())]
-    if keep_others:
-        pairs = F.arrays_zip(F.col("names").alias("name"), F.col("fields").alias("value"))
-        others = F.filter(pairs, lambda pair: ~F.array_contains(wanted, pair["name"]))
-        picked.append(F.nullif(F.to_json(others), F.lit("[]")).alias(OTHER_FIELDS))
-    return records.select(*FILE_POSITION, *carried, *picked)
+def _records(named: DataFrame, wanted: Mapping[str, Sequence[str]], carried: Sequence[str] = ()) -> DataFrame:
+    """All records, each with the `places` in its file of the names wanted for its table id.
+
+    Of two equal names the left one counts.
+    """
+    names = F.try_element_at(constant(wanted, "map<string,array<string>>"), "table_id")
+    places = F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return split_records(named.withColumn("places", places), "table_id", "names", "places", *carried)
+
+
+def _picked_fields(columns: Sequence[str]) -> list[str]:
+    return [f"get(fields, places[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)]

@@ -41,7 +41,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     without_mark = F.when(as_utf8.startswith(BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2))).otherwise(as_utf8)
     text = F.when(F.col("encoding") == UTF_8, without_mark).otherwise(F.decode("content", LATIN_1))
     # With each closed quoted field reduced to a letter, lines are records and commas are separators.
-    lines = F.regexp_extract_all(F.regexp_replace("text", _QUOTED_AT_FIELD_START, "q"), F.lit(r"[^\r\n]++"), 0)
+    outline = F.replace(F.regexp_replace("text", _QUOTED_AT_FIELD_START, "q"), F.lit("\r"), F.lit("\n"))
+    lines = F.array_remove(F.split(outline, "\n"), "")
     header_commas = _comma_count(F.get("_lines", 0))
     offending = F.transform("_lines", lambda line: _opens_quote(line) | (_comma_count(line) > header_commas))
     state = (

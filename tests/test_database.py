@@ -47,7 +47,7 @@ def test_rows_of_a_task_that_ran_twice_are_loaded_once(spark, database, monkeypa
         insert(self, name, batch.union(batch.filter("id < 30")))
 
     monkeypatch.setattr(Database, "insert", insert_with_a_rerun)
-    database.replace_table("Numbers", rows, ["id"])
+    database.replace_tables({"Numbers": rows}, {"Numbers": ["id"]})
     assert rows_of(database.read("Numbers")) == rows_of(rows)
 
 
