@@ -48,9 +48,9 @@ def approx_heavy_cards(transactions: DataFrame, share: float = 0.01) -> DataFram
     """Per side, every card with `share` of the transactions or more, and none with under half of that.
 
     A frequent-items sketch finds them in one pass without grouping by card. It tracks enough cards to be
-    off by under a tenth of `share`, and the cut lies midway between the two bounds.
+    off by under a fifth of `share`, and the cut lies midway between the two bounds.
     """
-    most_possible, tracked = int(2 / share), int(40 / share)
+    most_possible, tracked = int(2 / share), int(15 / share)
     sides = (
         {
             "side": side,

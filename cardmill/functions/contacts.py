@@ -1,7 +1,6 @@
 """Email and phone checks, each in a strict and a loose form. Null fails all four."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # The shapes of an email address: the strict one as a regular expression, the loose one for LIKE.
 EMAIL_PATTERN = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"

@@ -23,7 +23,8 @@ def daily_volume_forecast(summary: DataFrame, first_day: date, last_day: date, h
     lines = history.groupBy("weekday").agg(
         F.avg(volume).alias("level"), F.avg("index").alias("centre"), F.regr_slope(volume, "index").alias("slope")
     )
-    predicted = F.col("level") + F.zeroifnull("slope") * (F.col("index") - F.col("centre"))
-    return calendar.filter(F.col("index") >= known_days).join(lines, "weekday", "left").select(
-        F.col("TransactionDate").alias("forecast_day"), F.greatest(predicted, F.lit(0.0)).alias("predicted_transactions")
+    on_line = F.col("level") + F.zeroifnull("slope") * (F.col("index") - F.col("centre"))
+    ahead = calendar.filter(F.col("index") >= known_days).join(lines, "weekday", "left")
+    return ahead.select(
+        F.col("TransactionDate").alias("forecast_day"), F.greatest(on_line, F.lit(0.0)).alias("predicted_transactions")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardmill.cleaning.warehouse import has_status, is_error_log
 from cardmill.operators.joins import lookup
 from cardmill.policy import FAILED
-from cardmill.workspace import checkpoint, checkpoint_measuring
+from cardmill.workspace import checkpoint_measuring
 
 NUMBER, WILDCARD = "<n>", "<*>"
 
@@ -36,8 +36,14 @@ def log_message_templates(
     )
     support = max(min_entries, min_share * measured["entries"])
     templates = _templates(entries.dropna(subset="shape").groupBy("shape").count(), support)
-    per_transaction = lookup(entries, templates, "shape").groupBy("template", "transaction_id", "failed").agg(
-        F.count("*").alias("entries"), F.count_if("is_error").alias("errors"), F.min("LogEntryID").alias("example")
+    per_transaction = (
+        lookup(entries, templates, "shape")
+        .groupBy("template", "transaction_id", "failed")
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if("is_error").alias("errors"),
+            F.min("LogEntryID").alias("example"),
+        )
     )
     return per_transaction.groupBy("template").agg(
         F.sum("entries").alias("log_count"),
@@ -57,14 +63,20 @@ def _shape(message: Column) -> Column:
 
 
 def _templates(shapes: DataFrame, support: float) -> DataFrame:
-    """Each distinct `shape` with its `template`, in which every run of rare words is one wildcard."""
+    """Each distinct `shape` with its `template`, in which every run of rare words is one wildcard.
+
+    Words travel with a hash of their shape rather than a copy of it. Shapes that collide would only learn of
+    more frequent words than they hold, which changes no template.
+    """
     words = F.split("shape", " ")
-    uses = shapes.select(F.xxhash64("shape").alias("shape_key"), "count", F.explode(F.array_distinct(words)).alias("word"))
+    keyed = shapes.withColumn("shape_key", F.xxhash64("shape"))
+    uses = keyed.select("shape_key", "count", F.explode(F.array_distinct(words)).alias("word"))
     frequent = uses.groupBy("word").agg(F.sum("count").alias("entries")).filter(F.col("entries") >= support)
-    # Words travel with a hash rather than a copy of their text. Colliding shapes would only share more
-    # frequent words, which changes no template.
     fixed = lookup(uses, frequent, "word", "left_semi").groupBy("shape_key").agg(F.collect_set("word").alias("fixed"))
-    kept = F.transform(words, lambda word: F.when(F.array_contains("fixed", word) | (word == ""), word).otherwise(WILDCARD))
-    template = F.regexp_replace(F.array_join(kept, " "), rf"\Q{WILDCARD}\E(?: \Q{WILDCARD}\E)++", WILDCARD)
-    keyed = shapes.withColumn("shape_key", F.xxhash64("shape"))
+
+    def kept(word: Column) -> Column:
+        return F.when(F.array_contains("fixed", word) | (word == ""), word).otherwise(WILDCARD)
+
+    wildcard_run = rf"\Q{WILDCARD}\E(?: \Q{WILDCARD}\E)++"
+    template = F.regexp_replace(F.array_join(F.transform(words, kept), " "), wildcard_run, WILDCARD)
     return keyed.join(fixed, "shape_key", "left").select("shape", template.alias("template"))

@@ -57,6 +57,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 
 
+def sort_key(names: Sequence[str]) -> Column:
+    """One value that sorts as these columns do; a struct only if need be, since it is slower to aggregate."""
+    return F.struct(*names) if names[1:] else F.col(names[0])
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested constant of the given type, such as a small lookup table, sent to the JVM in one piece."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

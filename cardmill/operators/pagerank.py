@@ -58,5 +58,5 @@ def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         "target",
         (F.col("weight") / F.col("sent")).alias("share"),
     )
-    loops = nodes.select("node", F.lit(1).alias("lane"), F.col("node").alias("target"), F.lit(0.0).alias("share"), "lanes")
+    loops = nodes.drop("sent").withColumns({"lane": F.lit(1), "target": F.col("node"), "share": F.lit(0.0)})
     return loops.unionByName(shares, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardmill.operators.columns import as_rows
 from cardmill.operators.joins import lookup
 from cardmill.operators.ordered import with_previous
-from cardmill.workspace import checkpoint, checkpoint_measuring
+from cardmill.workspace import checkpoint_measuring
 
 # Shortcuts cost a join over all moves per pass, so they start only once a search proves this long.
 PASSES_BEFORE_SHORTCUTS = 20
@@ -61,7 +61,7 @@ def _shortcuts(moves: DataFrame) -> Iterator[DataFrame]:
     sides = as_rows([{"place": F.col("source"), "arrives": False}, {"place": F.col("node"), "arrives": True}])
     arriving_move = F.when(F.col("arrives"), F.col("move"))
     events = with_previous(moves.select("*", sides), ["place"], ["at", "arrives", "move"], arriving_move, "feeder")
-    single = events.filter(~F.col("arrives")).select("move", "node", "at", "source", F.col("at").alias("departs"), "feeder")
+    single = events.filter(~F.col("arrives")).drop("place", "arrives").withColumn("departs", F.col("at"))
     paths = single
     while True:
         endings = paths.select("move", "node", "at", F.col("feeder").alias("via")).dropna(subset="via")

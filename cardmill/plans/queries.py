@@ -11,8 +11,6 @@ from cardmill.sources.decoding import by_suffix, inspect_feeds, scan_feed
 from cardmill.sources.tables import EXTRACT_COLUMNS
 from cardmill.workspace import for_each
 
-JDBC_URL_SETTING = "spark.cardmill.jdbcUrl"
-
 
 def ingest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store the six known extracts; return each file's outcome."""
@@ -72,8 +70,8 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six cleaned tables into `spark.cardmill.jdbcUrl`, else into an in-process database."""
     data = Snapshot(spark, data_dir)
-    destination, url = data.destination("load_database_tables"), spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(spark, url) if url else Database.embedded(spark, f"{destination}/database")
+    destination = data.destination("load_database_tables")
+    database = Database.configured(spark) or Database.embedded(spark, f"{destination}/database")
     return load_database.load_database_tables(for_each(spark, EXTRACT_COLUMNS, data.cleaned), database, destination)
 
 

@@ -20,7 +20,7 @@ from cardmill.policy import DEFAULT_POLICY, Policy
 from cardmill.quality.keys import WAREHOUSE_CHECKS, WAREHOUSE_ROW_RULES
 from cardmill.sinks.commits import Commits
 from cardmill.sinks.tables import Store, store_in, write_parquet
-from cardmill.workspace import checkpoint, checkpoint_measuring, for_each, together
+from cardmill.workspace import checkpoint, checkpoint_measuring, together
 
 
 class Warehouse:
@@ -52,6 +52,10 @@ class Warehouse:
         """Name the published tables and their four views in this session, for SQL; return the views."""
         return self._register({name: self.table(name) for name in FINAL_TABLES}, as_of, policy)
 
+    def unused_folders(self) -> list[str]:
+        """Superseded, refused and abandoned releases, which the owner may delete while no job uses them."""
+        return self.releases.folders_other_than([self.releases.latest()])
+
     @staticmethod
     def _register(tables: Mapping[str, DataFrame], as_of: datetime, policy: Policy) -> dict[str, DataFrame]:
         return register_views({name: publish_view(rows, name) for name, rows in tables.items()}, as_of, policy)

@@ -1,7 +1,5 @@
 """Row-level findings: what the warehouse rejects, hides or judges differently from the other profiles."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,39 +7,46 @@ from cardmill.analytics.derived import charges_of, limits_of
 from cardmill.cleaning import rules, warehouse
 from cardmill.cleaning.warehouse import CARDS, TRANSACTIONS, USERS, FinalTable
 from cardmill.functions.contacts import is_well_formed_email, is_well_formed_phone
-from cardmill.functions.text import named, strip
-from cardmill.operators.columns import all_of, evaluated_once, stack
+from cardmill.functions.readings import strict_integer
+from cardmill.functions.text import strip
+from cardmill.operators.columns import all_of, evaluated_once, sort_key, stack
 from cardmill.operators.joins import lookup
 from cardmill.policy import DEFAULT_POLICY, Policy
 from cardmill.sources.tables import position_of
+from cardmill.workspace import checkpoint
 
 
 def rejected_rows(table: FinalTable, staged: DataFrame) -> DataFrame:
-    """The staged rows that a final table does not keep, as they were staged, with the first `reason`."""
-    position = position_of(staged)
-    original = F.struct(*map(named, staged.columns)).alias("original")
-    unreadable = F.coalesce(*(F.when(F.col(name).isNull(), why) for name, why in table.required.items()))
-    rows = evaluated_once(table.typed(staged, original), list(table.required)).withColumn("reason", unreadable)
-    candidates = rows.filter(F.col("reason").isNull())
-
-    def reject_followers(judged: DataFrame, key: str, order: Sequence[str], why: str) -> DataFrame:
-        rank = F.struct(*order) if order[1:] else F.col(order[0])
-        groups = candidates.groupBy(key).agg(F.min(rank).alias("leader"), F.count("*").alias("copies"))
-        contested = lookup(judged, groups.filter(F.col("copies") > 1).drop("copies"), key)
-        return contested.withColumn("reason", F.coalesce("reason", F.when(rank != F.col("leader"), why))).drop("leader")
+    """The staged rows that a final table does not keep, as they were staged, with the first `reason`.
 
-    rows = reject_followers(rows, table.key, position, "repeated_id")
+    Rows are judged on their keys alone; only the rejected ones are joined back to their values.
+    """
+    position = position_of(staged)
+    contests = {"repeated_id": (table.key, position)}
     if table is CARDS:
-        rows = reject_followers(rows, "CardNumber", [table.key, *position], "repeated_card_number")
-    return rows.filter(F.col("reason").isNotNull()).select("original.*", "reason")
+        contests["repeated_card_number"] = ("CardNumber", (table.key, *position))
+    unreadable = F.coalesce(*(F.when(F.col(name).isNull(), why) for name, why in table.required.items()))
+    keys = [key for key, _ in contests.values()]
+    judged = checkpoint(table.typed(staged).select(*position, *keys, unreadable.alias("reason")))
+    candidates = judged.filter(F.col("reason").isNull())
+    for why, (key, order) in contests.items():
+        groups = candidates.groupBy(key).agg(F.min(sort_key(order)).alias("leader"), F.count("*").alias("copies"))
+        reason = F.coalesce("reason", F.when(sort_key(order) != F.col("leader"), why))
+        contested = groups.filter(F.col("copies") > 1)
+        judged = lookup(judged, contested, key).withColumn("reason", reason).drop("leader", "copies")
+    return staged.join(judged.dropna(subset="reason").drop(*keys), list(position))
 
 
 def duplicate_conflicts(staged: DataFrame) -> DataFrame:
-    """The transactions whose repeated rows disagree once typed, so that keeping the first hides a change."""
-    position = position_of(staged)
-    place = F.struct(*position) if position[1:] else F.col(position[0])
+    """The transactions whose repeated rows disagree once typed, so that keeping the first hides a change.
+
+    Few ids repeat, so those are found from the id column alone before any whole row is typed.
+    """
+    place = sort_key(position_of(staged))
+    with_ids = evaluated_once(staged.withColumn("_id", strict_integer(F.col("id"))), ["_id"])
+    repeated = with_ids.groupBy("_id").count().filter(F.col("count") > 1)
     versions = (
-        TRANSACTIONS.candidates(staged)
+        TRANSACTIONS.candidates(lookup(with_ids, repeated, "_id", "left_semi"))
         .groupBy(*TRANSACTIONS.columns())
         .agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last"))
     )

@@ -6,6 +6,7 @@ were and a restart needs no clean-up. Nothing is ever deleted. One writer at a t
 """
 
 import uuid
+from collections.abc import Iterable
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,11 @@ class Commits:
         """The number after the highest committed one; 0 at first."""
         return max(self.numbered(), default=-1) + 1
 
+    def folders_other_than(self, in_use: Iterable[str | None]) -> list[str]:
+        """The folders of all other writes, finished or not."""
+        folders = {f"{self.root}/{name}" for name in list_folder(self.spark, self.root) if name != _MARKERS}
+        return sorted(folders.difference(in_use))
+
     def begin(self, label: str | int) -> str:
         """A new folder to write to, which no reader sees yet."""
         return f"{self.root}/{folder_name(str(label))}-{uuid.uuid4().hex[:12]}"

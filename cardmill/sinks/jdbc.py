@@ -22,6 +22,8 @@ from cardmill.workspace import checkpoint, for_each, is_local, locate
 
 logger = logging.getLogger(__name__)
 
+URL_SETTING = "spark.cardmill.jdbcUrl"
+
 # The declared type of each Spark type, of all other values, and the widths of bounded text columns.
 DECLARED_TYPES = {"bigint": "BIGINT", "double": "FLOAT", "timestamp_ntz": "DATETIME2", "boolean": "BIT"}
 UNBOUNDED_TEXT = "NVARCHAR(MAX)"
@@ -48,8 +50,8 @@ DIALECTS = {
 # How often doubled rows are reloaded before a broken key counts as a fault in the data.
 MAX_REPAIRS = 2
 
-# The class of SQL states that mean a constraint was violated.
-_INTEGRITY_VIOLATION = "23"
+# The SQL states of a violated constraint: the standard class, and Derby's own state for orphans.
+_INTEGRITY_VIOLATION = ("23", "X0Y45")
 
 
 def declared_types(rows: DataFrame) -> dict[str, str]:
@@ -74,11 +76,17 @@ class Database:
     connections: int = 16
     rows_per_batch: int = 10_000
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Database | None":
+        """The database that the session names in `spark.cardmill.jdbcUrl`, if any."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(spark, url) if url else None
+
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """A Derby database inside this process. Executors elsewhere could not see it, so it is local only."""
         if not is_local(spark):
-            raise RuntimeError("An embedded database needs a local session; on a cluster, give a JDBC URL.")
+            raise RuntimeError(f"An embedded database needs a local session; on a cluster, set {URL_SETTING}.")
         file_system, path = locate(spark, folder)
         file_system.mkdirs(path)
         home = urlparse(folder).path

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardmill.sinks import archive, audit
 from cardmill.sinks.csv import read_csv, write_csv
 from cardmill.snapshot import Snapshot
+from cardmill.workspace import checkpoint
 
 
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned logs as CSV and read them back, showing each time also as the file spells it."""
     data = Snapshot(spark, data_dir)
-    logs, destination = data.cleaned("logs"), data.destination("write_cleaned_csv")
+    logs, destination = checkpoint(data.cleaned("logs")), data.destination("write_cleaned_csv")
     write_csv(logs, destination, "logs", skip_empty=True)
     time_as_text = logs.withColumn("created_at", F.col("created_at").cast("string")).schema
     return read_csv(spark, destination, "logs", time_as_text).select(

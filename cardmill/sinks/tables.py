@@ -1,6 +1,7 @@
 """Stored Parquet tables that are replaced, appended to or upserted, each write all or nothing."""
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ def store_in(folder: str) -> Store:
     return lambda name, rows: write_parquet(rows, f"{folder}/{name}")
 
 
-class StoredTable:
+class StoredTable(ABC):
     """The table `name` inside the folder `destination`."""
 
     def __init__(self, spark: SparkSession, destination: str, name: str):
@@ -45,6 +46,18 @@ class StoredTable:
         """The rows that the write with this label stored."""
         return self._read([self.commits.finished().get(str(label))])
 
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        return self._read(self._folders_in_use())
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and abandoned writes, which the owner may delete while no job uses the table."""
+        return self.commits.folders_other_than(self._folders_in_use())
+
+    @abstractmethod
+    def _folders_in_use(self) -> list[str]:
+        """The finished writes that make up the current rows."""
+
     def _write(self, rows: DataFrame, label: str | int) -> DataFrame:
         """Store the rows under a label, unless an earlier attempt has; return what the label holds."""
         if self.has(label):
@@ -68,9 +81,8 @@ class ReplacedTable(StoredTable):
         """Make `rows` the table and return them as stored."""
         return self._write(rows, self.commits.next_number())
 
-    def read(self) -> DataFrame:
-        """The rows of the last finished write."""
-        return self._read([self.commits.latest()])
+    def _folders_in_use(self) -> list[str]:
+        return list(self.commits.numbered().values())[-1:]
 
 
 class AppendTable(StoredTable):
@@ -80,9 +92,8 @@ class AppendTable(StoredTable):
         """Add `rows` and return them as stored. A label that was used before adds nothing."""
         return self._write(rows, uuid.uuid4().hex if label is None else label)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished writes."""
-        return self._read(self.commits.finished().values())
+    def _folders_in_use(self) -> list[str]:
+        return list(self.commits.finished().values())
 
 
 class UpsertTable(StoredTable):
@@ -129,9 +140,7 @@ class UpsertTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        batches = self.commits.numbered()
-        current = self._generation(max(batches, default=0))
-        folders = [folder for batch, folder in batches.items() if self._generation(batch) == current]
+        folders = self._folders_in_use()
         full_copy, later = self._read(folders[:1]), folders[1:]
         if not later:
             return full_copy
@@ -143,6 +152,11 @@ class UpsertTable(StoredTable):
         later = [folder for number, folder in self.commits.numbered().items() if number > batch]
         return self._read(later).filter(F.col(BATCH) > batch)
 
+    def _folders_in_use(self) -> list[str]:
+        batches = self.commits.numbered()
+        current = self._generation(max(batches, default=0))
+        return [folder for batch, folder in batches.items() if self._generation(batch) == current]
+
     def _generation(self, batch: int) -> int:
         """Batches of one generation build on the same full copy, which the first of them holds."""
         return batch // self.batches_per_copy

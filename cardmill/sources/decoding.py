@@ -19,6 +19,7 @@ from cardmill.sources.landing import inspect_files, split_records
 from cardmill.sources.tables import FILE_POSITION, ROW_POSITION
 from cardmill.workspace import temporary_table
 
+# Gives a header's name, on rows that carry their feed's `table_id` and `codes`.
 DecodingRule = Callable[[Column], Column]
 
 # A table has at most this many unmapped columns, the most common ones. Files that arrive without a header
@@ -101,7 +102,7 @@ class Delivery:
         """
         wanted = self._wanted[feed.table_id]
         records = self._records.filter(F.col("table_id") == feed.table_id)
-        columns = [*FILE_POSITION, *_picked_fields(_column_names(wanted, ["id", *feed.mapped_columns]))]
+        columns = [*FILE_POSITION, *_picked_fields(column_names(wanted, feed))]
         if len(self._found.get(feed.table_id, ())) <= len(wanted):
             return records.selectExpr(*columns)
         pairs = F.arrays_zip(F.col("names").alias("name"), F.col("fields").alias("value"))
@@ -124,6 +125,24 @@ def receive(files: DataFrame, feeds: Sequence[Feed], rule: DecodingRule) -> Iter
         yield Delivery(by_table, feeds)
 
 
+def column_names(decoded: Sequence[str], feed: Feed) -> list[str]:
+    """A column name for each decoded name.
+
+    Spark ignores case in names, so `ID` beside `id`, or a name that this library uses for itself, gets a
+    numbered suffix. Mapped names and `id` keep their spelling for themselves even when no file has them.
+    """
+    taken = {*FILE_POSITION, *ROW_POSITION, OTHER_FIELDS}
+    spelling = {name.lower(): name for name in ("id", *feed.mapped_columns)}
+    names = []
+    for name in decoded:
+        stem = f"column{name}" if not name or name.startswith("_") else name
+        options = chain([stem], (f"{stem}_{number}" for number in count(2)))
+        free = (option for option in options if option.lower() not in taken)
+        names.append(next(option for option in free if spelling.get(option.lower(), option) == option))
+        taken.add(names[-1].lower())
+    return names
+
+
 def _with_names(inspected: DataFrame, rule: DecodingRule) -> DataFrame:
     return inspected.withColumn("names", F.transform("header", rule))
 
@@ -145,24 +164,6 @@ def _decoded_names(named: DataFrame, feeds: Sequence[Feed]) -> dict[str, list[st
     return dict(found)
 
 
-def _column_names(decoded: Sequence[str], expected: Sequence[str]) -> list[str]:
-    """A column name for each decoded name.
-
-    Spark ignores case in names, so `ID` beside `id`, or a name that this library uses for itself, gets a
-    numbered suffix. The `expected` names keep their spelling for themselves even when no file has them.
-    """
-    taken = {*FILE_POSITION, *ROW_POSITION, OTHER_FIELDS}
-    spelling = {name.lower(): name for name in expected}
-    names = []
-    for name in decoded:
-        stem = f"column{name}" if not name or name.startswith("_") else name
-        options = chain([stem], (f"{stem}_{number}" for number in count(2)))
-        free = (option for option in options if option.lower() not in taken)
-        names.append(next(option for option in free if spelling.get(option.lower(), option) == option))
-        taken.add(names[-1].lower())
-    return names
-
-
 def _records(named: DataFrame, wanted: Mapping[str, Sequence[str]], carried: Sequence[str] = ()) -> DataFrame:
     """All records, each with the `places` in its file of the names wanted for its table id.
 

@@ -38,11 +38,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
     - `fault`, `fault_record`: what first goes wrong and in which record, the header being 0, if malformed.
     """
     as_utf8 = F.col("content").cast("string")
-    without_mark = F.when(as_utf8.startswith(BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2))).otherwise(as_utf8)
-    text = F.when(F.col("encoding") == UTF_8, without_mark).otherwise(F.decode("content", LATIN_1))
-    # With each closed quoted field reduced to a letter, lines are records and commas are separators.
-    outline = F.replace(F.regexp_replace("text", _QUOTED_AT_FIELD_START, "q"), F.lit("\r"), F.lit("\n"))
-    lines = F.array_remove(F.split(outline, "\n"), "")
+    is_utf8 = F.col("encoding") == UTF_8
+    text = F.when(is_utf8, without_byte_order_mark(as_utf8)).otherwise(F.decode("content", LATIN_1))
+    lines = F.array_remove(F.split(_outline(F.col("text")), "\n"), "")
     header_commas = _comma_count(F.get("_lines", 0))
     offending = F.transform("_lines", lambda line: _opens_quote(line) | (_comma_count(line) > header_commas))
     state = (
@@ -53,7 +51,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
     readable, malformed = F.col("state") == READABLE, F.col("state") == MALFORMED
     fault_record = F.col("_offender") - 1
-    fault = F.when(_opens_quote(F.get("_lines", fault_record.cast("int"))), OPEN_QUOTE).otherwise(SURPLUS_FIELDS)
+    offender = F.get("_lines", fault_record.cast("int"))
+    fault = F.when(_opens_quote(offender), OPEN_QUOTE).otherwise(SURPLUS_FIELDS)
     findings = {
         "header": F.when(readable, split_fields(F.regexp_extract("text", _RECORD, 0))),
         "record_count": F.when(readable, F.size("_lines").cast("bigint") - 1),
@@ -74,7 +73,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 def split_records(inspected: DataFrame, *carried: str) -> DataFrame:
     """A row per record of the readable files: `file_id`, `record_no`, its `fields` and `carried` columns."""
-    records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("record_no", "record")
+    records = F.posexplode(records_of(F.col("text"))).alias("record_no", "record")
     rows = inspected.filter(F.col("state") == READABLE).select("file_id", *carried, records)
     return rows.filter(F.col("record_no") > 0).select(
         "file_id",
@@ -84,6 +83,21 @@ def split_records(inspected: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The text of a file's start, less one leading byte order mark."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def leaves_quote_open(text: Column) -> Column:
+    """Whether text that starts a record ends inside a quoted field."""
+    return _outline(text).rlike(r'"(?<![^,\n]")')
+
+
+def records_of(text: Column) -> Column:
+    """The records, as written, of text in which every quote closes; blank lines are none."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record."""
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
@@ -105,6 +119,11 @@ def describe_fault() -> Column:
     )
 
 
+def _outline(text: Column) -> Column:
+    """The text with each closed quoted field reduced to a letter: lines are records, commas separators."""
+    return F.replace(F.regexp_replace(text, _QUOTED_AT_FIELD_START, "q"), F.lit("\r"), F.lit("\n"))
+
+
 def _unquote(field: Column) -> Column:
     inside, rest = (F.regexp_extract(field, _QUOTED_THEN_REST, group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)

@@ -82,5 +82,6 @@ class FailedTransactionLogs(StreamJob):
         return (
             lookup(with_logs.filter(is_log), failures, "transaction_id", "inner")
             .filter(F.col("at").between(failed_at - F.lit(self.before), failed_at + F.lit(self.after)))
-            .select(F.col("id").alias("log_id"), "transaction_id", "failed_at", F.col("at").alias("logged_at"), "message")
+            .withColumnsRenamed({"id": "log_id", "at": "logged_at"})
+            .select("log_id", "transaction_id", "failed_at", "logged_at", "message")
         )

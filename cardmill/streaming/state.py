@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.operators.columns import sort_key
 from cardmill.sources.tables import position_of
 
 
@@ -20,7 +21,7 @@ def first_arrivals(
     # In a stream this is the batch's own time, which the checkpoint fixes for replays too.
     stamped = stream.withColumn("_arrived", F.current_timestamp())
     state = stamped.groupBy(*keys).agg(
-        F.min_by(row, F.struct(*position_of(stream))).alias("first"),
+        F.min_by(row, sort_key(position_of(stream))).alias("first"),
         (F.min("_arrived") == F.max("_arrived")).alias("is_new"),
     )
     return state.filter(F.col("is_new") & F.col("first").isNotNull()).select(*keys, "first.*")
@@ -30,5 +31,5 @@ def latest_versions(stream: DataFrame, key: str) -> DataFrame:
     """Each key's row with the highest position and its number of `versions`, whenever either changes."""
     position = position_of(stream)
     row = F.struct(*(name for name in stream.columns if name not in (key, *position)))
-    state = stream.groupBy(key).agg(F.max_by(row, F.struct(*position)).alias("last"), F.count("*").alias("versions"))
+    state = stream.groupBy(key).agg(F.max_by(row, sort_key(position)).alias("last"), F.count("*").alias("versions"))
     return state.select(key, "last.*", "versions")

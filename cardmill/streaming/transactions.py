@@ -123,8 +123,9 @@ class SplitPayments(StreamJob):
         super().__init__(new_transactions(staged, columns, counts), destination)
         self.policy = policy
         self.durations = [f"{span.total_seconds()} seconds" for span in (window, slide)]
-        self.windows = UpsertTable(self.spark, destination, "payment_windows", ["day", "card_id", "window_start"], "day")
-        self.alerts = UpsertTable(self.spark, destination, self.name, ["card_id", "window_start"])
+        keys = ["card_id", "window_start"]
+        self.windows = UpsertTable(self.spark, destination, "payment_windows", ["day", *keys], cluster_by="day")
+        self.alerts = UpsertTable(self.spark, destination, self.name, keys)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         start = F.col("window.start")

@@ -65,7 +65,8 @@ class Maker:
 
     def id(self, highest):
         number = self.random.randint(1, highest)
-        return self.pick([f"{number}"] * 8 + [f"00{number}", f"{number}.0", f" {number}\t", f"+{number}"], ODD_IDS, 0.08)
+        spellings = [f"{number}"] * 8 + [f"00{number}", f"{number}.0", f" {number}\t", f"+{number}"]
+        return self.pick(spellings, ODD_IDS, 0.08)
 
     def money(self, *usual):
         return self.pick([str(amount) for amount in usual], ODD_MONEY)
@@ -127,7 +128,8 @@ class Maker:
 
     def scheduled_payments(self):
         due = self.pick(["2024-04-10 12:00:00", "2024-04-11", "2024-05-01 08:00"], ODD_TIMES)
-        return self.id(150), self.id(55), self.id(55), self.money(-5, 50, 100, 9000), due, self.word("pending", "failed")
+        ids = self.id(150), self.id(55), self.id(55)
+        return *ids, self.money(-5, 50, 100, 9000), due, self.word("pending", "failed")
 
     def limit_changes(self):
         return self.id(55), self.money(0, 100, 7500), self.time(), self.time(), self.pick(["ops", "2024-01-01"])
@@ -145,7 +147,8 @@ class Maker:
         records = [header]
         for _ in range(self.random.randint(0, 25)):
             row = getattr(self, name)()
-            records.append([self.pick([row[i]], ["NA", "#N/A N/A"], 0.02) for i in kept][: self.pick([99], [0, 2], 0.1)])
+            fields = [self.pick([row[i]], ["NA", "#N/A N/A"], 0.02) for i in kept]
+            records.append(fields[: self.pick([len(fields)], [0, 2], 0.1)])
         text = self.random.choice(["\n", "\r\n", "\r"]).join(map(_as_csv, records)) + self.pick(["", "\n"], odd_share=0)
         content = text.encode(self.random.choice(["utf-8", "utf-8-sig", "latin-1"]), "replace")
         return self.pick([content], [b"", b"\r\n\n", content + b"\n" + b"," * 12, content + b'\n1,"never\nends'])

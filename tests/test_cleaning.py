@@ -40,9 +40,11 @@ def test_profiles_drop_different_transactions(spark):
 
 def test_flags_are_strict_and_use_each_rows_own_card(spark):
     limits = {"1": "9", "2": "10", "3": "0", "4": "-1"}
-    cards = staged(spark, "cards", *({"id": k, "card_number": k, "limit_amount": v} for k, v in limits.items()), user_id="1")
+    card_rows = ({"id": card, "card_number": card, "limit_amount": limit} for card, limit in limits.items())
+    cards = staged(spark, "cards", *card_rows, user_id="1")
     rows = [{"id": "0", "from_card_id": "1", "created_at": "never"}]
-    rows += [{"id": card, "from_card_id": card} for card in "12345"] + [{"id": "6", "from_card_id": "5", "amount": "11"}]
+    rows += [{"id": card, "from_card_id": card} for card in "12345"]
+    rows += [{"id": "6", "from_card_id": "5", "amount": "11"}]
     transactions = staged(spark, "transactions", *rows, amount="10", created_at="2024-01-01")
     policy = Policy(amount_threshold=10)
     expected = [

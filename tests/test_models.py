@@ -45,7 +45,7 @@ def test_fraud_scores_rank_held_out_fraud_higher(spark, sizeable_dir):
 def test_failure_risks_are_discriminating_and_calibrated(spark, sample_dir):
     risks, statuses = dict(queries.failure_risk_model(spark, sample_dir).collect()), held_out_statuses(sample_dir)
     assert risks.keys() == statuses.keys()
-    settled = [(risks[key], status == "failed") for key, status in statuses.items() if status in ("failed", "completed")]
+    settled = [(risks[key], statuses[key] == "failed") for key in risks if statuses[key] in ("failed", "completed")]
     assert area_under_curve(settled) >= 0.70
     assert abs(np.mean([chance - failed for chance, failed in settled])) <= 0.03
 
@@ -53,8 +53,11 @@ def test_failure_risks_are_discriminating_and_calibrated(spark, sample_dir):
 def test_statuses_of_scored_transactions_change_no_risk(spark, awkward_dir):
     data = Snapshot(spark, awkward_dir)
     is_later = F.col("TransactionTimestamp") >= moment(TRAINING_CUTOFF)
-    altered = data.movements.withColumn("TransactionStatus", F.when(is_later, "failed").otherwise(F.col("TransactionStatus")))
-    before, after = (dict(risk.failure_risks(m, data.cards, TRAINING_CUTOFF).collect()) for m in (data.movements, altered))
+    status = F.when(is_later, "failed").otherwise(F.col("TransactionStatus"))
+    before, after = (
+        dict(risk.failure_risks(moved, data.cards, TRAINING_CUTOFF).collect())
+        for moved in (data.movements, data.movements.withColumn("TransactionStatus", status))
+    )
     assert after == pytest.approx(before, abs=1e-6)
 
 
@@ -80,14 +83,16 @@ def test_segments_explain_most_of_the_variance(spark, sizeable_dir):
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_few_distinct_users_each_get_a_segment(spark, distinct):
     balances = [0] * 200 + [10**power for power in range(1, distinct)]
-    users = final_users(staged(spark, "users", *({"id": f"{n}", "total_balance": f"{b}"} for n, b in enumerate(balances))))
+    rows = ({"id": f"{number}", "total_balance": f"{balance}"} for number, balance in enumerate(balances))
+    users = final_users(staged(spark, "users", *rows))
     cards, moved = final_cards(staged(spark, "cards")), unique_transactions(staged(spark, "transactions"))
     found = segments.user_behaviour_clusters(users, cards, moved, AS_OF).select("segment", "log_balance").distinct()
     assert [row[0] for row in rows_of(found)] == list(range(distinct))
 
 
 def test_forecast_is_close_to_the_held_out_days(spark, sample_dir):
-    truth = {row["TransactionDate"]: row["TotalTransactions"] for row in defined_rows(sample_dir, "daily_transaction_summary")}
+    summary = defined_rows(sample_dir, "daily_transaction_summary")
+    truth = {row["TransactionDate"]: row["TotalTransactions"] for row in summary}
     predicted = dict(queries.daily_volume_forecast(spark, sample_dir).collect())
     assert sorted(predicted) == [date(2024, 3, 27) + timedelta(days=n) for n in range(14)]
     assert sum(abs(value - truth[day]) for day, value in predicted.items()) <= 0.12 * sum(map(truth.get, predicted))
@@ -108,17 +113,19 @@ def test_each_broken_habit_stands_out_for_its_card(spark):
     odd = [{"amount": "9000"}, {"created_at": "2024-01-01 03:00"}, {"to_card_id": "8"}]
     no_cards = [{"from_card_id": None, "to_card_id": None, "amount": "-5"}]
     rows = ({"id": f"{n}", **row} for n, row in enumerate(odd + usual + night_owl + no_cards))
-    moved = staged(spark, "transactions", *rows, from_card_id="1", to_card_id="7", amount="22", created_at="2024-01-01 13:00")
-    scores = anomalies.transaction_anomaly_scores(unique_transactions(moved), final_cards(staged(spark, "cards"))).collect()
+    habit = {"from_card_id": "1", "to_card_id": "7", "amount": "22", "created_at": "2024-01-01 13:00"}
+    moved = unique_transactions(staged(spark, "transactions", *rows, **habit))
+    scores = anomalies.transaction_anomaly_scores(moved, final_cards(staged(spark, "cards"))).collect()
     assert len(scores) == 84 and all(0 <= row.anomaly_score < math.inf for row in scores)
     with_card = [row for row in scores if row.card_id is not None]
-    for number, habit in enumerate(("amount", "hour", "payee")):
-        assert max(with_card, key=lambda row: row[f"{habit}_surprise"]).transaction_id == number
+    for number, kind in enumerate(("amount", "hour", "payee")):
+        assert max(with_card, key=lambda row: row[f"{kind}_surprise"]).transaction_id == number
     assert {row.transaction_id for row in sorted(with_card, key=lambda row: row.anomaly_score)[-3:]} == {0, 1, 2}
 
 
 def test_anomaly_scores_lean_towards_fraud_without_seeing_labels(spark, sample_dir):
-    scores = dict(queries.transaction_anomaly_scores(spark, sample_dir).select("transaction_id", "anomaly_score").collect())
+    result = queries.transaction_anomaly_scores(spark, sample_dir)
+    scores = dict(result.select("transaction_id", "anomaly_score").collect())
     assert len(scores) == len(defined_rows(sample_dir, "unique_transactions"))
     judged = [(scores[key], is_fraud) for key, is_fraud in verdicts(sample_dir).items() if key in scores]
     assert area_under_curve(judged) >= 0.60
@@ -130,7 +137,8 @@ def test_templates_keep_shared_words_and_mask_the_rest(spark):
     entries = [(f"Declined for {name} with code D{n}", "1") for n, name in enumerate(names)]
     entries += [(f" Paid {n}.50\n" + f"  at step{n}\n" * n, f"{n + 1}") for n in range(1, 4)] + [(None, None)]
     rows = ({"id": f"{n}", "log_message": text, "transaction_id": key} for n, (text, key) in enumerate(entries))
-    moved = staged(spark, "transactions", {"id": "1", "status": "failed"}, {"id": "2"}, amount="1", created_at="2024-01-01")
+    moves = [{"id": "1", "status": "failed"}, {"id": "2"}]
+    moved = staged(spark, "transactions", *moves, amount="1", created_at="2024-01-01")
     found = templates.log_message_templates(final_logs(staged(spark, "logs", *rows)), unique_transactions(moved))
     assert rows_of(found, "template", "log_count", "transaction_count", "failed_transactions", "failure_rate") == [
         (None, 1, 0, 0, None),

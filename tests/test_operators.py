@@ -78,11 +78,14 @@ def test_constraints_count_offending_rows(spark):
     assert rows_of(key_violations({"child": tables["child"]}, [link], "bigint")) == []
 
 
-def test_components_of_a_long_chain_a_hub_and_noise(spark):
+@pytest.mark.parametrize("edges_per_chunk", ["20", "10000"])
+def test_components_of_a_long_chain_a_hub_and_noise(spark, edges_per_chunk):
     draw = random.Random(5)
     links = [*pairwise(range(400)), *((-(2**63), leaf) for leaf in range(1000, 1300))]
     links += [(draw.randint(2000, 2300), draw.randint(2301, 2600)) for _ in range(250)] * 2
-    found = connected_components(frame(spark, "x bigint, y bigint", [*links, (7000, 7000), (7001, None)]))
+    rows = frame(spark, "x bigint, y bigint", [*links, (7000, 7000), (7001, None)])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_chunk}):
+        found = connected_components(rows, batches_per_chunk=1)
     assert_same_rows(found, [(node, min(group), len(group)) for node, group in brute_force.components(links).items()])
 
 

@@ -1,12 +1,13 @@
 """End-to-end jobs, against the SQL definitions applied to files that plain Python has decoded."""
 
+import json
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from cardmill.analytics.views import VIEW_NAMES
-from cardmill.cleaning.warehouse import unique_transactions
+from cardmill.cleaning.warehouse import FINAL_TABLES, unique_transactions
 from cardmill.definitions import expand_readings
 from cardmill.plans import queries
 from cardmill.plans.daily_run import DailyRun, daily_etl_run
@@ -139,7 +140,8 @@ def test_generic_refresh_summary(spark, data_dir, landing, tmp_path):
 
 
 def test_generic_refresh_takes_its_tables_from_the_map_alone(spark, destination):
-    body = '{"1": {"table": "fees", "file": "f.csv", "columns": {"a": "amount"}}, "2": {"file": "f.csv", "columns": {}}}'
+    fees, unnamed = {"table": "fees", "file": "f.csv", "columns": {"a": "amount"}}, {"file": "f.csv", "columns": {}}
+    body = json.dumps({"1": fees, "2": unnamed})
     files = landed(spark, ("f.csv", b"1-a\n5\n6"), ("f.csv", b""), ("f.csv", b"1-a\n7"))
     summary = refresh_generic(files, ColumnMap.from_text(spark, body), destination, AS_OF)
     assert rows_of(summary.filter("row_count > 0")) == [("fees", 3, 0, 18.0), ("table_2", 3, 0, 0.0)]
@@ -154,7 +156,8 @@ def test_daily_run_counts(spark, data_dir, landing, decoded_dir):
         cleaned = len(defined_rows(decoded_dir, f"clean_{name}"))
         decoded = len(landing.rows(key, brute_force.by_suffix, []))
         expected += [("ingest", name, decoded), ("clean", name, cleaned), ("load", name, cleaned)]
-    expected += [("views", view, len(defined_rows(decoded_dir, sql))) for view, sql in zip(VIEW_NAMES, VIEW_DEFINITIONS)]
+    for view, name in zip(VIEW_NAMES, VIEW_DEFINITIONS):
+        expected.append(("views", view, len(defined_rows(decoded_dir, name))))
     assert_same_rows(queries.daily_etl_run(spark, data_dir), expected)
 
 
@@ -213,7 +216,7 @@ def test_only_a_clean_and_finished_refresh_is_published(spark, destination, monk
 def test_quarantine_cascades_from_a_user_to_the_logs(spark, destination):
     refresh_warehouse_quarantine(small_staging(spark, email="x" * 256), destination, AS_OF)
     warehouse = Warehouse(spark, destination)
-    broken = {name: rows_of(warehouse.table(f"quarantine/{name}"), "broken_rule") for name in ("Users", "Cards", "Transactions", "Logs")}
+    broken = {name: rows_of(warehouse.table(f"quarantine/{name}"), "broken_rule") for name in FINAL_TABLES}
     assert broken == {
         "Users": [("WIDTH_Users_EmailAddress",)],
         "Cards": [("FK_Cards_Users",)],

@@ -37,6 +37,8 @@ def test_an_interrupted_replace_leaves_the_old_table(spark, destination):
     assert rows_of(table.read()) == [(0,), (1,)]
     table.replace(table.read().filter("id = 1"))
     assert rows_of(table.read()) == [(1,)]
+    assert table.commits.numbered()[0] in table.unused_folders()
+    assert table.commits.latest() not in table.unused_folders()
 
 
 def test_a_labelled_append_counts_once(spark, destination):
@@ -74,7 +76,8 @@ def test_any_text_survives_a_csv_export(spark, destination):
     pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "é😀", "\0", "\ufeff", "'"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(3000)] + ["x" * 3_000_000, None]
     at = datetime(2024, 3, 10, 2, 30, 0, 1)
-    rows = frame(spark, "a string, n bigint, at timestamp_ntz, x double, `b,c` string", [(t, 2**53 + 1, at, 0.1, t) for t in texts])
+    schema = "a string, n bigint, at timestamp_ntz, x double, `b,c` string"
+    rows = frame(spark, schema, [(text, 2**53 + 1, at, 0.1, text) for text in texts])
     for _ in range(2):
         write_csv(rows, destination, "t")
     expected = [(text or None, 2**53 + 1, at, 0.1, text or None) for text in texts]

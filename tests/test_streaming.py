@@ -72,7 +72,8 @@ def test_each_file_is_ingested_once(spark, feed, destination, tmp_path):
     for key, name in KNOWN_TABLES.items():
         states = [file.state for _, file in landing.files_of(key)]
         files = (states.count("readable"), states.count("empty"), states.count("missing") + states.count("malformed"))
-        _, [records] = run_sql(decoded, expand_readings(f"SELECT count(*), count(DISTINCT $lenient(id)) FROM stg_{name}"))
+        counts = f"SELECT count(*), count(DISTINCT $lenient(id)) FROM stg_{name}"
+        _, [records] = run_sql(decoded, expand_readings(counts))
         expected.append((name, *files, *records))
     assert_same_rows(result, expected)
     audit_ids = rows_of(AuditTrail(spark, f"{destination}/stream_file_ingest").read(), "retrieve_id")
@@ -83,7 +84,7 @@ def test_either_side_of_a_pair_may_arrive_first(feed):
     def move(place, key, status):
         return place, key, None, None, "1", status, "2024-01-02 00:01:00", None
 
-    def log(place, key, transaction, at):
+    def log(place, key, transaction, at="2024-01-02"):
         return place, key, transaction, "no answer", at, " Error\t"
 
     instalments = [
@@ -94,7 +95,7 @@ def test_either_side_of_a_pair_may_arrive_first(feed):
         {"stg_logs": [log(3, "3", "1", "2024-01-02 01:01:00"), log(4, "4", "1", "2024-01-02 01:01:00.000001")]},
         {
             "stg_transactions": [move(3, "2", "failed"), move(4, "3", "failed"), move(5, "1", "failed")],
-            "stg_logs": [log(5, "5", "3", "2024-01-02"), log(6, "2", "2", "2024-01-02"), log(7, "7", "2", "2024-01-02")],
+            "stg_logs": [log(5, "5", "3"), log(6, "2", "2"), log(7, "7", "2")],
         },
     ]
     result, _ = feed(queries.stream_failed_transaction_logs, instalments)
