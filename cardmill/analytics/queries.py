@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.analytics import derived, estimates, history, reports, sequences, views
+from cardmill.cleaning.rules import clean_cards, clean_transactions
 from cardmill.sinks.csv import store_and_export
 from cardmill.snapshot import Snapshot
 
@@ -118,6 +119,19 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.double_charges(Snapshot(spark, data_dir).movements)
 
 
+def dormant_card_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards that pay again after sixty idle days or more, a common sign of a stolen card."""
+    data = Snapshot(spark, data_dir)
+    return sequences.dormant_card_reactivations(data.movements, data.cards)
+
+
+def limits_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered transactions judged by the card limit in force at their time, beside today's verdict."""
+    data = Snapshot(spark, data_dir)
+    transactions = clean_transactions(data.delivered("transactions"), clean_cards(data.delivered("cards")))
+    return sequences.limits_in_force(transactions, data.delivered("limit_changes"))
+
+
 def scheduled_payment_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upcoming scheduled payment, and why its card will not be able to pay it, if so."""
     data = Snapshot(spark, data_dir)

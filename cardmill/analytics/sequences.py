@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.cleaning.flags import over_limit
-from cardmill.cleaning.warehouse import has_status
+from cardmill.cleaning.warehouse import has_status, transaction_day
+from cardmill.functions.readings import instant, lenient_integer, number
 from cardmill.functions.times import month_start, moment, periods_since
-from cardmill.operators.columns import as_rows
+from cardmill.operators.columns import as_rows, drop_missing_required
 from cardmill.operators.joins import lookup
 from cardmill.operators.ordered import with_previous, with_running_totals
 from cardmill.policy import COMPLETED, DEFAULT_POLICY, FAILED, MONEY_TOLERANCE, PENDING, Policy
+from cardmill.sources.tables import position_of
 from cardmill.workspace import checkpoint
 
 
@@ -85,6 +87,52 @@ def double_charges(transactions: DataFrame, within: timedelta = timedelta(second
     )
 
 
+def dormant_card_reactivations(transactions: DataFrame, cards: DataFrame, idle_days: int = 60) -> DataFrame:
+    """The days on which a known card pays again after `idle_days` or more without a completed payment.
+
+    Payments are summed per day first, so the calendar bounds each card's window.
+    """
+    paid = transactions.filter(has_status(COMPLETED))
+    days = paid.groupBy(F.col("FromCardID").alias("card_id"), transaction_day().alias("active_day")).agg(
+        F.count("*").alias("transaction_count"), F.sum("TransactionAmount").alias("total_amount")
+    )
+    last_active = F.lag("active_day").over(Window.partitionBy("card_id").orderBy("active_day"))
+    gaps = days.withColumn("idle_days", F.date_diff("active_day", last_active).cast("bigint") - 1)
+    owners = cards.select(F.col("CardID").alias("card_id"), F.col("UserID").alias("user_id"))
+    woken = gaps.filter(F.col("idle_days") >= idle_days).join(owners, "card_id")
+    return woken.select("card_id", "user_id", "active_day", "idle_days", "transaction_count", "total_amount")
+
+
+def limits_in_force(transactions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Judge each rules-cleaned transaction by the limit that its card had at the time, not by today's.
+
+    `changes` are decoded limit changes. One counts from its effective date, or else from when it was made;
+    of those that take effect together, the last delivered wins. Transactions before a card's first change
+    are left out, since their limit is not known. The as-of join is one pass over both in time order.
+    """
+    position = position_of(changes)
+    in_force = changes.select(
+        lenient_integer(F.col("card_id")).alias("card_id"),
+        F.coalesce(instant(F.col("effective_date")), instant(F.col("changed_at"))).alias("created_at"),
+        number(F.col("limit_amount")).alias("new_limit"),
+        *position,
+    )
+    charges = transactions.select(
+        F.col("id").alias("transaction_id"),
+        F.col("from_card_id").alias("card_id"),
+        "created_at",
+        "amount",
+        F.col("exceeds_card_limit").alias("over_limit_now"),
+    )
+    events = charges.unionByName(drop_missing_required(in_force, in_force.columns), allowMissingColumns=True)
+    # Changes have no transaction id, so they sort before the transactions of the same instant.
+    order = ["created_at", "transaction_id", *position]
+    judged = with_previous(events, ["card_id"], order, F.col("new_limit"), "limit_then")
+    return judged.dropna(subset=["transaction_id", "limit_then"]).select(
+        *charges.columns, "limit_then", over_limit(F.col("amount"), F.col("limit_then")).alias("over_limit_then")
+    )
+
+
 def scheduled_payment_outlook(
     payments: DataFrame, cards: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

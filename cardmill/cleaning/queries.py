@@ -5,10 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.cleaning import generic, recovery
 from cardmill.sinks.tables import replace_table
 from cardmill.snapshot import Snapshot
-from cardmill.sources.decoding import by_key, inspect_feeds, scan_feed
-from cardmill.sources.tables import EXTRACT_COLUMNS
-
-LIMIT_CHANGE_COLUMNS = ("card_id", "limit_amount", "changed_at", "effective_date", "updated_by")
+from cardmill.sources.decoding import by_key, inspect_feeds
 
 
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +64,14 @@ def final_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the delivered card files, typed by column name alone."""
-    data = Snapshot(spark, data_dir)
-    cards = scan_feed(data.files, data.column_map.feed("02", "cards"), by_key, EXTRACT_COLUMNS["cards"])
-    return generic.clean_generic(cards)
+    return generic.clean_generic(Snapshot(spark, data_dir).delivered("cards", by_key))
 
 
 def ensure_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered limit changes, which come without ids, numbered in file order across all their files."""
     data = Snapshot(spark, data_dir)
-    feed = data.column_map.feed("08", "limit_changes")
-    changes = scan_feed(data.files, feed, by_key, LIMIT_CHANGE_COLUMNS)
-    return generic.clean_generic(changes, inspect_feeds(data.files, [feed]))
+    file_sizes = inspect_feeds(data.files, [data.feed("limit_changes")])
+    return generic.clean_generic(data.delivered("limit_changes", by_key), file_sizes)
 
 
 def parse_declared_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,13 @@ from cardmill.cleaning.warehouse import FINAL_TABLES
 from cardmill.plans.daily_run import daily_etl_run
 from cardmill.plans.generic_refresh import refresh_generic
 from cardmill.plans.rules_refresh import refresh_rules
+from cardmill.plans.staging import stage_extracts
 from cardmill.plans.warehouse_refresh import Warehouse, refresh_warehouse, refresh_warehouse_quarantine
 from cardmill.session import build_session
 from cardmill.sinks.jdbc import Database
 from cardmill.sources.column_map import ColumnMap, Feed, InvalidColumnMap
 from cardmill.sources.folder import read_landing_folder
+from cardmill.sources.large_csv import UnreadableFile
 from cardmill.sources.tables import read_table
 
 ROWS_SHOWN = 50
@@ -35,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return 0 if args.run(SparkSession.getActiveSession() or build_session(), args) else 1
-    except (InvalidColumnMap, FileNotFoundError) as error:
+    except (InvalidColumnMap, UnreadableFile, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -60,6 +62,13 @@ def _refresh_generic(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _show(refresh_generic(files, column_map, args.destination, args.as_of, database=Database.configured(spark)))
 
 
+def _stage(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Turn one CSV file of any size per extract into the staged tables of a new data folder."""
+    tables = stage_extracts(spark, args.landing, ColumnMap.from_file(spark, args.map), args.data)
+    print(f"Staged: {', '.join(tables) or 'nothing'}")
+    return bool(tables)
+
+
 def _refresh_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build, check and publish the warehouse from staged tables."""
     staging = {table.extract: read_table(spark, args.data, f"stg_{table.extract}") for table in FINAL_TABLES.values()}
@@ -69,6 +78,12 @@ def _refresh_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _show(checks) and checks.first().published
 
 
+def _share(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Name the published warehouse's tables and views in a catalog database."""
+    Warehouse(spark, args.destination).share(args.database, args.as_of)
+    return True
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a statement over the published warehouse's tables and views."""
     Warehouse(spark, args.destination).open(args.as_of)
@@ -96,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the names that `list` prints"},
         "statement": {"help": "Spark SQL, such as 'SELECT * FROM vw_VipUsers'"},
+        "database": {"help": "a database of the session's catalog; created if absent"},
         "--landing": {"required": True, "help": "folder of delivered CSV files"},
         "--map": {"required": True, "help": "the column map's JSON file"},
         "--data": {"required": True, "help": "folder of input tables in Parquet"},
@@ -109,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
         "daily-run": (_daily_run, from_files),
         "refresh-rules": (_refresh_rules, from_files),
         "refresh-generic": (_refresh_generic, from_files),
+        "stage": (_stage, ("--landing", "--map", "--data")),
         "refresh-warehouse": (_refresh_warehouse, ("--data", "--destination", "--as-of", "--quarantine")),
+        "share": (_share, ("database", "--destination", "--as-of")),
         "sql": (_sql, ("statement", "--destination", "--as-of", "--output")),
         "query": (_query, ("name", "--data", "--output")),
     }

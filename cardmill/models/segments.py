@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +35,11 @@ def user_behaviour_clusters(
     scaled = array_to_vector(F.array(*(F.col(name) / (spread[name] or 1.0) for name in FEATURES)))
     points = checkpoint(described.groupBy(*FEATURES).count().withColumn("features", scaled))
 
-    def fit(seed: int):
-        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01).fit(points)
+    def fit(seed: int) -> KMeansModel:
+        # A seeding step may find just one new centre, so fewer steps could leave segments unused.
+        kmeans = KMeans(k=segments, initSteps=segments - 1, seed=seed, tol=0.01)
+        return kmeans.setWeightCol("count").setPredictionCol("segment").fit(points)
 
-    best = min(for_each(users.sparkSession, range(starts), fit).values(), key=lambda model: model.summary.trainingCost)
+    models = for_each(users.sparkSession, range(starts), fit).values()
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(described.withColumn("features", scaled)).drop("features")

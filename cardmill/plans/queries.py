@@ -7,7 +7,7 @@ from cardmill.plans.incremental import TransactionLedger
 from cardmill.sinks.audit import AuditTrail
 from cardmill.sinks.jdbc import Database
 from cardmill.snapshot import Snapshot
-from cardmill.sources.decoding import by_suffix, inspect_feeds, scan_feed
+from cardmill.sources.decoding import inspect_feeds
 from cardmill.sources.tables import EXTRACT_COLUMNS
 from cardmill.workspace import for_each
 
@@ -80,7 +80,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     ledger = TransactionLedger(spark, data.destination("upsert_transactions"))
     ledger.start(data.movements)
-    ledger.merge(_delivered_transactions(data))
+    ledger.merge(data.delivered("transactions"))
     return ledger.transactions()
 
 
@@ -90,11 +90,6 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = TransactionLedger(spark, data.destination("refresh_changed_days"))
     ledger.start(data.movements)
     ledger.refresh_summary()
-    ledger.merge(_delivered_transactions(data))
+    ledger.merge(data.delivered("transactions"))
     ledger.refresh_summary()
     return ledger.summary()
-
-
-def _delivered_transactions(data: Snapshot) -> DataFrame:
-    feed = data.column_map.feed("03", "transactions")
-    return scan_feed(data.files, feed, by_suffix, EXTRACT_COLUMNS["transactions"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardmill.analytics.views import publish_view, register_views
 from cardmill.cleaning.warehouse import FINAL_TABLES, final_cards, final_logs, final_transactions, final_users
+from cardmill.functions.text import quoted
 from cardmill.operators.columns import stack
 from cardmill.operators.constraints import verdicts, with_broken_rule
 from cardmill.policy import DEFAULT_POLICY, Policy
@@ -28,6 +29,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, destination: str):
         self.spark = spark
+        self.destination = destination
         self.releases = Commits(spark, f"{destination}/releases")
 
     def begin(self) -> str:
@@ -52,6 +54,21 @@ class Warehouse:
         """Name the published tables and their four views in this session, for SQL; return the views."""
         return self._register({name: self.table(name) for name in FINAL_TABLES}, as_of, policy)
 
+    def share(self, database: str, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> None:
+        """Name the published tables and views in a catalog database, for SQL users in other sessions.
+
+        A lasting view cannot hold a DataFrame, so the four views' rows are stored first. The names are then
+        repointed one at a time, and for that moment readers may see two releases.
+        """
+        locations = {name: f"{self.releases.latest()}/{name}" for name in FINAL_TABLES}
+        for name, rows in self.open(as_of, policy).items():
+            stored = ReplacedTable(self.spark, f"{self.destination}/views", name)
+            stored.replace(rows)
+            locations[name] = stored.commits.latest()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for name, path in locations.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM parquet.{quoted(path)}")
+
     def unused_folders(self) -> list[str]:
         """Superseded, refused and abandoned releases, which the owner may delete while no job uses them."""
         return self.releases.folders_other_than([self.releases.latest()])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmill.cleaning.warehouse import FINAL_TABLES
 from cardmill.operators.columns import stack
-from cardmill.quality import counts, keys, reconcile, rows
+from cardmill.quality import counts, deliveries, keys, reconcile, rows
 from cardmill.sinks.tables import replace_table
 from cardmill.snapshot import Snapshot
 from cardmill.sources.tables import EXTRACT_COLUMNS
@@ -91,3 +91,14 @@ def reconcile_user_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_trail_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load health per source file, from the audit trail."""
     return reconcile.audit_trail_health(Snapshot(spark, data_dir).table("retrieveinfo"))
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered again with the same name and bytes, which the map-driven refresh counts twice."""
+    return deliveries.repeated_deliveries(Snapshot(spark, data_dir).files)
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered files and records lose each mapped column under each decoding rule."""
+    data = Snapshot(spark, data_dir)
+    return deliveries.header_drift(data.files, data.column_map.catalog_feeds())

@@ -1,0 +1,5 @@
+SELECT file_id, file_name, octet_length(content) AS byte_count,
+       min(file_id) OVER (PARTITION BY file_name, content) AS first_file_id
+FROM landing_files
+WHERE octet_length(content) > 0
+QUALIFY file_id > first_file_id

@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.cleaning import rules, warehouse
-from cardmill.sources.column_map import ColumnMap
-from cardmill.sources.tables import EXTRACT_COLUMNS, read_as_stored, read_table, stream_table
+from cardmill.sources.column_map import TABLE_IDS, ColumnMap, Feed
+from cardmill.sources.decoding import DecodingRule, by_suffix, scan_feed
+from cardmill.sources.tables import DELIVERED_COLUMNS, EXTRACT_COLUMNS, read_as_stored, read_table, stream_table
 from cardmill.workspace import fresh_folder
 
 AS_OF_SETTING = "spark.cardmill.asOf"
@@ -60,6 +61,14 @@ class Snapshot:
         cards = self.cleaned("cards") if extract == "transactions" else None
         return rules.clean_table(extract, self.as_staged(extract), cards)
 
+    def feed(self, table: str) -> Feed:
+        """The feed of a known extract or of `limit_changes`."""
+        return self.column_map.feed(TABLE_IDS[table], table)
+
+    def delivered(self, table: str, rule: DecodingRule = by_suffix) -> DataFrame:
+        """The records of a table's delivered files, as text under its declared columns."""
+        return scan_feed(self.files, self.feed(table), rule, DELIVERED_COLUMNS[table])
+
     @cached_property
     def files(self) -> DataFrame:
         """The delivered files."""

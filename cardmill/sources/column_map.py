@@ -20,6 +20,7 @@ KNOWN_TABLES = {
     "05": "reports",
     "07": "scheduled_payments",
 }
+TABLE_IDS = {name: table_id for table_id, name in KNOWN_TABLES.items()} | {"limit_changes": "08"}
 
 # The map is configuration and travels with every query plan, so its size is checked.
 MAX_MAP_BYTES = 8 * 1024 * 1024

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.snapshot import Snapshot
 from cardmill.sources import decoding
-from cardmill.sources.tables import EXTRACT_COLUMNS
 
 
 def scan_column_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +24,10 @@ def decode_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered log files as text, quotes and line breaks intact."""
-    data = Snapshot(spark, data_dir)
-    feed = data.column_map.feed("04", "logs")
-    return decoding.scan_feed(data.files, feed, decoding.by_suffix, EXTRACT_COLUMNS["logs"])
+    return Snapshot(spark, data_dir).delivered("logs")
 
 
 def scan_csv_any_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and emails from the delivered user files, each file read as UTF-8 or else as Latin-1."""
     data = Snapshot(spark, data_dir)
-    feed = data.column_map.feed("01", "users")
-    return decoding.scan_feed(data.files, feed, decoding.by_suffix, ["id", "name", "email"], ["encoding"])
+    return decoding.scan_feed(data.files, data.feed("users"), decoding.by_suffix, ["id", "name", "email"], ["encoding"])

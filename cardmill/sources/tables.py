@@ -1,6 +1,9 @@
 """The input tables of a data folder, each stored as `<name>.parquet`, and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardmill.functions.text import named
 
 # An extract is ordered by one of these: the row's place in a staged table, or its place in a file.
 ROW_POSITION = ("row_pos",)
@@ -8,22 +11,21 @@ FILE_POSITION = ("file_id", "record_no")
 
 # The decoded columns of each extract; all arrive as text.
 EXTRACT_COLUMNS = {
-    "users": (
-        "id", "name", "phone_number", "email", "created_at", "last_active_at", "is_vip", "total_balance",
-    ),
+    "users": ("id", "name", "phone_number", "email", "created_at", "last_active_at", "is_vip", "total_balance"),
     "cards": (
-        "id", "user_id", "card_number", "balance", "created_at", "card_type", "limit_amount", "status",
-        "is_blocked",
-    ),
-    "transactions": (
-        "id", "from_card_id", "to_card_id", "amount", "status", "created_at", "transaction_type",
+        "id", "user_id", "card_number", "balance", "created_at", "card_type", "limit_amount", "status", "is_blocked",
     ),
+    "transactions": ("id", "from_card_id", "to_card_id", "amount", "status", "created_at", "transaction_type"),
     "logs": ("id", "transaction_id", "log_message", "created_at", "log_level"),
     "reports": (
         "id", "report_type", "created_at", "total_transactions", "flagged_transactions", "total_amount",
     ),
     "scheduled_payments": ("id", "card_id", "from_card_id", "amount", "scheduled_date", "status"),
 }
+# Limit changes come as files only; they are never staged.
+DELIVERED_COLUMNS = EXTRACT_COLUMNS | {
+    "limit_changes": ("card_id", "limit_amount", "changed_at", "effective_date", "updated_by")
+}
 
 SCHEMAS = {
     **{
@@ -48,6 +50,15 @@ def position_of(extract: DataFrame) -> tuple[str, ...]:
     raise ValueError(f"An extract needs the columns {ROW_POSITION} or {FILE_POSITION} to order its rows.")
 
 
+def with_arbitrary_order(table: DataFrame) -> DataFrame:
+    """Stage a table whose rows have no order, such as a database's, as text for the cleaners.
+
+    Which of a key's rows comes first is then arbitrary, but the same on every run and every retry.
+    """
+    text = table.select(*(named(name).cast("string").alias(name) for name in table.columns))
+    return text.select(F.xxhash64(F.to_json(F.struct("*"))).alias("row_pos"), "*")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema: absent columns are null and unknown ones are left out."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from cardmill.definitions import expand_readings
 from cardmill.sources.column_map import KNOWN_TABLES
 from cardmill.sources.landing import NULL_TOKENS
 from cardmill.sources.tables import EXTRACT_COLUMNS
 from tests.made_up import write_table
+from tests.support import run_sql
 
 
 @dataclass
@@ -102,6 +104,13 @@ class Landing:
         return str(folder)
 
 
+def read_with_sql(folder, records, readings):
+    """Apply SQL readings to records of five texts, which they know as `a` to `e`."""
+    write_table(folder / "stg_logs.parquet", "stg_logs", [(place, *record) for place, record in enumerate(records)])
+    sql = f"SELECT {readings} FROM stg_logs texts (place, a, b, c, d, e) ORDER BY place"
+    return run_sql(folder, expand_readings(sql))[1]
+
+
 def components(links):
     """Each linked node's component, as the set of its nodes."""
     group_of = {}

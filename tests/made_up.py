@@ -12,8 +12,8 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cardmill.sources.column_map import KNOWN_TABLES
-from cardmill.sources.tables import EXTRACT_COLUMNS, SCHEMAS
+from cardmill.sources.column_map import TABLE_IDS
+from cardmill.sources.tables import DELIVERED_COLUMNS, SCHEMAS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -23,9 +23,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-MAPPED_TABLES = {table_id: (name, EXTRACT_COLUMNS[name]) for table_id, name in KNOWN_TABLES.items()} | {
-    "08": ("limit_changes", ("card_id", "limit_amount", "changed_at", "effective_date", "updated_by"))
-}
+MAPPED_TABLES = {table_id: (name, DELIVERED_COLUMNS[name]) for name, table_id in TABLE_IDS.items()}
 COLUMN_MAP = json.dumps(
     {
         **{

@@ -9,7 +9,9 @@ import pytest
 from cardmill.analytics import derived, history, queries, sequences, views
 from cardmill.cleaning.warehouse import final_cards, final_users, unique_transactions
 from cardmill.policy import Policy
-from tests.support import AS_OF, defined_rows, rows_of, staged
+from cardmill.sources.tables import DELIVERED_COLUMNS
+from tests.brute_force import Landing, by_suffix, read_with_sql
+from tests.support import AS_OF, assert_same_rows, defined_rows, rows_of, staged
 
 
 def payments(spark, *rows):
@@ -86,6 +88,24 @@ def test_double_charges_pair_with_the_immediate_predecessor(spark):
     assert rows_of(doubles, "transaction_id", "previous_id") == [(2, 1), (3, 2)]
 
 
+def test_limits_in_force_match_a_search_through_each_cards_changes(spark, data_dir, tmp_path):
+    landing = Landing(data_dir)
+    records = landing.rows("08", by_suffix, DELIVERED_COLUMNS["limit_changes"])
+    readings = "$lenient(a), coalesce($time(d), $time(c)), $number(b)"
+    changes = defaultdict(list)
+    for place, (card, since, limit) in enumerate(read_with_sql(tmp_path / "changes", records, readings)):
+        if since is not None and limit is not None:
+            changes[card].append((since, place, limit))
+    expected = []
+    for row in defined_rows(landing.as_staging(tmp_path), "clean_transactions"):
+        if earlier := [change for change in changes[row["from_card_id"]] if change[0] <= row["created_at"]]:
+            limit = max(earlier)[2]
+            own = (row[name] for name in ("id", "from_card_id", "created_at", "amount", "exceeds_card_limit"))
+            expected.append((*own, limit, row["amount"] > limit > 0))
+    assert expected
+    assert_same_rows(queries.limits_in_force(spark, data_dir), expected)
+
+
 def test_active_user_estimates_are_within_five_percent(spark, data_dir):
     exact = {row["activity_day"]: row for row in defined_rows(data_dir, "exact_active_users")}
     estimated = queries.approx_active_users(spark, data_dir).collect()

@@ -7,9 +7,9 @@ import pytest
 from cardmill.cleaning import generic, queries, rules, warehouse
 from cardmill.definitions import expand_readings
 from cardmill.policy import Policy
+from cardmill.sources.tables import DELIVERED_COLUMNS, with_arbitrary_order
 from tests import brute_force
-from tests.brute_force import Landing
-from tests.made_up import write_table
+from tests.brute_force import Landing, read_with_sql
 from tests.support import assert_same_rows, frame, rows_of, run_sql, staged
 
 
@@ -75,6 +75,15 @@ def test_an_extract_without_an_order_is_refused(spark):
         rules.clean_logs(frame(spark, "id string", [("1",)]))
 
 
+def test_an_arbitrary_order_keeps_the_same_row_however_rows_are_stored(spark):
+    rows = [(1, f"message {number}") for number in range(20)]
+    kept = [
+        rows_of(warehouse.final_logs(with_arbitrary_order(frame(spark, "id int, log_message string", stored))))
+        for stored in (rows, rows[::-1])
+    ]
+    assert len(kept[0]) == 1 and kept[0] == kept[1]
+
+
 def test_names_alone_decide_generic_types(spark):
     schema = "id string, is_vip string, balance string, updated_by string, note string"
     table = generic.clean_generic(frame(spark, schema, [(" 7 ", None, "x", "ops", " a ")]))
@@ -99,10 +108,8 @@ def test_generic_card_files_match_the_brute_force_reader(spark, data_dir, tmp_pa
 
 
 def test_limit_changes_are_numbered_in_file_order(spark, data_dir, tmp_path):
-    records = Landing(data_dir).rows("08", brute_force.by_key, ["file_id", "record_no", *queries.LIMIT_CHANGE_COLUMNS])
-    # Any staged table with five text columns can carry the records to the SQL readings.
-    write_table(tmp_path / "stg_logs.parquet", "stg_logs", [(n, *record[2:]) for n, record in enumerate(records, 1)])
-    typed = "SELECT n, a, $money(b), $time(c), $time(d), $time(e) FROM stg_logs t (n, a, b, c, d, e) ORDER BY n"
-    _, values = run_sql(tmp_path, expand_readings(typed))
-    expected = [(row[0], *record[:2], *row[1:]) for record, row in zip(records, values)]
+    columns = DELIVERED_COLUMNS["limit_changes"]
+    records = Landing(data_dir).rows("08", brute_force.by_key, ["file_id", "record_no", *columns])
+    values = read_with_sql(tmp_path, [record[2:] for record in records], "a, $money(b), $time(c), $time(d), $time(e)")
+    expected = [(number, *record[:2], *row) for number, (record, row) in enumerate(zip(records, values), 1)]
     assert_same_rows(queries.ensure_id(spark, data_dir), expected)

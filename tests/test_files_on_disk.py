@@ -92,3 +92,13 @@ def test_the_command_line_runs_a_day_and_answers_sql(spark, tmp_path, destinatio
 
 def test_the_command_line_reports_a_refused_refresh(spark, awkward_dir, destination):
     assert main(["refresh-warehouse", "--data", awkward_dir, "--destination", destination]) == 1
+
+
+def test_large_files_become_a_data_folder_that_named_queries_read(spark, tmp_path):
+    write_files(tmp_path, {"map.json": COLUMN_MAP.encode(), "in/t04.csv": b'04-00,04-02,a.b\n2,"x\ny"\n1,z\n2,late'})
+    data = ["--data", f"{tmp_path}/data"]
+    assert main(["stage", "--landing", f"{tmp_path}/in", "--map", f"{tmp_path}/map.json", *data]) == 0
+    staged = spark.read.parquet(f"{tmp_path}/data/stg_logs.parquet")
+    assert rows_of(staged) == [(1, "2", "x\ny", None), (2, "1", "z", None), (3, "2", "late", None)]
+    assert main(["query", "final_logs", *data, "--output", f"{tmp_path}/logs"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/logs"), "LogEntryID", "Message") == [(1, "z"), (2, "x\ny")]

@@ -213,6 +213,13 @@ def test_only_a_clean_and_finished_refresh_is_published(spark, destination, monk
     assert published_totals() == (8.0, 8.0)
 
 
+def test_a_shared_warehouse_is_visible_to_other_sessions(spark, destination):
+    refresh_warehouse(small_staging(spark), destination, AS_OF)
+    Warehouse(spark, destination).share("bank", AS_OF)
+    joined = "SELECT TransactionID FROM bank.vw_FraudulentTransactions JOIN bank.Users ON UserID = FromUserID"
+    assert rows_of(spark.newSession().sql(joined)) == [(1,)]
+
+
 def test_quarantine_cascades_from_a_user_to_the_logs(spark, destination):
     refresh_warehouse_quarantine(small_staging(spark, email="x" * 256), destination, AS_OF)
     warehouse = Warehouse(spark, destination)

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardmill.quality.queries import header_drift
 from cardmill.sources import decoding, queries
 from cardmill.sources.column_map import ColumnMap, Feed, InvalidColumnMap
 from cardmill.sources.decoding import by_suffix, decode_headers, receive
@@ -124,3 +125,18 @@ def test_decoded_headers_match_the_brute_force_reader(spark, data_dir):
         for number, header in enumerate(file.header or [], 1)
     ]
     assert_same_rows(queries.decode_headers(spark, data_dir), expected)
+
+
+def test_header_drift_matches_the_brute_force_reader(spark, data_dir):
+    landing, expected = Landing(data_dir), []
+    for table_id, entry in landing.catalog.items():
+        codes = entry["columns"]
+        readable = [file for _, file in landing.files_of(table_id) if file.state == "readable"]
+        for column in codes.values():
+            groups = [readable] + [
+                [file for file in readable if column not in (rule(text, table_id, codes) for text in file.header)]
+                for rule in (brute_force.by_suffix, brute_force.by_key)
+            ]
+            counts = (count for files in groups for count in (len(files), sum(len(file.records) for file in files)))
+            expected.append((table_id, entry["table"], column, *counts))
+    assert_same_rows(header_drift(spark, data_dir), expected)
