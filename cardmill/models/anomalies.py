@@ -7,8 +7,6 @@ outlier cannot excuse itself, and are blended with those of all cards, which is
 new card or a transaction without a sender.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,13 +39,14 @@ def transaction_anomaly_scores(transactions: DataFrame, cards: DataFrame) -> Dat
     totals = (F.sum(value).alias(f"total_{name}") for name, value in habits.items())
     owners = cards.select(F.col("CardID").alias("card_id"), F.col("UserID").alias("user_id"))
     per_card = rows.groupBy("card_id").agg(F.count("*").alias("sent"), *totals).join(owners, "card_id", "left")
-    usual = {name: _usual(F.col(f"total_{name}"), value, overall[name]) for name, value in habits.items()}
+    usual = {f"usual_{name}": _usual(F.col(f"total_{name}"), value, overall[name]) for name, value in habits.items()}
     surprises = {
-        "amount_surprise": _amount_surprise(usual),
-        "hour_surprise": _hour_surprise(usual),
+        "amount_surprise": _amount_surprise(),
+        "hour_surprise": _hour_surprise(),
         "payee_surprise": F.zeroifnull("payee_surprise"),
     }
-    compared = lookup(lookup(rows, per_card, "card_id"), _payee_surprises(rows), ["card_id", "payee"])
+    with_payees = lookup(rows, _payee_surprises(rows), ["card_id", "payee"])
+    compared = lookup(with_payees, per_card, "card_id").withColumns(usual)
     return compared.withColumns(surprises).select(
         "transaction_id", "card_id", "user_id", *surprises, sum(map(F.col, surprises)).alias("anomaly_score")
     )
@@ -59,18 +58,17 @@ def _usual(card_total: Column, own_value: Column, overall_mean: float) -> Column
     return (F.zeroifnull(card_total - own_value) + PRIOR_TRANSACTIONS * overall_mean) / (others + PRIOR_TRANSACTIONS)
 
 
-def _amount_surprise(usual: Mapping[str, Column]) -> Column:
+def _amount_surprise() -> Column:
     """Half the squared z-score of the log amount, which is about what a normal tail gives."""
-    variance = F.greatest(usual["square"] - F.pow(usual["size"], 2), F.lit(MIN_VARIANCE))
-    return F.pow(F.col("size") - usual["size"], 2) / (2 * variance)
+    variance = F.greatest(F.col("usual_square") - F.pow("usual_size", 2), F.lit(MIN_VARIANCE))
+    return F.pow(F.col("size") - F.col("usual_size"), 2) / (2 * variance)
 
 
-def _hour_surprise(usual: Mapping[str, Column]) -> Column:
+def _hour_surprise() -> Column:
     """From the summed shares of all the bands of the day that are no busier than this one."""
-    shares = F.array(*(usual[f"band{n}"] for n in BANDS))
-    own_share = F.get(shares, "band")
-    no_busier = sum(usual[f"band{n}"] * (usual[f"band{n}"] <= own_share).cast("int") for n in BANDS)
-    return F.abs(F.log(no_busier))
+    shares = [F.col(f"usual_band{n}") for n in BANDS]
+    own_share = F.get(F.array(*shares), "band")
+    return F.abs(F.log(sum(share * (share <= own_share).cast("int") for share in shares)))
 
 
 def _payee_surprises(rows: DataFrame) -> DataFrame:

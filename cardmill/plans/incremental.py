@@ -24,7 +24,7 @@ class TransactionLedger:
     def __init__(self, spark: SparkSession, destination: str):
         self.spark = spark
         self._columns = list(TRANSACTIONS.columns())
-        self._rows = UpsertTable(spark, destination, "Transactions", [KEY], cluster_by=DAY)
+        self._rows = UpsertTable(spark, destination, "Transactions", [KEY], sort_by=DAY)
         self._summary = UpsertTable(spark, destination, "DailyTransactionSummary", [DAY])
 
     def start(self, transactions: DataFrame) -> None:

@@ -20,7 +20,7 @@ from cardmill.operators.constraints import verdicts, with_broken_rule
 from cardmill.policy import DEFAULT_POLICY, Policy
 from cardmill.quality.keys import WAREHOUSE_CHECKS, WAREHOUSE_ROW_RULES
 from cardmill.sinks.commits import Commits
-from cardmill.sinks.tables import Store, store_in, write_parquet
+from cardmill.sinks.tables import ReplacedTable, Store, store_in, write_parquet
 from cardmill.workspace import checkpoint, checkpoint_measuring, together
 
 

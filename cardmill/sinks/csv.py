@@ -11,6 +11,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is NUL, and the reader would drop a NUL that stands beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from cardmill.operators.columns import as_rows
 from cardmill.operators.constraints import ForeignKey
-from cardmill.workspace import checkpoint, for_each, is_local, locate
+from cardmill.workspace import checkpoint, for_each, locate
 
 logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.cardmill.jdbcUrl"
 
-# The declared type of each Spark type, of all other values, and the widths of bounded text columns.
+# The declared type of each Spark type, of all other values, and the widths of text keys.
 DECLARED_TYPES = {"bigint": "BIGINT", "double": "FLOAT", "timestamp_ntz": "DATETIME2", "boolean": "BIT"}
 UNBOUNDED_TEXT = "NVARCHAR(MAX)"
 TEXT_WIDTHS = {"card_number": 50}
@@ -47,19 +47,20 @@ DIALECTS = {
     },
 }
 
-# How often doubled rows are reloaded before a broken key counts as a fault in the data.
+# How often doubled rows are reloaded before the load counts as failed.
 MAX_REPAIRS = 2
 
+# Summed in place of COUNT, which some databases limit to 32 bits.
+_ONE = "CAST(1 AS BIGINT)"
+
 # The SQL states of a violated constraint: the standard class, and Derby's own state for orphans.
 _INTEGRITY_VIOLATION = ("23", "X0Y45")
 
 
-def declared_types(rows: DataFrame) -> dict[str, str]:
-    """Each column's type, before translation to a database's dialect."""
-    return {
-        name: f"NVARCHAR({TEXT_WIDTHS[name]})" if name in TEXT_WIDTHS else DECLARED_TYPES.get(kind, UNBOUNDED_TEXT)
-        for name, kind in rows.dtypes
-    }
+def declared_types(rows: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """Each column's type, before translation to a database's dialect. Text is bounded only to be indexed."""
+    bounded = {key: f"NVARCHAR({TEXT_WIDTHS[key]})" for key in keys if key in TEXT_WIDTHS}
+    return {name: DECLARED_TYPES.get(kind, UNBOUNDED_TEXT) for name, kind in rows.dtypes} | bounded
 
 
 def _quoted(name: str) -> str:
@@ -84,8 +85,8 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
-        """A Derby database inside this process. Executors elsewhere could not see it, so it is local only."""
-        if not is_local(spark):
+        """A Derby database inside this process. Executors in other processes could not see it."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"An embedded database needs a local session; on a cluster, set {URL_SETTING}.")
         file_system, path = locate(spark, folder)
         file_system.mkdirs(path)
@@ -113,7 +114,7 @@ class Database:
             attempt(self._recreate, name)
         for_each(self.spark, tables, partial(attempt, lambda name, rows, _: self.insert(name, rows)))
         for name in tables:
-            attempt(self._declare_keys, name)
+            attempt(self._declare_keys if keys.get(name) else self._confirm_count, name)
         if failures:
             raise next(iter(failures.values()))
 
@@ -142,10 +143,8 @@ class Database:
 
     def column_counts(self, name: str, types: Mapping[str, str]) -> DataFrame:
         """A row per column with its declared type, and the rows and nulls that the database counts."""
-        # COUNT is limited to 32 bits in some databases.
-        one = "CAST(1 AS BIGINT)"
-        nulls = (f"SUM(CASE WHEN {_quoted(column)} IS NULL THEN {one} END) AS n{i}" for i, column in enumerate(types))
-        counts = self._select(", ".join([f"SUM({one}) AS total", *nulls]), name)
+        nulls = (f"SUM(CASE WHEN {_quoted(column)} IS NULL THEN {_ONE} END) AS n{i}" for i, column in enumerate(types))
+        counts = self._select(", ".join([f"SUM({_ONE}) AS total", *nulls]), name)
         report = (
             {
                 "table_name": name,
@@ -172,7 +171,7 @@ class Database:
         dialect = DIALECTS.get(self.url.split(":")[1], {})
         columns = ", ".join(
             f"{_quoted(column)} {dialect.get(declared, declared)}{' NOT NULL' if column in keys else ''}"
-            for column, declared in declared_types(rows).items()
+            for column, declared in declared_types(rows, keys).items()
         )
         self.execute([*self._statements_to_drop(name), f"CREATE TABLE {_quoted(name)} ({columns})"])
 
@@ -193,6 +192,16 @@ class Database:
             self._reload_repeated(name, rows, keys[0])
         self.execute(constraints)
 
+    def _confirm_count(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Without a key, rows that a rerun task doubled show only in the count, and the table is refilled."""
+        expected, repairs = rows.count(), 0
+        while (self._select(f"SUM({_ONE}) AS total", name).first()[0] or 0) != expected:
+            repairs += 1
+            if repairs > MAX_REPAIRS:
+                raise RuntimeError(f"Table {name} does not hold the {expected} rows that were loaded.")
+            self._recreate(name, rows, keys)
+            self.insert(name, rows)
+
     def _try_constraints(self, statements: Iterable[str]) -> bool:
         try:
             self.execute(statements)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardmill.operators.dedup import last_per_key
 from cardmill.sinks.commits import Commits, folder_name
@@ -92,6 +93,10 @@ class AppendTable(StoredTable):
         """Add `rows` and return them as stored. A label that was used before adds nothing."""
         return self._write(rows, uuid.uuid4().hex if label is None else label)
 
+    def read_as(self, schema: StructType) -> DataFrame:
+        """The rows under a known schema, which spares merging those of all the files."""
+        return self.spark.read.schema(schema).parquet(*self._folders_in_use())
+
     def _folders_in_use(self) -> list[str]:
         return list(self.commits.finished().values())
 
@@ -101,8 +106,8 @@ class UpsertTable(StoredTable):
 
     Readers lay the changes over the last full copy. Every `batches_per_copy`-th batch is written as a new
     full copy, so the work of reading stays bounded; the number must not change over a table's life. The
-    column `_batch` tells which batch last wrote a row. Full copies are laid out by `cluster_by`, if given,
-    so that a filter on that column skips most files.
+    column `_batch` tells which batch last wrote a row. Files are sorted by `sort_by`, if given, so that a
+    filter on that column skips most of their row groups and pages.
     """
 
     def __init__(
@@ -111,32 +116,31 @@ class UpsertTable(StoredTable):
         destination: str,
         name: str,
         keys: Sequence[str],
-        cluster_by: str | None = None,
+        sort_by: str | None = None,
         batches_per_copy: int = 32,
     ):
         super().__init__(spark, destination, name)
         self.keys = list(keys)
-        self.cluster_by = cluster_by
+        self.sort_by = sort_by
         self.batches_per_copy = batches_per_copy
 
     def last_batch(self) -> int:
         """The number of the last finished batch; -1 before the first."""
         return self.commits.next_number() - 1
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Replace or add `rows`, one per key, and return the batch's number.
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Replace or add `rows`, one per key, as the given batch or else the next.
 
         Batch numbers must rise; one that was stored before changes nothing.
         """
         last = self.last_batch()
         batch = last + 1 if batch is None else batch
         if batch <= last:
-            return batch
+            return
         rows = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
-        if self._generation(batch) != self._generation(last):
-            rows = self._clustered(self._overlay(self.read(), rows) if last >= 0 else rows)
-        self._write(rows, batch)
-        return batch
+        if last >= 0 and self._generation(batch) != self._generation(last):
+            rows = self._overlay(self.read(), rows)
+        self._write(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -161,11 +165,6 @@ class UpsertTable(StoredTable):
         """Batches of one generation build on the same full copy, which the first of them holds."""
         return batch // self.batches_per_copy
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        if self.cluster_by is None:
-            return rows
-        return rows.repartitionByRange(self.cluster_by, *self.keys).sortWithinPartitions(self.cluster_by)
-
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(rows.join(changes.select(*self.keys), self.keys, "left_anti"))
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint, state on disk, and batches that are safe to replay."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams of one session start one at a time, since each borrows the session's settings to do so.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose batches go to stored tables in one destination, which also holds its checkpoint.
@@ -45,7 +49,7 @@ class StreamJob(ABC):
         """Start or resume. Run a batch `every` so often, such as `1 minute`, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.handle).trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _STARTING, _defaults(self.spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.destination}/checkpoints/{self.name}").start()
 
     def catch_up(self) -> DataFrame:

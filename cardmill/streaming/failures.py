@@ -63,7 +63,7 @@ class FailedTransactionLogs(StreamJob):
         new = self.events.append(dated.sortWithinPartitions("day"), batch)
         pairs = self._pairs(new, new)
         if batch > 0:
-            earlier = self.events.read().filter((F.col("batch") < batch) & self._near_in_time_to(new))
+            earlier = self.events.read_as(new.schema).filter((F.col("batch") < batch) & self._near_in_time_to(new))
             pairs = stack([pairs, self._pairs(new, earlier), self._pairs(earlier, new)])
         self.table.append(pairs, batch)
 

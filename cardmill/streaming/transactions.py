@@ -124,7 +124,7 @@ class SplitPayments(StreamJob):
         self.policy = policy
         self.durations = [f"{span.total_seconds()} seconds" for span in (window, slide)]
         keys = ["card_id", "window_start"]
-        self.windows = UpsertTable(self.spark, destination, "payment_windows", ["day", *keys], cluster_by="day")
+        self.windows = UpsertTable(self.spark, destination, "payment_windows", ["day", *keys], sort_by="day")
         self.alerts = UpsertTable(self.spark, destination, self.name, keys)
 
     def apply(self, rows: DataFrame, batch: int) -> None:

@@ -18,11 +18,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
@@ -32,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not is_local(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="cardmill-")
     if not in_use or urlparse(folder).path.rstrip("/") not in in_use:

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results as bags of rows."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardmill.catalog import named_queries
 from cardmill.definitions import definition
 from cardmill.sources.tables import EXTRACT_COLUMNS, SCHEMAS
 
@@ -41,6 +43,23 @@ def rows_of(result, *columns):
     return _ordered((result.select(*columns) if columns else result).collect())
 
 
+@contextmanager
+def started_queries(request, spark, data_dir):
+    """Start the queries that a module's selected tests name, side by side, as futures of columns and rows.
+
+    Small queries mostly wait for planning, so this takes a fraction of the time of running them in turn.
+    """
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.columns, result.collect()
+
+    queries = named_queries()
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.path == request.path)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, queries[name]) for name in names}
+
+
 def run_sql(data_dir, sql):
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:

@@ -6,10 +6,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from cardmill.plans import queries
+from cardmill.plans.daily_run import daily_etl_run
+from cardmill.plans.generic_refresh import refresh_generic
 from cardmill.plans.load_database import DATABASE_TABLES, declare_foreign_keys, load_database_tables
 from cardmill.sinks.jdbc import Database
 from cardmill.sinks.tables import ReplacedTable
-from tests.support import assert_same_rows, defined_rows, frame, rows_of
+from cardmill.sources.column_map import ColumnMap
+from tests.made_up import COLUMN_MAP
+from tests.support import AS_OF, assert_same_rows, defined_rows, frame, landed, rows_of
 
 CARDS = "id bigint, user_id bigint, card_number string, balance double, at timestamp_ntz, ok boolean, note string"
 # Card numbers made up for the test.
@@ -39,7 +43,8 @@ def test_values_survive_and_refused_rows_are_set_aside(spark, database, destinat
             database.execute([f'INSERT INTO "Cards" ("id", "card_number") VALUES ({clash})'])
 
 
-def test_rows_of_a_task_that_ran_twice_are_loaded_once(spark, database, monkeypatch):
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_rows_of_a_task_that_ran_twice_are_loaded_once(spark, database, monkeypatch, keys):
     insert, rows = Database.insert, spark.range(100)
 
     def insert_with_a_rerun(self, name, batch):
@@ -47,7 +52,7 @@ def test_rows_of_a_task_that_ran_twice_are_loaded_once(spark, database, monkeypa
         insert(self, name, batch.union(batch.filter("id < 30")))
 
     monkeypatch.setattr(Database, "insert", insert_with_a_rerun)
-    database.replace_tables({"Numbers": rows}, {"Numbers": ["id"]})
+    database.replace_tables({"Numbers": rows}, {"Numbers": keys})
     assert rows_of(database.read("Numbers")) == rows_of(rows)
 
 
@@ -72,6 +77,16 @@ def test_foreign_keys_are_declared_all_or_none_and_do_not_block_a_reload(spark,
     database.execute(orphan_card)
 
 
+def test_the_daily_run_and_the_generic_refresh_load_a_database_too(spark, database, destination):
+    files = landed(spark, ("t02.csv", b"02-00,02-01,02-02,02-03\n1,7,0007,-5\n2,7," + b"9" * 120))
+    column_map = ColumnMap.from_text(spark, COLUMN_MAP)
+    assert daily_etl_run(files, column_map, f"{destination}/daily", AS_OF, database=database).status == "SUCCESS"
+    assert rows_of(database.read("Cards"), "id", "card_number") == [(1, "0007")]
+    refresh_generic(files, column_map, f"{destination}/generic", AS_OF, database=database)
+    assert database.read("cards").count() == 2
+    assert rows_of(database.read("blocked_users")) == [(1, "Negative balance", AS_OF)]
+
+
 def test_counts_in_the_database_match_the_cleaned_tables(spark, data_dir):
     expected = []
     for name, table in DATABASE_TABLES.items():

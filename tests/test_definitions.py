@@ -3,12 +3,19 @@
 import pytest
 
 from cardmill.catalog import named_queries
-from cardmill.definitions import defined_names
-from tests.support import assert_matches_definition
+from cardmill.definitions import defined_names, definition
+from tests.support import assert_same_rows, run_sql, started_queries
 
-QUERIES = named_queries()
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    with started_queries(request, spark, data_dir) as started:
+        yield started
 
-@pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
-def test_query_gives_the_rows_of_its_definition(spark, data_dir, name):
-    assert_matches_definition(QUERIES[name](spark, data_dir), data_dir, name)
+
+@pytest.mark.parametrize("name", [name for name in named_queries() if name in defined_names()])
+def test_query_gives_the_rows_of_its_definition(results, data_dir, name):
+    columns, rows = results[name].result()
+    defined_columns, defined_rows = run_sql(data_dir, definition(name))
+    assert columns == defined_columns
+    assert_same_rows(rows, defined_rows)

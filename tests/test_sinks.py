@@ -51,7 +51,7 @@ def test_a_labelled_append_counts_once(spark, destination):
 
 
 def test_upserts_match_a_dict_across_full_copies_and_replays(spark, destination):
-    table = UpsertTable(spark, destination, "t", ["key"], cluster_by="value", batches_per_copy=3)
+    table = UpsertTable(spark, destination, "t", ["key"], sort_by="value", batches_per_copy=3)
     draw, expected = random.Random(2), {}
     for batch in (0, 1, 2, 4, 5):
         changes = {draw.randint(0, 9): draw.choice([None, batch]) for _ in range(4)}
