@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.catalog import named_queries
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return 0 if args.run(SparkSession.getActiveSession() or build_session(), args) else 1
-    except (InvalidColumnMap, UnreadableFile, FileNotFoundError) as error:
+    except (InvalidColumnMap, UnreadableFile, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{error}\n")
 
 

@@ -11,19 +11,21 @@ from cardmill.workspace import checkpoint, checkpoint_measuring
 EDGES_PER_LANE = 100_000
 
 
-def page_rank(
-    edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = EDGES_PER_LANE
-) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = EDGES_PER_LANE) -> DataFrame:
     """The `score` of each `node` of the edges `source`, `target`, `weight`. Scores add up to 1.
 
     Weights are positive and those of repeated edges add up. A node without outgoing edges shares its score
     equally among all nodes. The edges are partitioned once; each iteration moves only the scores.
     """
-    summed = checkpoint(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    per_pair = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    summed, measured = checkpoint_measuring(per_pair, edges=F.count("*"))
+    # Spark does not merge the small partitions of a cached table, so their number is fitted to the graph here.
+    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(measured["edges"] // edges_per_lane + 1, most_tasks)
     nodes, measured = checkpoint_measuring(_nodes(summed, edges_per_lane), nodes=F.count("*"))
     node_count = max(measured["nodes"], 1)
     scores = nodes.select("node", "lanes", F.lit(1 / node_count).alias("score"))
-    routes = _routes(summed, nodes).repartition("node", "lane").sortWithinPartitions("node", "lane").persist()
+    routes = _routes(summed, nodes).repartition(tasks, "node", "lane").sortWithinPartitions("node", "lane").persist()
     try:
         for _ in range(iterations):
             by_lane = scores.select("node", "score", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"))

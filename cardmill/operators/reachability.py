@@ -12,6 +12,8 @@ from cardmill.workspace import checkpoint_measuring
 
 # Shortcuts cost a join over all moves per pass, so they start only once a search proves this long.
 PASSES_BEFORE_SHORTCUTS = 20
+# A frontier of up to this many nodes, two numbers each, is broadcast; a larger one shuffles the moves.
+MAX_BROADCAST_NODES = 1_000_000
 
 
 def earliest_arrivals(
@@ -25,10 +27,12 @@ def earliest_arrivals(
     speed the search up but are not needed for it to be complete.
     """
     reached, improved = _settle(seeds.withColumn("known", F.lit(False)))
-    shortcuts, passes = _shortcuts(moves), 0
+    steps = moves.withColumn("departs", F.col("at"))
+    shortcuts, passes = _shortcuts(steps), 0
     while improved:
         passes += 1
-        offers = _follow(moves.withColumn("departs", F.col("at")), reached.filter("improved"))
+        frontier = reached.filter("improved")
+        offers = _follow(steps, F.broadcast(frontier) if improved <= MAX_BROADCAST_NODES else frontier)
         if passes > passes_before_shortcuts:
             offers = offers.unionByName(_follow(next(shortcuts), reached))
         reached, improved = _settle(offers.unionByName(reached.drop("improved").withColumn("known", F.lit(True))))
@@ -53,15 +57,15 @@ def _settle(arrivals: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["improved"]
 
 
-def _shortcuts(moves: DataFrame) -> Iterator[DataFrame]:
+def _shortcuts(steps: DataFrame) -> Iterator[DataFrame]:
     """Real paths of 2, 4, 8... moves, at most one ending in each move; after the longest, they start over.
 
     A path is extended backwards through its `feeder`: the last move to reach its source before it departs.
     """
     sides = as_rows([{"place": F.col("source"), "arrives": False}, {"place": F.col("node"), "arrives": True}])
     arriving_move = F.when(F.col("arrives"), F.col("move"))
-    events = with_previous(moves.select("*", sides), ["place"], ["at", "arrives", "move"], arriving_move, "feeder")
-    single = events.filter(~F.col("arrives")).drop("place", "arrives").withColumn("departs", F.col("at"))
+    events = with_previous(steps.select("*", sides), ["place"], ["at", "arrives", "move"], arriving_move, "feeder")
+    single = events.filter(~F.col("arrives")).drop("place", "arrives")
     paths = single
     while True:
         endings = paths.select("move", "node", "at", F.col("feeder").alias("via")).dropna(subset="via")

@@ -18,7 +18,7 @@ from cardmill.policy import DEFAULT_POLICY, Policy
 from cardmill.quality.keys import FOREIGN_KEYS, all_key_violations
 from cardmill.sinks.archive import archive_raw
 from cardmill.sinks.audit import AuditTrail
-from cardmill.sinks.csv import write_csv
+from cardmill.sinks.csv import store_and_export, write_csv
 from cardmill.sinks.tables import Store, replace_table
 from cardmill.sources.column_map import ColumnMap
 from cardmill.sources.landing import READABLE
@@ -36,18 +36,23 @@ def refresh_rules(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Run the whole refresh and return a row of counts per table. Bad files and broken keys stop nothing."""
-    spark = files.sparkSession
-    decoded_folder, cleaned_folder = f"{destination}/decoded", f"{destination}/cleaned"
+    spark, decoded_folder = files.sparkSession, f"{destination}/decoded"
     archive_raw(files, destination)
     ingested = ingest_tables(files, column_map, decoded_folder, as_of or datetime.now())
-    cleaned = clean_tables(ingested.tables, lambda name, rows: replace_table(rows, cleaned_folder, name), policy)
-    summary, *_ = together(
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return store_and_export(rows, f"{destination}/cleaned", name, skip_empty=True)
+
+    cleaned, *_ = together(
         spark,
-        lambda: replace_table(_summarize(ingested.outcomes, cleaned), destination, "refresh_summary"),
-        lambda: replace_table(all_key_violations(cleaned), destination, "key_violations"),
+        lambda: clean_tables(ingested.tables, store, policy),
         lambda: AuditTrail(spark, destination).record(ingested.outcomes),
         *(partial(write_csv, rows, decoded_folder, name) for name, rows in ingested.tables.items()),
-        *(partial(write_csv, rows, cleaned_folder, name, skip_empty=True) for name, rows in cleaned.items()),
+    )
+    summary, _ = together(
+        spark,
+        lambda: replace_table(_summarize(ingested.outcomes, cleaned), destination, "refresh_summary"),
+        lambda: replace_table(all_key_violations(cleaned), destination, "key_violations"),
     )
     return summary
 
@@ -55,13 +60,17 @@ def refresh_rules(
 def clean_tables(
     decoded: Mapping[str, DataFrame], store: Store, policy: Policy = DEFAULT_POLICY
 ) -> dict[str, DataFrame]:
-    """Clean and `store` the six tables. Cards go first, since transactions read their stored limits."""
-    cards = store("cards", rules.clean_cards(decoded["cards"]))
+    """Clean and `store` the six tables side by side; transactions wait for the stored cards' limits."""
+    cleaned = {}
 
-    def clean(name: str) -> DataFrame:
-        return cards if name == "cards" else store(name, rules.clean_table(name, decoded[name], cards, policy))
+    def clean_in_turn(names: tuple[str, ...]) -> None:
+        for name in names:
+            cleaned[name] = store(name, rules.clean_table(name, decoded[name], cleaned.get("cards"), policy))
 
-    return for_each(cards.sparkSession, decoded, clean)
+    dependent = ("cards", "transactions")
+    chains = [dependent, *((name,) for name in decoded if name not in dependent)]
+    for_each(decoded["cards"].sparkSession, chains, clean_in_turn)
+    return {name: cleaned[name] for name in decoded}
 
 
 def money_of(table: DataFrame) -> Column:

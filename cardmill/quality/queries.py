@@ -13,13 +13,14 @@ from cardmill.workspace import checkpoint, for_each
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orphans among the cleaned tables that would break each of the five foreign keys."""
+    """The orphans among the cleaned tables that would break each foreign key whose tables are present."""
     data = Snapshot(spark, data_dir)
 
     def cleaned_keys(extract: str) -> DataFrame:
         return checkpoint(keys.cleaned_key_columns(extract, data.as_staged(extract)))
 
-    return keys.foreign_key_violations(for_each(spark, keys.LINKED_EXTRACTS, cleaned_keys))
+    present = filter(data.has_staged, keys.LINKED_EXTRACTS)
+    return keys.foreign_key_violations(for_each(spark, present, cleaned_keys))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmill.cleaning import rules, warehouse
 from cardmill.sources.column_map import TABLE_IDS, ColumnMap, Feed
 from cardmill.sources.decoding import DecodingRule, by_suffix, scan_feed
-from cardmill.sources.tables import DELIVERED_COLUMNS, EXTRACT_COLUMNS, read_as_stored, read_table, stream_table
+from cardmill.sources.tables import (
+    DELIVERED_COLUMNS,
+    EXTRACT_COLUMNS,
+    read_as_stored,
+    read_table,
+    stream_table,
+    table_exists,
+)
 from cardmill.workspace import fresh_folder
 
 AS_OF_SETTING = "spark.cardmill.asOf"
 DESTINATION_SETTING = "spark.cardmill.destination"
+FILES_PER_BATCH_SETTING = "spark.cardmill.filesPerBatch"
 
 # The run time that the named queries assume unless the session sets another.
 DEFAULT_AS_OF = datetime(2024, 4, 10, 12)
@@ -41,8 +49,13 @@ class Snapshot:
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        """An input table as a stream."""
-        return stream_table(self.spark, self.data_dir, name)
+        """An input table as a stream, `spark.cardmill.filesPerBatch` files at a time if that is set."""
+        setting = self.spark.conf.get(FILES_PER_BATCH_SETTING, None)
+        return stream_table(self.spark, self.data_dir, name, int(setting) if setting else None)
+
+    def has_staged(self, extract: str) -> bool:
+        """Whether the folder holds this staged extract at all."""
+        return table_exists(self.spark, self.data_dir, f"stg_{extract}")
 
     def staged(self, extract: str) -> DataFrame:
         """A staged extract under its declared schema."""
@@ -57,8 +70,8 @@ class Snapshot:
         return read_as_stored(self.spark, self.data_dir, f"stg_{extract}")
 
     def cleaned(self, extract: str) -> DataFrame:
-        """An extract cleaned by the rules profile."""
-        cards = self.cleaned("cards") if extract == "transactions" else None
+        """An extract cleaned by the rules profile. Without staged cards, no transaction has a limit."""
+        cards = self.cleaned("cards") if extract == "transactions" and self.has_staged("cards") else None
         return rules.clean_table(extract, self.as_staged(extract), cards)
 
     def feed(self, table: str) -> Feed:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import named
+from cardmill.workspace import locate
 
 # An extract is ordered by one of these: the row's place in a staged table, or its place in a file.
 ROW_POSITION = ("row_pos",)
@@ -59,6 +60,12 @@ def with_arbitrary_order(table: DataFrame) -> DataFrame:
     return text.select(F.xxhash64(F.to_json(F.struct("*"))).alias("row_pos"), "*")
 
 
+def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds a table of this name."""
+    file_system, path = locate(spark, f"{data_dir}/{name}.parquet")
+    return file_system.exists(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema: absent columns are null and unknown ones are left out."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

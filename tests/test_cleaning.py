@@ -7,9 +7,11 @@ import pytest
 from cardmill.cleaning import generic, queries, rules, warehouse
 from cardmill.definitions import expand_readings
 from cardmill.policy import Policy
+from cardmill.quality.queries import foreign_key_violations
 from cardmill.sources.tables import DELIVERED_COLUMNS, with_arbitrary_order
 from tests import brute_force
 from tests.brute_force import Landing, read_with_sql
+from tests.made_up import write_table
 from tests.support import assert_same_rows, frame, rows_of, run_sql, staged
 
 
@@ -65,6 +67,13 @@ def test_absent_columns_are_skipped_and_unknown_ones_pass_through(spark, name):
     assert [row[:2] for row in rows_of(cleaned)] == [("x", 1), ("x", 1)]
 
 
+def test_a_folder_without_cards_gives_no_limits_and_skips_their_keys(spark, tmp_path):
+    write_table(tmp_path / "stg_transactions.parquet", "stg_transactions", [(1, "1", "7", "8", "5", "", "2024-01-01")])
+    write_table(tmp_path / "stg_logs.parquet", "stg_logs", [(1, "1", "404")])
+    assert rows_of(queries.clean_transactions(spark, str(tmp_path)), "id", "card_limit") == [(1, 0.0)]
+    assert rows_of(foreign_key_violations(spark, str(tmp_path))) == [("FK_Logs_Transactions", 404, 1)]
+
+
 def test_optional_report_columns_are_typed_where_present(spark):
     reports = frame(spark, "row_pos bigint, report_date string, metric_value string", [(1, "2024-01-02", "?")])
     assert rows_of(rules.clean_reports(reports)) == [(datetime(2024, 1, 2), 0.0)]

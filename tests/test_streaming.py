@@ -7,9 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from cardmill.definitions import expand_readings
 from cardmill.sinks.audit import AuditTrail
-from cardmill.snapshot import DESTINATION_SETTING
+from cardmill.snapshot import DESTINATION_SETTING, FILES_PER_BATCH_SETTING, Snapshot
 from cardmill.sources.column_map import KNOWN_TABLES
-from cardmill.sources.tables import stream_table
 from cardmill.streaming import queries
 from cardmill.streaming.base import STATE_SETTINGS, StreamJob
 from cardmill.streaming.cards import CardUpsert
@@ -105,7 +104,8 @@ def test_either_side_of_a_pair_may_arrive_first(feed):
 
 
 def test_card_versions_may_arrive_in_any_order(spark, awkward_dir, destination):
-    job = CardUpsert(stream_table(spark, awkward_dir, "stg_cards", files_per_batch=1), destination)
+    with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        job = CardUpsert(Snapshot(spark, awkward_dir).stream("stg_cards"), destination)
     assert_matches_definition(job.catch_up(), awkward_dir, "stream_card_upsert")
     assert job.table.last_batch() == 2
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
