@@ -15,6 +15,11 @@ from cardmill.operators.columns import Reading, evaluated_once
 from cardmill.operators.joins import lookup
 from cardmill.policy import DEFAULT_POLICY, Policy
 
+# The reason that each of the three tables gives for its rows.
+FRAUD_REASON = "Amount exceeds card limit"
+VIP_REASON = "High balance"
+BLOCK_REASON = "Negative balance"
+
 
 def _value(table: DataFrame, column: str, reading: Reading) -> Column:
     """A column under its reading, unless it is typed already. An absent column reads as null text does."""
@@ -58,7 +63,7 @@ def fraud_detection(transactions: DataFrame, cards: DataFrame) -> DataFrame:
         "transaction_id",
         "from_card_id",
         "user_id",
-        F.lit("Amount exceeds card limit").alias("reason"),
+        F.lit(FRAUD_REASON).alias("reason"),
         F.lit("flagged").alias("status"),
         "created_at",
     )
@@ -69,7 +74,7 @@ def vip_users(users: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY
     return users.filter(_value(users, "total_balance", money) > policy.very_high_balance).select(
         _value(users, "id", lenient_integer).alias("user_id"),
         moment(as_of).alias("assigned_at"),
-        F.lit("High balance").alias("reason"),
+        F.lit(VIP_REASON).alias("reason"),
     )
 
 
@@ -77,6 +82,6 @@ def blocked_users(cards: DataFrame, as_of: datetime) -> DataFrame:
     """The block list: card rows, despite the table's name, with a negative balance."""
     return cards.filter(_value(cards, "balance", money) < 0).select(
         _value(cards, "id", lenient_integer).alias("card_id"),
-        F.lit("Negative balance").alias("reason"),
+        F.lit(BLOCK_REASON).alias("reason"),
         moment(as_of).alias("blocked_at"),
     )

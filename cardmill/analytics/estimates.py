@@ -12,8 +12,8 @@ from cardmill.policy import COMPLETED, DEFAULT_POLICY, Policy
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one part in this many. Every task ships a digest of about this size.
+QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

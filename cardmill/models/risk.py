@@ -71,7 +71,9 @@ def _score_later_rows(rows: DataFrame, label: Column, cutoff: datetime, score_na
         return later.select("transaction_id", F.lit(base_rate).alias(score_name))
 
     hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=HASH_SLOTS)
-    cells = checkpoint(described.dropna(subset="label").groupBy("label", *traits).count())
+    counted = described.dropna(subset="label").groupBy("label", *traits).count()
+    # Sorted, so that the solver's sums do not depend on the order in which rows left the shuffle.
+    cells = checkpoint(counted.sortWithinPartitions("label", *traits))
     penalty = PRIOR_ROWS / labels["total"]
     learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
     model = learner.fit(hasher.transform(cells))

@@ -124,7 +124,9 @@ def refresh_warehouse_quarantine(
     release = warehouse.begin()
     store, broken = store_in(release), F.col("broken_rule").isNotNull()
     published, set_aside = {}, {}
-    for name, rows in build_final_tables(staging, lambda _, built: checkpoint(built), policy).items():
+    # Only the cards are read twice, for their own rows and for the transactions' limits.
+    built = build_final_tables(staging, lambda name, rows: checkpoint(rows) if name == "Cards" else rows, policy)
+    for name, rows in built.items():
         table_rules = [rule for rule in WAREHOUSE_ROW_RULES if rule.table == name]
         judged, found = checkpoint_measuring(with_broken_rule(rows, table_rules, published), rows=F.count_if(broken))
         set_aside[name] = found["rows"]

@@ -27,6 +27,9 @@ DecodingRule = Callable[[Column], Column]
 MAX_UNMAPPED_COLUMNS = 200
 OTHER_FIELDS = "other_fields"
 
+# The records of a file with more than this many are decoded and written by several tasks.
+RECORDS_PER_TASK = 100_000
+
 _FEEDS_BY_FILE = "map<string,array<struct<table_id:string,table_name:string,codes:map<string,string>>>>"
 
 
@@ -85,7 +88,8 @@ class Delivery:
         self.files = files
         self._found = _decoded_names(files, feeds)
         self._wanted = {feed.table_id: self._names_with_columns(feed) for feed in feeds}
-        self._records = _records(files, self._wanted)
+        has_large_files = files.select(F.bool_or(F.col("record_count") > RECORDS_PER_TASK)).first()[0]
+        self._records = _records(files, self._wanted, (), RECORDS_PER_TASK if has_large_files else None)
 
     def has_records_for(self, feed: Feed) -> bool:
         """Whether any of a feed's files is readable, if only as a header."""
@@ -164,14 +168,17 @@ def _decoded_names(named: DataFrame, feeds: Sequence[Feed]) -> dict[str, list[st
     return dict(found)
 
 
-def _records(named: DataFrame, wanted: Mapping[str, Sequence[str]], carried: Sequence[str] = ()) -> DataFrame:
+def _records(
+    named: DataFrame, wanted: Mapping[str, Sequence[str]], carried: Sequence[str], records_per_task: int | None = None
+) -> DataFrame:
     """All records, each with the `places` in its file of the names wanted for its table id.
 
     Of two equal names the left one counts.
     """
     names = F.try_element_at(constant(wanted, "map<string,array<string>>"), "table_id")
     places = F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    return split_records(named.withColumn("places", places), "table_id", "names", "places", *carried)
+    placed = named.withColumn("places", places)
+    return split_records(placed, "table_id", "names", "places", *carried, records_per_task=records_per_task)
 
 
 def _picked_fields(columns: Sequence[str]) -> list[str]:

@@ -71,11 +71,20 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return evaluated_once(inspected, ["state", *findings])
 
 
-def split_records(inspected: DataFrame, *carried: str) -> DataFrame:
-    """A row per record of the readable files: `file_id`, `record_no`, its `fields` and `carried` columns."""
+def split_records(inspected: DataFrame, *carried: str, records_per_task: int | None = None) -> DataFrame:
+    """A row per record of the readable files: `file_id`, `record_no`, its `fields` and `carried` columns.
+
+    A file with more than `records_per_task` records is shuffled out to several tasks before its fields are
+    split. Give that only for stored files, since it scans them twice.
+    """
     records = F.posexplode(records_of(F.col("text"))).alias("record_no", "record")
-    rows = inspected.filter(F.col("state") == READABLE).select("file_id", *carried, records)
-    return rows.filter(F.col("record_no") > 0).select(
+    readable = inspected.filter(F.col("state") == READABLE)
+    rows = readable.select("file_id", "record_count", *carried, records).filter(F.col("record_no") > 0)
+    if records_per_task:
+        is_large = F.col("record_count") > records_per_task
+        spread = rows.filter(is_large).repartition("file_id", F.floor(F.col("record_no") / records_per_task))
+        rows = rows.filter(~is_large).unionByName(spread)
+    return rows.select(
         "file_id",
         F.col("record_no").cast("bigint").alias("record_no"),
         F.transform(split_fields(F.col("record")), field_value).alias("fields"),

@@ -103,6 +103,7 @@ def test_strip_and_fit(spark):
 
 
 def test_the_two_email_checks_differ(spark):
+    # Addresses made up for the test.
     emails = ["a@bc.test", "a@q.test", "a@@bc.test", "a b@bc.test", "a@bc.test\n", None]
     assert evaluate(spark, contacts.is_well_formed_email, emails) == [True, True, False, False, False, False]
     assert evaluate(spark, contacts.looks_like_email, emails) == [True, False, True, False, True, False]

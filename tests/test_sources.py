@@ -13,7 +13,7 @@ from cardmill.sources.decoding import by_suffix, decode_headers, receive
 from cardmill.sources.landing import NULL_TOKENS, inspect_files, split_records
 from tests import brute_force
 from tests.brute_force import Landing
-from tests.support import assert_same_rows, landed, rows_of
+from tests.support import assert_same_rows, landed, rows_of, settings
 
 REPORTS = Feed("05", "reports", "t05.csv", {"00": "id", "01": "report_type"})
 
@@ -105,8 +105,18 @@ def test_rare_names_beyond_the_column_budget_are_kept_as_json(spark, monkeypatch
     assert rows == [("1", "b", '[{"name":"rare","value":"a"}]'), (None, "c", None)]
 
 
+def test_a_file_with_most_of_the_records_is_decoded_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(decoding, "RECORDS_PER_TASK", 50)
+    files = landed(spark, ("t05.csv", "\n".join(["id", *map(str, range(1, 1001))]).encode()), ("t05.csv", b"id\n1"))
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, unmerged), receive(files, [REPORTS], by_suffix) as delivery:
+        rows = rows_of(delivery.table(REPORTS).withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in rows] == [(1, number, str(number)) for number in range(1, 1001)] + [(2, 1, "1")]
+    assert len({row[3] for row in rows}) > 4
+
+
 def test_a_feed_without_readable_files_is_an_empty_table(spark):
-    assert decoded(spark, None, b"", b'"') == (["id", "report_type"], [])
+    assert decoded(spark, None, b"", b'"') == decoded(spark) == (["id", "report_type"], [])
 
 
 @pytest.mark.parametrize(("query", "table_id"), [(queries.scan_csv, "04"), (queries.scan_csv_any_encoding, "01")])
