@@ -39,8 +39,8 @@ def card_velocity_alerts(
 ) -> DataFrame:
     """The transactions that end a run of `burst` or more from one card within `span`, both ends included.
 
-    Transactions at one instant are counted first. Time is then cut into periods as long as the span, so a
-    window is the start of its own period plus the end of the one before, and a task needs only those two.
+    A window's count is a running total over events: a transaction enters at its own time and leaves a span
+    later. At one instant, all that enter do so first, then they are judged, and only then do others leave.
     """
     sent = checkpoint(
         transactions.filter(F.col("FromCardID").isNotNull()).select(
@@ -50,21 +50,31 @@ def card_velocity_alerts(
             has_status(FAILED).alias("failed"),
         )
     )
-    counts = {"window_count": F.count("*"), "failed_count": F.count_if("failed")}
-    instants = sent.groupBy("card_id", "created_at").agg(*(value.alias(name) for name, value in counts.items()))
-    # An instant appears at its own time, and again at the last time whose window still holds it.
-    time, own = F.col("created_at"), F.col("own")
-    appearances = as_rows([{"created_at": time, "own": True}, {"created_at": time + F.lit(span), "own": False}])
-    events = instants.select("card_id", *counts, appearances).withColumn("period", periods_since(time, span))
-    period = Window.partitionBy("card_id", "period")
-    up_to_now, from_now_on = period.orderBy(time), period.orderBy(time.desc())
-    in_window = {
-        name: F.sum(F.when(own, F.col(name))).over(up_to_now)
-        + F.sum(F.when(own, 0).otherwise(F.col(name))).over(from_now_on)
-        for name in counts
-    }
-    bursts = events.withColumns(in_window).filter(own & (F.col("window_count") >= burst))
-    return lookup(sent.drop("failed"), bursts.drop("own", "period"), ["card_id", "created_at"], "inner")
+    time = F.col("created_at")
+    entering, judged, leaving = range(3)
+    steps = [
+        {"at": time, "step": entering},
+        {"at": time, "step": judged},
+        {"at": time + F.lit(span), "step": leaving},
+    ]
+    events = _in_busy_periods(sent, span, burst).select("*", as_rows(steps))
+    change = F.when(F.col("step") == entering, 1).when(F.col("step") == leaving, -1).otherwise(0)
+    totals = {"window_count": change, "failed_count": F.when(F.col("failed"), change).otherwise(0)}
+    counted = with_running_totals(events, ["card_id"], ["at", "step", "transaction_id"], totals)
+    alerts = counted.filter((F.col("step") == judged) & (F.col("window_count") >= burst))
+    return alerts.select("transaction_id", "card_id", "created_at", *totals)
+
+
+def _in_busy_periods(sent: DataFrame, span: timedelta, burst: int) -> DataFrame:
+    """Only the transactions that can be part of a burst, which spares sorting all the others.
+
+    With time cut into periods as long as the span, any window lies within two adjacent ones.
+    """
+    period = F.col("period")
+    dated = sent.withColumn("period", periods_since(F.col("created_at"), span))
+    pairs = dated.withColumn("period", F.explode(F.array(period, period + 1))).groupBy("card_id", "period").count()
+    busy = pairs.filter(F.col("count") >= burst).withColumn("period", F.explode(F.array(period - 1, period)))
+    return lookup(dated, busy, ["card_id", "period"], "left_semi").drop("period")
 
 
 def double_charges(transactions: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
