@@ -70,11 +70,11 @@ def _connect_chunks(batches_per_chunk: int, batches: Iterator[pa.RecordBatch]) -
         nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         ranks = np.concatenate([a_rank, b_rank])[first_seen]
         by_rank = np.argsort(ranks)
-        lowest = by_rank[_lowest_connected(np.argsort(by_rank)[ends].reshape(2, -1), len(nodes))]
+        lowest = by_rank[lowest_connected(np.argsort(by_rank)[ends].reshape(2, -1), len(nodes))]
         yield pa.record_batch({"node": nodes[by_rank], "option": nodes[lowest], "rank": ranks[lowest]})
 
 
-def _lowest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(ends: np.ndarray, size: int) -> np.ndarray:
     """For each number below `size`, the lowest one that the pairs in the columns of `ends` connect it to."""
     roots = np.arange(size)
     while (ends := ends[:, ends[0] != ends[1]]).size:
