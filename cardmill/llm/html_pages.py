@@ -67,6 +67,8 @@ class Element:
     links: int = 0
     link_chars: int = 0
     prose_chars: int = 0
+    paragraphs: int = 0
+    earlier_paragraphs: int = 0
     score: float = 0
     has_landmark: bool = False
     headline_depth: int | None = None
@@ -79,7 +81,7 @@ class Page:
         self.elements, self.blocks = [Element("body")], []
         self._current, self._open, self._pieces = self.elements[0], Counter(), []
         self._in_link, self._muted = False, []
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._pieces.append(unescape(parts[0]))
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:
@@ -94,17 +96,20 @@ class Page:
         self.containers = self._score()
 
     def best_container(self) -> Element:
-        """The container that looks most like the article, judging by this page alone."""
-        best = max(self.containers, key=_rank)
-        widened, above = best, best
-        while above is not None:
-            if above.tag == "article":
-                return above
-            adds_little = above.prose_chars <= (1 + WIDENING_SHARE) * best.prose_chars
-            if widened.headline_depth is None and above.headline_depth is not None and adds_little:
-                widened = above if _is_container(above) else widened
-            above = above.parent
-        return widened
+        """The container that looks most like the article, judging by this page alone.
+
+        The one that scores highest may be only a part. It gives way to an `article` around it, to a container whose
+        own paragraphs stand on both sides of it, and to one that adds the headline and little else.
+        """
+        best = inner = max(self.containers, key=_rank)
+        while inner.tag != "article" and (outer := inner.parent) is not None:
+            surrounds = 0 < inner.earlier_paragraphs < outer.paragraphs
+            adds_headline = best.headline_depth is None and outer.headline_depth is not None
+            adds_little = outer.prose_chars <= (1 + WIDENING_SHARE) * best.prose_chars
+            if _is_container(outer) and (surrounds and outer.parent or adds_headline and adds_little):
+                best = outer
+            inner = outer
+        return inner if inner.tag == "article" else best
 
     def container_at(self, path: int) -> Element | None:
         """The best container with a path, if the page has one."""
@@ -192,7 +197,9 @@ class Page:
         for element in clean:
             element.prose_chars = 0 if element.tag in _HEADINGS else element.score
             element.headline_depth = 0 if element.tag == "h1" else None
-            element.path = _path(element)
+        for element in clean[1:]:
+            element.path, element.earlier_paragraphs = _path(element), element.parent.paragraphs
+            element.parent.paragraphs += element.tag == "p" and element.score > 0
         for element in reversed(clean[1:]):
             parent, container = element.parent, _is_container(element)
             parent.score += element.score * (DECAY if container else 1)
@@ -225,8 +232,8 @@ def _is_article_headline(element: Element) -> bool:
 
 def _path(element: Element) -> int:
     """A hash of the containers down to an element, so that deep nesting does not make paths long."""
-    if element.parent is None or not _is_container(element):
-        return element.parent.path if element.parent else 0
+    if not _is_container(element):
+        return element.parent.path
     step = ".".join([element.tag, *sorted(set(_DIGITS.sub("", element.classes).split()))])
     return int.from_bytes(blake2b(f"{element.parent.path}>{step}".encode(), digest_size=8).digest(), signed=True)
 
