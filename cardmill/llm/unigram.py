@@ -49,13 +49,13 @@ def unigram_scores(
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("uses") + SMOOTHING)).alias("log_rare"))
     )
-    scored = settled.withColumn("n_common", F.col("n_words") - F.size("rare")).join(rare, "row", "left")
-    n_tokens = F.col("n_words") + 1
-    log_uses = F.col("log_uses") + F.coalesce("log_rare", F.lit(0)) + F.log10(F.lit(ends + SMOOTHING))
-    return scored.select(
+    n_tokens, n_unseen = F.col("n_words") + 1, F.size("rare") - F.zeroifnull("n_rare")
+    log_others = n_unseen * F.log10(F.lit(SMOOTHING)) + F.log10(F.lit(ends + SMOOTHING))
+    log_uses = F.col("log_uses") + F.zeroifnull("log_rare") + log_others
+    return settled.join(rare, "row", "left").select(
         *keep,
         n_tokens.alias("n_tokens"),
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        (n_tokens - n_unseen - int(ends == 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (log_uses - n_tokens * F.log10(F.lit(tokens + SMOOTHING * (seen["distinct"] + 1)))).alias("base_score"),
     )

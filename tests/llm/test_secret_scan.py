@@ -66,7 +66,8 @@ def test_random_keys_are_reported_and_orderly_strings_are_cleared(spark):
 
 def test_p_values_of_random_strings_are_no_smaller_than_chance_allows(spark):
     values = frame(spark, "value string", [(key,) for key in random_keys(40, 100)])
-    p_values = values.select(randomness_p_value(F.col("value"), infer_encoding(F.col("value")))).dropna().collect()
+    p_value = randomness_p_value(F.col("value"), infer_encoding(F.col("value")))
+    p_values = values.select(p_value.alias("p")).dropna().collect()
     assert len(p_values) > 790 and 0.01 < sum(p < 0.05 for p, in p_values) / len(p_values) < 0.08
 
 
