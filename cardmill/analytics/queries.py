@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmill.analytics import derived, estimates, history, reports, sequences, views
+from cardmill.analytics import derived, estimates, history, reports, sequences, statements, views
 from cardmill.cleaning.rules import clean_cards, clean_transactions
 from cardmill.sinks.csv import store_and_export
 from cardmill.snapshot import Snapshot
@@ -103,6 +103,12 @@ def vip_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.vip_daily_history(data.users, data.cards, data.movements, new_year, data.as_of)
 
 
+def monthly_card_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card's statements for this month and the six before: opening balance, movements, closing balance."""
+    data = Snapshot(spark, data_dir)
+    return statements.monthly_card_statements(data.movements, data.cards, data.as_of)
+
+
 def card_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's month-to-date spend after every completed transaction, against its limit."""
     data = Snapshot(spark, data_dir)

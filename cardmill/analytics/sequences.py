@@ -117,8 +117,9 @@ def limits_in_force(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     """Judge each rules-cleaned transaction by the limit that its card had at the time, not by today's.
 
     `changes` are decoded limit changes. One counts from its effective date, or else from when it was made;
-    of those that take effect together, the last delivered wins. Transactions before a card's first change
-    are left out, since their limit is not known. The as-of join is one pass over both in time order.
+    of those that take effect together, the last delivered wins. Every transaction gets a row, and `limit_source`
+    tells where `limit_then` comes from: a `change`, the `card` itself if its limit never changed, or `unknown`, with
+    no limit and no verdict, before the card's first change. The as-of join is one pass over both in time order.
     """
     position = position_of(changes)
     in_force = changes.select(
@@ -133,13 +134,21 @@ def limits_in_force(transactions: DataFrame, changes: DataFrame) -> DataFrame:
         "created_at",
         "amount",
         F.col("exceeds_card_limit").alias("over_limit_now"),
+        "card_limit",
     )
-    events = charges.unionByName(drop_missing_required(in_force, in_force.columns), allowMissingColumns=True)
+    in_force = checkpoint(drop_missing_required(in_force, in_force.columns))
+    events = charges.unionByName(in_force, allowMissingColumns=True)
     # Changes have no transaction id, so they sort before the transactions of the same instant.
     order = ["created_at", "transaction_id", *position]
-    judged = with_previous(events, ["card_id"], order, F.col("new_limit"), "limit_then")
-    return judged.dropna(subset=["transaction_id", "limit_then"]).select(
-        *charges.columns, "limit_then", over_limit(F.col("amount"), F.col("limit_then")).alias("over_limit_then")
+    timed = with_previous(events, ["card_id"], order, F.col("new_limit"), "changed_to").dropna(subset="transaction_id")
+    changed_cards = in_force.select("card_id", F.lit(True).alias("has_changes")).distinct()
+    never_changed, changed_to = F.col("has_changes").isNull(), F.col("changed_to")
+    limit = F.when(never_changed, F.col("card_limit")).otherwise(changed_to)
+    return lookup(timed, changed_cards, "card_id").select(
+        *charges.drop("card_limit").columns,
+        limit.alias("limit_then"),
+        F.when(limit.isNotNull(), over_limit(F.col("amount"), limit)).alias("over_limit_then"),
+        F.when(never_changed, "card").when(changed_to.isNull(), "unknown").otherwise("change").alias("limit_source"),
     )
 
 

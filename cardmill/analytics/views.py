@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardmill.cleaning.warehouse import has_status, is_flagged, transaction_day, with_sending_card
 from cardmill.functions.times import moment
+from cardmill.operators.columns import stack
 from cardmill.operators.joins import lookup
 from cardmill.policy import COMPLETED, DEFAULT_POLICY, FAILED, Policy
 
@@ -19,6 +20,7 @@ VIP_VIEW = "vw_VipUsers"
 BLOCKED_VIEW = "vw_BlockedEntities"
 SUMMARY_VIEW = "vw_DailyTransactionSummary"
 VIEW_NAMES = (FRAUD_VIEW, VIP_VIEW, BLOCKED_VIEW, SUMMARY_VIEW)
+VIEW_MONEY = {FRAUD_VIEW: "TransactionAmount", VIP_VIEW: "TotalAmountLast90Days", SUMMARY_VIEW: "TotalAmount"}
 
 REGULAR = "Regular"
 BLOCKED_REASON = "User has blocked/inactive/expired cards"
@@ -134,6 +136,18 @@ def daily_transaction_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
+def view_totals(views: Mapping[str, DataFrame]) -> DataFrame:
+    """Each view's `row_count`, and as `money_total` the sum of its money column, or 0."""
+    return stack(
+        rows.select(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(VIEW_MONEY.get(name, F.lit(0.0)))).alias("money_total"),
+        )
+        for name, rows in views.items()
+    )
+
+
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Drop and recreate a view of the session, for SQL users, and return it."""
     rows.createOrReplaceTempView(name)

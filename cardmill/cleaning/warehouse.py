@@ -133,6 +133,15 @@ def is_flagged() -> Column:
     return F.col("ExceedsTransactionThreshold") | F.col("ExceedsCardLimit")
 
 
+def flag_reason() -> Column:
+    """Why a flagged final transaction is flagged: `threshold`, `card_limit` or `both`."""
+    return (
+        F.when(~F.col("ExceedsCardLimit"), "threshold")
+        .when(~F.col("ExceedsTransactionThreshold"), "card_limit")
+        .otherwise("both")
+    )
+
+
 def has_status(status: str) -> Column:
     """A final transaction has this status."""
     return F.col("TransactionStatus") == status

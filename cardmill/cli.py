@@ -13,14 +13,17 @@ from cardmill.catalog import named_queries
 from cardmill.cleaning.warehouse import FINAL_TABLES
 from cardmill.plans.daily_run import daily_etl_run
 from cardmill.plans.generic_refresh import refresh_generic
+from cardmill.plans.ingest import IngestFailed
 from cardmill.plans.rules_refresh import refresh_rules
+from cardmill.plans.serving import DatabaseHost, Namespace
 from cardmill.plans.staging import stage_extracts
-from cardmill.plans.warehouse_refresh import Warehouse, refresh_warehouse, refresh_warehouse_quarantine
+from cardmill.plans.warehouse_refresh import Warehouse, refresh_warehouse, refresh_warehouse_quarantine, serve_warehouse
 from cardmill.session import build_session
-from cardmill.sinks.jdbc import Database
+from cardmill.sinks.jdbc import URL_SETTING, Database
+from cardmill.snapshot import AS_OF_SETTING, DESTINATION_SETTING
 from cardmill.sources.column_map import ColumnMap, Feed, InvalidColumnMap
+from cardmill.sources.decoding import UnreadableFile
 from cardmill.sources.folder import read_landing_folder
-from cardmill.sources.large_csv import UnreadableFile
 from cardmill.sources.tables import read_table
 
 ROWS_SHOWN = 50
@@ -38,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return 0 if args.run(SparkSession.getActiveSession() or build_session(), args) else 1
-    except (InvalidColumnMap, UnreadableFile, FileNotFoundError, AnalysisException) as error:
+    except (InvalidColumnMap, IngestFailed, UnreadableFile, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -53,7 +56,8 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _refresh_rules(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Archive, decode, clean and key-check the six known extracts."""
     column_map = ColumnMap.from_file(spark, args.map)
-    return _show(refresh_rules(_files(spark, args, column_map.known_feeds()), column_map, args.destination, args.as_of))
+    files = _files(spark, args, column_map.known_feeds())
+    return _show(refresh_rules(files, column_map, args.destination, args.as_of, database=Database.configured(spark)))
 
 
 def _refresh_generic(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -72,7 +76,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _refresh_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build, check and publish the warehouse from staged tables."""
-    staging = {table.extract: read_table(spark, args.data, f"stg_{table.extract}") for table in FINAL_TABLES.values()}
+    staging = _staging(spark, args.data)
     if args.quarantine:
         return _show(refresh_warehouse_quarantine(staging, args.destination, args.as_of))
     checks = refresh_warehouse(staging, args.destination, args.as_of)
@@ -80,11 +84,24 @@ def _refresh_warehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _share(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Name the published warehouse's tables and views in a catalog database."""
-    Warehouse(spark, args.destination).share(args.database, args.as_of)
+    """Name the warehouse's tables and views in a catalog namespace, now and after every later publish."""
+    Warehouse(spark, args.destination).share(args.namespace)
     return True
 
 
+def _serve(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Refresh the warehouse from the staging tables of a namespace, or else of the configured database."""
+    database = Database.configured(spark)
+    if not args.namespace and database is None:
+        raise SystemExit(f"Give --namespace or set {URL_SETTING}.")
+    host = Namespace(spark, args.namespace, args.destination) if args.namespace else DatabaseHost(database)
+    if args.data:
+        host.stage(_staging(spark, args.data))
+    counts = serve_warehouse(host, args.destination)
+    host.set_clock(args.as_of)
+    return _show(counts)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a statement over the published warehouse's tables and views."""
     Warehouse(spark, args.destination).open(args.as_of)
@@ -93,11 +110,19 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a named query over a data folder."""
+    for setting, value in ((AS_OF_SETTING, args.as_of), (DESTINATION_SETTING, args.destination)):
+        if value is not None:
+            spark.conf.set(setting, str(value))
     return _show(named_queries()[args.name](spark, args.data), args.output)
 
 
 def _files(spark: SparkSession, args: argparse.Namespace, feeds: Sequence[Feed]) -> DataFrame:
-    return read_landing_folder(spark, args.landing, (feed.file_name for feed in feeds if feed.file_name))
+    expected = (feed.file_name for feed in feeds if feed.file_name)
+    return read_landing_folder(spark, args.landing, expected, args.destination)
+
+
+def _staging(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {table.extract: read_table(spark, data_dir, f"stg_{table.extract}") for table in FINAL_TABLES.values()}
 
 
 def _show(result: DataFrame, output: str | None = None) -> bool:
@@ -112,7 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of the names that `list` prints"},
         "statement": {"help": "Spark SQL, such as 'SELECT * FROM vw_VipUsers'"},
-        "database": {"help": "a database of the session's catalog; created if absent"},
+        "namespace": {"help": "a namespace of the session's catalog; created if absent"},
+        "--namespace": {"help": "a namespace of the session's catalog; created if absent"},
         "--landing": {"required": True, "help": "folder of delivered CSV files"},
         "--map": {"required": True, "help": "the column map's JSON file"},
         "--data": {"required": True, "help": "folder of input tables in Parquet"},
@@ -128,9 +154,10 @@ def _parser() -> argparse.ArgumentParser:
         "refresh-generic": (_refresh_generic, from_files),
         "stage": (_stage, ("--landing", "--map", "--data")),
         "refresh-warehouse": (_refresh_warehouse, ("--data", "--destination", "--as-of", "--quarantine")),
-        "share": (_share, ("database", "--destination", "--as-of")),
+        "share": (_share, ("namespace", "--destination")),
+        "serve": (_serve, ("--namespace", "--destination", "--data?", "--as-of?")),
         "sql": (_sql, ("statement", "--destination", "--as-of", "--output")),
-        "query": (_query, ("name", "--data", "--output")),
+        "query": (_query, ("name", "--data", "--destination?", "--as-of?", "--output")),
     }
     parser = argparse.ArgumentParser(prog="cardmill", description="Card-banking extracts on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True)
@@ -139,5 +166,7 @@ def _parser() -> argparse.ArgumentParser:
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in wanted:
-            command.add_argument(argument, **arguments[argument])
+            # A question mark makes an argument optional for this command, and None if it is left out.
+            optional = {"required": False, "default": None} if argument.endswith("?") else {}
+            command.add_argument(argument.rstrip("?"), **arguments[argument.rstrip("?")] | optional)
     return parser

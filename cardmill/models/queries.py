@@ -1,29 +1,28 @@
 """Named queries: models learned from the staged extracts of a data folder."""
 
-from datetime import date, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.analytics.views import daily_transaction_summary
 from cardmill.models import anomalies, forecast, risk, segments, templates
-from cardmill.snapshot import Snapshot
+from cardmill.snapshot import FORECAST_FROM_SETTING, FORECAST_THROUGH_SETTING, TRAINING_CUTOFF_SETTING, Snapshot
 
-# The scorecards train on transactions before this time and score those from it on.
-TRAINING_CUTOFF = datetime(2024, 3, 1)
-# The first and last day that the forecast learns from.
-FORECAST_HISTORY = (date(2023, 10, 1), date(2024, 3, 26))
+# Unless settings say otherwise, the scorecards score the last 30 days and the forecast learns from half a year.
+SCORED_PERIOD = timedelta(days=30)
+FORECAST_HISTORY = timedelta(weeks=26)
 
 
 def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud probability for each new transaction, learned from analysts' verdicts on earlier ones."""
     data = Snapshot(spark, data_dir)
-    return risk.fraud_scores(data.movements, data.cards, data.table("fraud_reviews"), TRAINING_CUTOFF)
+    return risk.fraud_scores(data.movements, data.cards, data.table("fraud_reviews"), _training_cutoff(data))
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A failure probability for each new transaction, from what is known before it is attempted."""
     data = Snapshot(spark, data_dir)
-    return risk.failure_risks(data.movements, data.cards, TRAINING_CUTOFF)
+    return risk.failure_risks(data.movements, data.cards, _training_cutoff(data))
 
 
 def user_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +33,10 @@ def user_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks of predicted daily transaction counts."""
-    summary = daily_transaction_summary(Snapshot(spark, data_dir).movements)
-    return forecast.daily_volume_forecast(summary, *FORECAST_HISTORY)
+    data = Snapshot(spark, data_dir)
+    last_day = data.time_setting(FORECAST_THROUGH_SETTING, data.as_of - timedelta(days=1))
+    first_day = data.time_setting(FORECAST_FROM_SETTING, last_day - FORECAST_HISTORY)
+    return forecast.daily_volume_forecast(daily_transaction_summary(data.movements), first_day.date(), last_day.date())
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +49,8 @@ def log_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring templates of log messages, with the failed transactions behind each."""
     data = Snapshot(spark, data_dir)
     return templates.log_message_templates(data.logs, data.movements)
+
+
+def _training_cutoff(data: Snapshot) -> datetime:
+    """The scorecards train on transactions before this time and score those from it on."""
+    return data.time_setting(TRAINING_CUTOFF_SETTING, data.as_of - SCORED_PERIOD)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.functions.text import named, quoted
+from cardmill.functions.text import named
 
 Reading = Callable[[Column], Column]
 
@@ -31,9 +31,13 @@ def evaluated_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     doubles the cost of parsing. It cannot push one below a generator, even one that emits a single row.
     """
-    others = [quoted(name) for name in rows.columns if name not in names]
-    passed = rows.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, names))})))")
-    return passed.selectExpr(*map(quoted, rows.columns))
+    others = (named(name) for name in rows.columns if name not in names)
+    return rows.select(*others, F.inline(F.array(F.struct(*map(named, names))))).select(*map(named, rows.columns))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once, however often a lambda inside `body` refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def drop_missing_required(rows: DataFrame, required: Iterable[str]) -> DataFrame:

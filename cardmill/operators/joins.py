@@ -1,10 +1,17 @@
-"""Equi-joins that adaptive execution can always split on a hot key."""
+"""Equi-joins that adaptive execution can always split on a hot key, and broadcasts of a checked size."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.workspace import checkpoint_measuring
+
+# A table that measures more than this is joined by a shuffle instead, with the same result.
+BROADCAST_BYTES = 64 << 20
+# What a row of a few numbers takes in a broadcast hash table.
+ROW_BYTES = 64
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Mapping[str, str], how: str = "left"
@@ -27,3 +34,18 @@ def lookup(
 
     right = with_copies(table, table_names).drop(*table_names)
     return with_copies(rows, names).join(right, copies, how).drop(*copies)
+
+
+def broadcast_if_small(table: DataFrame, size_in_bytes: int) -> DataFrame:
+    """A table of known size, marked for broadcast if that is small enough."""
+    return F.broadcast(table) if size_in_bytes <= BROADCAST_BYTES else table
+
+
+def measured(table: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """`table`, computed once, and marked for broadcast if it proves small enough.
+
+    Use it where the other side is heavy: adaptive execution would learn the size only after shuffling both.
+    `payload_bytes` is the size of a row's strings and arrays.
+    """
+    saved, seen = checkpoint_measuring(table, size=F.sum(F.lit(ROW_BYTES) + payload_bytes))
+    return broadcast_if_small(saved, seen["size"] or 0)

@@ -1,20 +1,26 @@
 """Running values over ordered groups of any size.
 
-A plain window gives a whole group to one task. Here the rows are range-partitioned on group and order
-together, so a large group spreads over as many *slices* as it needs, whatever its distribution. Each
-slice is windowed on its own and then corrected with what the slices before it carry over. Only the last
-group of a slice can continue in the next, so there is one carry per slice, however large the table is.
+A plain window gives a whole group to one task. That is right for most groups, and costs them one shuffle. Rows are
+counted by a hash of their group to find those that are too large, and only these are range-partitioned on group and
+order together, so that each spreads over as many *slices* as it needs, whatever its distribution. Each slice is
+windowed on its own and then corrected with what the slices before it carry over. Only the last group of a slice can
+continue in the next, so there is one carry per slice, however large the table is.
 
 The order columns must tell the rows of a group apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardmill.operators.columns import all_of
-from cardmill.workspace import checkpoint
+from cardmill.workspace import checkpoint, checkpoint_measuring
+
+# A group is sliced if it has more rows than this, and more than two tasks' even share of all rows.
+SMALL_GROUP = 10_000
+# Groups are counted in this many lanes, which bounds the counts that are shuffled and collected.
+LANES = 1 << 16
 
 _SLICE = "_slice"
 
@@ -23,29 +29,37 @@ def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add each named total: its non-null values summed over the group up to and including the row."""
-    within = _so_far([_SLICE, *keys], order)
-    local = checkpoint(
-        _sliced(rows, keys, order).withColumns({name: F.sum(v).over(within) for name, v in totals.items()})
-    )
-    carry = F.struct(*(F.sum(name).over(_so_far(keys, [_SLICE])).alias(name) for name in totals))
-    corrected = {name: F.col(name) + F.zeroifnull(F.col("_carry")[name]) for name in totals}
-    return _with_carry(local, keys, order, list(totals), carry).withColumns(corrected).drop("_carry")
+
+    def windowed(part: DataFrame, by: Sequence[str]) -> DataFrame:
+        return part.withColumns({name: F.sum(value).over(_so_far(by, order)) for name, value in totals.items()})
+
+    def carried(local: DataFrame) -> DataFrame:
+        carry = F.struct(*(F.sum(name).over(_so_far(keys, [_SLICE])).alias(name) for name in totals))
+        corrected = {name: F.col(name) + F.zeroifnull(F.col("_carry")[name]) for name in totals}
+        return _with_carry(local, keys, order, list(totals), carry).withColumns(corrected).drop("_carry")
+
+    return _by_group_size(rows, keys, order, windowed, carried)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     """Add as `name` the nearest non-null `value` among the group's earlier rows, or null."""
-    before = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = checkpoint(_sliced(rows, keys, order).withColumn(name, F.last(value, True).over(before)))
-    local = local.withColumn("_latest", F.coalesce(value, name))
-    carry = F.last("_latest", True).over(_so_far(keys, [_SLICE]))
-    carried = _with_carry(local, keys, order, ["_latest"], carry)
-    return carried.withColumn(name, F.coalesce(name, "_carry")).drop("_latest", "_carry")
+
+    def windowed(part: DataFrame, by: Sequence[str]) -> DataFrame:
+        before = _so_far(by, order).rowsBetween(Window.unboundedPreceding, -1)
+        return part.withColumn(name, F.last(value, True).over(before))
+
+    def carried(local: DataFrame) -> DataFrame:
+        local = local.withColumn("_latest", F.coalesce(value, name))
+        local = _with_carry(local, keys, order, ["_latest"], F.last("_latest", True).over(_so_far(keys, [_SLICE])))
+        return local.withColumn(name, F.coalesce(name, "_carry")).drop("_latest", "_carry")
+
+    return _by_group_size(rows, keys, order, windowed, carried)
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in `order`, without gaps and without a single-task window."""
+    """Number all rows from 1 in `order`, without gaps, and by many tasks unless they are few."""
     return with_running_totals(rows, [], order, {name: F.lit(1)})
 
 
@@ -53,9 +67,27 @@ def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range bounds are sampled, so the result must be checkpointed before it is read twice."""
-    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+def _by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    windowed: Callable[[DataFrame, Sequence[str]], DataFrame],
+    carried: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Window the ordinary groups whole, and the large ones in slices that are then `carried` over."""
+    rows, seen = checkpoint_measuring(rows, rows=F.count("*"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(SMALL_GROUP, 2 * seen["rows"] // min(tasks, LANES))
+    if seen["rows"] <= limit:
+        return windowed(rows, keys)
+    lane = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(min(16 * tasks, LANES))).alias("lane")
+    crowded = [row.lane for row in rows.groupBy(lane).count().filter(F.col("count") > limit).collect()]
+    if not crowded:
+        return windowed(rows, keys)
+    sliced = rows.filter(lane.isin(crowded)).repartitionByRange(*keys, *order)
+    # Range bounds are sampled, so the slices must be checkpointed before they are read twice.
+    local = checkpoint(windowed(sliced.withColumn(_SLICE, F.spark_partition_id()), [_SLICE, *keys]))
+    return windowed(rows.filter(~lane.isin(crowded)), keys).unionByName(carried(local))
 
 
 def _with_carry(

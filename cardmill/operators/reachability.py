@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.operators.columns import as_rows
-from cardmill.operators.joins import lookup
+from cardmill.operators.joins import ROW_BYTES, broadcast_if_small, lookup
 from cardmill.operators.ordered import with_previous
-from cardmill.workspace import checkpoint_measuring
+from cardmill.workspace import checkpoint, checkpoint_measuring
 
 # Shortcuts cost a join over all moves per pass, so they start only once a search proves this long.
 PASSES_BEFORE_SHORTCUTS = 20
-# A frontier of up to this many nodes, two numbers each, is broadcast; a larger one shuffles the moves.
-MAX_BROADCAST_NODES = 1_000_000
 
 
 def earliest_arrivals(
@@ -22,19 +20,21 @@ def earliest_arrivals(
     """Each reached `node` with the time `at` which it is first reached and the `move`, lowest on ties.
 
     `seeds` are arrivals: `node`, `at`, `move`. `moves` have the same columns, a unique `move` id and a
-    `source`; one carries on if its source was reached strictly earlier. Each pass follows moves only from
-    nodes whose time has just improved. Long chains are then crossed by shortcuts of doubling length, which
-    speed the search up but are not needed for it to be complete.
+    `source`; one carries on if its source was reached strictly earlier. Each pass follows
+    moves only from nodes whose time has just improved. A long search then drops the moves that can no longer
+    improve anything, and crosses chains by shortcuts of doubling length, which speed it up but are not needed
+    for it to be complete.
     """
     reached, improved = _settle(seeds.withColumn("known", F.lit(False)))
-    steps = moves.withColumn("departs", F.col("at"))
-    shortcuts, passes = _shortcuts(steps), 0
+    steps, shortcuts, passes = moves.withColumn("departs", F.col("at")), iter(()), 0
     while improved:
         passes += 1
-        frontier = reached.filter("improved")
-        offers = _follow(steps, F.broadcast(frontier) if improved <= MAX_BROADCAST_NODES else frontier)
+        offers = _follow(steps, broadcast_if_small(reached.filter("improved"), improved * ROW_BYTES))
         if passes > passes_before_shortcuts:
-            offers = offers.unionByName(_follow(next(shortcuts), reached))
+            if (paths := next(shortcuts, None)) is None:
+                steps = checkpoint(_still_useful(steps, reached))
+                paths = next(shortcuts := _shortcuts(steps))
+            offers = offers.unionByName(_follow(paths, reached))
         reached, improved = _settle(offers.unionByName(reached.drop("improved").withColumn("known", F.lit(True))))
     return reached.drop("improved")
 
@@ -57,21 +57,50 @@ def _settle(arrivals: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["improved"]
 
 
+def _still_useful(steps: DataFrame, reached: DataFrame) -> DataFrame:
+    """The moves that arrive no later than their node is known to be reached."""
+    known = lookup(steps, reached.select("node", F.col("at").alias("known_at")), "node")
+    return known.filter(F.col("at") <= F.coalesce("known_at", "at")).drop("known_at")
+
+
 def _shortcuts(steps: DataFrame) -> Iterator[DataFrame]:
-    """Real paths of 2, 4, 8... moves, at most one ending in each move; after the longest, they start over.
+    """Real paths of 2, 4, 8... moves, until none can grow. Each move is the `anchor` of two at most.
 
-    A path is extended backwards through its `feeder`: the last move to reach its source before it departs.
+    One grows forwards, by the first move to leave its end after it arrives. The other grows backwards, by the last
+    move to reach its start before it departs. Unrelated arrivals cannot mislead the first, nor departures the second.
     """
-    sides = as_rows([{"place": F.col("source"), "arrives": False}, {"place": F.col("node"), "arrives": True}])
-    arriving_move = F.when(F.col("arrives"), F.col("move"))
-    events = with_previous(steps.select("*", sides), ["place"], ["at", "arrives", "move"], arriving_move, "feeder")
-    single = events.filter(~F.col("arrives")).drop("place", "arrives")
-    paths = single
-    while True:
-        endings = paths.select("move", "node", "at", F.col("feeder").alias("via")).dropna(subset="via")
-        doubled = lookup(endings, paths.drop("node", "at"), {"via": "move"}, "inner").drop("via")
-        finished = paths.filter(F.col("feeder").isNull())
-        paths, measured = checkpoint_measuring(doubled.unionByName(finished), open=F.count("feeder"))
+    forward = F.col("forward")
+    paths, growing = _with_neighbours(steps), True
+    while growing:
+        halves = paths.select("forward", "anchor", F.struct(*paths.columns).alias("other"))
+        pairs = lookup(paths, halves, {"forward": "forward", "neighbour": "anchor"}, "inner")
+        doubled = pairs.withColumns(
+            {name: F.when(forward, F.col(f"other.{name}")).otherwise(F.col(name)) for name in ("node", "at", "move")}
+            | {name: F.when(forward, F.col(name)).otherwise(F.col(f"other.{name}")) for name in ("source", "departs")}
+            | {"neighbour": F.col("other.neighbour")}
+        )
+        finished = paths.filter(F.col("neighbour").isNull())
+        paths, measured = checkpoint_measuring(doubled.drop("other").unionByName(finished), open=F.count("neighbour"))
+        growing = measured["open"]
         yield paths
-        if not measured["open"]:
-            paths = single
+
+
+def _with_neighbours(steps: DataFrame) -> DataFrame:
+    """Each move once for each direction, with the `neighbour` by which a path grows from it in that direction."""
+    # Distances from any one time can be negated to run time backwards, whether times are numbers or timestamps.
+    timed, origin = steps.withColumn("origin", steps.select(F.min("at")).scalar()), F.col("origin")
+    roles = (
+        {
+            "forward": forward,
+            "asks": asks,
+            "place": F.col("node" if forward == asks else "source"),
+            "when": origin - F.col("at") if forward else F.col("at") - origin,
+        }
+        for forward in (False, True)
+        for asks in (False, True)
+    )
+    # At equal times a move asks before any other answers, so a neighbour is always strictly earlier or later.
+    events = timed.select("*", as_rows(roles)).withColumns({"answers": ~F.col("asks"), "anchor": F.col("move")})
+    answer = F.when(F.col("answers"), F.col("move"))
+    events = with_previous(events, ["forward", "place"], ["when", "answers", "move"], answer, "neighbour")
+    return events.filter("asks").select(*steps.columns, "forward", "anchor", "neighbour")

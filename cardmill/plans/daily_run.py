@@ -1,7 +1,8 @@
 """The daily run: ingest, clean, load and create views, stopping at the first step that fails.
 
 A run is known by its `as_of`. Each step stores its outputs under `runs/<as_of>` and is then marked done,
-so calling the run again resumes it. The current tables are under `tables` and `releases`.
+so calling the run again resumes it. `loaded_tables` gives the current cleaned tables, and `Warehouse` the
+current final tables and views.
 """
 
 import logging
@@ -9,7 +10,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.analytics.views import VIEW_NAMES
@@ -21,12 +22,12 @@ from cardmill.plans.rules_refresh import clean_tables
 from cardmill.plans.warehouse_refresh import Warehouse, build_final_tables
 from cardmill.policy import DEFAULT_POLICY, Policy
 from cardmill.quality.keys import all_key_violations
-from cardmill.sinks.audit import AUDIT_TABLE, AuditTrail
+from cardmill.sinks.audit import AUDIT_TABLE, audit_for
 from cardmill.sinks.commits import Commits
 from cardmill.sinks.jdbc import Database
-from cardmill.sinks.tables import AppendTable, ReplacedTable, replace_table, store_in
+from cardmill.sinks.tables import AppendTable, ReplacedTable, store_in
 from cardmill.sources.column_map import KNOWN_TABLES, ColumnMap
-from cardmill.workspace import for_each, together
+from cardmill.workspace import for_each
 
 logger = logging.getLogger(__name__)
 
@@ -87,7 +88,7 @@ class DailyRun:
         self.database = database
         self.name = as_of.strftime("%Y%m%dT%H%M%S")
         self.steps = Commits(self.spark, f"{destination}/runs/{self.name}")
-        self.audit = AuditTrail(self.spark, destination)
+        self.audit = audit_for(self.spark, destination, database)
         self.warehouse = Warehouse(self.spark, destination)
         self.outputs: dict[str, Outputs] = {}
 
@@ -97,7 +98,7 @@ class DailyRun:
         steps = {
             "ingest": (self.ingest, self._ingested),
             "clean": (self.clean, lambda folder: self._read(folder, KNOWN_TABLES.values())),
-            "load": (self.load, lambda _: self._tables_in(f"{self.destination}/tables")),
+            "load": (self.load, lambda _: self.outputs["clean"]),
             "views": (self.create_views, self._reopened_views),
         }
         for step, (perform, recall) in steps.items():
@@ -113,8 +114,8 @@ class DailyRun:
 
     def ingest(self, folder: str) -> Outputs:
         """Decode the files and add their outcomes to the audit trail, once."""
-        ingested = ingest_tables(self.files, self.column_map, folder, self.as_of)
-        return ingested.tables | {AUDIT_TABLE: self.audit.record(ingested.outcomes, self.name)}
+        ingested = ingest_tables(self.files, self.column_map, folder, self.as_of, self.audit, self.name)
+        return ingested.tables | {AUDIT_TABLE: store_in(folder)(AUDIT_TABLE, ingested.outcomes)}
 
     def clean(self, folder: str) -> Outputs:
         """Clean the decoded tables by the rules profile."""
@@ -122,18 +123,15 @@ class DailyRun:
         return clean_tables(decoded, store_in(folder), self.policy)
 
     def load(self, folder: str) -> Outputs:
-        """Replace the stored tables. Broken keys are reported with the step and do not fail it."""
-        cleaned, tables = self.outputs["clean"], f"{self.destination}/tables"
-        stored, _ = together(
-            self.spark,
-            lambda: for_each(self.spark, cleaned, lambda name: replace_table(cleaned[name], tables, name)),
-            lambda: store_in(folder)("key_violations", all_key_violations(cleaned)),
-        )
+        """Make the cleaned tables current, by one marker that names this run. Broken keys are only reported."""
+        cleaned, loads = self.outputs["clean"], Commits(self.spark, f"{self.destination}/tables")
+        store_in(folder)("key_violations", all_key_violations(cleaned))
+        loads.commit(f"{loads.next_number()}-{self.name}")
         if self.database is not None:
-            load_database_tables(stored, self.database, self.destination)
-            if not declare_foreign_keys(stored, self.database):
+            load_database_tables(cleaned, self.database, self.destination)
+            if not declare_foreign_keys(cleaned, self.database):
                 logger.warning("Orphans keep the foreign keys from being declared; see %s.", folder)
-        return stored
+        return cleaned
 
     def create_views(self, folder: str) -> Outputs:
         """Publish final tables and views, with the decoded tables as staging, and keep what the views show."""
@@ -152,15 +150,16 @@ class DailyRun:
         return outputs
 
     def _ingested(self, folder: str) -> Outputs:
-        return self._tables_in(folder) | {AUDIT_TABLE: self.audit.part(self.name)}
+        """The stored outputs of the ingest. If the audit table was unreachable then, it gets their rows now."""
+        tables = {name: ReplacedTable(self.spark, folder, name).read() for name in KNOWN_TABLES.values()}
+        outcomes = self.spark.read.parquet(f"{folder}/{AUDIT_TABLE}")
+        self.audit.try_to_record(outcomes, self.name)
+        return tables | {AUDIT_TABLE: outcomes}
 
     def _reopened_views(self, folder: str) -> Outputs:
         self.warehouse.open(self.as_of, self.policy)
         return self._read(folder, VIEW_NAMES)
 
-    def _tables_in(self, folder: str) -> Outputs:
-        return {name: ReplacedTable(self.spark, folder, name).read() for name in KNOWN_TABLES.values()}
-
     def _read(self, folder: str, names: Iterable[str]) -> Outputs:
         return {name: self.spark.read.parquet(f"{folder}/{name}") for name in names}
 
@@ -177,6 +176,15 @@ class DailyRun:
         AppendTable(self.spark, self.destination, "run_reports").append(row)
 
 
+def loaded_tables(spark: SparkSession, destination: str) -> Outputs:
+    """The six cleaned tables of the last run that reached its load step, all from that one run."""
+    marker = Commits(spark, f"{destination}/tables").latest()
+    if marker is None:
+        raise FileNotFoundError(f"No daily run has loaded tables at {destination}.")
+    cleaned = Commits(spark, f"{destination}/runs/{marker.rpartition('-')[2]}").find("clean")
+    return {name: spark.read.parquet(f"{cleaned}/{name}") for name in KNOWN_TABLES.values()}
+
+
 def daily_etl_run(
     files: DataFrame,
     column_map: ColumnMap,

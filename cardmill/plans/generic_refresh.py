@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from cardmill.analytics import derived
 from cardmill.cleaning.generic import clean_generic
 from cardmill.operators.columns import stack
-from cardmill.plans.ingest import generic_outcomes, stored_names
+from cardmill.plans.ingest import generic_outcomes
 from cardmill.plans.rules_refresh import money_of
 from cardmill.policy import DEFAULT_POLICY, Policy
-from cardmill.sinks.audit import AuditTrail, export_audit
+from cardmill.sinks.audit import audit_for, export_audit
 from cardmill.sinks.csv import read_csv, store_and_export
 from cardmill.sinks.jdbc import Database
-from cardmill.sources.column_map import ColumnMap
-from cardmill.sources.decoding import by_key, receive
+from cardmill.sources.column_map import ColumnMap, InvalidColumnMap
+from cardmill.sources.decoding import Delivery, by_key
 from cardmill.sources.tables import FILE_POSITION
 from cardmill.workspace import for_each, together
 
@@ -35,20 +35,29 @@ def refresh_generic(
     policy: Policy = DEFAULT_POLICY,
     database: Database | None = None,
 ) -> DataFrame:
-    """Run the whole refresh, into a `database` too if one is given, and return a row of counts per table."""
-    spark, folder = files.sparkSession, f"{destination}/tables"
-    feeds = stored_names(column_map.catalog_feeds(), reserved=DERIVED_TABLES)
-    with receive(files, list(feeds.values()), by_key) as delivery:
+    """Run the whole refresh, into a `database` too if one is given, and return a row of counts per table.
 
-        def load(name: str) -> DataFrame:
-            rows = clean_generic(delivery.table(feeds[name]), delivery.files_of(feeds[name]))
-            return store_and_export(rows.drop(*FILE_POSITION), folder, name)
+    Of entries that share a table name, the map's last with a readable file is loaded, and a derived table replaces
+    its namesake. Every entry's files are audited. An entry without a table name stops the run before any write.
+    """
+    spark, folder, entries = files.sparkSession, f"{destination}/tables", column_map.catalog_feeds()
+    if unnamed := [feed.table_id for feed in entries if feed.table_name is None]:
+        raise InvalidColumnMap(f"These entries of the column map name no table: {', '.join(unnamed)}.")
+    delivery = Delivery(files, entries, by_key)
+    last_wins = sorted(entries, key=delivery.has_records_for)
+    feeds = {feed.table_name: feed for feed in last_wins if feed.table_name not in DERIVED_TABLES}
 
-        def audit() -> None:
-            outcomes = generic_outcomes(delivery.files, as_of)
-            export_audit(AuditTrail(spark, destination).record(outcomes, order=["file_id", "table_id"]), destination)
+    def load(name: str) -> DataFrame:
+        rows = clean_generic(delivery.table(feeds[name]), delivery.files_of(feeds[name]))
+        return store_and_export(rows.drop(*FILE_POSITION), folder, name)
 
-        tables, _ = together(spark, lambda: for_each(spark, feeds, load), audit)
+    outcomes = generic_outcomes(delivery.files, as_of)
+    tables, *_ = together(
+        spark,
+        lambda: for_each(spark, feeds, load),
+        lambda: audit_for(spark, destination, database).try_to_record(outcomes, order=["file_id", "table_id"]),
+        lambda: export_audit(outcomes, destination),
+    )
 
     def exported(name: str) -> DataFrame:
         return read_csv(spark, folder, name, tables[name].schema) if name in tables else spark.range(0)

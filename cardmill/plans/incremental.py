@@ -27,19 +27,25 @@ class TransactionLedger:
         self._rows = UpsertTable(spark, destination, "Transactions", [KEY], sort_by=DAY)
         self._summary = UpsertTable(spark, destination, "DailyTransactionSummary", [DAY])
 
-    def start(self, transactions: DataFrame) -> None:
-        """Store the starting table from final transactions, unless there is one already."""
+    def start(self, transactions: DataFrame, summarize: bool = False) -> None:
+        """Store final transactions as the starting table, and on request its summary, each only if it is absent."""
         self._rows.upsert(self._for_storage(transactions, F.lit(None).cast("date")), batch=0)
+        if summarize and not self._summary.exists():
+            self.refresh_summary()
 
     def merge(self, records: DataFrame) -> None:
-        """Merge decoded records: the last usable one per id replaces the stored row whole, or is added."""
+        """Merge decoded records: the last usable one per id replaces the stored row whole, or is added.
+
+        A merge that changes nothing leaves no trace, so repeating one after a stop does not hide what it did.
+        """
         values = F.struct(*self._columns[1:])
         latest = last_per_key(TRANSACTIONS.candidates(records), [KEY], position_of(records))
         with temporary_table(self.spark, latest.select(*self._columns)) as incoming:
             # As a semi-join this needs no shuffle of the stored table while the incoming ids are few.
             restated = self._rows.read().join(incoming, KEY, "left_semi").select(KEY, values.alias("stored"))
             changed = incoming.join(restated, KEY, "left").filter(~values.eqNullSafe(F.col("stored")))
-            self._rows.upsert(self._for_storage(changed, F.col("stored.TransactionTimestamp").cast("date")))
+            stored = self._for_storage(changed, F.col("stored.TransactionTimestamp").cast("date"))
+            self._rows.upsert(stored, skip_empty=True)
 
     def transactions(self) -> DataFrame:
         """The merged table, with what the last merge did to each row as `merge_action`."""

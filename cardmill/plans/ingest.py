@@ -1,7 +1,7 @@
 """Ingest: delivered files become decoded tables, and every file gets an outcome. No bad file stops the rest."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.times import moment
+from cardmill.operators.columns import constant
+from cardmill.sinks.audit import Audit
 from cardmill.sinks.tables import replace_table
 from cardmill.sources.column_map import ColumnMap, Feed
-from cardmill.sources.decoding import by_key, by_suffix, receive
+from cardmill.sources.decoding import Delivery, by_key, by_suffix
 from cardmill.sources.landing import EMPTY, MALFORMED, MISSING, READABLE, describe_fault
-from cardmill.workspace import checkpoint, for_each
+from cardmill.workspace import for_each
 
 # What the rule-based jobs call each state of a file.
 OUTCOMES = {READABLE: "Success", MISSING: "Download Error", MALFORMED: "CSV Parsing Error", EMPTY: "File is empty"}
+UNEXPECTED = "Unexpected Error"
 
 # The longest notes that the rule-based and the map-driven jobs write.
 RULES_NOTES_WIDTH = 4000
@@ -31,10 +34,19 @@ class Ingested:
     outcomes: DataFrame
 
 
-def rules_outcomes(inspected: DataFrame, as_of: datetime) -> DataFrame:
-    """File outcomes as the rule-based jobs record them: an empty file is no error, a bad one has no counts."""
+class IngestFailed(RuntimeError):
+    """Some tables could not be written. The others are stored, and every file has its audit row."""
+
+
+def rules_outcomes(inspected: DataFrame, as_of: datetime, failures: Mapping[str, Exception] | None = None) -> DataFrame:
+    """File outcomes as the rule-based jobs record them: an empty file is no error, a bad one has no counts.
+
+    A readable file of a table among `failures` keeps its counts, and is an unexpected error with that cause.
+    """
     state = F.col("state")
-    outcome = F.coalesce(*(F.when(state == name, text) for name, text in OUTCOMES.items()))
+    causes = constant({name: _cause(error) for name, error in (failures or {}).items()}, "map<string,string>")
+    cause = F.when(state == READABLE, F.try_element_at(causes, "table_name"))
+    outcome = F.when(cause.isNotNull(), UNEXPECTED).otherwise(constant(OUTCOMES, "map<string,string>")[state])
     rows = F.when(state == EMPTY, 0).otherwise(F.col("record_count"))
     return inspected.select(
         "file_id",
@@ -43,9 +55,9 @@ def rules_outcomes(inspected: DataFrame, as_of: datetime) -> DataFrame:
         moment(as_of).alias("retrieved_at"),
         rows.alias("total_rows"),
         rows.alias("processed_rows"),
-        state.isin(MISSING, MALFORMED).cast("bigint").alias("errors"),
+        (state.isin(MISSING, MALFORMED) | cause.isNotNull()).cast("bigint").alias("errors"),
         outcome.alias("outcome"),
-        F.substring(F.concat_ws(": ", outcome, describe_fault()), 1, RULES_NOTES_WIDTH).alias("notes"),
+        F.substring(F.concat_ws(": ", outcome, describe_fault(), cause), 1, RULES_NOTES_WIDTH).alias("notes"),
     )
 
 
@@ -64,9 +76,49 @@ def generic_outcomes(inspected: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def stored_names(feeds: Sequence[Feed], reserved: Sequence[str] = ()) -> dict[str, Feed]:
-    """The name to store each feed under: its table's, plus its id if that is absent, shared or reserved."""
-    uses = Counter([*reserved, *(feed.table_name for feed in feeds)])
+def ingest_tables(
+    files: DataFrame,
+    column_map: ColumnMap,
+    destination: str,
+    as_of: datetime,
+    audit: Audit | None = None,
+    run: str | None = None,
+) -> Ingested:
+    """Store the six known extracts, decoded by suffix, and record each file in an `audit` table, if one is given.
+
+    A table that cannot be written keeps its earlier rows and stops no other. Its files are recorded as unexpected
+    errors before `IngestFailed` is raised. A named `run` is recorded once it succeeds, and only once.
+    """
+    feeds = {feed.table_name: feed for feed in column_map.known_feeds()}
+    delivery, failures = Delivery(files, list(feeds.values()), by_suffix), {}
+
+    def store(name: str) -> DataFrame | None:
+        try:
+            return replace_table(delivery.table(feeds[name]), destination, name)
+        except Exception as error:
+            failures[name] = error
+            return None
+
+    tables = for_each(files.sparkSession, feeds, store)
+    outcomes = rules_outcomes(delivery.files, as_of, failures)
+    if audit is not None:
+        audit.try_to_record(outcomes, None if failures else run)
+    if failures:
+        raise IngestFailed(f"Could not write {', '.join(sorted(failures))}.") from next(iter(failures.values()))
+    return Ingested(tables, outcomes)
+
+
+def ingest_tables_generic(files: DataFrame, column_map: ColumnMap, destination: str, as_of: datetime) -> Ingested:
+    """Store every table that the map lists, decoded by key. A failure to write one is raised."""
+    feeds = _stored_names(column_map.catalog_feeds())
+    delivery = Delivery(files, list(feeds.values()), by_key)
+    tables = for_each(files.sparkSession, feeds, lambda n: replace_table(delivery.table(feeds[n]), destination, n))
+    return Ingested(tables, generic_outcomes(delivery.files, as_of))
+
+
+def _stored_names(feeds: Sequence[Feed]) -> dict[str, Feed]:
+    """The name to store each feed under: its table's, plus its id if that is absent or shared."""
+    uses = Counter(feed.table_name for feed in feeds)
 
     def name_of(feed: Feed) -> str:
         if feed.table_name and uses[feed.table_name] == 1:
@@ -76,17 +128,6 @@ def stored_names(feeds: Sequence[Feed], reserved: Sequence[str] = ()) -> dict[st
     return {name_of(feed): feed for feed in feeds}
 
 
-def ingest_tables(files: DataFrame, column_map: ColumnMap, destination: str, as_of: datetime) -> Ingested:
-    """Store the six known extracts, decoded by suffix."""
-    feeds = stored_names(column_map.known_feeds())
-    with receive(files, list(feeds.values()), by_suffix) as delivery:
-        tables = for_each(files.sparkSession, feeds, lambda n: replace_table(delivery.table(feeds[n]), destination, n))
-        return Ingested(tables, checkpoint(rules_outcomes(delivery.files, as_of)))
-
-
-def ingest_tables_generic(files: DataFrame, column_map: ColumnMap, destination: str, as_of: datetime) -> Ingested:
-    """Store every table that the map lists, decoded by key. A failure to write one is raised."""
-    feeds = stored_names(column_map.catalog_feeds())
-    with receive(files, list(feeds.values()), by_key) as delivery:
-        tables = for_each(files.sparkSession, feeds, lambda n: replace_table(delivery.table(feeds[n]), destination, n))
-        return Ingested(tables, checkpoint(generic_outcomes(delivery.files, as_of)))
+def _cause(error: Exception) -> str:
+    """An error's type and message, without the stack trace that those from the JVM carry."""
+    return str(getattr(error, "java_exception", None) or repr(error))

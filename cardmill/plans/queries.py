@@ -1,15 +1,30 @@
 """Named queries: each runs one end-to-end job on a data folder and returns its report or its table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
 
-from cardmill.plans import daily_run, generic_refresh, ingest, load_database, rules_refresh, warehouse_refresh
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardmill.analytics.views import VIEW_NAMES, view_totals
+from cardmill.cleaning.warehouse import FINAL_TABLES
+from cardmill.operators.columns import stack
+from cardmill.plans import (
+    daily_run,
+    generic_refresh,
+    ingest,
+    load_database,
+    rules_refresh,
+    warehouse_refresh,
+    watchlists,
+)
 from cardmill.plans.incremental import TransactionLedger
-from cardmill.sinks.audit import AuditTrail
+from cardmill.plans.serving import Namespace
+from cardmill.sinks.audit import audit_for
 from cardmill.sinks.jdbc import Database
 from cardmill.snapshot import Snapshot
 from cardmill.sources.decoding import inspect_feeds
-from cardmill.sources.tables import EXTRACT_COLUMNS
-from cardmill.workspace import for_each
+from cardmill.sources.tables import EXTRACT_COLUMNS, ahead_of
+from cardmill.workspace import checkpoint, for_each
 
 
 def ingest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +44,7 @@ def append_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered files' outcomes to a stored copy of the audit trail; return the whole trail."""
     data = Snapshot(spark, data_dir)
     outcomes = ingest.rules_outcomes(inspect_feeds(data.files, data.column_map.known_feeds()), data.as_of)
-    trail = AuditTrail(spark, data.destination("append_audit"))
+    trail = audit_for(spark, data.destination("append_audit"), Database.configured(spark))
     trail.adopt(data.table("retrieveinfo"))
     trail.record(outcomes)
     return trail.read()
@@ -60,6 +75,39 @@ def refresh_warehouse_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse_refresh.refresh_warehouse_quarantine(data.staging(), data.destination("warehouse"), data.as_of)
 
 
+def serve_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the warehouse in a catalog; return what another session sees at first, after a delivery and 30 days on."""
+    data, reader = Snapshot(spark, data_dir), spark.newSession()
+    reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    destination = data.destination("serve_warehouse")
+    host = Namespace(spark, data.namespace(destination), destination)
+    staged = {table.extract: data.staged(table.extract) for table in FINAL_TABLES.values()}
+
+    def seen(reading: str) -> DataFrame:
+        totals = view_totals({name: reader.table(host.qualified(name)) for name in VIEW_NAMES})
+        return checkpoint(totals.select(F.lit(reading).alias("reading"), "*"))
+
+    def published(extracts: dict[str, DataFrame], reading: str) -> DataFrame:
+        host.stage(extracts)
+        warehouse_refresh.serve_warehouse(host, destination)
+        return seen(reading)
+
+    host.set_clock(data.as_of)
+    first = published(staged, "first")
+    again = published({name: ahead_of(data.delivered(name), rows) for name, rows in staged.items()}, "republished")
+    host.set_clock(data.as_of + timedelta(days=30))
+    later = seen("later")
+    host.set_clock(None)
+    return stack([first, again, later])
+
+
+def watchlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store who enters, leaves or changes on the fraud, VIP and blocked lists once the delivered files are loaded."""
+    data = Snapshot(spark, data_dir)
+    delivered = {name: data.delivered(name) for name in watchlists.CLEANERS}
+    return watchlists.watchlist_changes(data.staging(), delivered, data.destination("watchlists"), data.as_of)
+
+
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, clean, load and create views from the delivered files; return the rows in every output."""
     data = Snapshot(spark, data_dir)
@@ -88,8 +136,7 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered transaction files and rewrite only the summary days that they touch."""
     data = Snapshot(spark, data_dir)
     ledger = TransactionLedger(spark, data.destination("refresh_changed_days"))
-    ledger.start(data.movements)
-    ledger.refresh_summary()
+    ledger.start(data.movements, summarize=True)
     ledger.merge(data.delivered("transactions"))
     ledger.refresh_summary()
     return ledger.summary()

@@ -4,7 +4,7 @@ Inside its destination it keeps `archive`, `archive_manifest`, `retrieveinfo`, `
 `refresh_summary`, and the six tables with their CSV exports under `decoded` and `cleaned`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from cardmill.cleaning import rules
 from cardmill.operators.columns import any_of, stack
+from cardmill.operators.joins import lookup
 from cardmill.plans.ingest import OUTCOMES, ingest_tables
 from cardmill.policy import DEFAULT_POLICY, Policy
 from cardmill.quality.keys import FOREIGN_KEYS, all_key_violations
 from cardmill.sinks.archive import archive_raw
-from cardmill.sinks.audit import AuditTrail
-from cardmill.sinks.csv import store_and_export, write_csv
+from cardmill.sinks.audit import audit_for
+from cardmill.sinks.csv import write_csv
+from cardmill.sinks.jdbc import Database
 from cardmill.sinks.tables import Store, replace_table
 from cardmill.sources.column_map import ColumnMap
 from cardmill.sources.landing import READABLE
@@ -34,26 +36,33 @@ def refresh_rules(
     destination: str,
     as_of: datetime | None = None,
     policy: Policy = DEFAULT_POLICY,
+    database: Database | None = None,
 ) -> DataFrame:
-    """Run the whole refresh and return a row of counts per table. Bad files and broken keys stop nothing."""
-    spark, decoded_folder = files.sparkSession, f"{destination}/decoded"
-    archive_raw(files, destination)
-    ingested = ingest_tables(files, column_map, decoded_folder, as_of or datetime.now())
+    """Run the whole refresh and return a row of counts per table. Bad files and broken keys stop nothing.
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return store_and_export(rows, f"{destination}/cleaned", name, skip_empty=True)
-
-    cleaned, *_ = together(
+    With a `database`, the audit table is kept there.
+    """
+    spark, decoded_folder, cleaned_folder = files.sparkSession, f"{destination}/decoded", f"{destination}/cleaned"
+    audit = audit_for(spark, destination, database)
+    ingested, _ = together(
         spark,
-        lambda: clean_tables(ingested.tables, store, policy),
-        lambda: AuditTrail(spark, destination).record(ingested.outcomes),
-        *(partial(write_csv, rows, decoded_folder, name) for name, rows in ingested.tables.items()),
-    )
-    summary, _ = together(
-        spark,
-        lambda: replace_table(_summarize(ingested.outcomes, cleaned), destination, "refresh_summary"),
-        lambda: replace_table(all_key_violations(cleaned), destination, "key_violations"),
+        lambda: ingest_tables(files, column_map, decoded_folder, as_of or datetime.now(), audit),
+        lambda: archive_raw(files, destination),
     )
+
+    def exports(tables: Mapping[str, DataFrame], folder: str, skip_empty: bool) -> Iterator[Callable[[], None]]:
+        return (partial(write_csv, rows, folder, name, skip_empty) for name, rows in tables.items())
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return replace_table(rows, cleaned_folder, name)
+
+    def check_and_summarize() -> DataFrame:
+        violations = replace_table(all_key_violations(cleaned), destination, "key_violations")
+        return replace_table(_summarize(ingested.outcomes, cleaned, violations), destination, "refresh_summary")
+
+    clean = partial(clean_tables, ingested.tables, store, policy)
+    cleaned, *_ = together(spark, clean, *exports(ingested.tables, decoded_folder, skip_empty=False))
+    summary, *_ = together(spark, check_and_summarize, *exports(cleaned, cleaned_folder, skip_empty=True))
     return summary
 
 
@@ -79,20 +88,23 @@ def money_of(table: DataFrame) -> Column:
     return next(map(F.col, typed), F.lit(None).cast("double"))
 
 
-def _summarize(outcomes: DataFrame, cleaned: Mapping[str, DataFrame]) -> DataFrame:
+def _summarize(outcomes: DataFrame, cleaned: Mapping[str, DataFrame], violations: DataFrame) -> DataFrame:
     read = outcomes.groupBy("table_name").agg(
         F.count_if(F.col("outcome") == OUTCOMES[READABLE]).alias("files_read"),
         F.sum("total_rows").alias("decoded_rows"),
     )
-    kept = stack(_cleaned_counts(name, cleaned) for name in cleaned)
+    kept = stack(_cleaned_counts(name, cleaned, violations) for name in cleaned)
     return read.join(kept, "table_name", "right").fillna(0)
 
 
-def _cleaned_counts(name: str, cleaned: Mapping[str, DataFrame]) -> DataFrame:
+def _cleaned_counts(name: str, cleaned: Mapping[str, DataFrame], violations: DataFrame) -> DataFrame:
+    """Orphans are told by the few missing keys already found, so no parent table is read again."""
     rows = cleaned[name]
     keys = [key for key in FOREIGN_KEYS if key.table == name and key.applies_to(cleaned)]
     for key in keys:
-        rows = key.mark(rows, cleaned)
+        missing = violations.filter(F.col("constraint_name") == key.name)
+        marks = missing.select(F.col("key_value").try_cast("bigint").alias(key.column), F.lit(True).alias(key.name))
+        rows = lookup(rows, marks, key.column)
     return rows.select(
         F.lit(name).alias("table_name"),
         F.count("*").alias("cleaned_rows"),

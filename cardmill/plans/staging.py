@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmill.functions.text import named
-from cardmill.operators.ordered import with_row_numbers
 from cardmill.sinks.tables import write_parquet
 from cardmill.sources.column_map import ColumnMap, Feed
-from cardmill.sources.large_csv import scan_large_csv
+from cardmill.sources.decoding import scan_large_csv
+from cardmill.sources.tables import FILE_POSITION
 from cardmill.workspace import for_each, list_folder
 
 
@@ -18,8 +17,8 @@ def stage_extracts(spark: SparkSession, folder: str, column_map: ColumnMap, data
 
     def stage(feed: Feed) -> DataFrame:
         extract = scan_large_csv(spark, f"{folder}/{feed.file_name}", feed)
-        numbered = with_row_numbers(extract.withColumnRenamed("row_pos", "_order"), ["_order"], "row_pos")
-        return write_parquet(numbered.select(*map(named, extract.columns)), f"{data_dir}/stg_{feed.table_name}.parquet")
+        staged = extract.withColumnRenamed("record_no", "row_pos").drop(*FILE_POSITION)
+        return write_parquet(staged, f"{data_dir}/stg_{feed.table_name}.parquet")
 
     delivered = list_folder(spark, folder)
     feeds = [feed for feed in column_map.known_feeds() if feed.file_name in delivered]

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from cardmill.analytics.views import publish_view, register_views
 from cardmill.cleaning.warehouse import FINAL_TABLES, final_cards, final_logs, final_transactions, final_users
-from cardmill.functions.text import quoted
 from cardmill.operators.columns import stack
 from cardmill.operators.constraints import verdicts, with_broken_rule
+from cardmill.plans.serving import Host, Namespace
 from cardmill.policy import DEFAULT_POLICY, Policy
 from cardmill.quality.keys import WAREHOUSE_CHECKS, WAREHOUSE_ROW_RULES
 from cardmill.sinks.commits import Commits
-from cardmill.sinks.tables import ReplacedTable, Store, store_in, write_parquet
+from cardmill.sinks.tables import Store, store_in, write_parquet
 from cardmill.workspace import checkpoint, checkpoint_measuring, together
 
 
@@ -31,43 +31,45 @@ class Warehouse:
         self.spark = spark
         self.destination = destination
         self.releases = Commits(spark, f"{destination}/releases")
+        self.shares = Commits(spark, f"{destination}/shares")
 
     def begin(self) -> str:
         """A folder for the next release, which no reader sees yet."""
         return self.releases.begin(self.releases.next_number())
 
+    def commit(self, release: str, policy: Policy = DEFAULT_POLICY) -> None:
+        """Make a release current, also in every namespace that the warehouse is shared in."""
+        self.releases.commit(release)
+        for namespace in self.shares.finished():
+            Namespace(self.spark, namespace, self.destination).publish(release, policy)
+
     def publish(
         self, release: str, tables: Mapping[str, DataFrame], as_of: datetime, policy: Policy = DEFAULT_POLICY
     ) -> dict[str, DataFrame]:
         """Make the `tables` stored in a release current; recreate the session's views and return them."""
-        self.releases.commit(release)
+        self.commit(release, policy)
         return self._register(tables, as_of, policy)
 
-    def table(self, name: str) -> DataFrame:
-        """A published table, or `checks` or `quarantine/<table>` of the same release."""
+    def current_release(self) -> str:
+        """The folder of the published tables."""
         release = self.releases.latest()
         if release is None:
             raise FileNotFoundError(f"Nothing has been published at {self.releases.root}.")
-        return self.spark.read.parquet(f"{release}/{name}")
+        return release
+
+    def table(self, name: str) -> DataFrame:
+        """A published table, or `checks` or `quarantine/<table>` of the same release."""
+        return self.spark.read.parquet(f"{self.current_release()}/{name}")
 
     def open(self, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
         """Name the published tables and their four views in this session, for SQL; return the views."""
         return self._register({name: self.table(name) for name in FINAL_TABLES}, as_of, policy)
 
-    def share(self, database: str, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> None:
-        """Name the published tables and views in a catalog database, for SQL users in other sessions.
-
-        A lasting view cannot hold a DataFrame, so the four views' rows are stored first. The names are then
-        repointed one at a time, and for that moment readers may see two releases.
-        """
-        locations = {name: f"{self.releases.latest()}/{name}" for name in FINAL_TABLES}
-        for name, rows in self.open(as_of, policy).items():
-            stored = ReplacedTable(self.spark, f"{self.destination}/views", name)
-            stored.replace(rows)
-            locations[name] = stored.commits.latest()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        for name, path in locations.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM parquet.{quoted(path)}")
+    def share(self, namespace: str, policy: Policy = DEFAULT_POLICY) -> None:
+        """Name the tables and views in a catalog namespace for other sessions, now and after every later publish."""
+        Namespace(self.spark, namespace, self.destination).publish(self.current_release(), policy)
+        if not self.shares.find(namespace):
+            self.shares.commit(self.shares.begin(namespace))
 
     def unused_folders(self) -> list[str]:
         """Superseded, refused and abandoned releases, which the owner may delete while no job uses them."""
@@ -119,9 +121,33 @@ def refresh_warehouse_quarantine(
 
     Returns a row per table and view with its `published_rows` and `quarantined_rows`.
     """
-    spark = staging["users"].sparkSession
-    warehouse = Warehouse(spark, destination)
+    warehouse = Warehouse(staging["users"].sparkSession, destination)
     release = warehouse.begin()
+    published, set_aside = _build_with_quarantine(staging, release, policy)
+    views = warehouse.publish(release, published, as_of, policy)
+    return _object_counts(published | views, set_aside)
+
+
+def serve_warehouse(host: Host, destination: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Refresh the warehouse inside a catalog or database, from the staging tables there, with quarantine.
+
+    The release is built and checked in `destination`, which also keeps the quarantined rows. Returns a row per
+    table with its `published_rows` and `quarantined_rows`.
+    """
+    staging = host.staging()
+    warehouse = Warehouse(staging["users"].sparkSession, destination)
+    release = warehouse.begin()
+    published, set_aside = _build_with_quarantine(staging, release, policy)
+    warehouse.commit(release, policy)
+    host.publish(release, policy)
+    return _object_counts(published, set_aside)
+
+
+def _build_with_quarantine(
+    staging: Mapping[str, DataFrame], release: str, policy: Policy
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Store and check the consistent tables of a release; return them and how many rows each lost."""
+    spark = staging["users"].sparkSession
     store, broken = store_in(release), F.col("broken_rule").isNotNull()
     published, set_aside = {}, {}
     # Only the cards are read twice, for their own rows and for the transactions' limits.
@@ -137,14 +163,17 @@ def refresh_warehouse_quarantine(
         )
     if not _check(published, release)[1]:
         raise RuntimeError(f"Quarantine left rules broken; see {release}/checks. Nothing was published.")
-    views = warehouse.publish(release, published, as_of, policy)
+    return published, set_aside
+
+
+def _object_counts(objects: Mapping[str, DataFrame], set_aside: Mapping[str, int]) -> DataFrame:
     return stack(
         rows.select(
             F.lit(name).alias("object_name"),
             F.count("*").alias("published_rows"),
             F.lit(set_aside.get(name, 0)).cast("bigint").alias("quarantined_rows"),
         )
-        for name, rows in (published | views).items()
+        for name, rows in objects.items()
     )
 
 

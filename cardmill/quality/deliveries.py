@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from cardmill.operators.joins import lookup
 from cardmill.sources.column_map import Feed
 from cardmill.sources.decoding import by_key, by_suffix, inspect_feeds
-from cardmill.sources.landing import READABLE
+from cardmill.sources.landing import READABLE, inspect_files
 from cardmill.workspace import checkpoint
 
 
 def repeated_deliveries(files: DataFrame) -> DataFrame:
-    """Each non-empty file with the name and bytes of an earlier one, whose records are thus loaded twice."""
+    """Each file with the name and bytes of an earlier one, its `state`, and the records that it loads again."""
     digests = checkpoint(
-        files.filter(F.octet_length("content") > 0).select(
+        inspect_files(files.filter(F.octet_length("content") > 0)).select(
             "file_id",
             "file_name",
+            "state",
+            F.zeroifnull("record_count").alias("record_count"),
             F.octet_length("content").cast("bigint").alias("byte_count"),
             F.sha2("content", 256).alias("digest"),
         )

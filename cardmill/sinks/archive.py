@@ -1,22 +1,42 @@
 """Delivered bytes, kept exactly as they arrived.
 
 Files are stored as rows of a Parquet table, so those of one name never collide and millions of small
-ones do not become millions of objects.
+ones do not become millions of objects. A file too large for one row is stored as blocks in a second table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.operators.joins import measured
 from cardmill.sinks.tables import AppendTable, replace_table
+from cardmill.sources.folder import blocks_of_large_files, whole_files
 from cardmill.sources.landing import MALFORMED, inspect_files
 
 MANIFEST_COLUMNS = ["file_id", "file_name", "byte_count", "sha256"]
 
+_BLOCKS = "archive_blocks"
+
 
 def archive_raw(files: DataFrame, destination: str) -> DataFrame:
-    """Add the fetched files that the archive lacks, then store and return the manifest of all it holds."""
-    archive = _keep(files.filter(F.col("content").isNotNull()), destination, "archive")
-    return replace_table(archive.select(*MANIFEST_COLUMNS), destination, "archive_manifest")
+    """Add the fetched files that the archive lacks, then store and return the manifest of all it holds.
+
+    A file in blocks has no `sha256`, which only one task could compute.
+    """
+    manifest = _keep(whole_files(files).filter(F.col("content").isNotNull()), destination, "archive")
+    manifest, blocks = manifest.select(*MANIFEST_COLUMNS), AppendTable(files.sparkSession, destination, _BLOCKS)
+    new = files.join(blocks.read().select("file_id").distinct(), "file_id", "left_anti") if blocks.exists() else files
+    if (large := blocks_of_large_files(new)) is not None:
+        names = measured(new.dropna(subset="location").select("file_id", "file_name"), F.octet_length("file_name"))
+        blocks.append(large.join(names, "file_id").withColumn("byte_count", F.octet_length("content")))
+    if blocks.exists():
+        sizes = blocks.read().groupBy("file_id", "file_name").agg(F.sum("byte_count").alias("byte_count"))
+        manifest = manifest.unionByName(sizes, allowMissingColumns=True)
+    return replace_table(manifest, destination, "archive_manifest")
+
+
+def archived_blocks(spark: SparkSession, destination: str) -> DataFrame:
+    """The archived large files, as `scan_blocks` takes them: each is its `content` in the order of `block_id`."""
+    return AppendTable(spark, destination, _BLOCKS).read()
 
 
 def archived_files(spark: SparkSession, destination: str) -> DataFrame:
@@ -40,5 +60,7 @@ def _keep(files: DataFrame, destination: str, name: str) -> DataFrame:
     )
     if not table.exists():
         return table.append(described)
-    table.append(described.join(table.read().select(*MANIFEST_COLUMNS), MANIFEST_COLUMNS, "left_anti"))
+    held = table.read().select(*MANIFEST_COLUMNS).join(files.select("file_id"), "file_id", "left_semi")
+    held = measured(held, F.octet_length("file_name") + F.octet_length("sha256"))
+    table.append(described.join(held, MANIFEST_COLUMNS, "left_anti"))
     return table.read()

@@ -1,5 +1,7 @@
-"""The audit trail: one row per file per run, kept for good."""
+"""The audit trail: one row per file per run, kept for good in a stored table or in a database."""
 
+import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +9,18 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.times import format_seconds
 from cardmill.operators.ordered import with_row_numbers
+from cardmill.sinks.commits import folder_name, label_of
 from cardmill.sinks.csv import read_csv, write_csv
-from cardmill.sinks.tables import AppendTable
+from cardmill.sinks.jdbc import Database, sql_text
+from cardmill.sinks.tables import AppendTable, write_parquet
+from cardmill.sources.tables import SCHEMAS
+from cardmill.workspace import leave_marker, list_folder
+
+logger = logging.getLogger(__name__)
 
 AUDIT_TABLE = "retrieveinfo"
 AUDIT_LOG = "retrieveinfo_log"
+AUDIT_KEY = "retrieve_id"
 AUDIT_COLUMNS = ("source_file", "retrieved_at", "total_rows", "processed_rows", "errors", "notes")
 
 
@@ -20,27 +29,112 @@ def is_failure() -> Column:
     return F.zeroifnull("errors") > 0
 
 
-class AuditTrail(AppendTable):
-    """The audit table of a destination. The first write creates it; no write touches earlier rows."""
+class Audit(ABC):
+    """An audit table. The first write creates it, each write is all or nothing, and none touches earlier rows."""
 
-    def __init__(self, spark: SparkSession, destination: str):
-        super().__init__(spark, destination, AUDIT_TABLE)
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """All rows."""
+
+    @abstractmethod
+    def highest_id(self) -> int | None:
+        """The highest id so far, found without reading the whole table."""
+
+    @abstractmethod
+    def has_run(self, run: str) -> bool:
+        """Whether a named run has been recorded."""
+
+    @abstractmethod
+    def _append(self, rows: DataFrame, run: str | None) -> None:
+        """Add rows, whose ids are above all earlier ones, and in the same step mark their run as recorded."""
 
     def adopt(self, history: DataFrame) -> None:
-        """Start from the rows of an audit table kept elsewhere, ids included. Only the first call counts."""
-        self.append(history.select("retrieve_id", *AUDIT_COLUMNS), "history")
+        """Start from the rows of an audit table kept elsewhere, ids included, unless there are rows already."""
+        if self.highest_id() is None:
+            self._append(history.select(AUDIT_KEY, *AUDIT_COLUMNS), None)
 
-    def record(self, outcomes: DataFrame, run: str | None = None, order: Sequence[str] = ("file_id",)) -> DataFrame:
-        """Append a run's file outcomes under the next ids, in `order`, and return them as stored.
+    def record(self, outcomes: DataFrame, run: str | None = None, order: Sequence[str] = ("file_id",)) -> None:
+        """Append a run's file outcomes under the next ids, in `order`.
 
         A named `run` is recorded once, however often it is restarted.
         """
-        if run is not None and self.has(run):
-            return self.part(run)
-        highest = self.read().select(F.max("retrieve_id")).first()[0] if self.exists() else None
-        numbered = with_row_numbers(outcomes.select(*order, *AUDIT_COLUMNS), order, "place")
-        ids = (F.col("place") + (highest or 0)).alias("retrieve_id")
-        return self.append(numbered.select(ids, *AUDIT_COLUMNS), run)
+        if run is None or not self.has_run(run):
+            numbered = with_row_numbers(outcomes.select(*order, *AUDIT_COLUMNS), order, "place")
+            ids = (F.col("place") + (self.highest_id() or 0)).alias(AUDIT_KEY)
+            self._append(numbered.select(ids, *AUDIT_COLUMNS), run)
+
+    def try_to_record(self, outcomes: DataFrame, run: str | None = None, order: Sequence[str] = ("file_id",)) -> None:
+        """Like `record`, for jobs that must go on if the table cannot be reached; the failure is logged."""
+        try:
+            self.record(outcomes, run, order)
+        except Exception:
+            logger.exception("The audit table could not be written; this run's files are missing from it.")
+
+
+class AuditTrail(Audit):
+    """The audit table stored in a destination."""
+
+    def __init__(self, spark: SparkSession, destination: str):
+        self.spark = spark
+        self._table = AppendTable(spark, destination, AUDIT_TABLE)
+        self._commits = self._table.commits
+
+    def read(self) -> DataFrame:
+        return self._table.read_as(SCHEMAS[AUDIT_TABLE])
+
+    def highest_id(self) -> int | None:
+        for number in reversed(range(self._commits.next_number())):
+            part = self.spark.read.schema(SCHEMAS[AUDIT_TABLE]).parquet(self._commits.find(number))
+            if (highest := part.select(F.max(AUDIT_KEY)).first()[0]) is not None:
+                return highest
+        return None
+
+    def has_run(self, run: str) -> bool:
+        attempts = list_folder(self.spark, self._attempts(run))
+        return any(self._commits.find(label_of(name)) == f"{self._commits.root}/{name}" for name in attempts)
+
+    def _append(self, rows: DataFrame, run: str | None) -> None:
+        folder = self._commits.begin(self._commits.next_number())
+        write_parquet(rows, folder)
+        if run is not None:
+            leave_marker(self.spark, f"{self._attempts(run)}/{folder.rpartition('/')[2]}")
+        self._commits.commit(folder)
+
+    def _attempts(self, run: str) -> str:
+        """Where a run names each folder that it is about to commit."""
+        return f"{self._commits.root}/_runs/{folder_name(run)}"
+
+
+class DatabaseAudit(Audit):
+    """The audit table in a database, keyed on its id. A second table lists the named runs that it holds."""
+
+    _RUNS = f"{AUDIT_TABLE}_runs"
+
+    def __init__(self, database: Database):
+        self.database = database
+
+    def read(self) -> DataFrame:
+        return self.database.read(AUDIT_TABLE, AUDIT_KEY)
+
+    def highest_id(self) -> int | None:
+        return self.database.value(f'MAX("{AUDIT_KEY}")', AUDIT_TABLE) if self.database.has(AUDIT_TABLE) else None
+
+    def has_run(self, run: str) -> bool:
+        listed = f'MAX(CASE WHEN "run" = {sql_text(run)} THEN 1 END)'
+        return self.database.has(self._RUNS) and bool(self.database.value(listed, self._RUNS))
+
+    def _append(self, rows: DataFrame, run: str | None) -> None:
+        with self.database.incoming({AUDIT_TABLE: rows}, {AUDIT_TABLE: [AUDIT_KEY]}) as statements:
+            if not self.database.has(self._RUNS):
+                statements.append(f'CREATE TABLE "{self._RUNS}" ("run" VARCHAR(255) NOT NULL PRIMARY KEY)')
+            if run is not None:
+                statements.append(f'INSERT INTO "{self._RUNS}" VALUES ({sql_text(run)})')
+            self.database.execute(statements)
+
+
+def audit_for(spark: SparkSession, destination: str, database: Database | None) -> Audit:
+    """The audit table of a job: in its database if it has one, else in its destination."""
+    return DatabaseAudit(database) if database else AuditTrail(spark, destination)
 
 
 def export_audit(audit: DataFrame, destination: str) -> DataFrame:

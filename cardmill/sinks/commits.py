@@ -3,6 +3,9 @@
 Every write goes to a folder of its own and counts only once an empty marker file names it. Creating one
 file is atomic on every file system and object store, so an interrupted job leaves earlier results as they
 were and a restart needs no clean-up. Nothing is ever deleted. One writer at a time is assumed.
+
+Markers of numbered writes lie on shelves of a fixed size, so that finding a recent one costs a stream as
+little after a year as on its first day.
 """
 
 import uuid
@@ -11,16 +14,17 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
-from cardmill.workspace import list_folder, locate
+from cardmill.workspace import leave_marker, list_folder
+
+MARKERS_PER_SHELF = 256
 
 _MARKERS = "_commits"
+_NAMED_SHELF = "named"
 
 
 def folder_name(name: str) -> str:
     """`name` as one visible path segment, so that a name from the data cannot point anywhere else."""
-    if not name:
-        raise ValueError("A table or commit needs a name.")
-    escaped = quote(name, safe="")
+    escaped = quote(name, safe="") or "+"
     return f"%{ord(escaped[0]):X}{escaped[1:]}" if escaped[0] in "._" else escaped
 
 
@@ -33,24 +37,44 @@ class Commits:
 
     def finished(self) -> dict[str, str]:
         """The folder of every committed write, by label."""
-        names = list_folder(self.spark, f"{self.root}/{_MARKERS}")
-        return {unquote(name.rpartition("-")[0]): f"{self.root}/{name}" for name in names}
+        return self._on_shelves(list_folder(self.spark, f"{self.root}/{_MARKERS}"))
+
+    def exist(self) -> bool:
+        """Whether any write is committed."""
+        return any(self._on_shelves([shelf]) for shelf in list_folder(self.spark, f"{self.root}/{_MARKERS}"))
+
+    def find(self, label: str | int) -> str | None:
+        """The folder of the committed write with a label."""
+        return next(iter(self.find_all([label])), None)
+
+    def find_all(self, labels: Iterable[str | int]) -> list[str]:
+        """The folders of the committed writes with these labels."""
+        wanted = set(map(str, labels))
+        return [folder for label, folder in self._on_shelves(set(map(_shelf, wanted))).items() if label in wanted]
+
+    def numbered(self, since: int = 0) -> dict[int, str]:
+        """The folders of the committed writes whose labels are numbers from `since` on, in ascending order."""
+        found = self._on_shelves(shelf for shelf in self._numbered_shelves() if shelf >= since // MARKERS_PER_SHELF)
+        return dict(sorted((int(label), folder) for label, folder in found.items() if int(label) >= since))
 
-    def numbered(self) -> dict[int, str]:
-        """The same for writes that are labelled with numbers, in ascending order."""
-        return dict(sorted((int(label), folder) for label, folder in self.finished().items()))
+    def last(self) -> tuple[int, str | None]:
+        """The highest committed number and its folder; -1 and no folder at first."""
+        for shelf in reversed(self._numbered_shelves()):
+            if found := self._on_shelves([shelf]):
+                return max((int(label), folder) for label, folder in found.items())
+        return -1, None
 
     def latest(self) -> str | None:
         """The folder of the committed write with the highest number."""
-        return next(reversed(self.numbered().values()), None)
+        return self.last()[1]
 
     def next_number(self) -> int:
         """The number after the highest committed one; 0 at first."""
-        return max(self.numbered(), default=-1) + 1
+        return self.last()[0] + 1
 
     def folders_other_than(self, in_use: Iterable[str | None]) -> list[str]:
         """The folders of all other writes, finished or not."""
-        folders = {f"{self.root}/{name}" for name in list_folder(self.spark, self.root) if name != _MARKERS}
+        folders = {f"{self.root}/{name}" for name in list_folder(self.spark, self.root) if not name.startswith("_")}
         return sorted(folders.difference(in_use))
 
     def begin(self, label: str | int) -> str:
@@ -59,5 +83,21 @@ class Commits:
 
     def commit(self, folder: str) -> None:
         """Make a folder from `begin` visible to readers."""
-        file_system, marker = locate(self.spark, f"{self.root}/{_MARKERS}/{folder.rpartition('/')[2]}")
-        file_system.create(marker, False).close()
+        name = folder.rpartition("/")[2]
+        leave_marker(self.spark, f"{self.root}/{_MARKERS}/{_shelf(label_of(name))}/{name}")
+
+    def _numbered_shelves(self) -> list[int]:
+        return sorted(int(name) for name in list_folder(self.spark, f"{self.root}/{_MARKERS}") if name != _NAMED_SHELF)
+
+    def _on_shelves(self, shelves: Iterable[str | int]) -> dict[str, str]:
+        names = (name for shelf in shelves for name in list_folder(self.spark, f"{self.root}/{_MARKERS}/{shelf}"))
+        return {label_of(name): f"{self.root}/{name}" for name in names}
+
+
+def label_of(folder: str) -> str:
+    """The label for which `Commits.begin` gave out a folder."""
+    return unquote(folder.rpartition("/")[2].rpartition("-")[0])
+
+
+def _shelf(label: str) -> str | int:
+    return int(label) // MARKERS_PER_SHELF if label.isdecimal() else _NAMED_SHELF

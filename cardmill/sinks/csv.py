@@ -46,7 +46,8 @@ def read_csv(spark: SparkSession, destination: str, name: str, schema: StructTyp
     path = csv_path(destination, name)
     if not list_folder(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    reader = spark.read.schema(schema).options(**_DIALECT, maxColumns=len(schema) + 1)
+    return reader.csv(path, multiLine=True, mode="FAILFAST")
 
 
 def store_and_export(rows: DataFrame, destination: str, name: str, skip_empty: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ the JVM's default zone, so run the JVMs in UTC.
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -23,11 +24,18 @@ from cardmill.workspace import checkpoint, for_each, locate
 logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.cardmill.jdbcUrl"
+CONNECTIONS_SETTING = "spark.cardmill.jdbcConnections"
+PROPERTY_SETTINGS = {
+    "driver": "spark.cardmill.jdbcDriver",
+    "user": "spark.cardmill.jdbcUser",
+    "password": "spark.cardmill.jdbcPassword",
+}
 
-# The declared type of each Spark type, of all other values, and the widths of text keys.
+# The declared type of each Spark type and of all other values; the widths of text keys and of compared text.
 DECLARED_TYPES = {"bigint": "BIGINT", "double": "FLOAT", "timestamp_ntz": "DATETIME2", "boolean": "BIT"}
 UNBOUNDED_TEXT = "NVARCHAR(MAX)"
-TEXT_WIDTHS = {"card_number": 50}
+TEXT_WIDTHS = {"card_number": 50, "CardNumber": 50}
+COMPARED_TEXT_WIDTHS = {"CardStatus": 50, "TransactionStatus": 50}
 
 # How other databases spell the declared types, by JDBC sub-protocol. Derby counts UTF-16 units.
 DIALECTS = {
@@ -63,6 +71,11 @@ def declared_types(rows: DataFrame, keys: Sequence[str]) -> dict[str, str]:
     return {name: DECLARED_TYPES.get(kind, UNBOUNDED_TEXT) for name, kind in rows.dtypes} | bounded
 
 
+def sql_text(value: str) -> str:
+    """A string as a literal of standard SQL."""
+    return "'" + value.replace("'", "''") + "'"
+
+
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
@@ -79,9 +92,16 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database | None":
-        """The database that the session names in `spark.cardmill.jdbcUrl`, if any."""
+        """The database that the session names in `spark.cardmill.jdbcUrl` and the settings beside it, if any."""
         url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else None
+        properties = {name: value for name, key in PROPERTY_SETTINGS.items() if (value := spark.conf.get(key, None))}
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, None) or cls.connections)
+        return cls(spark, url, properties, connections) if url else None
+
+    @property
+    def product(self) -> str:
+        """The JDBC sub-protocol, such as `postgresql`."""
+        return self.url.split(":")[1]
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
@@ -118,13 +138,36 @@ class Database:
         if failures:
             raise next(iter(failures.values()))
 
+    @contextmanager
+    def incoming(self, tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> Iterator[list[str]]:
+        """Load rows beside their tables, and give the statements that add them, creating the tables if absent.
+
+        Tasks commit one by one, but readers see nothing until the caller runs the statements as one transaction.
+        """
+        sides = {name: f"{name}_{uuid.uuid4().hex[:12]}" for name in tables}
+        try:
+            self.replace_tables({sides[n]: rows for n, rows in tables.items()}, {sides[n]: keys[n] for n in tables})
+            yield [step for name in tables for step in self._addition(name, sides[name], tables[name], keys[name])]
+        finally:
+            self.execute([f"DROP TABLE {_quoted(side)}" for side in sides.values() if self.has(side)])
+
     def declare_foreign_keys(self, keys: Iterable[ForeignKey]) -> bool:
         """Declare all of the keys or, if an orphan breaks one, none; tell which happened."""
-        return self._try_constraints(
-            f"ALTER TABLE {_quoted(key.table)} ADD CONSTRAINT {_quoted(key.name)} "
-            f"FOREIGN KEY ({_quoted(key.column)}) REFERENCES {_quoted(key.parent)} ({_quoted(key.parent_column)})"
-            for key in keys
-        )
+        return self._try_constraints(map(foreign_key_declaration, keys))
+
+    def type_name(self, declared: str) -> str:
+        """How this database spells a declared type."""
+        return DIALECTS.get(self.product, {}).get(declared, declared)
+
+    def has(self, name: str) -> bool:
+        """Whether there is a table or view of this name."""
+        with self._transaction() as connection:
+            listed = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
+            return (name,) in _fetch(listed, "TABLE_NAME")
+
+    def value(self, aggregate: str, name: str) -> Any:
+        """An aggregate over a table, computed by the database."""
+        return self._select(f"{aggregate} AS answer", name).first()[0]
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append rows; each task commits its share as one transaction."""
@@ -168,12 +211,27 @@ class Database:
         return self.spark.read.jdbc(self.url, query, properties=dict(self.properties))
 
     def _recreate(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        dialect = DIALECTS.get(self.url.split(":")[1], {})
+        self.execute([*self._statements_to_drop(name), self._creation(name, declared_types(rows, keys), keys)])
+
+    def _creation(self, name: str, types: Mapping[str, str], keys: Sequence[str]) -> str:
         columns = ", ".join(
-            f"{_quoted(column)} {dialect.get(declared, declared)}{' NOT NULL' if column in keys else ''}"
-            for column, declared in declared_types(rows, keys).items()
+            f"{_quoted(column)} {self.type_name(declared)}{' NOT NULL' if column in keys else ''}"
+            for column, declared in types.items()
         )
-        self.execute([*self._statements_to_drop(name), f"CREATE TABLE {_quoted(name)} ({columns})"])
+        return f"CREATE TABLE {_quoted(name)} ({columns})"
+
+    def _addition(self, name: str, side: str, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Copy a side table into a table. Text that views compare is bounded on the way, as some databases need."""
+        bounded = {text: f"NVARCHAR({width})" for text, width in COMPARED_TEXT_WIDTHS.items() if text in rows.columns}
+        values = ", ".join(
+            f"CAST({_quoted(column)} AS {self.type_name(bounded[column])})" if column in bounded else _quoted(column)
+            for column in rows.columns
+        )
+        columns = ", ".join(map(_quoted, rows.columns))
+        copy = f"INSERT INTO {_quoted(name)} ({columns}) SELECT {values} FROM {_quoted(side)}"
+        if self.has(name):
+            return [copy]
+        return [self._creation(name, declared_types(rows, keys) | bounded, keys), *_key_declarations(name, keys), copy]
 
     def _declare_keys(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Declaring keys after the load builds each index in one sort.
@@ -181,11 +239,7 @@ class Database:
         It also lets a task finish that is rerun after its commit, when its executor was lost. The rows that
         it doubled then break the primary key here, and are deleted and loaded again.
         """
-        kinds = [(f"PK_{name}", "PRIMARY KEY"), *((f"UQ_{name}_{key}", "UNIQUE") for key in keys[1:])]
-        constraints = [
-            f"ALTER TABLE {_quoted(name)} ADD CONSTRAINT {_quoted(constraint)} {kind} ({_quoted(key)})"
-            for key, (constraint, kind) in zip(keys, kinds)
-        ]
+        constraints = _key_declarations(name, keys)
         for _ in range(MAX_REPAIRS):
             if self._try_constraints(constraints):
                 return
@@ -195,7 +249,7 @@ class Database:
     def _confirm_count(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Without a key, rows that a rerun task doubled show only in the count, and the table is refilled."""
         expected, repairs = rows.count(), 0
-        while (self._select(f"SUM({_ONE}) AS total", name).first()[0] or 0) != expected:
+        while (self.value(f"SUM({_ONE})", name) or 0) != expected:
             repairs += 1
             if repairs > MAX_REPAIRS:
                 raise RuntimeError(f"Table {name} does not hold the {expected} rows that were loaded.")
@@ -220,10 +274,10 @@ class Database:
 
     def _statements_to_drop(self, name: str) -> list[str]:
         """Nothing if the table is absent; else drop the foreign keys that point to it, then the table."""
+        if not self.has(name):
+            return []
         with self._transaction() as connection:
             catalog, schema = connection.getMetaData(), connection.getSchema()
-            if (name,) not in _fetch(catalog.getTables(None, schema, name, None), "TABLE_NAME"):
-                return []
             children = _fetch(catalog.getExportedKeys(None, schema, name), "FKTABLE_NAME", "FK_NAME")
         released = (f"ALTER TABLE {_quoted(child)} DROP CONSTRAINT {_quoted(key)}" for child, key in children)
         return [*released, f"DROP TABLE {_quoted(name)}"]
@@ -231,6 +285,8 @@ class Database:
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
         java = self.spark._jvm.java
+        if driver := self.properties.get("driver"):
+            self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
@@ -244,6 +300,22 @@ class Database:
                 raise
 
 
+def foreign_key_declaration(key: ForeignKey) -> str:
+    """The statement that adds a foreign key."""
+    return (
+        f"ALTER TABLE {_quoted(key.table)} ADD CONSTRAINT {_quoted(key.name)} "
+        f"FOREIGN KEY ({_quoted(key.column)}) REFERENCES {_quoted(key.parent)} ({_quoted(key.parent_column)})"
+    )
+
+
+def _key_declarations(name: str, keys: Sequence[str]) -> list[str]:
+    kinds = [(f"PK_{name}", "PRIMARY KEY"), *((f"UQ_{name}_{key}", "UNIQUE") for key in keys[1:])]
+    return [
+        f"ALTER TABLE {_quoted(name)} ADD CONSTRAINT {_quoted(constraint)} {kind} ({_quoted(key)})"
+        for key, (constraint, kind) in zip(keys, kinds)
+    ]
+
+
 def _fetch(result: Any, *columns: str) -> list[tuple[str, ...]]:
     """The distinct values of some text columns of a JDBC catalog result."""
     found = set()

@@ -37,15 +37,15 @@ class StoredTable(ABC):
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits.finished())
+        return self.commits.exist()
 
     def has(self, label: str | int) -> bool:
         """Whether the write with this label has finished."""
-        return str(label) in self.commits.finished()
+        return self.commits.find(label) is not None
 
     def part(self, label: str | int) -> DataFrame:
         """The rows that the write with this label stored."""
-        return self._read([self.commits.finished().get(str(label))])
+        return self._read([self.commits.find(label)])
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -83,7 +83,7 @@ class ReplacedTable(StoredTable):
         return self._write(rows, self.commits.next_number())
 
     def _folders_in_use(self) -> list[str]:
-        return list(self.commits.numbered().values())[-1:]
+        return list(filter(None, [self.commits.latest()]))
 
 
 class AppendTable(StoredTable):
@@ -93,9 +93,10 @@ class AppendTable(StoredTable):
         """Add `rows` and return them as stored. A label that was used before adds nothing."""
         return self._write(rows, uuid.uuid4().hex if label is None else label)
 
-    def read_as(self, schema: StructType) -> DataFrame:
-        """The rows under a known schema, which spares merging those of all the files."""
-        return self.spark.read.schema(schema).parquet(*self._folders_in_use())
+    def read_as(self, schema: StructType | str, labels: Iterable[str | int] | None = None) -> DataFrame:
+        """The rows, or those of some writes, under a known schema, which spares merging those of all the files."""
+        folders = self._folders_in_use() if labels is None else self.commits.find_all(labels)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _folders_in_use(self) -> list[str]:
         return list(self.commits.finished().values())
@@ -128,10 +129,10 @@ class UpsertTable(StoredTable):
         """The number of the last finished batch; -1 before the first."""
         return self.commits.next_number() - 1
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None, skip_empty: bool = False) -> None:
         """Replace or add `rows`, one per key, as the given batch or else the next.
 
-        Batch numbers must rise; one that was stored before changes nothing.
+        Batch numbers must rise; one that was stored before changes nothing. With `skip_empty`, no rows are no batch.
         """
         last = self.last_batch()
         batch = last + 1 if batch is None else batch
@@ -140,7 +141,10 @@ class UpsertTable(StoredTable):
         rows = rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
         if last >= 0 and self._generation(batch) != self._generation(last):
             rows = self._overlay(self.read(), rows)
-        self._write(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, batch)
+        folder = self.commits.begin(batch)
+        stored = write_parquet(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows, folder)
+        if not (skip_empty and stored.filter(F.col(BATCH) == batch).isEmpty()):
+            self.commits.commit(folder)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -153,13 +157,10 @@ class UpsertTable(StoredTable):
 
     def written_after(self, batch: int) -> DataFrame:
         """Every version of a row that a later batch wrote, some of them more than once."""
-        later = [folder for number, folder in self.commits.numbered().items() if number > batch]
-        return self._read(later).filter(F.col(BATCH) > batch)
+        return self._read(self.commits.numbered(since=batch + 1).values()).filter(F.col(BATCH) > batch)
 
     def _folders_in_use(self) -> list[str]:
-        batches = self.commits.numbered()
-        current = self._generation(max(batches, default=0))
-        return [folder for batch, folder in batches.items() if self._generation(batch) == current]
+        return list(self.commits.numbered(since=self._generation(self.last_batch()) * self.batches_per_copy).values())
 
     def _generation(self, batch: int) -> int:
         """Batches of one generation build on the same full copy, which the first of them holds."""
@@ -178,5 +179,7 @@ def on_days_of(rows: DataFrame, day: str) -> Column:
     """A filter for the dates that `rows` have in the column `day`.
 
     The dates, which the calendar bounds, become literals so that Parquet scans can skip all other days.
+    They pass through Python as day numbers, because its dates end at the years 1 and 9999 and Spark's do not.
     """
-    return F.col(day).isin(rows.select(F.collect_set(day)).first()[0])
+    numbers = rows.select(F.collect_set(F.unix_date(day))).first()[0]
+    return F.col(day).isin([F.date_from_unix_date(F.lit(number)) for number in numbers])

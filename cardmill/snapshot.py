@@ -1,5 +1,8 @@
 """One data folder, with the cleaned tables that the named queries start from."""
 
+import logging
+import uuid
+from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
 
@@ -18,12 +21,22 @@ from cardmill.sources.tables import (
 )
 from cardmill.workspace import fresh_folder
 
+logger = logging.getLogger(__name__)
+
 AS_OF_SETTING = "spark.cardmill.asOf"
 DESTINATION_SETTING = "spark.cardmill.destination"
 FILES_PER_BATCH_SETTING = "spark.cardmill.filesPerBatch"
+NAMESPACE_SETTING = "spark.cardmill.namespace"
+TRAINING_CUTOFF_SETTING = "spark.cardmill.trainingCutoff"
+FORECAST_FROM_SETTING = "spark.cardmill.forecastFrom"
+FORECAST_THROUGH_SETTING = "spark.cardmill.forecastThrough"
+
+_application_defaults: dict[str, str] = {}
 
-# The run time that the named queries assume unless the session sets another.
-DEFAULT_AS_OF = datetime(2024, 4, 10, 12)
+
+def use_defaults(settings: Mapping[str, str]) -> None:
+    """Give the values that named queries use where a session sets none, for callers that do not make the session."""
+    _application_defaults.update(settings)
 
 
 class Snapshot:
@@ -33,16 +46,31 @@ class Snapshot:
         self.spark = spark
         self.data_dir = data_dir
 
-    @property
+    def setting(self, name: str) -> str | None:
+        """A setting of the session, or else the application's default for it."""
+        return self.spark.conf.get(name, None) or _application_defaults.get(name)
+
+    def time_setting(self, name: str, default: datetime) -> datetime:
+        """A setting that holds an ISO date or time."""
+        value = self.setting(name)
+        return datetime.fromisoformat(value) if value else default
+
+    @cached_property
     def as_of(self) -> datetime:
-        """The run time: `spark.cardmill.asOf` if the session sets it."""
-        setting = self.spark.conf.get(AS_OF_SETTING, None)
-        return datetime.fromisoformat(setting) if setting else DEFAULT_AS_OF
+        """The run time: `spark.cardmill.asOf`, or else now."""
+        return self.time_setting(AS_OF_SETTING, datetime.now())
 
     def destination(self, job: str) -> str:
         """Where a job stores its results: under `spark.cardmill.destination`, else in a new shared folder."""
-        root = self.spark.conf.get(DESTINATION_SETTING, None)
-        return f"{root.rstrip('/')}/{job}" if root else fresh_folder(self.spark, job)
+        if root := self.setting(DESTINATION_SETTING):
+            return f"{root.rstrip('/')}/{job}"
+        folder = fresh_folder(self.spark, job)
+        logger.warning("%s is not set, so this run replaces nothing and stores to %s.", DESTINATION_SETTING, folder)
+        return folder
+
+    def namespace(self, destination: str) -> str:
+        """The catalog namespace to serve a destination in: `spark.cardmill.namespace`, else one of its own."""
+        return self.setting(NAMESPACE_SETTING) or f"warehouse_{uuid.uuid5(uuid.NAMESPACE_URL, destination).hex}"
 
     def table(self, name: str) -> DataFrame:
         """An input table under its declared schema."""
@@ -50,7 +78,7 @@ class Snapshot:
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream, `spark.cardmill.filesPerBatch` files at a time if that is set."""
-        setting = self.spark.conf.get(FILES_PER_BATCH_SETTING, None)
+        setting = self.setting(FILES_PER_BATCH_SETTING)
         return stream_table(self.spark, self.data_dir, name, int(setting) if setting else None)
 
     def has_staged(self, extract: str) -> bool:

@@ -3,7 +3,7 @@
     {"05": {"table": "reports", "file": "t05.csv", "columns": {"00": "id", "01": "report_type"}}}
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,6 @@ KNOWN_TABLES = {
 }
 TABLE_IDS = {name: table_id for table_id, name in KNOWN_TABLES.items()} | {"limit_changes": "08"}
 
-# The map is configuration and travels with every query plan, so its size is checked.
-MAX_MAP_BYTES = 8 * 1024 * 1024
-
 
 class InvalidColumnMap(ValueError):
     """The map cannot be used; nothing has been read or written."""
@@ -46,27 +43,22 @@ class Feed:
 
 
 class ColumnMap:
-    """A validated column map."""
+    """A validated column map. It stays in Spark; only the entries of the tables that a job reads are fetched."""
 
     def __init__(self, document: DataFrame):
         """`document` is one row whose `body` is the JSON text."""
-        body = F.when(F.octet_length("body") <= MAX_MAP_BYTES, F.col("body"))
-        members = F.try_parse_json(body).try_cast("map<string,variant>")
+        members = F.try_parse_json("body").try_cast("map<string,variant>")
+        self._order = document.select(F.posexplode(F.json_object_keys("body")).alias("place", "table_id"))
         self._entries = document.select(F.explode(members).alias("table_id", "entry")).select(
             "table_id",
             F.try_variant_get("entry", "$.table", "string").alias("table_name"),
             F.try_variant_get("entry", "$.file", "string").alias("file_name"),
             F.try_variant_get("entry", "$.columns", "map<string,string>").alias("codes"),
         )
-        self._entries = self._entries.withColumn(
-            "listed", F.col("table_id").rlike(r"\A[0-9]+\z") & F.col("codes").isNotNull()
-        )
-        self._rows = sorted(self._entries.collect(), key=lambda entry: entry.table_id)
-        if not self._rows:
-            raise InvalidColumnMap(
-                "The column map must be a non-empty JSON object, "
-                f"without repeated keys and of at most {MAX_MAP_BYTES} bytes."
-            )
+        self._listed = self._entries.filter(F.col("table_id").rlike(r"\A[0-9]+\z") & F.col("codes").isNotNull())
+        self._known_codes = self._codes_of(TABLE_IDS.values())
+        if not self._known_codes and self._entries.isEmpty():
+            raise InvalidColumnMap("The column map must be a non-empty JSON object without repeated keys.")
 
     @classmethod
     def from_text(cls, spark: SparkSession, body: str) -> "ColumnMap":
@@ -89,11 +81,12 @@ class ColumnMap:
 
     def catalog(self) -> DataFrame:
         """The entries that describe a table: their key is all digits and they have a `columns` object."""
-        return self._entries.filter("listed").select("table_id", "table_name", "file_name")
+        return self._listed.drop("codes")
 
     def catalog_feeds(self) -> list[Feed]:
-        """A feed per catalog entry, by ascending table id."""
-        return [Feed(e.table_id, e.table_name, e.file_name, e.codes) for e in self._rows if e.listed]
+        """A feed per catalog entry, in the order of the map."""
+        entries = sorted(self._listed.join(self._order, "table_id").collect(), key=lambda entry: entry.place)
+        return [Feed(entry.table_id, entry.table_name, entry.file_name, entry.codes) for entry in entries]
 
     def known_feeds(self) -> list[Feed]:
         """A feed per known extract, whatever the map calls its table or file."""
@@ -101,5 +94,8 @@ class ColumnMap:
 
     def feed(self, table_id: str, table_name: str) -> Feed:
         """The feed of the files named after a table id. Without an entry, its headers stay as they are."""
-        codes = next((entry.codes for entry in self._rows if entry.table_id == table_id), None)
-        return Feed(table_id, table_name, f"t{table_id}.csv", codes or {})
+        found = self._known_codes if table_id in TABLE_IDS.values() else self._codes_of([table_id])
+        return Feed(table_id, table_name, f"t{table_id}.csv", found.get(table_id) or {})
+
+    def _codes_of(self, table_ids: Iterable[str]) -> dict[str, Mapping[str, str] | None]:
+        return dict(self._entries.filter(F.col("table_id").isin(*table_ids)).select("table_id", "codes").collect())

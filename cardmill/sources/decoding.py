@@ -1,38 +1,41 @@
 """From coded headers such as `03-01` to named columns.
 
 Every file is decoded by its own header, so reordered, padded, absent and extra columns line up by name.
+Headers are chosen by whoever sends a file, so they never become part of any SQL text.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.functions.text import quoted, strip
-from cardmill.operators.columns import constant
+from cardmill.functions.text import strip
+from cardmill.operators.columns import constant, let
+from cardmill.operators.joins import ROW_BYTES, broadcast_if_small, lookup, measured
+from cardmill.sources import landing
 from cardmill.sources.column_map import Feed
-from cardmill.sources.landing import inspect_files, split_records
+from cardmill.sources.folder import blocks_of_large_files, read_landing_folder, whole_files
+from cardmill.sources.landing import MALFORMED, inspect_files, split_records
+from cardmill.sources.large_csv import inspect_blocks
 from cardmill.sources.tables import FILE_POSITION, ROW_POSITION
-from cardmill.workspace import temporary_table
+from cardmill.workspace import checkpoint_measuring
 
 # Gives a header's name, on rows that carry their feed's `table_id` and `codes`.
 DecodingRule = Callable[[Column], Column]
 
-# A table has at most this many unmapped columns, the most common ones. Files that arrive without a header
-# would otherwise add columns without end. Values under rarer names are kept as JSON in `OTHER_FIELDS`.
-MAX_UNMAPPED_COLUMNS = 200
-OTHER_FIELDS = "other_fields"
-
-# The records of a file with more than this many are decoded and written by several tasks.
-RECORDS_PER_TASK = 100_000
+# The records of a file with more bytes than this are decoded and written by several tasks.
+BYTES_PER_TASK = 4 << 20
 
 _FEEDS_BY_FILE = "map<string,array<struct<table_id:string,table_name:string,codes:map<string,string>>>>"
 
 
+class UnreadableFile(ValueError):
+    """The file is empty or malformed, so none of its records may be used."""
+
+
 def by_suffix(header: Column) -> Column:
     """The name of the code after the header's last `-`, whatever precedes it; else the header as it is."""
     return F.coalesce(F.try_element_at("codes", F.substring_index(header, "-", -1)), header)
@@ -47,17 +50,12 @@ def by_key(header: Column) -> Column:
 
 def inspect_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Inspect each file once per feed that expects its name, adding its `table_id`, `table_name`, `codes`."""
-    by_file = defaultdict(list)
-    for feed in feeds:
-        if feed.file_name is not None:
-            by_file[feed.file_name].append(asdict(feed))
-    expected = F.try_element_at(constant(by_file, _FEEDS_BY_FILE), "file_name")
-    return inspect_files(files.filter(F.col("file_name").isin(list(by_file))).select("*", F.inline(expected)))
+    return inspect_files(_with_feeds(files, feeds))
 
 
 def decode_headers(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Every header field of the readable files, decoded under both rules by the first feed of its file."""
-    first_feeds = {feed.file_name: feed for feed in reversed(feeds)}
+    """Every header field of the readable files, decoded under both rules by the lowest table id of its file."""
+    first_feeds = {feed.file_name: feed for feed in sorted(feeds, key=lambda feed: feed.table_id, reverse=True)}
     inspected = inspect_feeds(files, list(first_feeds.values()))
     fields = inspected.select("file_id", "table_id", "codes", F.posexplode("header").alias("place", "header"))
     return fields.select(
@@ -72,24 +70,58 @@ def decode_headers(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def scan_feed(
     files: DataFrame, feed: Feed, rule: DecodingRule, columns: Sequence[str], carried: Sequence[str] = ()
 ) -> DataFrame:
-    """The records of one feed under columns known in advance, in one pass and without a shuffle.
+    """The records of one feed under columns known in advance. Only those of a large file are shuffled.
 
     `carried` names findings of `inspect_files` to repeat on every record.
     """
-    named = _with_names(inspect_feeds(files, [feed]), rule)
-    records = _records(named, {feed.table_id: columns}, carried)
-    return records.selectExpr(*FILE_POSITION, *carried, *_picked_fields(columns))
+
+    def placed(some: DataFrame) -> DataFrame:
+        readable = inspect_feeds(some, [feed]).filter(F.col("state") == landing.READABLE)
+        return readable.withColumn("places", _places(rule, columns))
+
+    has_large_files = not files.filter((F.col("file_name") == feed.file_name) & _is_large()).isEmpty()
+    return _picked(_records(files, placed, has_large_files, carried), columns, carried)
+
+
+def scan_blocks(blocks: DataFrame, feed: Feed, rule: DecodingRule, columns: Sequence[str]) -> DataFrame:
+    """Like `scan_feed`, for files of that feed which are held in blocks, as `inspect_blocks` takes them."""
+    findings, parts = inspect_blocks(blocks)
+    findings = _with_feeds(findings.withColumn("file_name", F.lit(feed.file_name)), [feed])
+    return _picked(_records_of_parts(parts, findings, rule, columns), columns)
+
+
+def scan_large_csv(spark: SparkSession, path: str, feed: Feed, rule: DecodingRule = by_suffix) -> DataFrame:
+    """The records of one file on disk, of any size and name, as a decoded extract that is ready for any cleaner."""
+    delivery = Delivery(read_landing_folder(spark, path).withColumn("file_name", F.lit(feed.file_name)), [feed], rule)
+    if not delivery.has_records_for(feed):
+        raise UnreadableFile(f"{path}: {delivery.files.select(landing.describe_fault()).first()[0]}.")
+    return delivery.table(feed)
 
 
 class Delivery:
-    """The inspected files of several feeds, whose tables have whatever columns the files bring."""
+    """The files of several feeds, inspected once. Their tables have every column that the files bring.
+
+    Only the findings, in `files`, are stored; a table reads its records from the delivered bytes.
+    """
 
-    def __init__(self, files: DataFrame, feeds: Sequence[Feed]):
-        self.files = files
-        self._found = _decoded_names(files, feeds)
-        self._wanted = {feed.table_id: self._names_with_columns(feed) for feed in feeds}
-        has_large_files = files.select(F.bool_or(F.col("record_count") > RECORDS_PER_TASK)).first()[0]
-        self._records = _records(files, self._wanted, (), RECORDS_PER_TASK if has_large_files else None)
+    def __init__(self, files: DataFrame, feeds: Sequence[Feed], rule: DecodingRule):
+        self._whole, self._rule, self._parts = whole_files(files), rule, None
+        inspected = inspect_feeds(self._whole.withColumn("is_large", _is_large()), feeds).drop("content", "text")
+        blocks = blocks_of_large_files(files.filter(F.col("file_name").isin([feed.file_name for feed in feeds])))
+        if blocks is not None:
+            findings, self._parts = inspect_blocks(blocks)
+            self._in_parts = _with_feeds(findings.join(files.select("file_id", "file_name"), "file_id"), feeds)
+            inspected = inspected.unionByName(self._in_parts, allowMissingColumns=True)
+        is_malformed = F.col("state") == MALFORMED
+        self.files, seen = checkpoint_measuring(
+            inspected.withColumn("names", F.transform("header", rule)).drop("header", "codes"),
+            malformed=F.count_if(is_malformed),
+            with_large_files=F.collect_set(F.when(F.col("is_large"), F.col("table_id"))),
+        )
+        malformed = self.files.filter(is_malformed).select("file_id")
+        self._malformed = broadcast_if_small(malformed, seen["malformed"] * ROW_BYTES)
+        self._with_large_files = seen["with_large_files"]
+        self._found = _decoded_names(self.files)
 
     def has_records_for(self, feed: Feed) -> bool:
         """Whether any of a feed's files is readable, if only as a header."""
@@ -104,29 +136,19 @@ class Delivery:
 
         A feed without a readable file gives an empty table with its mapped columns.
         """
-        wanted = self._wanted[feed.table_id]
-        records = self._records.filter(F.col("table_id") == feed.table_id)
-        columns = [*FILE_POSITION, *_picked_fields(column_names(wanted, feed))]
-        if len(self._found.get(feed.table_id, ())) <= len(wanted):
-            return records.selectExpr(*columns)
-        pairs = F.arrays_zip(F.col("names").alias("name"), F.col("fields").alias("value"))
-        others = F.filter(pairs, lambda pair: ~F.array_contains(constant(wanted, "array<string>"), pair["name"]))
-        return records.withColumn(OTHER_FIELDS, F.nullif(F.to_json(others), F.lit("[]"))).selectExpr(
-            *columns, OTHER_FIELDS
-        )
-
-    def _names_with_columns(self, feed: Feed) -> list[str]:
-        found = self._found.get(feed.table_id, feed.mapped_columns)
-        mapped = [name for name in feed.mapped_columns if name in found]
-        return mapped + [name for name in found if name not in mapped][:MAX_UNMAPPED_COLUMNS]
+        found = dict.fromkeys(self._found.get(feed.table_id, feed.mapped_columns))
+        wanted = list(dict.fromkeys([*(name for name in feed.mapped_columns if name in found), *found]))
 
+        def placed(some: DataFrame) -> DataFrame:
+            texts = landing.with_text(_with_feeds(some, [feed]).join(self._malformed, "file_id", "left_anti"))
+            headed = texts.withColumn("header", landing.first_fields(F.col("text")))
+            return headed.withColumn("places", _places(self._rule, wanted))
 
-@contextmanager
-def receive(files: DataFrame, feeds: Sequence[Feed], rule: DecodingRule) -> Iterator[Delivery]:
-    """Read and inspect the files once for all feeds. The delivery's tables last until the block ends."""
-    named = _with_names(inspect_feeds(files, feeds), rule).drop("content", "header")
-    with temporary_table(files.sparkSession, named, "table_id") as by_table:
-        yield Delivery(by_table, feeds)
+        records = _records(self._whole, placed, feed.table_id in self._with_large_files)
+        if self._parts is not None:
+            own = self._in_parts.filter(F.col("table_id") == feed.table_id)
+            records = records.unionByName(_records_of_parts(self._parts, own, self._rule, wanted))
+        return _picked(records, column_names(wanted, feed))
 
 
 def column_names(decoded: Sequence[str], feed: Feed) -> list[str]:
@@ -135,7 +157,7 @@ def column_names(decoded: Sequence[str], feed: Feed) -> list[str]:
     Spark ignores case in names, so `ID` beside `id`, or a name that this library uses for itself, gets a
     numbered suffix. Mapped names and `id` keep their spelling for themselves even when no file has them.
     """
-    taken = {*FILE_POSITION, *ROW_POSITION, OTHER_FIELDS}
+    taken = {*FILE_POSITION, *ROW_POSITION}
     spelling = {name.lower(): name for name in ("id", *feed.mapped_columns)}
     names = []
     for name in decoded:
@@ -147,39 +169,54 @@ def column_names(decoded: Sequence[str], feed: Feed) -> list[str]:
     return names
 
 
-def _with_names(inspected: DataFrame, rule: DecodingRule) -> DataFrame:
-    return inspected.withColumn("names", F.transform("header", rule))
+def _with_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    by_file = defaultdict(list)
+    for feed in feeds:
+        if feed.file_name is not None:
+            by_file[feed.file_name].append(asdict(feed))
+    expected = F.try_element_at(constant(by_file, _FEEDS_BY_FILE), "file_name")
+    return files.filter(F.col("file_name").isin(list(by_file))).select("*", F.inline(expected))
 
 
-def _decoded_names(named: DataFrame, feeds: Sequence[Feed]) -> dict[str, list[str]]:
-    """Each table's decoded names, most common first, and no more than it takes to see an overflow."""
-    enough = max((len(feed.codes) for feed in feeds), default=0) + MAX_UNMAPPED_COLUMNS + 1
-    fields = named.select("table_id", "codes", F.posexplode("names").alias("place", "name"))
-    names = fields.groupBy("table_id", "name").agg(
-        F.bool_or(F.array_contains(F.map_values("codes"), F.col("name"))).alias("mapped"),
-        F.count("*").alias("files"),
-        F.min("place").alias("place"),
-    )
-    by_use = Window.partitionBy("table_id").orderBy(F.desc("mapped"), F.desc("files"), "place", "name")
-    ranked = names.withColumn("rank", F.row_number().over(by_use)).filter(F.col("rank") <= enough)
+def _decoded_names(named: DataFrame) -> dict[str, list[str]]:
+    """Each table's decoded names, most common first. They are its schema, which the driver has to know."""
+    fields = named.select("table_id", F.posexplode("names").alias("place", "name"))
+    names = fields.groupBy("table_id", "name").agg(F.count("*").alias("files"), F.min("place").alias("place"))
     found = defaultdict(list)
-    for row in sorted(ranked.collect(), key=lambda row: row.rank):
+    for row in sorted(names.collect(), key=lambda row: (-row.files, row.place, row.name)):
         found[row.table_id].append(row.name)
     return dict(found)
 
 
+def _is_large() -> Column:
+    return F.octet_length("content") > BYTES_PER_TASK
+
+
+def _places(rule: DecodingRule, wanted: Sequence[str]) -> Column:
+    """Where a file's `header` has each wanted name, or -1. Of two equal names the left one counts."""
+
+    def among(names: Column) -> Column:
+        return F.transform(constant(wanted, "array<string>"), lambda name: F.array_position(names, name) - 1)
+
+    return let(F.transform("header", rule), among).cast("array<int>")
+
+
 def _records(
-    named: DataFrame, wanted: Mapping[str, Sequence[str]], carried: Sequence[str], records_per_task: int | None = None
+    files: DataFrame, placed: Callable[[DataFrame], DataFrame], has_large_files: bool, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """All records, each with the `places` in its file of the names wanted for its table id.
+    """The records of whole files, after `placed` has kept the readable ones and added their `text` and `places`."""
+    if not has_large_files:
+        return split_records(placed(files), "places", *carried)
+    spread = split_records(placed(files.filter(_is_large())), "places", *carried, spread=True)
+    return split_records(placed(files.filter(~_is_large())), "places", *carried).unionByName(spread)
 
-    Of two equal names the left one counts.
-    """
-    names = F.try_element_at(constant(wanted, "map<string,array<string>>"), "table_id")
-    places = F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    placed = named.withColumn("places", places)
-    return split_records(placed, "table_id", "names", "places", *carried, records_per_task=records_per_task)
+
+def _records_of_parts(parts: DataFrame, findings: DataFrame, rule: DecodingRule, wanted: Sequence[str]) -> DataFrame:
+    places = measured(findings.select("file_id", _places(rule, wanted).alias("places")), 4 * len(wanted))
+    return split_records(lookup(parts, places, "file_id", "inner"), "places")
 
 
-def _picked_fields(columns: Sequence[str]) -> list[str]:
-    return [f"get(fields, places[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)]
+def _picked(records: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    fields, places = F.col("fields"), F.col("places")
+    values = (F.get(fields, places[index]) for index in range(len(columns)))
+    return records.select(*FILE_POSITION, *carried, *values).toDF(*FILE_POSITION, *carried, *columns)

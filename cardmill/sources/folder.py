@@ -1,39 +1,141 @@
 """A folder of delivered files, on any file system that Spark can read, as the rows that ingest jobs take."""
 
-from collections.abc import Iterable
+import re
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmill.operators.columns import constant, stack
+from cardmill.operators.joins import BROADCAST_BYTES, ROW_BYTES
+from cardmill.operators.ordered import with_row_numbers
+from cardmill.sinks.tables import AppendTable
+from cardmill.sources.landing import BYTE_ORDER_MARK
+from cardmill.workspace import as_sequence, checkpoint, checkpoint_measuring
 
-def read_landing_folder(spark: SparkSession, folder: str, expected: Iterable[str] = ()) -> DataFrame:
-    """`file_id`, `file_name` and `content` of every file below a folder, numbered in the order of their paths.
+# A larger file is never held by one task. Its row gives its `location` instead, and it is read in blocks.
+WHOLE_FILE_BYTES = 32 << 20
+FILE_REGISTER = "landed_files"
 
-    Deliveries of one name therefore belong in subfolders that sort by time. Each `expected` name that no file
-    has gets a row without content, which the audit trail records as a failed fetch. A file is one value, so
-    it must fit in a task's memory; read larger ones with `scan_large_csv`.
+_IDENTITY = ["path", "byte_count", "modified"]
+_BLOCKS = pa.schema({"file_id": pa.int64(), "block_id": pa.int64(), "content": pa.binary()})
+
+# The task function travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def read_landing_folder(
+    spark: SparkSession, folder: str, expected: Iterable[str] = (), destination: str | None = None
+) -> DataFrame:
+    """`file_id`, `file_name`, and `content` or else `location`, of a file or of every file below a folder.
+
+    Files are numbered in the order of their paths, so deliveries of one name belong in subfolders that sort by
+    time. With a `destination`, the numbers are kept there: a file keeps its id for as long as its path, size and
+    time of modification stay, and new files come after all earlier ones. Each `expected` name that no file has
+    gets a row with a negative id and no content, which the audit trail records as a failed fetch.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Spark has listed the paths already. Its scan skips files of zero bytes, but this list has them.
-    paths = sorted(files.inputFiles())
-    names = [unquote(path.rpartition("/")[2]) for path in paths]
-    absent = sorted(set(expected) - set(names))
-    listing = pa.table(
-        {
-            "file_id": pa.array(range(1, len(names) + len(absent) + 1), pa.int64()),
-            "file_name": pa.array(names + absent, pa.string()),
-            "path": pa.array(paths + [None] * len(absent), pa.string()),
-        }
+    register = AppendTable(spark, destination, FILE_REGISTER) if destination else None
+    listed, seen = checkpoint_measuring(
+        _numbered(_listing(files), register), size=F.sum(F.octet_length("path") + ROW_BYTES)
+    )
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    is_large, is_empty = F.col("byte_count") > WHOLE_FILE_BYTES, F.col("byte_count") == 0
+    unread = listed.filter(is_large | is_empty).select(
+        "file_id", name, F.when(is_empty, b"").alias("content"), F.when(is_large, F.col("path")).alias("location")
     )
-    listed = spark.createDataFrame(listing).withColumn("path", _comparable("path"))
-    scanned = files.select(_comparable("_metadata.file_path").alias("path"), "content")
-    without_bytes = listed.join(scanned, "path", "left_anti")
-    without_bytes = without_bytes.withColumn("content", F.when(F.col("path").isNotNull(), b""))
-    return listed.join(scanned, "path").unionByName(without_bytes).drop("path")
+    read = _with_content(listed, files, lots=(seen["size"] or 0) // BROADCAST_BYTES + 1)
+    names = spark.range(1, numPartitions=1).select(F.posexplode(constant(sorted(set(expected)), "array<string>")))
+    absent = names.select((-1 - F.col("pos")).alias("file_id"), F.col("col").alias("file_name"))
+    absent = absent.join(listed.select(name), "file_name", "left_anti")
+    return unread.unionByName(read.select("file_id", name, "content"), True).unionByName(absent, True)
+
+
+def whole_files(files: DataFrame) -> DataFrame:
+    """The rows of delivered files that are not read in blocks."""
+    return files.filter(F.col("location").isNull()).drop("location") if "location" in files.columns else files
+
+
+def blocks_of_large_files(files: DataFrame) -> DataFrame | None:
+    """The exact bytes of the files that have a `location`, as `file_id`, `block_id` and `content`, if any has.
+
+    Spark splits a file by lines, which are joined into blocks again. It leaves out a byte order mark and the last
+    line feed; the file's size tells which of them to put back.
+    """
+    large = files.select("file_id", "location").dropna() if "location" in files.columns else None
+    # There is at most one location per `WHOLE_FILE_BYTES` of input, and Spark plans each of them on the driver.
+    locations = [] if large is None else [row.location for row in large.collect()]
+    if not locations:
+        return None
+    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(location)) for location in locations]
+    lines = files.sparkSession.read.text(patterns, lineSep="\n").select(
+        _comparable("_metadata.file_path").alias("location"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").cast("binary"),
+    )
+    lines = lines.join(F.broadcast(large), "location").select("file_id", "start", "value")
+    blocks = checkpoint(lines.mapInArrow(_join_lines, "file_id long, block_id long, content binary"))
+
+    sizes = files.sparkSession.read.format("binaryFile").load(patterns)
+    sizes = sizes.select(_comparable("_metadata.file_path").alias("location"), "length").join(large, "location")
+    found = blocks.groupBy("file_id").agg(F.sum(F.octet_length("content")).alias("found"))
+    lost = checkpoint(sizes.join(found, "file_id").withColumn("lost", F.col("length") - F.col("found")))
+    mark = BYTE_ORDER_MARK.encode()
+    marks = lost.filter(F.col("lost") >= len(mark)).select("file_id", F.lit(-1), F.lit(mark))
+    feeds = lost.filter(F.col("lost") % len(mark) == 1).select("file_id", 2 * F.col("length") + 2, F.lit(b"\n"))
+    return blocks.union(marks).union(feeds)
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """Each file's `path`, `byte_count` and when it was `modified`, without reading it."""
+    spark = files.sparkSession
+    # Spark has listed the paths already. Its scan skips files of zero bytes, but that list has them.
+    listed, as_text = as_sequence(spark, files._jdf.inputFiles()), spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark)
+    modified = F.unix_millis("modificationTime")
+    scanned = files.select(_comparable("_metadata.file_path"), "length", modified).toDF(*_IDENTITY)
+    return paths.select(_comparable("value").alias("path")).join(scanned, "path", "left").fillna(0)
+
+
+def _numbered(listing: DataFrame, register: AppendTable | None) -> DataFrame:
+    if register is None or not register.exists():
+        numbered = with_row_numbers(listing, ["path"], "file_id")
+        return numbered if register is None else register.append(numbered)
+    known = register.read()
+    new = with_row_numbers(listing.join(known, _IDENTITY, "left_anti"), ["path"], "file_id")
+    highest = known.select(F.max("file_id")).first()[0] or 0
+    new = register.append(new.withColumn("file_id", F.col("file_id") + highest))
+    return new.unionByName(known.join(listing, _IDENTITY, "left_semi"))
+
+
+def _with_content(listed: DataFrame, files: DataFrame, lots: int) -> DataFrame:
+    """The small files' bytes under their ids. Each lot of ids is small enough to broadcast, so no byte is shuffled."""
+    small = files.filter(F.col("length") <= WHOLE_FILE_BYTES)
+    scanned = small.select(_comparable("_metadata.file_path").alias("path"), "content")
+    in_lot = [F.pmod(F.xxhash64("path"), F.lit(lots)) == lot for lot in range(lots)]
+    ids = listed.select("path", "file_id")
+    return stack(scanned.filter(chosen).join(F.broadcast(ids.filter(chosen)), "path") for chosen in in_lot)
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block for each batch of a split's lines. Its id is twice its offset, and odd at the start of a split."""
+    current, offset = None, 0
+    for batch in batches:
+        for split, rows in groupby(zip(*(column.to_pylist() for column in batch.columns)), itemgetter(0, 1)):
+            file_id, start = split
+            begins, current = split != current, split
+            offset = start if begins else offset
+            content = (b"" if begins and not start else b"\n") + b"\n".join(line for *_, line in rows)
+            yield pa.record_batch([[file_id], [2 * offset + begins], [content]], schema=_BLOCKS)
+            offset += len(content) + (begins and not start)
 
 
 def _comparable(uri: str) -> Column:
     """Spark spells one location both `file:/x` and `file:///x`."""
-    return F.regexp_replace(uri, r"\A(\w+):/+", "$1:/")
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")

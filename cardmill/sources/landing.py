@@ -8,7 +8,7 @@ instead: a file is a row, and any number of them are read in parallel without le
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.operators.columns import evaluated_once
+from cardmill.operators.columns import evaluated_once, let
 
 READABLE, MISSING, EMPTY, MALFORMED = "readable", "missing", "empty", "malformed"
 OPEN_QUOTE, SURPLUS_FIELDS = "open quote", "surplus fields"
@@ -21,10 +21,15 @@ NULL_TOKENS = (
     "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# A large file's records are shuffled out to other tasks in chunks of this many.
+RECORDS_PER_CHUNK = 2000
+
 # Every repetition is possessive, so matching takes linear time and no stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?<![^\r\n])(?=[ \t]*+[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
+_ENDED_RECORDS = rf"\A(?:{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+[\r\n])*+"
 _QUOTED_AT_FIELD_START = rf'"(?<![^,\r\n]"){_QUOTED_TEXT}"'
 _QUOTED_THEN_REST = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
@@ -37,10 +42,6 @@ def inspect_files(files: DataFrame) -> DataFrame:
     - `header`, `record_count`: the header's fields and the number of records after it, if readable.
     - `fault`, `fault_record`: what first goes wrong and in which record, the header being 0, if malformed.
     """
-    as_utf8 = F.col("content").cast("string")
-    is_utf8 = F.col("encoding") == UTF_8
-    text = F.when(is_utf8, without_byte_order_mark(as_utf8)).otherwise(F.decode("content", LATIN_1))
-    lines = F.array_remove(F.split(_outline(F.col("text")), "\n"), "")
     header_commas = _comma_count(F.get("_lines", 0))
     offending = F.transform("_lines", lambda line: _opens_quote(line) | (_comma_count(line) > header_commas))
     state = (
@@ -54,15 +55,14 @@ def inspect_files(files: DataFrame) -> DataFrame:
     offender = F.get("_lines", fault_record.cast("int"))
     fault = F.when(_opens_quote(offender), OPEN_QUOTE).otherwise(SURPLUS_FIELDS)
     findings = {
-        "header": F.when(readable, split_fields(F.regexp_extract("text", _RECORD, 0))),
+        "header": F.when(readable, first_fields(F.col("text"))),
         "record_count": F.when(readable, F.size("_lines").cast("bigint") - 1),
         "fault": F.when(malformed, fault),
         "fault_record": F.when(malformed, fault_record),
     }
     inspected = (
-        files.withColumn("encoding", F.when(F.is_valid_utf8(as_utf8), UTF_8).otherwise(LATIN_1))
-        .withColumn("text", text)
-        .withColumn("_lines", lines)
+        with_text(files)
+        .withColumn("_lines", _outline(F.col("text")))
         .withColumn("_offender", F.array_position(offending, True))
         .withColumn("state", state)
         .withColumns(findings)
@@ -71,40 +71,51 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return evaluated_once(inspected, ["state", *findings])
 
 
-def split_records(inspected: DataFrame, *carried: str, records_per_task: int | None = None) -> DataFrame:
-    """A row per record of the readable files: `file_id`, `record_no`, its `fields` and `carried` columns.
+def with_text(files: DataFrame) -> DataFrame:
+    """Add each file's `encoding` and `text`, which is without a leading byte order mark."""
+    as_utf8 = F.col("content").cast("string")
+    unmarked = F.when(as_utf8.startswith(BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2))).otherwise(as_utf8)
+    text = F.when(F.col("encoding") == UTF_8, unmarked).otherwise(F.decode("content", LATIN_1))
+    encoding = F.when(F.is_valid_utf8(as_utf8), UTF_8).otherwise(LATIN_1)
+    return files.withColumn("encoding", encoding).withColumn("text", text)
+
 
-    A file with more than `records_per_task` records is shuffled out to several tasks before its fields are
-    split. Give that only for stored files, since it scans them twice.
+def split_records(readable: DataFrame, *carried: str, spread: bool = False) -> DataFrame:
+    """A row per record of each `text`: `file_id`, `record_no`, its `fields` and the `carried` columns.
+
+    A text is a whole file, or else a part that gives the number of its `first_record`. With `spread`, the
+    records are shuffled out to many tasks, in chunks, before their fields are split.
     """
-    records = F.posexplode(records_of(F.col("text"))).alias("record_no", "record")
-    readable = inspected.filter(F.col("state") == READABLE)
-    rows = readable.select("file_id", "record_count", *carried, records).filter(F.col("record_no") > 0)
-    if records_per_task:
-        is_large = F.col("record_count") > records_per_task
-        spread = rows.filter(is_large).repartition("file_id", F.floor(F.col("record_no") / records_per_task))
-        rows = rows.filter(~is_large).unionByName(spread)
-    return rows.select(
-        "file_id",
-        F.col("record_no").cast("bigint").alias("record_no"),
-        F.transform(split_fields(F.col("record")), field_value).alias("fields"),
-        *carried,
-    )
+    first = F.col("first_record") if "first_record" in readable.columns else F.lit(0).cast("bigint")
+    records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    if spread:
+        chunks = readable.select("file_id", *carried, F.inline(let(records, lambda found: _chunks(found, first))))
+        readable, first, records = chunks.repartition("file_id", "first"), F.col("first"), F.col("records")
+    rows = readable.select("file_id", first.alias("first"), *carried, F.posexplode(records).alias("place", "record"))
+    fields = F.transform(split_fields(F.col("record")), field_value).alias("fields")
+    numbered = rows.select("file_id", (F.col("first") + F.col("place")).alias("record_no"), fields, *carried)
+    return numbered.filter(F.col("record_no") > 0)
+
 
+def length_of_lines(text: Column) -> Column:
+    """The length of a text up to and including its last line break."""
+    unended = (F.length(F.substring_index(text, line_break, -1)) for line_break in "\r\n")
+    return F.length(text) - F.least(*unended)
 
-def without_byte_order_mark(text: Column) -> Column:
-    """The text of a file's start, less one leading byte order mark."""
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
+def length_of_records(text: Column) -> Column:
+    """The length of text that starts a record, up to and including its last line break outside quotes."""
+    return F.length(F.regexp_extract(text, _ENDED_RECORDS, 0))
 
-def leaves_quote_open(text: Column) -> Column:
-    """Whether text that starts a record ends inside a quoted field."""
-    return _outline(text).rlike(r'"(?<![^,\n]")')
 
+def commas_per_record(text: Column) -> Column:
+    """How many commas separate the fields of each record, in text in which every quote closes."""
+    return F.transform(_outline(text), _comma_count)
 
-def records_of(text: Column) -> Column:
-    """The records, as written, of text in which every quote closes; blank lines are none."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+def first_fields(text: Column) -> Column:
+    """The unquoted fields of a text's first record."""
+    return split_fields(F.regexp_extract(text, _RECORD, 0))
 
 
 def split_fields(record: Column) -> Column:
@@ -129,8 +140,19 @@ def describe_fault() -> Column:
 
 
 def _outline(text: Column) -> Column:
-    """The text with each closed quoted field reduced to a letter: lines are records, commas separators."""
-    return F.replace(F.regexp_replace(text, _QUOTED_AT_FIELD_START, "q"), F.lit("\r"), F.lit("\n"))
+    """A line per record, in which each closed quoted field is a letter and so every comma a separator.
+
+    A line of nothing but spaces and tabs is blank, and no record.
+    """
+    reduced = F.replace(F.regexp_replace(text, _QUOTED_AT_FIELD_START, "q"), F.lit("\r"), F.lit("\n"))
+    return F.filter(F.split(reduced, "\n"), lambda line: (line >= "!") | (F.btrim(line, F.lit(" \t")) != ""))
+
+
+def _chunks(records: Column, first: Column) -> Column:
+    def chunk(start: Column) -> Column:
+        return F.struct((first + start).alias("first"), F.slice(records, start + 1, RECORDS_PER_CHUNK).alias("records"))
+
+    return F.transform(F.sequence(F.lit(0), F.size(records), F.lit(RECORDS_PER_CHUNK)), chunk)
 
 
 def _unquote(field: Column) -> Column:

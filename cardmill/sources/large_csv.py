@@ -1,89 +1,143 @@
-"""One CSV file of any size, read by many tasks under the same rules as small delivered files.
+"""CSV files of any size, held as blocks of bytes and read by many tasks under the same rules as small files.
 
-Spark's own reader gives a whole file to one task as soon as fields may hold line breaks. Here the file is
-split at line feeds regardless, and lines are joined again only if some quoted field does span several.
+A block may be cut anywhere, so its bytes mean nothing on their own. They are shifted twice. First every block hands
+what follows its last line break to the next; no character, byte order mark or pair of quotes is split after that,
+and a block can only start inside or outside a quoted field. Each block is read both ways, and the outcomes, a few
+numbers per block, settle which way is right. Then every block hands on what follows its last whole record. Only
+those remainders and the numbers are shuffled, for as long as they are few enough to be broadcast back.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.operators.columns import constant
+from cardmill.operators.columns import evaluated_once, let
+from cardmill.operators.joins import lookup, measured
 from cardmill.operators.ordered import with_previous, with_running_totals
 from cardmill.sources import landing
-from cardmill.sources.column_map import Feed
-from cardmill.sources.decoding import DecodingRule, by_suffix, column_names
-
-
-class UnreadableFile(ValueError):
-    """The file is empty or malformed, so none of its records may be used."""
-
-
-def scan_large_csv(spark: SparkSession, path: str, feed: Feed, rule: DecodingRule = by_suffix) -> DataFrame:
-    """The records of one file as a decoded extract, ready for any cleaner; `row_pos` sorts in file order."""
-    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    raw = spark.read.text(path, lineSep="\n").select(place.alias("place"), "value")
-    quoted_after_mark = F.col("value").startswith(landing.BYTE_ORDER_MARK + '"')
-    scan = raw.select(
-        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
-        F.bool_or(landing.leaves_quote_open(F.col("value")) | quoted_after_mark).alias("may_span_lines"),
-        F.min("place").alias("first"),
-    ).first()
-    if scan.first is None:
-        raise UnreadableFile(f"{path} has no header.")
-    is_first = (F.col("place.block") == scan.first.block) & (F.col("place.line") == scan.first.line)
-    text = F.when(is_first, landing.without_byte_order_mark(F.col("value"))).otherwise(F.col("value"))
-    if not scan.is_utf8:
-        text = F.decode(F.col("value").cast("binary"), landing.LATIN_1)
-    lines = raw.select("place", text.alias("text"))
-    if scan.may_span_lines:
-        lines = _join_continued_lines(lines, path)
-    records = lines.select("place", F.posexplode(landing.records_of(F.col("text"))).alias("piece", "record")).select(
-        F.struct("place.*", "piece").alias("row_pos"), landing.split_fields(F.col("record")).alias("fields")
-    )
-    return _decoded(records, path, feed, rule)
+from cardmill.workspace import checkpoint
+
+_BLOCK = ["file_id", "block_id"]
+_LAST_ID = 2**63 - 1
+# Until their encoding is known, bytes are held as Latin-1 text, which has one character for each.
+_MARK = landing.BYTE_ORDER_MARK.encode().decode("latin-1")
 
 
-def _join_continued_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Append each line that starts inside a quoted field to the line before it.
+def inspect_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judge each file that is made of the `content` of its blocks, in the order of their `block_id`.
 
-    A line leaves the state (inside or outside quotes) as it was, flips it, or ends in the same state from
-    either. So the state at a line's start follows from the last line of the third kind and the flips since.
+    Returns a row per `file_id`, which may be of any type, with the findings of `inspect_files`; and the readable
+    files as parts: runs of whole records, with their `text` and the number of their `first_record`, the header
+    being 0. `blocks` is read several times and must be the same each time.
     """
-    from_outside = landing.leaves_quote_open(F.col("text"))
-    from_inside = landing.leaves_quote_open(F.concat(F.lit('"'), "text"))
-    lines = lines.withColumns(
-        {
-            "flip": (from_outside & ~from_inside).cast("int"),
-            "forced": F.when(from_outside == from_inside, from_outside.cast("int")),
-        }
-    )
-    lines = with_running_totals(lines, [], ["place"], {"flips": F.col("flip")})
-    lines = with_previous(lines, [], ["place"], F.col("forced") + F.col("flips"), "anchor")
-    inside = (F.zeroifnull("anchor") + F.col("flips") - F.col("flip")) % 2
-    if lines.select(F.max_by(F.coalesce("forced", (inside + F.col("flip")) % 2), "place")).first()[0]:
-        raise UnreadableFile(f"{path} has an {landing.OPEN_QUOTE}.")
-    lines = lines.select("place", "text", F.when(inside == 0, F.col("place")).alias("start"))
-    lines = with_previous(lines, [], ["place"], F.col("start"), "earlier_start")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
-    return lines.groupBy(F.coalesce("start", "earlier_start").alias("place")).agg(joined.alias("text"))
-
-
-def _decoded(records: DataFrame, path: str, feed: Feed, rule: DecodingRule) -> DataFrame:
-    shape = (
-        records.select(
-            F.min_by("fields", "row_pos").alias("header"),
-            F.min("row_pos").alias("header_pos"),
-            F.max(F.size("fields")).alias("width"),
+    last_breaks = checkpoint(blocks.select("file_id").distinct()).select("file_id", F.lit(_LAST_ID), F.lit("\n"))
+    texts = blocks.select(*_BLOCK, F.decode("content", landing.LATIN_1).alias("text")).union(last_breaks)
+    lines = _shifted(evaluated_once(texts.withColumn("cut", landing.length_of_lines(F.col("text"))), ["cut"]))
+
+    readings = measured(_readings(lines), _key_bytes())
+    unmarked = lookup(lines, readings, _BLOCK, "inner").withColumn("text", F.substr("text", F.col("skip") + 1))
+    text = F.when(F.col("is_utf8"), _as_utf8(F.col("text"))).otherwise(F.col("text"))
+    parts = _shifted(unmarked).select(*_BLOCK, text.alias("text"))
+
+    shapes = with_running_totals(_shapes(parts), ["file_id"], ["block_id"], {"so_far": F.col("records")})
+    shapes = shapes.withColumn("first_record", F.col("so_far") - F.col("records"))
+    findings = checkpoint(_findings(shapes, readings))
+    readable = lookup(shapes, findings.filter(F.col("state") == landing.READABLE), "file_id", "left_semi")
+    return findings, lookup(parts, measured(readable.select(*_BLOCK, "first_record"), _key_bytes()), _BLOCK, "inner")
+
+
+def _shifted(blocks: DataFrame) -> DataFrame:
+    """Move each block's text after `cut` to the next block that has a cut; the blocks without one disappear."""
+    remainders = blocks.select(*_BLOCK, "cut", F.substr("text", F.col("cut") + 1).alias("text"))
+    backwards = remainders.withColumn("from_end", F.bitwise_not("block_id"))
+    heirs = with_previous(backwards, ["file_id"], ["from_end"], F.when(F.col("cut") > 0, F.col("block_id")), "heir")
+    in_order = F.sort_array(F.collect_list(F.struct("block_id", "text")))["text"]
+    handed = heirs.dropna(subset="heir").groupBy("file_id", "heir").agg(F.array_join(in_order, "").alias("handed"))
+    handed = measured(handed, _key_bytes() + F.octet_length("handed"))
+    kept = lookup(blocks.filter(F.col("cut") > 0), handed, {"file_id": "file_id", "block_id": "heir"})
+    return kept.withColumn("text", F.concat_ws("", "handed", F.left("text", "cut"))).drop("handed", "cut")
+
+
+def _readings(lines: DataFrame) -> DataFrame:
+    """How to read each block of whole lines: `is_utf8`, the bytes to `skip`, its `cut`, and if it `ends_inside`.
+
+    A block leaves the state, inside or outside quotes, as it was, or flips it, or ends in the same state from
+    either. So the state at its start follows from the last block of the third kind and the flips since.
+    """
+    text = F.col("text")
+    both_ways = checkpoint(
+        lines.select(
+            *_BLOCK,
+            F.is_valid_utf8(_as_utf8(text)).alias("valid"),
+            _last_record_end(text).alias("outside"),
+            _last_record_end(text, opening='"').alias("inside"),
+            F.when(text.startswith(_MARK), _last_record_end(F.substr(text, F.lit(len(_MARK) + 1)))).alias("marked"),
         )
-        .withColumns({"table_id": F.lit(feed.table_id), "codes": constant(feed.codes, "map<string,string>")})
-        .withColumn("names", F.transform("header", rule))
-        .first()
     )
-    if shape.header is None:
-        raise UnreadableFile(f"{path} has no header.")
-    if shape.width > len(shape.header):
-        raise UnreadableFile(f"{path} has a record with {landing.SURPLUS_FIELDS}.")
-    header_pos = F.struct(*map(F.lit, shape.header_pos)).cast(records.schema["row_pos"].dataType)
-    names = column_names(shape.names, feed)
-    values = (landing.field_value(F.get("fields", index)).alias(name) for index, name in enumerate(names))
-    return records.filter(F.col("row_pos") != header_pos).select("row_pos", *values)
+    files = both_ways.groupBy("file_id").agg(F.bool_and("valid").alias("is_utf8"), F.min("block_id").alias("first"))
+    has_mark = F.col("is_utf8") & (F.col("block_id") == F.col("first")) & F.col("marked").isNotNull()
+    from_outside, from_inside = F.col("outside.ends_inside"), F.col("inside.ends_inside")
+    steps = (
+        lookup(both_ways, files, "file_id")
+        .withColumn("skip", F.when(has_mark, len(_MARK)).otherwise(0))
+        .withColumn("outside", F.when(has_mark, F.col("marked")).otherwise(F.col("outside")))
+        .withColumn("flip", (from_outside & ~from_inside).cast("int"))
+    )
+    steps = with_running_totals(steps, ["file_id"], ["block_id"], {"flips": F.col("flip")})
+    forced = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    steps = with_previous(steps, ["file_id"], ["block_id"], forced, "anchor")
+    starts_inside = (F.zeroifnull("anchor") + F.col("flips") - F.col("flip")) % 2 == 1
+    right_way = F.when(starts_inside, F.col("inside")).otherwise(F.col("outside"))
+    return steps.withColumn("way", right_way).select(*_BLOCK, "is_utf8", "skip", "way.*")
+
+
+def _last_record_end(text: Column, opening: str = "") -> Column:
+    def outcome(length: Column) -> Column:
+        cut = F.greatest(length - len(opening), F.lit(0))
+        return F.struct(cut.alias("cut"), (cut < F.length(text)).alias("ends_inside"))
+
+    return let(landing.length_of_records(F.concat(F.lit(opening), text)), outcome)
+
+
+def _shapes(parts: DataFrame) -> DataFrame:
+    """Each part's number of `records`, the fields of its `first`, and where each number of commas first occurs."""
+    counted = parts.withColumn("commas", landing.commas_per_record(F.col("text")))
+
+    def first_with(count: Column) -> Column:
+        return F.struct(count.alias("count"), (F.array_position("commas", count) - 1).alias("place"))
+
+    return counted.select(
+        *_BLOCK,
+        F.size("commas").alias("records"),
+        landing.first_fields(F.col("text")).alias("first"),
+        F.transform(F.array_distinct("commas"), first_with).alias("widths"),
+    )
+
+
+def _findings(shapes: DataFrame, readings: DataFrame) -> DataFrame:
+    shapes = shapes.filter(F.col("records") > 0)
+    headers = shapes.filter(F.col("first_record") == 0).select("file_id", F.col("first").alias("header"))
+    too_wide = F.filter("widths", lambda width: width["count"] >= F.size("header"))
+    counts = lookup(shapes, headers, "file_id").groupBy("file_id", "header").agg(
+        F.max("so_far").alias("records"), F.min(F.col("first_record") + F.array_min(too_wide["place"])).alias("surplus")
+    )
+    files = readings.groupBy("file_id", "is_utf8").agg(F.max_by("ends_inside", "block_id").alias("open"))
+    fault = F.when(F.col("surplus").isNotNull(), landing.SURPLUS_FIELDS).when(F.col("open"), landing.OPEN_QUOTE)
+    readable = fault.isNull() & F.col("header").isNotNull()
+    state = F.when(readable, landing.READABLE).when(fault.isNull(), landing.EMPTY).otherwise(landing.MALFORMED)
+    return files.join(counts, "file_id", "left").select(
+        "file_id",
+        F.when(F.col("is_utf8"), landing.UTF_8).otherwise(landing.LATIN_1).alias("encoding"),
+        state.alias("state"),
+        F.when(readable, F.col("header")).alias("header"),
+        F.when(readable, F.col("records") - 1).alias("record_count"),
+        fault.alias("fault"),
+        F.when(fault.isNotNull(), F.coalesce("surplus", "records", F.lit(0))).alias("fault_record"),
+    )
+
+
+def _as_utf8(text: Column) -> Column:
+    return F.encode(text, landing.LATIN_1).cast("string")
+
+
+def _key_bytes() -> Column:
+    return F.octet_length(F.col("file_id").cast("string"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.snapshot import Snapshot
 from cardmill.sources import decoding
+from cardmill.sources.tables import EXTRACT_COLUMNS
 
 
 def scan_column_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +32,11 @@ def scan_csv_any_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and emails from the delivered user files, each file read as UTF-8 or else as Latin-1."""
     data = Snapshot(spark, data_dir)
     return decoding.scan_feed(data.files, data.feed("users"), decoding.by_suffix, ["id", "name", "email"], ["encoding"])
+
+
+def scan_large_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of log files that are too large for one task and are therefore held in blocks of bytes."""
+    data = Snapshot(spark, data_dir)
+    blocks = data.table("log_file_blocks").withColumnRenamed("file_name", "file_id")
+    records = decoding.scan_blocks(blocks, data.feed("logs"), decoding.by_suffix, EXTRACT_COLUMNS["logs"])
+    return records.withColumnRenamed("file_id", "file_name")

@@ -1,6 +1,6 @@
 """The input tables of a data folder, each stored as `<name>.parquet`, and their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.functions.text import named
@@ -34,6 +34,7 @@ SCHEMAS = {
         for table, columns in EXTRACT_COLUMNS.items()
     },
     "landing_files": "file_id bigint, file_name string, content binary",
+    "log_file_blocks": "block_id bigint, file_name string, content binary",
     "column_map": "map_name string, body string",
     "retrieveinfo": (
         "retrieve_id bigint, source_file string, retrieved_at timestamp_ntz, total_rows bigint, "
@@ -60,6 +61,25 @@ def with_arbitrary_order(table: DataFrame) -> DataFrame:
     return text.select(F.xxhash64(F.to_json(F.struct("*"))).alias("row_pos"), "*")
 
 
+def as_staging(table: DataFrame) -> DataFrame:
+    """A table of a catalog or database as the cleaners take it: text in the order of `row_pos`, if it has that."""
+    if "row_pos" not in table.columns:
+        return with_arbitrary_order(table)
+    return table.withColumns({name: named(name).cast("string") for name in table.columns if name != "row_pos"})
+
+
+def ahead_of(delivered: DataFrame, staged: DataFrame) -> DataFrame:
+    """One extract in which delivered records, in file order, come before staged rows and so restate them."""
+
+    def placed(rows: DataFrame, *position: Column) -> DataFrame:
+        values = (named(name) for name in rows.columns if name not in position_of(rows))
+        row_pos = F.struct(*position).cast("struct<staged:boolean,major:bigint,minor:bigint>")
+        return rows.select(row_pos.alias("row_pos"), *values)
+
+    first = placed(delivered, F.lit(False), *map(F.col, FILE_POSITION))
+    return first.unionByName(placed(staged, F.lit(True), F.col("row_pos"), F.lit(0)), allowMissingColumns=True)
+
+
 def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder holds a table of this name."""
     file_system, path = locate(spark, f"{data_dir}/{name}.parquet")

@@ -45,6 +45,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result of the batches so far."""
 
+    def select(self, changes: DataFrame) -> DataFrame:
+        """The rows to apply from one batch of `changes`; all of them, unless a job says otherwise."""
+        return changes
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. Run a batch `every` so often, such as `1 minute`, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -60,7 +64,7 @@ class StreamJob(ABC):
     def handle(self, rows: DataFrame, batch: int) -> None:
         """Run the stateful plan exactly once, and go on in the caller's session, where skew is handled."""
         with temporary_table(self.spark, rows) as settled:
-            self.apply(settled, batch)
+            self.apply(self.select(settled), batch)
 
 
 @contextmanager

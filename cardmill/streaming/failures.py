@@ -9,18 +9,17 @@ from cardmill.cleaning.warehouse import LOGS, TRANSACTIONS, has_status, is_error
 from cardmill.operators.columns import stack
 from cardmill.operators.joins import lookup
 from cardmill.policy import FAILED
-from cardmill.sinks.tables import AppendTable, on_days_of
+from cardmill.sinks.tables import AppendTable, UpsertTable, on_days_of
 from cardmill.sources.tables import position_of
-from cardmill.streaming.base import StreamJob
-from cardmill.streaming.state import first_arrivals
+from cardmill.streaming.state import FirstArrivals
 
 
-class FailedTransactionLogs(StreamJob):
+class FailedTransactionLogs(FirstArrivals):
     """Append a pair for each error log stamped from `before` a failed transaction to `after` it.
 
     Either side may arrive first by any distance, so no watermark can bound a stream-stream join, and Spark
     allows none after the deduplication. Both sides are therefore kept in a table, and a pair is emitted by
-    the batch that brings its second half.
+    the batch that brings its second half. An index of the days in each batch keeps old batches unopened.
     """
 
     name = "failed_transaction_logs"
@@ -53,17 +52,21 @@ class FailedTransactionLogs(StreamJob):
         )
         can_pair = F.col("wanted") & F.col("transaction_id").isNotNull() & F.col("at").isNotNull()
         columns = ["transaction_id", "at", "message"]
-        super().__init__(first_arrivals(failures.unionByName(errors), ["is_log", "id"], columns, can_pair), destination)
+        super().__init__(failures.unionByName(errors), ["is_log", "id"], columns, destination, can_pair)
         self.before, self.after = before, after
         self.events = AppendTable(self.spark, destination, "failure_events")
+        self.event_days = UpsertTable(self.spark, destination, "failure_event_days", ["day", "batch"], sort_by="day")
         self.table = AppendTable(self.spark, destination, self.name)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         dated = rows.withColumns({"day": F.col("at").cast("date"), "batch": F.lit(batch)})
         new = self.events.append(dated.sortWithinPartitions("day"), batch)
+        self.event_days.upsert(new.select("day", "batch").distinct(), batch)
         pairs = self._pairs(new, new)
         if batch > 0:
-            earlier = self.events.read_as(new.schema).filter((F.col("batch") < batch) & self._near_in_time_to(new))
+            near = (F.col("batch") < batch) & self._near_in_time_to(new)
+            batches = self.event_days.read().filter(near).select(F.collect_set("batch")).first()[0]
+            earlier = self.events.read_as(new.schema, batches).filter(near)
             pairs = stack([pairs, self._pairs(new, earlier), self._pairs(earlier, new)])
         self.table.append(pairs, batch)
 

@@ -12,7 +12,7 @@ from cardmill.plans.ingest import OUTCOMES, rules_outcomes
 from cardmill.sinks.audit import AuditTrail, is_failure
 from cardmill.sinks.tables import AppendTable
 from cardmill.sources.column_map import ColumnMap, Feed
-from cardmill.sources.decoding import by_suffix, receive
+from cardmill.sources.decoding import Delivery, by_suffix
 from cardmill.sources.landing import EMPTY, READABLE
 from cardmill.streaming.base import StreamJob
 from cardmill.workspace import together
@@ -37,17 +37,17 @@ class FileIngest(StreamJob):
         return AppendTable(self.spark, f"{self.destination}/decoded", name)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with receive(rows, self.feeds, by_suffix) as delivery:
+        delivery = Delivery(rows, self.feeds, by_suffix)
 
-            def append(feed: Feed) -> None:
-                self.table(feed.table_name).append(delivery.table(feed), batch)
+        def append(feed: Feed) -> None:
+            self.table(feed.table_name).append(delivery.table(feed), batch)
 
-            outcomes = rules_outcomes(delivery.files, self.as_of or datetime.now())
-            together(
-                self.spark,
-                partial(self.audit.record, outcomes, f"{self.name}_{batch}"),
-                *(partial(append, feed) for feed in self.feeds if delivery.has_records_for(feed)),
-            )
+        outcomes = rules_outcomes(delivery.files, self.as_of or datetime.now())
+        together(
+            self.spark,
+            partial(self.audit.record, outcomes, f"{self.name}_{batch}"),
+            *(partial(append, feed) for feed in self.feeds if delivery.has_records_for(feed)),
+        )
 
     def result(self) -> DataFrame:
         """For each table that received a file: its files by outcome, stored rows and distinct ids."""

@@ -5,26 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.functions.text import named
 from cardmill.operators.columns import sort_key
 from cardmill.sources.tables import position_of
+from cardmill.streaming.base import StreamJob
 
 
-def first_arrivals(
-    stream: DataFrame, keys: Sequence[str], columns: Sequence[str], keep: Column | None = None
-) -> DataFrame:
-    """Emit each key's first row once, in the batch where the key first appears, in update mode.
+class FirstArrivals(StreamJob):
+    """A stream job that is given each key's first row once, with these `columns`, in the batch that brings it.
 
-    `dropDuplicates` would pick any of a key's rows in that batch. A first row that fails `keep` is not
-    emitted and takes next to no state, but it still shuts out later rows of its key.
+    The state holds no rows, only each key's lowest position. Every batch carries its own rows together with the
+    lowest positions of their keys, and a row that is at such a position is a first one. `dropDuplicates` would pick
+    any of a key's rows in that batch. A first row that fails `keep` is left out, but still shuts out later rows.
     """
-    row = F.struct(*columns) if keep is None else F.when(keep, F.struct(*columns))
-    # In a stream this is the batch's own time, which the checkpoint fixes for replays too.
-    stamped = stream.withColumn("_arrived", F.current_timestamp())
-    state = stamped.groupBy(*keys).agg(
-        F.min_by(row, sort_key(position_of(stream))).alias("first"),
-        (F.min("_arrived") == F.max("_arrived")).alias("is_new"),
-    )
-    return state.filter(F.col("is_new") & F.col("first").isNotNull()).select(*keys, "first.*")
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        keys: Sequence[str],
+        columns: Sequence[str],
+        destination: str,
+        keep: Column | None = None,
+    ):
+        placed = stream.withColumn("_position", sort_key(position_of(stream)))
+        lowest = placed.groupBy(*keys).agg(F.min("_position").alias("_lowest")).select("_lowest")
+        rows = (placed if keep is None else placed.filter(keep)).select(*keys, *map(named, columns), "_position")
+        super().__init__(rows.unionByName(lowest, allowMissingColumns=True), destination)
+
+    def select(self, changes: DataFrame) -> DataFrame:
+        lowest = changes.select(F.col("_lowest").alias("_position"))
+        return changes.join(lowest, "_position", "left_semi").drop("_position", "_lowest")
 
 
 def latest_versions(stream: DataFrame, key: str) -> DataFrame:

@@ -8,23 +8,18 @@ from pyspark.sql import functions as F
 
 from cardmill.analytics.views import daily_transaction_summary, fraudulent_transactions
 from cardmill.cleaning import rules
-from cardmill.cleaning.warehouse import TRANSACTIONS, has_status
+from cardmill.cleaning.warehouse import TRANSACTIONS, flag_reason, has_status
 from cardmill.policy import COMPLETED, DEFAULT_POLICY, MONEY_TOLERANCE, Policy
 from cardmill.sinks.tables import BATCH, AppendTable, UpsertTable, on_days_of
 from cardmill.sources.tables import position_of
-from cardmill.streaming.base import StreamJob
-from cardmill.streaming.state import first_arrivals
+from cardmill.streaming.state import FirstArrivals
 from cardmill.workspace import checkpoint
 
 
-def new_transactions(staged: DataFrame, columns: Sequence[str], keep: Column | None = None) -> DataFrame:
-    """The rows that the warehouse's Transactions table keeps, each as it arrives."""
-    return first_arrivals(TRANSACTIONS.candidates(staged), [TRANSACTIONS.key], columns, keep)
-
-
 def accumulate(table: UpsertTable, increments: DataFrame, batch: int) -> None:
     """Add a batch's sums and counts to the stored ones. The table's first key is a date."""
     if table.exists():
+        increments = checkpoint(increments)
         stored = table.read().filter(on_days_of(increments, table.keys[0])).drop(BATCH)
         both = increments.unionByName(stored.join(increments, table.keys, "left_semi"))
         measures = (name for name in increments.columns if name not in table.keys)
@@ -32,7 +27,14 @@ def accumulate(table: UpsertTable, increments: DataFrame, batch: int) -> None:
     table.upsert(increments, batch)
 
 
-class CleanTransactions(StreamJob):
+class NewTransactions(FirstArrivals):
+    """A stream job over the rows that the warehouse's Transactions table keeps, each as it arrives."""
+
+    def __init__(self, staged: DataFrame, columns: Sequence[str], destination: str, keep: Column | None = None):
+        super().__init__(TRANSACTIONS.candidates(staged), [TRANSACTIONS.key], columns, destination, keep)
+
+
+class CleanTransactions(FirstArrivals):
     """Clean, deduplicate and flag transactions by the rules profile. `cards` are cleaned and static."""
 
     name = "clean_transactions"
@@ -40,7 +42,7 @@ class CleanTransactions(StreamJob):
     def __init__(self, staged: DataFrame, cards: DataFrame, destination: str, policy: Policy = DEFAULT_POLICY):
         complete = rules.RULES["transactions"].complete(staged)
         columns = [name for name in complete.columns if name not in ("id", *position_of(staged))]
-        super().__init__(first_arrivals(complete, ["id"], columns), destination)
+        super().__init__(complete, ["id"], columns, destination)
         self.limits = checkpoint(cards.select("id", "limit_amount"))
         self.policy = policy
         self.table = AppendTable(self.spark, destination, self.name)
@@ -52,7 +54,7 @@ class CleanTransactions(StreamJob):
         return self.table.read()
 
 
-class FraudAlerts(StreamJob):
+class FraudAlerts(NewTransactions):
     """Raise one alert per flagged transaction, naming the card's owner. Final cards and users are static."""
 
     name = "fraud_alerts"
@@ -60,25 +62,20 @@ class FraudAlerts(StreamJob):
     def __init__(
         self, staged: DataFrame, cards: DataFrame, users: DataFrame, destination: str, policy: Policy = DEFAULT_POLICY
     ):
-        super().__init__(new_transactions(staged, list(TRANSACTIONS.columns())[1:]), destination)
+        super().__init__(staged, list(TRANSACTIONS.columns())[1:], destination)
         self.cards = checkpoint(cards.select("CardID", "UserID", "CardNumber", "CreditLimit"))
         self.users = checkpoint(users.select("UserID", "FullName"))
         self.policy = policy
         self.table = AppendTable(self.spark, destination, self.name)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        reason = (
-            F.when(~F.col("ExceedsCardLimit"), "threshold")
-            .when(~F.col("ExceedsTransactionThreshold"), "card_limit")
-            .otherwise("both")
-        )
         alerts = fraudulent_transactions(rows, self.cards, self.users, self.policy).select(
             F.col("TransactionID").alias("transaction_id"),
             F.col("FromCardID").alias("from_card_id"),
             F.col("FromUserID").alias("user_id"),
             F.col("TransactionAmount").alias("amount"),
             F.col("TransactionTimestamp").alias("created_at"),
-            reason.alias("reason"),
+            flag_reason().alias("reason"),
         )
         self.table.append(alerts, batch)
 
@@ -86,14 +83,14 @@ class FraudAlerts(StreamJob):
         return self.table.read()
 
 
-class DailySummary(StreamJob):
+class DailySummary(NewTransactions):
     """Keep the daily summary current. A late row corrects its own day, however old; no day ever closes."""
 
     name = "daily_summary"
 
     def __init__(self, staged: DataFrame, destination: str):
         columns = ["TransactionAmount", "TransactionStatus", "TransactionTimestamp"]
-        super().__init__(new_transactions(staged, columns), destination)
+        super().__init__(staged, columns, destination)
         self.table = UpsertTable(self.spark, destination, self.name, ["TransactionDate"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -103,7 +100,7 @@ class DailySummary(StreamJob):
         return self.table.read().drop(BATCH)
 
 
-class SplitPayments(StreamJob):
+class SplitPayments(NewTransactions):
     """Alert on sliding windows in which a card's payments, each within the threshold, add up to more."""
 
     name = "split_payments"
@@ -120,7 +117,7 @@ class SplitPayments(StreamJob):
         modest = (amount > 0) & (amount <= policy.amount_threshold)
         counts = has_status(COMPLETED) & F.col("FromCardID").isNotNull() & modest
         columns = ["FromCardID", "TransactionAmount", "TransactionTimestamp"]
-        super().__init__(new_transactions(staged, columns, counts), destination)
+        super().__init__(staged, columns, destination, counts)
         self.policy = policy
         self.durations = [f"{span.total_seconds()} seconds" for span in (window, slide)]
         keys = ["card_id", "window_start"]

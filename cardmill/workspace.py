@@ -70,16 +70,29 @@ def temporary_table(spark: SparkSession, rows: DataFrame, *partition_by: str) ->
 
 def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a location, and the location as one of its paths."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def as_sequence(spark: SparkSession, array: Any) -> Any:
+    """An array of the JVM as a Scala sequence, so that it can be used there without a call for every element."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if it does not exist."""
+    """The sorted names inside a folder; none if it does not exist. They leave the JVM in one piece."""
     file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    joined = as_sequence(spark, paths).mkString("\0")
+    return sorted(location.rpartition("/")[2] for location in joined.split("\0") if location)
+
+
+def leave_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, path = locate(spark, location)
+    file_system.createNewFile(path)
 
 
 def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> dict[Item, Result]:

@@ -33,7 +33,7 @@ def read_file(content):
         text, encoding = content.decode("utf-8-sig"), "UTF-8"
     except UnicodeDecodeError:
         text, encoding = content.decode("latin-1"), "ISO-8859-1"
-    records, fields, value, mode = [], [], [], "start"
+    records, fields, value, mode, was_quoted = [], [], [], "start", False
     for char in text + "\n":
         if mode == "quoted":
             if char == '"':
@@ -43,11 +43,14 @@ def read_file(content):
         elif char == '"' and mode in ("start", "after quote"):
             if mode == "after quote":
                 value.append(char)
-            mode = "quoted"
+            mode, was_quoted = "quoted", True
         elif char not in ",\r\n":
             value.append(char)
             mode = "plain"
-        elif char == "," or fields or mode != "start":
+        elif char != "," and not fields and not was_quoted and not "".join(value).strip(" \t"):
+            value, mode = [], "start"
+        else:
+            was_quoted = False
             fields.append("".join(value))
             value, mode = [], "start"
             if char != ",":

@@ -3,8 +3,17 @@ from pathlib import Path
 
 import pytest
 
+from cardmill import snapshot
 from cardmill.session import build_session
 from tests.made_up import write_awkward_folder, write_empty_folder
+from tests.support import AS_OF, TRAINING_CUTOFF
+
+SAMPLE_DATES = {
+    snapshot.AS_OF_SETTING: str(AS_OF),
+    snapshot.TRAINING_CUTOFF_SETTING: str(TRAINING_CUTOFF),
+    snapshot.FORECAST_FROM_SETTING: "2023-10-01",
+    snapshot.FORECAST_THROUGH_SETTING: "2024-03-26",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +28,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        **SAMPLE_DATES,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -8,6 +8,7 @@ import io
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -192,9 +193,20 @@ def awkward_tables(seed=1):
     tables["fraud_reviews"] = [
         (number // 2, make.id(1250), make.pick(moments), make.pick([False] * 9 + [True])) for number in range(300)
     ]
+    log_files = {f"log {number}": make.file("04") or b"" for number in range(12)}
+    tables["log_file_blocks"] = in_blocks(log_files, make.random, longest=400)
     return tables
 
 
+def in_blocks(files, draw, longest):
+    """Rows of block id, file name and bytes, cut at random places; files interleave and some blocks are empty."""
+    blocks = []
+    for name, content in files.items():
+        cuts = sorted(draw.choices(range(len(content) + 1), k=2 * len(content) // longest + 1))
+        blocks += [(place, name, content[a:b]) for place, (a, b) in enumerate(pairwise([0, *cuts, len(content)]))]
+    return [(3 * number - 5, *block[1:]) for number, block in enumerate(sorted(blocks))]
+
+
 def write_awkward_folder(folder, seed=1):
     """Write the awkward tables, shuffled over several files each, so that no job can lean on storage order."""
     for name, rows in awkward_tables(seed).items():

@@ -98,10 +98,12 @@ def test_limits_in_force_match_a_search_through_each_cards_changes(spark, data_d
             changes[card].append((since, place, limit))
     expected = []
     for row in defined_rows(landing.as_staging(tmp_path), "clean_transactions"):
-        if earlier := [change for change in changes[row["from_card_id"]] if change[0] <= row["created_at"]]:
-            limit = max(earlier)[2]
-            own = (row[name] for name in ("id", "from_card_id", "created_at", "amount", "exceeds_card_limit"))
-            expected.append((*own, limit, row["amount"] > limit > 0))
+        own_changes = changes[row["from_card_id"]]
+        limit, source = (None, "unknown") if own_changes else (row["card_limit"], "card")
+        if earlier := [change for change in own_changes if change[0] <= row["created_at"]]:
+            limit, source = max(earlier)[2], "change"
+        own = (row[name] for name in ("id", "from_card_id", "created_at", "amount", "exceeds_card_limit"))
+        expected.append((*own, limit, None if limit is None else row["amount"] > limit > 0, source))
     assert expected
     assert_same_rows(queries.limits_in_force(spark, data_dir), expected)
 

@@ -9,11 +9,13 @@ from cardmill.plans import queries
 from cardmill.plans.daily_run import daily_etl_run
 from cardmill.plans.generic_refresh import refresh_generic
 from cardmill.plans.load_database import DATABASE_TABLES, declare_foreign_keys, load_database_tables
-from cardmill.sinks.jdbc import Database
+from cardmill.sinks.audit import DatabaseAudit
+from cardmill.sinks.jdbc import CONNECTIONS_SETTING, PROPERTY_SETTINGS, URL_SETTING, Database
 from cardmill.sinks.tables import ReplacedTable
 from cardmill.sources.column_map import ColumnMap
+from cardmill.sources.tables import SCHEMAS
 from tests.made_up import COLUMN_MAP
-from tests.support import AS_OF, assert_same_rows, defined_rows, frame, landed, rows_of
+from tests.support import AS_OF, assert_same_rows, defined_rows, frame, landed, rows_of, settings
 
 CARDS = "id bigint, user_id bigint, card_number string, balance double, at timestamp_ntz, ok boolean, note string"
 # Card numbers made up for the test.
@@ -94,3 +96,24 @@ def test_counts_in_the_database_match_the_cleaned_tables(spark, data_dir):
         rows = [row for row in cleaned if row["id"] is not None and len(row.get("card_number", "")) <= 50]
         expected += [(table, column, len(rows), sum(row[column] is None for row in rows)) for column in rows[0]]
     assert_same_rows(queries.load_database_tables(spark, data_dir).drop("declared_type"), expected)
+
+
+def test_the_audit_table_is_kept_in_the_database_under_its_key(spark, database):
+    earlier = (7, "t01.csv", None, None, None, None, "it's old")
+    history, audit = frame(spark, SCHEMAS["retrieveinfo"], [earlier]), DatabaseAudit(database)
+    for run in ("monday's", "monday's", None):
+        audit.adopt(history)
+        audit.record(history.withColumnRenamed("retrieve_id", "file_id"), run)
+    assert rows_of(audit.read()) == [(number, *earlier[1:]) for number in (7, 8, 9)]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.execute(['INSERT INTO "retrieveinfo" ("retrieve_id") VALUES (9)'])
+
+
+def test_the_connection_is_described_by_settings(spark, database):
+    # The credentials are made up for the test.
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "user": "app", "password": "made-up"}
+    values = {PROPERTY_SETTINGS[name]: value for name, value in properties.items()}
+    with settings(spark, values | {URL_SETTING: database.url, CONNECTIONS_SETTING: "2"}):
+        configured = Database.configured(spark)
+    assert (configured.properties, configured.connections) == (properties, 2) and not configured.has("Users")
+    assert Database.configured(spark) is None

@@ -3,15 +3,19 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 
 from cardmill.cleaning.rules import clean_logs
 from cardmill.cli import main
+from cardmill.sinks.archive import archive_raw, archived_blocks
+from cardmill.sinks.audit import AuditTrail
+from cardmill.sources import folder as landing_folder
 from cardmill.sources.column_map import Feed
+from cardmill.sources.decoding import UnreadableFile, scan_large_csv
 from cardmill.sources.folder import read_landing_folder
 from cardmill.sources.landing import NULL_TOKENS
-from cardmill.sources.large_csv import UnreadableFile, scan_large_csv
 from tests import brute_force
 from tests.made_up import COLUMN_MAP
 from tests.support import rows_of, settings
@@ -27,9 +31,10 @@ def write_files(folder, files):
 
 
 @pytest.fixture
-def scan(spark, tmp_path):
-    """Read bytes as a large file, with splits and slices so small that records straddle many of them."""
-    tiny = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+def scan(spark, tmp_path, monkeypatch):
+    """Read bytes as a large file, with splits and blocks so small that records straddle many of them."""
+    monkeypatch.setattr(landing_folder, "WHOLE_FILE_BYTES", 1)
+    tiny = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with settings(spark, tiny):
         yield lambda content: scan_large_csv(spark, write_files(tmp_path, {"t04.csv": content}) + "/t04.csv", LOGS)
 
@@ -37,15 +42,52 @@ def scan(spark, tmp_path):
 def test_a_folder_gives_every_file_in_path_order_and_the_missing_ones(spark, tmp_path):
     files = {"day 2/t01.csv": b"b", "day 1/t01.csv": b"a", "day 1/50% +.csv": b"c", "t02.csv": b""}
     landed = read_landing_folder(spark, write_files(tmp_path, files), ["t01.csv", "t03.csv"])
-    assert rows_of(landed) == [
+    assert rows_of(landed.drop("location")) == [
+        (-2, "t03.csv", None),
         (1, "50% +.csv", b"c"),
         (2, "t01.csv", b"a"),
         (3, "t01.csv", b"b"),
         (4, "t02.csv", b""),
-        (5, "t03.csv", None),
     ]
 
 
+def test_file_bytes_are_never_shuffled_however_many_files_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing_folder, "BROADCAST_BYTES", 500)
+    files = {f"{number}.csv": b"%d" % number for number in range(1, 10)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        landed = read_landing_folder(spark, write_files(tmp_path, files)).filter("content IS NOT NULL")
+        assert dict(landed.select("file_name", "content").collect()) == files
+        plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") > 1 and set(re.findall(r"hashpartitioning\((\w+)", plan)) <= {"file_name"}
+
+
+def test_archiving_a_grown_folder_repeats_no_file_and_no_id(spark, tmp_path, destination, monkeypatch):
+    monkeypatch.setattr(landing_folder, "WHOLE_FILE_BYTES", 5)
+    large = {"t03 [a].csv": b"\xef\xbb\xbfa\r\n\n\xe9\n", "t00.csv": b"\nno end"}
+    for small, name in zip(("t02.csv", "t01.csv"), large):
+        grown = write_files(tmp_path / "in", {small: b"a", name: large[name]})
+        manifest = archive_raw(read_landing_folder(spark, grown, destination=destination), destination)
+    assert rows_of(manifest.drop("sha256")) == [
+        (1, "t02.csv", 1), (2, "t03 [a].csv", 9), (3, "t00.csv", 7), (4, "t01.csv", 1),
+    ]
+    blocks = rows_of(archived_blocks(spark, destination), "file_name", "block_id", "content")
+    assert {name: b"".join(block[2] for block in blocks if block[0] == name) for name in large} == large
+
+
+@pytest.mark.parametrize("command", ["daily-run", "refresh-rules", "refresh-generic"])
+def test_every_file_job_reads_and_audits_a_large_file(spark, tmp_path, destination, monkeypatch, capsys, command):
+    monkeypatch.setattr(landing_folder, "WHOLE_FILE_BYTES", 20)
+    records = b"".join(b'%d,"two\nlines"\n' % number for number in range(777))
+    files = {"in/1/t04.csv": b"04-00,04-02\n" + records, "in/2/t04.csv": b"id\n" + records, "in/3/t04.csv": b"id\n900"}
+    write_files(tmp_path, files | {"map.json": COLUMN_MAP.encode()})
+    inputs = ["--landing", f"{tmp_path}/in", "--map", f"{tmp_path}/map.json", "--destination", destination]
+    assert main([command, *inputs]) == 0
+    assert "|778 " in capsys.readouterr().out
+    audited = AuditTrail(spark, destination).read().filter("source_file = 't04.csv'").orderBy("retrieve_id").collect()
+    assert [(row.total_rows or 0, row.errors) for row in audited] == [(777, 0), (0, 1), (1, 0)]
+    assert audited[1].notes.endswith("surplus fields in record 1")
+
+
 @pytest.mark.parametrize(
     ("breaks", "encoding"), [([], "utf-8"), (["\n", "\r\n", "\n\n"], "utf-8-sig"), (["\n", "\r"], "latin-1")]
 )
@@ -61,8 +103,8 @@ def test_a_split_file_reads_as_a_character_loop_reads_it(scan, breaks, encoding)
     expected = [tuple(None if value in NULL_TOKENS else value for value in record) for record in padded]
 
     extract = scan(content)
-    assert extract.columns == ["row_pos", "id", "log_message", "note"]
-    assert [row[1:] for row in extract.orderBy("row_pos").collect()] == expected
+    assert extract.columns == ["file_id", "record_no", "id", "log_message", "note"]
+    assert [row[2:] for row in extract.orderBy("record_no").collect()] == expected
     first = {int(key): message and message.strip() for key, message, _ in reversed(expected)}
     assert dict(clean_logs(extract).select("id", "log_message").collect()) == first
 

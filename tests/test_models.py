@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from cardmill.cleaning.warehouse import final_cards, final_logs, final_users, unique_transactions
 from cardmill.definitions import expand_readings
+from cardmill.functions.readings import strict_integer
 from cardmill.functions.times import moment
 from cardmill.models import anomalies, forecast, queries, risk, segments, templates
-from cardmill.models.queries import TRAINING_CUTOFF
 from cardmill.snapshot import Snapshot
 from tests.brute_force import area_under_curve
-from tests.support import AS_OF, assert_same_rows, defined_rows, frame, rows_of, run_sql, staged
+from tests.support import AS_OF, TRAINING_CUTOFF, assert_same_rows, defined_rows, frame, rows_of, run_sql, staged
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
@@ -61,6 +61,18 @@ def test_statuses_of_scored_transactions_change_no_risk(spark, awkward_dir):
     assert after == pytest.approx(before, abs=1e-6)
 
 
+def test_verdicts_on_scored_transactions_change_no_score(spark, awkward_dir):
+    data = Snapshot(spark, awkward_dir)
+    reviews = data.table("fraud_reviews")
+    is_scored = strict_integer(F.col("transaction_id")).isin(list(held_out_statuses(awkward_dir)))
+    flipped = reviews.withColumn("is_fraud", F.when(is_scored, ~F.col("is_fraud")).otherwise(F.col("is_fraud")))
+    before, after = (
+        dict(risk.fraud_scores(data.movements, data.cards, labels, TRAINING_CUTOFF).collect())
+        for labels in (reviews, flipped)
+    )
+    assert not flipped.exceptAll(reviews).isEmpty() and after == pytest.approx(before, abs=1e-6)
+
+
 def test_without_labels_every_score_is_even(spark, awkward_dir):
     data = Snapshot(spark, awkward_dir)
     scores = risk.fraud_scores(data.movements, data.cards, data.table("fraud_reviews").limit(0), TRAINING_CUTOFF)

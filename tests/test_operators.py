@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardmill.operators import reachability
+from cardmill.operators import ordered, reachability
 from cardmill.operators.components import connected_components
 from cardmill.operators.constraints import ForeignKey, MaxLength, UniqueKey, key_violations, verdicts
 from cardmill.operators.dedup import first_per_optional_key
@@ -21,8 +21,9 @@ MOVES = "at bigint, move bigint, source bigint, node bigint, is_seed boolean"
 
 
 @pytest.fixture(params=["1", "7", "40"])
-def slices(spark, request):
+def slices(spark, request, monkeypatch):
     """Keep Spark from merging small partitions, so that groups really straddle slices."""
+    monkeypatch.setattr(ordered, "SMALL_GROUP", 20)
     unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, {**unmerged, "spark.sql.shuffle.partitions": request.param}):
         yield
@@ -117,3 +118,16 @@ def test_shortcuts_cross_a_long_chain_in_few_passes(spark, monkeypatch):
     moves = [(step - (step > 480), step, step, step + 1, step == 5) for step in range(500)]
     assert_same_rows(search(spark, moves, passes_before_shortcuts=1), brute_force.earliest_arrivals(moves))
     assert calls["pass"] <= 12
+
+
+@pytest.mark.parametrize("noise", ["arrivals", "departures"])
+def test_unrelated_moves_between_the_hops_do_not_slow_a_long_chain(spark, monkeypatch, noise):
+    calls = Counter()
+    settle = reachability._settle
+    monkeypatch.setattr(reachability, "_settle", lambda rows: calls.update(["pass"]) or settle(rows))
+    moves = [(2 * step, step, step, step + 1, step == 0) for step in range(500)]
+    for step in range(500):
+        ends = (1000 + step, step) if noise == "arrivals" else (step, 1000 + step)
+        moves.append((2 * step - 1, 1000 + step, *ends, False))
+    assert_same_rows(search(spark, moves), brute_force.earliest_arrivals(moves))
+    assert calls["pass"] < 40

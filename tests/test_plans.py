@@ -1,30 +1,35 @@
 """End-to-end jobs, against the SQL definitions applied to files that plain Python has decoded."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from cardmill.analytics.views import VIEW_NAMES
+from cardmill.catalog import named_queries
 from cardmill.cleaning.warehouse import FINAL_TABLES, unique_transactions
 from cardmill.definitions import expand_readings
 from cardmill.plans import queries
-from cardmill.plans.daily_run import DailyRun, daily_etl_run
+from cardmill.plans.daily_run import DailyRun, daily_etl_run, loaded_tables
 from cardmill.plans.generic_refresh import refresh_generic
 from cardmill.plans.incremental import TransactionLedger
+from cardmill.plans.ingest import IngestFailed, ingest_tables
 from cardmill.plans.rules_refresh import refresh_rules
 from cardmill.plans.warehouse_refresh import Warehouse, refresh_warehouse, refresh_warehouse_quarantine
 from cardmill.quality.keys import FOREIGN_KEYS
 from cardmill.sinks.archive import archived_files
-from cardmill.sinks.audit import AuditTrail
+from cardmill.sinks.audit import AuditTrail, DatabaseAudit
 from cardmill.sinks.commits import Commits
+from cardmill.sinks.jdbc import Database
 from cardmill.sinks.tables import AppendTable, ReplacedTable
-from cardmill.sources.column_map import KNOWN_TABLES, ColumnMap
+from cardmill.snapshot import AS_OF_SETTING, DESTINATION_SETTING, Snapshot
+from cardmill.sources.column_map import KNOWN_TABLES, ColumnMap, InvalidColumnMap
+from cardmill.workspace import leave_marker
 from tests import brute_force
 from tests.brute_force import Landing
 from tests.made_up import COLUMN_MAP, write_table
-from tests.support import AS_OF, assert_same_rows, defined_rows, landed, rows_of, run_sql, staged
+from tests.support import AS_OF, assert_same_rows, defined_rows, landed, rows_of, run_sql, settings, staged
 
 VIEW_DEFINITIONS = ("fraudulent_transactions", "vip_segments", "blocked_entities", "daily_transaction_summary")
 MONEY = {"users": "total_balance", "cards": "balance", "reports": "total_amount", "logs": "NULL"}
@@ -140,16 +145,69 @@ def test_generic_refresh_summary(spark, data_dir, landing, tmp_path):
 
 
 def test_generic_refresh_takes_its_tables_from_the_map_alone(spark, destination):
-    fees, unnamed = {"table": "fees", "file": "f.csv", "columns": {"a": "amount"}}, {"file": "f.csv", "columns": {}}
-    body = json.dumps({"1": fees, "2": unnamed})
-    files = landed(spark, ("f.csv", b"1-a\n5\n6"), ("f.csv", b""), ("f.csv", b"1-a\n7"))
-    summary = refresh_generic(files, ColumnMap.from_text(spark, body), destination, AS_OF)
-    assert rows_of(summary.filter("row_count > 0")) == [("fees", 3, 0, 18.0), ("table_2", 3, 0, 0.0)]
+    def entry(table, file):
+        return {"table": table, "file": file, "columns": {"a": "amount"}}
+
+    tables = {"9": ("fees", "old.csv"), "1": ("fees", "f.csv"), "2": ("fees", "bad.csv"), "3": ("vip_users", "old.csv")}
+    body = {key: entry(*names) for key, names in tables.items()}
+    delivered = [("f.csv", b"1-a\n5\n6"), ("f.csv", b""), ("f.csv", b"1-a\n7")]
+    files = landed(spark, *delivered, ("old.csv", b"9-a\n1"), ("bad.csv", b'"'))
+    with_unnamed = ColumnMap.from_text(spark, json.dumps(body | {"4": entry(None, "f.csv")}))
+    with pytest.raises(InvalidColumnMap, match="name no table"):
+        refresh_generic(files, with_unnamed, destination, AS_OF)
+    assert not Path(destination).exists()
+
+    summary = refresh_generic(files, ColumnMap.from_text(spark, json.dumps(body)), destination, AS_OF)
+    assert rows_of(summary, "table_name", "row_count", "money_total") == [
+        ("blocked_users", 0, 0.0), ("fees", 3, 18.0), ("fraud_detection", 0, 0.0), ("vip_users", 0, 0.0),
+    ]
     assert rows_of(ReplacedTable(spark, f"{destination}/tables", "fees").read()) == [(1, 5.0), (2, 6.0), (3, 7.0)]
     log = spark.read.csv(f"{destination}/retrieveinfo_log.csv", header=True)
     assert rows_of(log.groupBy("notes").count()) == [("error download", 2), ("loaded", 4)]
 
 
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        ("ingest_tables", "transactions/0-*"),
+        ("ingest_tables_generic", "transactions/0-*"),
+        ("refresh_rules", "cleaned/transactions.csv"),
+        ("refresh_generic", "tables/transactions.csv"),
+        ("daily_etl_run", "runs/*/clean-*/transactions"),
+        ("stream_file_ingest", "decoded/transactions/0-*"),
+    ],
+)
+def test_every_file_job_keeps_a_thousand_columns_under_their_own_names(spark, tmp_path, destination, job, stored):
+    unmapped = ["${a}", "${b}", "${env:HOME}", *(f"c{number}" for number in range(1000))]
+    text = f"{','.join(unmapped)},id,from_card_id,amount,created_at\n{'x,' * len(unmapped)}77,1,12.5,2024-01-01"
+    write_table(tmp_path / "landing_files.parquet", "landing_files", [(1, "t03.csv", text.encode())])
+    write_table(tmp_path / "column_map.parquet", "column_map", [("current", COLUMN_MAP)])
+    with settings(spark, {DESTINATION_SETTING: destination}):
+        named_queries()[job](spark, str(tmp_path))
+    row = spark.read.load(f"{destination}/{job}/{stored}", "csv" if "." in stored else "parquet", header=True).first()
+    assert [row[name] for name in unmapped] == ["x"] * len(unmapped)
+    assert (int(row["id"]), float(row["amount"])) == (77, 12.5)
+
+
+def test_a_table_that_cannot_be_written_is_audited_and_stops_no_other(spark, column_map, destination):
+    files = landed(spark, ("t04.csv", b"id\n1\n2"), ("t01.csv", b"id\n1"), ("t04.csv", b""), ("t04.csv", b"id"))
+    audit = AuditTrail(spark, destination)
+    leave_marker(spark, f"{destination}/logs")
+    with pytest.raises(IngestFailed, match="logs"):
+        ingest_tables(files, column_map, destination, AS_OF, audit)
+    rows = audit.read().orderBy("retrieve_id").collect()
+    assert [(row.total_rows, row.processed_rows, row.errors, row.notes.split(":")[0]) for row in rows] == [
+        (2, 2, 1, "Unexpected Error"), (1, 1, 0, "Success"), (0, 0, 0, "File is empty"), (0, 0, 1, "Unexpected Error"),
+    ]
+    assert "Exception" in rows[0].notes and ReplacedTable(spark, destination, "users").read().count() == 1
+
+
+def test_an_unreachable_audit_table_is_reported_and_stops_no_ingest(spark, column_map, destination, caplog):
+    unreachable = DatabaseAudit(Database(spark, "jdbc:nothing:here"))
+    ingested = ingest_tables(landed(spark, ("t01.csv", b"id\n1")), column_map, destination, AS_OF, unreachable)
+    assert ingested.tables["users"].count() == 1 and "audit table could not be written" in caplog.text
+
+
 def test_daily_run_counts(spark, data_dir, landing, decoded_dir):
     expected = [("ingest", "retrieveinfo", len(expected_outcomes(landing)))]
     for key, name in KNOWN_TABLES.items():
@@ -180,6 +238,7 @@ def test_daily_run_stops_at_a_failed_step_and_resumes_without_doubling(spark, co
         ("retrieveinfo", 2), ("transactions", 1), ("vw_FraudulentTransactions", 1), ("vw_DailyTransactionSummary", 1),
     }
     assert AuditTrail(spark, destination).read().count() == 2
+    assert loaded_tables(spark, destination)["transactions"].count() == 1
     assert spark.table("vw_FraudulentTransactions").count() == 1
     assert AppendTable(spark, destination, "run_reports").read().filter("status = 'SUCCESS'").count() == 2
 
@@ -213,13 +272,6 @@ def test_only_a_clean_and_finished_refresh_is_published(spark, destination, monk
     assert published_totals() == (8.0, 8.0)
 
 
-def test_a_shared_warehouse_is_visible_to_other_sessions(spark, destination):
-    refresh_warehouse(small_staging(spark), destination, AS_OF)
-    Warehouse(spark, destination).share("bank", AS_OF)
-    joined = "SELECT TransactionID FROM bank.vw_FraudulentTransactions JOIN bank.Users ON UserID = FromUserID"
-    assert rows_of(spark.newSession().sql(joined)) == [(1,)]
-
-
 def test_quarantine_cascades_from_a_user_to_the_logs(spark, destination):
     refresh_warehouse_quarantine(small_staging(spark, email="x" * 256), destination, AS_OF)
     warehouse = Warehouse(spark, destination)
@@ -283,5 +335,23 @@ def test_the_ledger_catches_up_after_stops_and_counts_nothing_twice(spark, desti
     assert days() == [(date(2024, 1, 3), 1, True), (date(2024, 1, 9), 1, False)]
     ledger.merge(records(("1", "2024-01-03")))
     ledger.refresh_summary()
-    assert days() == [(date(2024, 1, 3), 1, False), (date(2024, 1, 9), 1, False)]
-    assert rows_of(ledger.transactions(), "merge_action") == [("unchanged",)] * 2
+    assert days() == [(date(2024, 1, 3), 1, True), (date(2024, 1, 9), 1, False)]
+    assert rows_of(ledger.transactions(), "TransactionID", "merge_action") == [(1, "updated"), (2, "unchanged")]
+
+
+def test_a_refresh_of_changed_days_stopped_before_each_commit_ends_alike(spark, awkward_dir, destination, monkeypatch):
+    unbroken = queries.refresh_changed_days(spark, awkward_dir).collect()
+    with settings(spark, {DESTINATION_SETTING: destination}):
+        for commit in ("/Transactions/0-", "Summary/0-", "/Transactions/1-", "Summary/1-"):
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                stop_at_commit(patch, commit)
+                queries.refresh_changed_days(spark, awkward_dir)
+        for _ in range(2):
+            assert_same_rows(queries.refresh_changed_days(spark, awkward_dir), unbroken)
+    assert any(row.rewritten for row in unbroken)
+
+
+def test_the_run_time_is_the_present_unless_it_is_set(spark, monkeypatch):
+    monkeypatch.setattr("cardmill.snapshot._application_defaults", {})
+    with settings(spark, {AS_OF_SETTING: ""}):
+        assert datetime.now() <= Snapshot(spark, "anywhere").as_of <= datetime.now()

@@ -11,8 +11,12 @@ from cardmill.catalog import named_queries
 from cardmill.cleaning.warehouse import final_cards, with_fraud_flags
 from cardmill.operators.dedup import first_per_key, first_per_optional_key
 from cardmill.operators.ordered import with_running_totals
+from cardmill.sinks import commits
+from cardmill.sinks.audit import AuditTrail
 from cardmill.sinks.jdbc import Database
+from cardmill.sinks.tables import UpsertTable
 from cardmill.snapshot import Snapshot
+from cardmill.streaming.transactions import DailySummary
 from cardmill.workspace import CHECKPOINT_SETTING, shared_folder, temporary_table
 from tests.support import settings
 
@@ -59,6 +63,41 @@ def test_a_hot_cards_running_total_is_spread_over_many_tasks(hot):
     assert running.agg(F.max("sent")).first()[0] == ROWS / 3
 
 
+def test_running_totals_of_ordinary_groups_are_shuffled_once(hot, monkeypatch):
+    monkeypatch.setattr(type(hot), "repartitionByRange", None)
+    running = with_running_totals(hot.filter("FromCardID > 0"), ["FromCardID"], ["id"], {"sent": F.lit(1)})
+    assert plan_of(running).count("Exchange") == 1
+
+
+def test_a_batch_lists_few_markers_however_many_batches_came_before(spark, destination, monkeypatch):
+    table = UpsertTable(spark, destination, "t", ["id"])
+    for number in range(10_000):
+        shelf = Path(table.commits.root, "_commits", str(number // commits.MARKERS_PER_SHELF))
+        shelf.mkdir(parents=True, exist_ok=True)
+        (shelf / f"{number}-old").touch()
+    listed, list_folder = [], commits.list_folder
+    monkeypatch.setattr(commits, "list_folder", lambda *where: listed.append(list_folder(*where)) or listed[-1])
+    assert (table.exists(), table.has(17), table.has(10_000), table.last_batch()) == (True, True, False, 9_999)
+    assert list(table.commits.numbered(since=9_998)) == [9_998, 9_999]
+    assert sum(map(len, listed)) < 1000
+
+
+def test_the_next_audit_id_comes_from_the_last_rows_alone(spark, awkward_dir, destination):
+    trail, history = AuditTrail(spark, destination), Snapshot(spark, awkward_dir).table("retrieveinfo")
+    trail.adopt(history)
+    for outcomes in (history, history.limit(0)):
+        trail.record(outcomes.withColumnRenamed("retrieve_id", "file_id"))
+    for file in Path(destination).glob("retrieveinfo/0-*/*.parquet"):
+        file.write_text("deliberately corrupted")
+    assert trail.highest_id() == history.agg(F.max("retrieve_id") + F.count("*")).first()[0]
+
+
+def test_the_state_of_a_stream_holds_positions_and_no_rows(spark, awkward_dir, destination):
+    job = DailySummary(Snapshot(spark, awkward_dir).stream("stg_transactions"), destination)
+    [state] = re.findall(r"Aggregate .*", job.changes._jdf.queryExecution().analyzed().toString())
+    assert re.sub(r"#\d+L", "", state) == "Aggregate [TransactionID], [TransactionID, min(_position) AS _lowest]"
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -7,21 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmill.quality.queries import header_drift
-from cardmill.sources import decoding, queries
+from cardmill.sources import decoding, landing, queries
 from cardmill.sources.column_map import ColumnMap, Feed, InvalidColumnMap
-from cardmill.sources.decoding import by_suffix, decode_headers, receive
+from cardmill.sources.decoding import Delivery, by_suffix, decode_headers, scan_feed
 from cardmill.sources.landing import NULL_TOKENS, inspect_files, split_records
+from cardmill.sources.large_csv import inspect_blocks
 from tests import brute_force
 from tests.brute_force import Landing
-from tests.support import assert_same_rows, landed, rows_of, settings
+from tests.made_up import in_blocks
+from tests.support import assert_same_rows, frame, landed, rows_of, run_sql, settings
 
 REPORTS = Feed("05", "reports", "t05.csv", {"00": "id", "01": "report_type"})
 
 
 def decoded(spark, *contents):
-    with receive(landed(spark, *(("t05.csv", content) for content in contents)), [REPORTS], by_suffix) as delivery:
-        table = delivery.table(REPORTS)
-        return table.columns[2:], [row[2:] for row in rows_of(table)]
+    files = landed(spark, *(("t05.csv", content) for content in contents))
+    table = Delivery(files, [REPORTS], by_suffix).table(REPORTS)
+    return table.columns[2:], [row[2:] for row in rows_of(table)]
 
 
 @pytest.mark.parametrize("body", ["{}", "[]", '[{"01": {}}]', '"text"', "null", "", '{"01": '])
@@ -47,20 +49,34 @@ def test_map_entries_of_any_shape_are_skipped_without_error(spark, tmp_path):
     assert rows_of(column_map.codes()) == [("1", "00", "id"), ("٧", "01", "x")]
 
 
-def test_random_bytes_are_read_as_a_character_loop_reads_them(spark):
+def test_a_map_of_many_megabytes_loads(spark, tmp_path):
+    entries = {f"x{number}": {"columns": {"00": "c" * 900}} for number in range(11_000)}
+    (tmp_path / "map.json").write_text(json.dumps(entries | {"05": {"columns": {"00": "id"}}}))
+    column_map = ColumnMap.from_file(spark, str(tmp_path / "map.json"))
+    assert column_map.feed("05", "reports").codes == {"00": "id"} and column_map.codes().count() == 11_001
+
+
+@pytest.mark.parametrize("longest_block", [None, 3, 30])
+def test_random_bytes_are_read_as_a_character_loop_reads_them(spark, longest_block):
     draw = random.Random(1)
     pieces = [b",", b",", b'"', b'""', b"\n", b"\r", b"\r\n", b"a", b" ", b"\\", b"NA", b"\0", "😀\u2028".encode()]
     starts = [b"", b"h,i,j,k\n", b"h,i,j,k\n", b"\xef\xbb\xbf", b"\xef\xbb\xbf\xe9,", b"\xed\xa0\x80,\x85,"]
     contents = [draw.choice(starts) + b"".join(draw.choices(pieces, k=draw.randint(0, 14))) for _ in range(4000)]
     expected = {file_id: brute_force.read_file(content) for file_id, content in enumerate(contents, 1)}
-    inspected = inspect_files(landed(spark, *(("f", content) for content in contents)))
-
+    if longest_block:
+        blocks = in_blocks(dict(enumerate(contents, 1)), draw, longest_block)
+        inspected, readable = inspect_blocks(frame(spark, "block_id bigint, file_id bigint, content binary", blocks))
+    else:
+        inspected = inspect_files(landed(spark, *(("f", content) for content in contents)))
+        readable = inspected.filter("state = 'readable'")
+
+    assert inspected.count() == len(contents)
     for row in inspected.collect():
         file = expected[row.file_id]
         count = len(file.records) if file.state == "readable" else None
         found = (row.state, row.encoding, row.header, row.record_count, row.fault, row.fault_record)
-        assert found == (file.state, file.encoding, file.header, count, file.fault, file.fault_record), row.content
-    assert {(row.file_id, row.record_no): row.fields for row in split_records(inspected).collect()} == {
+        assert found == (file.state, file.encoding, file.header, count, file.fault, file.fault_record), row.file_id
+    assert {(row.file_id, row.record_no): row.fields for row in split_records(readable).collect()} == {
         (file_id, number): [None if value in NULL_TOKENS else value for value in record]
         for file_id, file in expected.items()
         for number, record in enumerate(file.records, 1)
@@ -98,19 +114,19 @@ def test_clashing_header_names_get_columns_of_their_own(spark):
     }
 
 
-def test_rare_names_beyond_the_column_budget_are_kept_as_json(spark, monkeypatch):
-    monkeypatch.setattr(decoding, "MAX_UNMAPPED_COLUMNS", 1)
-    columns, rows = decoded(spark, b"rare,usual,05-00\na,b,1", b"usual\nc")
-    assert columns == ["id", "usual", "other_fields"]
-    assert rows == [("1", "b", '[{"name":"rare","value":"a"}]'), (None, "c", None)]
-
-
-def test_a_file_with_most_of_the_records_is_decoded_by_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(decoding, "RECORDS_PER_TASK", 50)
+@pytest.mark.parametrize(
+    "read",
+    [
+        lambda files: Delivery(files, [REPORTS], by_suffix).table(REPORTS),
+        lambda files: scan_feed(files, REPORTS, by_suffix, ["id"]),
+    ],
+)
+def test_a_file_with_most_of_the_records_is_decoded_by_several_tasks(spark, monkeypatch, read):
+    monkeypatch.setattr(decoding, "BYTES_PER_TASK", 200)
+    monkeypatch.setattr(landing, "RECORDS_PER_CHUNK", 50)
     files = landed(spark, ("t05.csv", "\n".join(["id", *map(str, range(1, 1001))]).encode()), ("t05.csv", b"id\n1"))
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, unmerged), receive(files, [REPORTS], by_suffix) as delivery:
-        rows = rows_of(delivery.table(REPORTS).withColumn("task", F.spark_partition_id()))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = rows_of(read(files).withColumn("task", F.spark_partition_id()))
     assert [row[:3] for row in rows] == [(1, number, str(number)) for number in range(1, 1001)] + [(2, 1, "1")]
     assert len({row[3] for row in rows}) > 4
 
@@ -125,23 +141,32 @@ def test_scans_match_the_brute_force_reader(spark, data_dir, query, table_id):
     assert_same_rows(result, Landing(data_dir).rows(table_id, brute_force.by_suffix, result.columns))
 
 
+def test_log_files_in_blocks_match_the_brute_force_reader(spark, data_dir):
+    contents, delivered = {}, Landing(data_dir)
+    for name, content in run_sql(data_dir, "SELECT file_name, content FROM log_file_blocks ORDER BY block_id")[1]:
+        contents[name] = contents.get(name, b"") + content
+    delivered.files = [(name, "t04.csv", brute_force.read_file(content)) for name, content in contents.items()]
+    result = queries.scan_large_csv(spark, data_dir)
+    assert_same_rows(result, delivered.rows("04", brute_force.by_suffix, ["file_id", *result.columns[1:]]))
+
+
 def test_decoded_headers_match_the_brute_force_reader(spark, data_dir):
-    landing = Landing(data_dir)
+    delivered = Landing(data_dir)
     rules = (brute_force.by_suffix, brute_force.by_key)
     expected = [
         (file_id, number, header, *(rule(header, table_id, entry["columns"]) for rule in rules))
-        for table_id, entry in landing.catalog.items()
-        for file_id, file in landing.files_of(table_id)
+        for table_id, entry in delivered.catalog.items()
+        for file_id, file in delivered.files_of(table_id)
         for number, header in enumerate(file.header or [], 1)
     ]
     assert_same_rows(queries.decode_headers(spark, data_dir), expected)
 
 
 def test_header_drift_matches_the_brute_force_reader(spark, data_dir):
-    landing, expected = Landing(data_dir), []
-    for table_id, entry in landing.catalog.items():
+    delivered, expected = Landing(data_dir), []
+    for table_id, entry in delivered.catalog.items():
         codes = entry["columns"]
-        readable = [file for _, file in landing.files_of(table_id) if file.state == "readable"]
+        readable = [file for _, file in delivered.files_of(table_id) if file.state == "readable"]
         for column in codes.values():
             groups = [readable] + [
                 [file for file in readable if column not in (rule(text, table_id, codes) for text in file.header)]

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardmill.definitions import expand_readings
+from cardmill.definitions import definition, expand_readings
 from cardmill.sinks.audit import AuditTrail
 from cardmill.snapshot import DESTINATION_SETTING, FILES_PER_BATCH_SETTING, Snapshot
 from cardmill.sources.column_map import KNOWN_TABLES
@@ -64,6 +64,23 @@ def test_batches_and_restarts_do_not_change_the_result(feed, name):
     assert_matches_definition(result, folder, name)
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_the_first_and_last_times_of_the_calendar_may_come_in_a_later_batch(feed, name):
+    def instalment(first, *times):
+        numbered = [(place, str(place), at) for place, at in enumerate(times * 3, first)]
+        moves = [(n, key, "1", None, "9000", "completed" if n % 3 else "failed", at, None) for n, key, at in numbered]
+        return {
+            "stg_transactions": moves,
+            "stg_logs": [(n, key, key, "no answer", at, "ERROR") for n, key, at in numbered],
+            "stg_cards": [(n, key, "1", key, "0", at, None, "5", None, None) for n, key, at in numbered],
+            "stg_users": [],
+        }
+
+    instalments = [instalment(0, "2024-01-01"), instalment(3, "0001-01-01", "9999-12-31 23:59:59")]
+    result, folder = feed(getattr(queries, name), instalments)
+    assert result.count() == run_sql(folder, f"SELECT count(*) FROM ({definition(name)})")[1][0][0] >= 3
+
+
 def test_each_file_is_ingested_once(spark, feed, destination, tmp_path):
     result, folder = feed(queries.stream_file_ingest, in_thirds(["landing_files"]))
     landing, expected = Landing(folder), []
