@@ -14,9 +14,10 @@ read once, and while the benchmark is small enough to broadcast, only its shingl
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.llm.expressions import array_sum, let, whole_text
-from cardmill.llm.selection import measured, split_by_id
-from cardmill.operators.joins import lookup
+from cardmill.llm.expressions import array_sum, whole_text
+from cardmill.llm.selection import split_by_id
+from cardmill.operators.columns import let
+from cardmill.operators.joins import lookup, measured
 from cardmill.workspace import checkpoint, checkpoint_measuring
 
 BLOCKS, BLOCK_BITS, FLIPS = 5, 12, 2

@@ -1,6 +1,5 @@
 """Column expressions that Spark has no single function for."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -18,11 +17,6 @@ def ascii_lower(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once, however often a lambda inside `body` refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def array_sum(values: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -5,7 +5,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardmill.llm.expressions import array_sum, let
+from cardmill.llm.expressions import array_sum
+from cardmill.operators.columns import let
 
 # Each encoding's alphabet by classes of characters, smallest alphabet first.
 ENCODINGS = {

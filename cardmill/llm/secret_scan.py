@@ -10,8 +10,9 @@ a long string easily and need more licence to see it in a short one. Texts are r
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.llm.expressions import let, running_sums, whole_text
+from cardmill.llm.expressions import running_sums, whole_text
 from cardmill.llm.randomness import infer_encoding, randomness_p_value
+from cardmill.operators.columns import let
 from cardmill.workspace import checkpoint
 
 PATTERN_KINDS = ("assign", "access", "hex")

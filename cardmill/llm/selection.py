@@ -1,23 +1,9 @@
-"""Joining a corpus to a table of findings without moving its texts, for as long as that table is small."""
+"""Choosing documents by a list of ids without moving their texts, for as long as that list is small."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.workspace import checkpoint_measuring
-
-# A table that measures more than this is joined by a shuffle instead, with the same result.
-BROADCAST_BYTES = 64 << 20
-# What a row of a few numbers takes in a broadcast hash table.
-ROW_BYTES = 64
-
-
-def measured(table: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """`table`, computed once, and marked for broadcast if it proves small enough.
-
-    `payload_bytes` is the size of a row's strings and arrays.
-    """
-    saved, seen = checkpoint_measuring(table, size=F.sum(F.lit(ROW_BYTES) + payload_bytes))
-    return F.broadcast(saved) if (seen["size"] or 0) <= BROADCAST_BYTES else saved
+from cardmill.operators.joins import measured
 
 
 def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,9 @@
 import random
 from collections import Counter
 
-from cardmill.llm import decontamination, queries, selection
+from cardmill.llm import decontamination, queries
 from cardmill.llm.decontamination import BITS, RADIUS, drop_contaminated, find_leaks
+from cardmill.operators import joins
 from tests.llm.corpus import documents, odd_rows, prose, stored, table
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -42,7 +43,7 @@ def test_leaks_are_those_of_trying_every_window(spark, monkeypatch, without_pyth
         place = dice.choice([0, len(words) - 2, dice.randrange(len(words))])
         words[place : place + dice.randint(0, 2)] = ["edit"] * dice.randint(0, 1)
         docs.append((number, f"{prose(1000 + number, 6)} {' '.join(words)} {prose(2000 + number, number % 3 * 9)}"))
-    monkeypatch.setattr(selection, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     found = find_leaks(documents(spark, docs), benchmark(spark, items)).select("doc_id", "item_id", "similarity")
     expected = by_trying_every_window(docs, items)
     assert_same_rows(found, expected)

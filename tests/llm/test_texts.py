@@ -3,6 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardmill.llm import selection, texts
+from cardmill.operators import joins
 from tests.llm.corpus import documents
 from tests.support import frame, rows_of
 
@@ -32,7 +33,7 @@ def test_a_full_cache_starts_afresh(monkeypatch):
 
 
 def test_ids_too_many_to_broadcast_select_the_same_rows(spark, monkeypatch):
-    monkeypatch.setattr(selection, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     docs = documents(spark, [(1, "a"), (2, "b"), (None, "c")])
     listed, others = selection.split_by_id(docs, frame(spark, "doc_id long", [(2,), (2,), (None,)]))
     assert "ResolvedHint" not in listed._jdf.queryExecution().analyzed().toString()
