@@ -28,15 +28,12 @@ class Layers(NamedTuple):
     embedding: np.ndarray
     query: np.ndarray
     distance_bias: np.ndarray
-    from_own: np.ndarray
-    from_context: np.ndarray
+    feed_forward: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
 
 
-_SHAPES = (
-    (EMBEDDINGS, WIDTH), (WIDTH, WIDTH), (WINDOW,), (HIDDEN, WIDTH), (HIDDEN, WIDTH), (CLASSES, HIDDEN), (CLASSES, 1)
-)
+_SHAPES = (EMBEDDINGS, WIDTH), (WIDTH, WIDTH), (WINDOW,), (HIDDEN, 2 * WIDTH), (CLASSES, HIDDEN), (CLASSES, 1)
 _ENDS = np.cumsum([prod(shape) for shape in _SHAPES]).tolist()
 
 
@@ -49,11 +46,12 @@ class Batch(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """`features` has a row per prediction: its own embedding, and then what it has gathered by attention."""
+
     embedded: np.ndarray
-    own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    context: np.ndarray
+    features: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
 
@@ -71,7 +69,7 @@ def initial_weights(class_shares: np.ndarray) -> np.ndarray:
 def log10_probabilities(weights: np.ndarray, batch: Batch) -> np.ndarray:
     """The log10 probability of each target class, given the inputs up to its place."""
     odds = _forward(_layers(weights), batch.inputs).odds
-    chosen = odds[batch.targets.ravel(), np.arange(batch.targets.size)] / odds.sum(axis=0)
+    chosen = odds.take(_target_cells(batch)) / odds.sum(axis=0)
     return np.log10(np.maximum(chosen, np.finfo(np.float32).tiny)).reshape(batch.targets.shape)
 
 
@@ -81,29 +79,30 @@ def gradient(weights: np.ndarray, batch: Batch) -> np.ndarray:
     seen, slopes = _forward(layers, batch.inputs), _layers(flat)
     share = batch.counted.ravel().astype(weights.dtype) / max(int(batch.counted.sum()), 1)
 
-    d_logits = seen.odds * (share / seen.odds.sum(axis=0))
-    d_logits[batch.targets.ravel(), np.arange(len(share))] -= share
-    slopes.output[:], slopes.output_bias[:, 0] = d_logits @ seen.hidden.T, d_logits.sum(axis=1)
-    d_hidden = layers.output.T @ d_logits
-    d_hidden *= seen.hidden > 0
-    slopes.from_own[:], slopes.from_context[:] = d_hidden @ seen.own, d_hidden @ seen.context
+    d_logits = np.multiply(seen.odds, share / seen.odds.sum(axis=0), out=seen.odds)
+    d_logits.ravel()[_target_cells(batch)] -= share
+    slopes.output[:], slopes.output_bias[:, 0] = d_logits @ seen.hidden.T, d_logits @ np.ones_like(share)
+    active = seen.hidden > 0
+    d_hidden = np.matmul(layers.output.T, d_logits, out=seen.hidden)
+    d_hidden *= active
+    slopes.feed_forward[:] = d_hidden @ seen.features
 
-    d_context = d_hidden.T @ layers.from_context
-    expected = np.einsum("nd,nd->n", d_context, seen.context).reshape(-1, STRIDE, 1)
-    d_context = d_context.reshape(seen.queries.shape)
+    d_features = (d_hidden.T @ layers.feed_forward).reshape(-1, STRIDE, 2 * WIDTH)
+    d_own, d_context = d_features[..., :WIDTH], d_features[..., WIDTH:]
     d_scores = d_context @ seen.embedded.mT
-    d_scores -= expected
+    d_scores -= np.einsum("bsw,bsw->bs", d_scores, seen.attention)[..., None]
     d_scores *= seen.attention
     slopes.distance_bias[:] = np.bincount(_DISTANCES[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE])
-    d_queries = (d_scores @ seen.embedded).reshape(seen.own.shape)
-    slopes.query[:] = seen.own.T @ d_queries
+    d_queries = (d_scores @ seen.embedded).reshape(-1, WIDTH)
+    slopes.query[:] = seen.features[:, :WIDTH].T @ d_queries
 
-    d_embedded = seen.attention.mT @ d_context
+    d_embedded = np.matmul(seen.attention.mT, d_context, out=seen.embedded)
     d_embedded += d_scores.mT @ seen.queries
-    d_embedded[:, OVERLAP:] += (d_hidden.T @ layers.from_own + d_queries @ layers.query.T).reshape(d_context.shape)
-    cells = np.repeat(batch.inputs.ravel() * WIDTH, WIDTH).reshape(len(batch.inputs), -1)
-    cells += np.tile(np.arange(WIDTH), WINDOW)
-    np.add.at(slopes.embedding.ravel(), cells.ravel(), d_embedded.ravel())
+    d_embedded[:, OVERLAP:] += d_own + (d_queries @ layers.query.T).reshape(d_own.shape)
+    # Adding pairs of values as complex numbers halves the number of scattered additions.
+    pairs, half = np.result_type(weights, np.complex64), WIDTH // 2
+    cells = (batch.inputs.reshape(-1, 1) * half + np.arange(half)).ravel()
+    np.add.at(slopes.embedding.ravel().view(pairs), cells, d_embedded.ravel().view(pairs))
     return flat
 
 
@@ -127,18 +126,24 @@ def _layers(flat: np.ndarray) -> Layers:
 def _forward(layers: Layers, inputs: np.ndarray) -> _Activations:
     """All windows at once. The last two layers have a column per prediction, so their sums run along long rows."""
     embedded = layers.embedding.take(inputs, axis=0)
-    own = embedded[:, OVERLAP:].reshape(-1, WIDTH)
-    queries = (own @ layers.query).reshape(-1, STRIDE, WIDTH)
+    features = np.empty((len(inputs), STRIDE, 2 * WIDTH), embedded.dtype)
+    features[..., :WIDTH] = embedded[:, OVERLAP:]
+    by_prediction = features.reshape(-1, 2 * WIDTH)
+    queries = (by_prediction[:, :WIDTH] @ layers.query).reshape(-1, STRIDE, WIDTH)
     attention = queries @ embedded.mT
     np.exp(np.clip(attention, -_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
     attention *= np.exp(layers.distance_bias)[_DISTANCES] * _VISIBLE
     attention /= (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)).reshape(-1, STRIDE, 1)
-    context = (attention @ embedded).reshape(-1, WIDTH)
+    np.matmul(attention, embedded, out=features[..., WIDTH:])
 
-    hidden = layers.from_own @ own.T
-    hidden += layers.from_context @ context.T
+    hidden = layers.feed_forward @ by_prediction.T
     np.clip(hidden, 0, np.inf, out=hidden)
     logits = layers.output @ hidden
     logits += layers.output_bias
     logits -= logits.max(axis=0)
-    return _Activations(embedded, own, queries, attention, context, hidden, np.exp(logits, out=logits))
+    return _Activations(embedded, queries, attention, by_prediction, hidden, np.exp(logits, out=logits))
+
+
+def _target_cells(batch: Batch) -> np.ndarray:
+    """Where each target is in a flattened array with a row per class and a column per prediction."""
+    return batch.targets.ravel() * batch.targets.size + np.arange(batch.targets.size)

@@ -12,7 +12,6 @@ Shards and their order come from hashes of the rows, so neither partitioning nor
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from pyspark.sql import functions as F
 from cardmill.llm import attention
 from cardmill.llm.arrays import places_in_runs, run_starts
 from cardmill.llm.attention import CLASSES, EMBEDDINGS, OVERLAP, STRIDE, WINDOW, Batch
-from cardmill.llm.pieces import Pieces
-from cardmill.llm.texts import WordCache, map_texts, text_slices
+from cardmill.llm.subwords import Subwords, pack_ids
+from cardmill.llm.texts import map_texts, text_slices
 from cardmill.llm.unigram import unigram_scores
 from cardmill.operators.joins import lookup
 from cardmill.workspace import checkpoint, temporary_table
@@ -48,20 +47,20 @@ class SubwordModel:
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, pieces: Pieces, counts: np.ndarray) -> "SubwordModel":
+    def untrained(cls, subwords: Subwords, counts: np.ndarray) -> "SubwordModel":
         """The model that gives each subword its smoothed share of `counts`. The rarest share one embedding."""
         by_use = np.argsort(-counts, kind="stable")
-        by_use = by_use[(by_use != pieces.begin) & (by_use != pieces.end)]
-        rows, classes = np.zeros((2, len(pieces)), np.intp)
+        by_use = by_use[(by_use != subwords.begin) & (by_use != subwords.end)]
+        rows, classes = np.zeros((2, len(subwords)), np.intp)
         rows[by_use] = np.minimum(np.arange(len(by_use)) + 1, EMBEDDINGS - 1)
         # Class 0 is the end of a text; half of the others start a word and half continue one.
         for half, starts_word in enumerate((True, False)):
-            members = by_use[pieces.starts_word[by_use] == starts_word]
+            members = by_use[subwords.starts_word[by_use] == starts_word]
             classes[members] = 1 + half * (CLASSES // 2) + _even_classes(counts[members], CLASSES // 2)
         smoothed = counts + SUBWORD_SMOOTHING
-        totals = np.bincount(np.delete(classes, pieces.begin), np.delete(smoothed, pieces.begin), CLASSES)
+        totals = np.bincount(np.delete(classes, subwords.begin), np.delete(smoothed, subwords.begin), CLASSES)
         weights = attention.initial_weights(totals / totals.sum())
-        return cls(pieces.begin, pieces.end, rows, classes, np.log10(smoothed / totals[classes]), weights)
+        return cls(subwords.begin, subwords.end, rows, classes, np.log10(smoothed / totals[classes]), weights)
 
     def score(self, texts: Sequence[bytes]) -> np.ndarray:
         """The log10 probability of each text of packed ids, its end included."""
@@ -79,7 +78,7 @@ class SubwordModel:
 
         The begin id fills the places before a text and after its end.
         """
-        before, after = _pack([self.begin] * (OVERLAP + 1)), _pack([self.end] + [self.begin] * (STRIDE - 1))
+        before, after = pack_ids([self.begin] * (OVERLAP + 1)), pack_ids([self.end] + [self.begin] * (STRIDE - 1))
         stream = np.frombuffer(b"".join(before + text + after for text in texts), "<u2")
         lengths = np.array([len(text) // 2 for text in texts])
         counts = lengths // STRIDE + 1
@@ -93,28 +92,22 @@ class SubwordModel:
 
 
 def score_documents(
-    docs: DataFrame, training: Column, model_file: str, tokens_per_shard: int = TOKENS_PER_SHARD
+    docs: DataFrame, training: Column, rank_file: str, tokens_per_shard: int = TOKENS_PER_SHARD
 ) -> DataFrame:
     """Each row's `doc_id`, whether it was `held_out`, the columns of `unigram_scores`, `score` and `n_subwords`.
 
     Both models learn only from the rows where `training` is true. `score` is the log10 probability of the whole text
-    and its end, with A to Z in lower case and words cut into the subwords of a SentencePiece model. A null or empty
+    and its end, with A to Z in lower case and words cut into the subwords of a tiktoken rank file. A null or empty
     text is an end alone. Every row is scored, also if it is repeated or its id is null, but the network learns from
     a repeated row once. Without training rows, all subwords are equally likely.
     """
-    pieces = Pieces(model_file)
-    if len(pieces) > 1 << 16:
-        raise ValueError("Subword ids must fit into 16 bits.")
+    subwords = Subwords(rank_file)
     held_out = ~F.coalesce(training, F.lit(False))
     rows = docs.select("doc_id", held_out.alias("held_out"), "text").withColumn("key", F.xxhash64("*"))
-    cache = WordCache(lambda word: _pack(pieces.encode(word)))
-
-    def encode(texts: list[bytes]) -> list[list[bytes]]:
-        return [[b"".join(map(cache.__getitem__, text.lower().split())) for text in texts]]
-
     labels = ("doc_id", "held_out", "key")
-    with temporary_table(docs.sparkSession, map_texts(rows, encode, "ids binary", labels)) as encoded:
-        model = fit_subword_model(encoded.filter(~F.col("held_out")), pieces, tokens_per_shard)
+    as_ids = map_texts(rows, lambda texts: [list(map(subwords.encode, texts))], "ids binary", labels)
+    with temporary_table(docs.sparkSession, as_ids) as encoded:
+        model = fit_subword_model(encoded.filter(~F.col("held_out")), subwords, tokens_per_shard)
         keep = (_identity(), (F.length("ids") / 2 + 1).cast("long").alias("n_subwords"))
         scores = checkpoint(map_texts(encoded, lambda ids: [model.score(ids)], "score double", keep, F.col("ids")))
     baseline = unigram_scores(rows, ~F.col("held_out"), labels)
@@ -122,15 +115,15 @@ def score_documents(
     return both.select(*baseline.drop("key").columns, "score", "n_subwords")
 
 
-def fit_subword_model(encoded: DataFrame, pieces: Pieces, tokens_per_shard: int = TOKENS_PER_SHARD) -> SubwordModel:
+def fit_subword_model(encoded: DataFrame, subwords: Subwords, tokens_per_shard: int = TOKENS_PER_SHARD) -> SubwordModel:
     """Train on all rows of `ids`, packed as 16-bit integers; the hash `key` deals them into shards."""
     partial_counts = encoded.select(F.col("ids").alias("text")).mapInArrow(
-        partial(_count_subwords, len(pieces), pieces.end), "id long, uses long"
+        partial(_count_subwords, len(subwords), subwords.end), "id long, uses long"
     )
     used = partial_counts.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
-    counts = np.zeros(len(pieces))
+    counts = np.zeros(len(subwords))
     counts[used["id"].to_numpy()] = used["uses"].to_numpy()
-    model = SubwordModel.untrained(pieces, counts)
+    model = SubwordModel.untrained(subwords, counts)
     if not counts.any():
         return model
 
@@ -145,10 +138,6 @@ def _identity() -> Column:
     return F.struct("doc_id", "key").alias("identity")
 
 
-def _pack(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}H", *ids)
-
-
 def _even_classes(counts: np.ndarray, n_classes: int) -> np.ndarray:
     """Cut descending counts into classes, each taking an even share of what the ones before it left."""
     classes, first = np.zeros(len(counts), np.intp), 0

@@ -1,4 +1,4 @@
-"""A SentencePiece vocabulary, with the facts about its pieces that counting and scoring rely on."""
+"""A SentencePiece vocabulary, with the facts about its pieces that splicing chunks relies on."""
 
 from functools import cached_property
 from itertools import pairwise
@@ -27,16 +27,11 @@ class Pieces:
         byte_values = {number: int(name[1:-1], 16) for number, name in enumerate(names) if processor.is_byte(number)}
         spelled = [name for number, name in enumerate(names) if number not in byte_values]
 
-        self.begin, self.end = processor.bos_id(), processor.eos_id()
-        self.starts_word = np.array([name.startswith(SPACE_MARK) for name in names])
         self._inner_pairs = {left + right for name in spelled for left, right in pairwise(name)}
         # Of the bytes of one character, the first stands for it and the continuation bytes for nothing.
         self._lengths = np.array([len(name) for name in names])
         self._lengths[list(byte_values)] = [value & 0xC0 != 0x80 for value in byte_values.values()]
 
-    def __len__(self) -> int:
-        return len(self._lengths)
-
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)

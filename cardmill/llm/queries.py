@@ -20,6 +20,7 @@ from cardmill.sources.tables import read_as_stored
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_LIMIT = 4096
 
 
@@ -89,7 +90,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under two models. A fifth of the documents are held out of training."""
     docs = read_as_stored(spark, data_dir, "documents")
-    return score_documents(docs, ~_in_fold(1, of=5), tokenizer_file(PIECE_VOCABULARY))
+    return score_documents(docs, ~_in_fold(1, of=5), tokenizer_file(MULTILINGUAL_VOCABULARY))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 import math
 import random
 import zlib
+from base64 import b64decode
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,8 +13,8 @@ from pyspark.sql import functions as F
 from cardmill.llm import attention, queries
 from cardmill.llm.attention import CLASSES, OVERLAP, STRIDE, WINDOW
 from cardmill.llm.lm_scoring import SubwordModel, score_documents
-from cardmill.llm.pieces import Pieces
-from cardmill.llm.queries import PIECE_VOCABULARY, tokenizer_file
+from cardmill.llm.queries import MULTILINGUAL_VOCABULARY, tokenizer_file
+from cardmill.llm.subwords import Subwords
 from cardmill.llm.unigram import unigram_scores
 from tests.llm.corpus import documents, odd_rows, prose, stored
 from tests.support import assert_same_rows
@@ -36,11 +38,19 @@ def subwords(count):
 @pytest.fixture(scope="module")
 def model():
     """A model with random weights in double precision."""
-    pieces, dice = Pieces(tokenizer_file(PIECE_VOCABULARY)), np.random.default_rng(1)
-    untrained = SubwordModel.untrained(pieces, dice.zipf(1.8, len(pieces)) - 1.0)
+    vocabulary, dice = Subwords(tokenizer_file(MULTILINGUAL_VOCABULARY)), np.random.default_rng(1)
+    untrained = SubwordModel.untrained(vocabulary, dice.zipf(1.8, len(vocabulary)) - 1.0)
     return replace(untrained, weights=dice.normal(0, 0.4, len(untrained.weights)))
 
 
+def test_subwords_spell_the_words_of_a_text_whole():
+    path = tokenizer_file(MULTILINGUAL_VOCABULARY)
+    spelling = {int(rank): b64decode(token) for token, rank in map(str.split, Path(path).read_text().splitlines())}
+    text = f"{prose(1, 500, 'abAÉ🧪1.')}\n\t{'é' * 3000}\xa0\0".encode()
+    ids = np.frombuffer(Subwords(path).encode(text), "<u2")
+    assert b"".join(map(spelling.get, ids)) == b" " + b" ".join(text.lower().split())
+
+
 def test_backpropagation_agrees_with_finite_differences(model):
     batch = model.batch(model.windows([subwords(40).tobytes(), b""])[0])
 
@@ -84,7 +94,7 @@ def test_unigram_scores_are_the_same_through_the_table_and_through_the_join(spar
 
 
 def test_the_network_learns_from_distant_context_and_only_from_training_rows(spark):
-    dice, path = random.Random(3), tokenizer_file(PIECE_VOCABULARY)
+    dice, path = random.Random(3), tokenizer_file(MULTILINGUAL_VOCABULARY)
     right = ["cats like to eat fish", "cows like to eat grass"]
     wrong = ["cats like to eat grass", "cows like to eat fish"]
     training = [(number, " ".join(dice.choices(right, k=20))) for number in range(10, 110)]
@@ -101,10 +111,10 @@ def test_the_network_learns_from_distant_context_and_only_from_training_rows(spa
 
 
 def test_odd_rows_long_texts_and_empty_tables_without_training_rows(spark):
-    rows, path = [*odd_rows("a b"), (1, "a " * 300_000)], tokenizer_file(PIECE_VOCABULARY)
+    rows, path = [*odd_rows("a b"), (1, "a " * 300_000)], tokenizer_file(MULTILINGUAL_VOCABULARY)
     found = score_documents(documents(spark, rows), F.lit(False), path).collect()
     assert_same_rows([(row.doc_id, *row[2:6]) for row in found], by_counting(rows, lambda _: False))
-    assert [row.score for row in found] == pytest.approx([-row.n_tokens * math.log10(31_999) for row in found])
+    assert [row.score for row in found] == pytest.approx([-row.n_tokens * math.log10(50_257) for row in found])
     assert score_documents(documents(spark, []), F.lit(True), path).collect() == []
 
 
