@@ -87,7 +87,8 @@ def ingest_tables(
     """Store the six known extracts, decoded by suffix, and record each file in an `audit` table, if one is given.
 
     A table that cannot be written keeps its earlier rows and stops no other. Its files are recorded as unexpected
-    errors before `IngestFailed` is raised. A named `run` is recorded once it succeeds, and only once.
+    errors before `IngestFailed` is raised. A named `run` is recorded once, however often it is interrupted and
+    restarted; an attempt that fails is no part of it and has rows of its own.
     """
     feeds = {feed.table_name: feed for feed in column_map.known_feeds()}
     delivery, failures = Delivery(files, list(feeds.values()), by_suffix), {}
@@ -95,6 +96,8 @@ def ingest_tables(
     def store(name: str) -> DataFrame | None:
         try:
             return replace_table(delivery.table(feeds[name]), destination, name)
+        except InterruptedError:
+            raise
         except Exception as error:
             failures[name] = error
             return None

@@ -12,7 +12,7 @@ from cardmill.streaming.base import StreamJob
 
 
 class FirstArrivals(StreamJob):
-    """A stream job that is given each key's first row once, with these `columns`, in the batch that brings it.
+    """A stream job that is given each non-null key's first row once, with these `columns`, in the batch that brings it.
 
     The state holds no rows, only each key's lowest position. Every batch carries its own rows together with the
     lowest positions of their keys, and a row that is at such a position is a first one. `dropDuplicates` would pick
@@ -28,13 +28,14 @@ class FirstArrivals(StreamJob):
         keep: Column | None = None,
     ):
         placed = stream.withColumn("_position", sort_key(position_of(stream)))
-        lowest = placed.groupBy(*keys).agg(F.min("_position").alias("_lowest")).select("_lowest")
+        lowest = placed.groupBy(*keys).agg(F.min("_position").alias("_lowest"))
         rows = (placed if keep is None else placed.filter(keep)).select(*keys, *map(named, columns), "_position")
         super().__init__(rows.unionByName(lowest, allowMissingColumns=True), destination)
+        self.keys = list(keys)
 
     def select(self, changes: DataFrame) -> DataFrame:
-        lowest = changes.select(F.col("_lowest").alias("_position"))
-        return changes.join(lowest, "_position", "left_semi").drop("_position", "_lowest")
+        lowest = changes.select(*self.keys, F.col("_lowest").alias("_position"))
+        return changes.join(lowest, [*self.keys, "_position"], "left_semi").drop("_position", "_lowest")
 
 
 def latest_versions(stream: DataFrame, key: str) -> DataFrame:
