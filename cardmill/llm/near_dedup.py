@@ -119,8 +119,8 @@ def _block(blocks: str, seed: int) -> Column:
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect whatever is similar within each tile."""
-    filled = lookup(tiles, texts, "doc_id", "inner").repartition(*_TILE).sortWithinPartitions(*_TILE)
+    """Links that connect whatever is similar within each tile; the same ones if a task is run again."""
+    filled = lookup(tiles, texts, "doc_id", "inner").repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
     return filled.mapInArrow(partial(_link_tiles, similarity), "a long, b long")
 
 

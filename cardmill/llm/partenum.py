@@ -96,7 +96,9 @@ def shared_signatures(texts: DataFrame, similarity: Similarity, n_shingles: int)
     """
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, n_shingles // SHINGLES_PER_TASK + 1)
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _ENTRY.items())
-    packed = texts.mapInArrow(partial(_deal_signatures, similarity, buckets), f"bucket int, {arrays}")
+    # Where an entry goes depends on its slice, so a task that is run again must see its texts in the same order.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    packed = ordered.mapInArrow(partial(_deal_signatures, similarity, buckets), f"bucket int, {arrays}")
     columns = ", ".join(f"{name} {kind}" for name, kind in _ENTRY.items())
     return packed.repartitionById(buckets, "bucket").mapInArrow(_keep_repeated, columns).drop("repeated")
 
