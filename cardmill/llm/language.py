@@ -76,8 +76,8 @@ def fit_language_filters(labelled: DataFrame, texts_per_language: int = 1000) ->
     rows = labelled.select(F.col("lang").cast("string"), utf8()).filter(F.col("lang").isNotNull())
     rows = rows.filter(F.length("text") > 0).withColumn("draw", F.xxhash64("text"))
     # Spark keeps only the lowest draws of each task before the shuffle, so a dominant language is no hot key.
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw", rank.alias("rank")).filter(F.col("rank") <= texts_per_language)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = rows.select("lang", "draw").distinct().withColumn("rank", rank).filter(F.col("rank") <= texts_per_language)
     cutoffs = drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(cutoffs) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different labels.")
