@@ -36,16 +36,19 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 _CLUTTER_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select video".split())
 _CLUTTER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _CLUTTER_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment commentlist comments "
-    "consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar".split()
+    "ad adbox ads adsbygoogle aside crumbs discussion disqus foot gdpr modal nav overlay pager promo related replies "
+    "reply share sharing side signup social toolbar topbar topnav".split()
+)
+# These are telling even inside a longer name.
+_CLUTTER_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|footer|(?<!sub)header|masthead|menu|navbar|"
+    "navigation|newsletter|notice|pagination|popup|sidebar|sponsor|subscribe(?!r)"
 )
 # Classes with these prefixes describe the page or its topic, as in "has-sidebar", and not the element.
 _STATE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
 # Text counts this much less for each container between it and the one that is scored.
-DECAY = 0.6
+DECAY = 0.5
 # How much more a container scores if it is marked as the article or holds the headline.
 LANDMARK_BONUS = 3
 # An element with this many links that make up this share of its text is a menu.
@@ -116,16 +119,17 @@ class Page:
         return max((element for element in self.containers if element.path == path), key=_rank, default=None)
 
     def text_of(self, container: Element) -> str:
-        """The blocks, without clutter, of a container and of siblings of its class, in which an article continues."""
+        """The blocks, without clutter, of a container and of like siblings, in which an article continues."""
         kind, inside = (container.parent, container.tag, container.classes), {container}
+        continues = container.tag == "section" or (container.tag == "div" and container.classes)
         for element in self.elements:
-            if element.parent in inside or (element.classes and (element.parent, element.tag, element.classes) == kind):
+            if element.parent in inside or (continues and (element.parent, element.tag, element.classes) == kind):
                 inside.add(element)
         return "\n".join(text for element, text in self.blocks if element in inside and not element.clutter)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         classes, clutter = _read_attributes(attributes) if attributes else ("", False)
-        clutter = (clutter or tag in _CLUTTER_TAGS) and tag != "main"
+        clutter = (clutter or tag in _CLUTTER_TAGS) and tag not in ("h1", "main")
         if tag in _BLOCKS or "-" in tag:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _CLOSES.get(tag, ()):
@@ -215,10 +219,10 @@ def _read_attributes(attributes: str) -> tuple[str, bool]:
     classes = " ".join(name for name in values.get("class", "").split() if not name.startswith(_STATE_PREFIXES))
     # A long id is usually made from a heading, and says nothing about the element's purpose.
     id_words = _NAME_WORD.findall(values.get("id", ""))
-    words = _NAME_WORD.findall(classes) + (id_words if len(id_words) <= 3 else [])
+    names = " ".join(_NAME_WORD.findall(classes) + (id_words if len(id_words) <= 3 else [])).lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    marked = values.get("role") in _CLUTTER_ROLES or not _CLUTTER_WORDS.isdisjoint(map(str.lower, words))
-    return classes, bool(hidden or marked)
+    named = _CLUTTER_STEMS.search(names) or not _CLUTTER_WORDS.isdisjoint(names.split())
+    return classes, bool(hidden or named or values.get("role") in _CLUTTER_ROLES)
 
 
 def _is_container(element: Element) -> bool:

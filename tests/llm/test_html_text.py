@@ -37,9 +37,11 @@ def on_its_own(html):
         (f"<div><p>{ONE}<table><tr><td>a<td>b<tr><td>c</table><p><a href=x>link</a></div>", [ONE, *"abc", "link"]),
         (f"<div class=post><p>{ONE}</p><div class=quote><p>{LONG}</div><p>{TWO}</div>", [ONE, LONG, TWO]),
         (f"<table><tr><td><ul>{MENU}</ul><td><p>{ONE}<p>{TWO}<td>{prose(5, 9)}</table>", [ONE, TWO]),
+        (f"<div><section><p>{LONG}</section><section><p>{ONE}</section></div>", [LONG, ONE]),
+        (f"<div class=commentary><p>{ONE}<div id=cookiebar>no</div></div><div class=side><p>{LONG}</div>", [ONE]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_a_page_on_its_own(html, blocks):
     assert on_its_own(html) == blocks
