@@ -179,7 +179,7 @@ def _with_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def _decoded_names(named: DataFrame) -> dict[str, list[str]]:
-    """Each table's decoded names, most common first. They are its schema, which the driver has to know."""
+    """Each table's decoded names, most common first. They are collected because they become its schema."""
     fields = named.select("table_id", F.posexplode("names").alias("place", "name"))
     names = fields.groupBy("table_id", "name").agg(F.count("*").alias("files"), F.min("place").alias("place"))
     found = defaultdict(list)

@@ -69,7 +69,7 @@ def blocks_of_large_files(files: DataFrame) -> DataFrame | None:
     line feed; the file's size tells which of them to put back.
     """
     large = files.select("file_id", "location").dropna() if "location" in files.columns else None
-    # There is at most one location per `WHOLE_FILE_BYTES` of input, and Spark plans each of them on the driver.
+    # There is at most one location per `WHOLE_FILE_BYTES` of input, and Spark needs them all to plan the scan.
     locations = [] if large is None else [row.location for row in large.collect()]
     if not locations:
         return None
