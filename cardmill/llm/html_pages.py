@@ -18,6 +18,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
+# Python refuses to read numbers of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 # Elements that can hold an article, and the other elements that end a block of text.
 _CONTAINERS = frozenset("article center div form main section td".split())
@@ -84,7 +86,7 @@ class Page:
         self.elements, self.blocks = [Element("body")], []
         self._current, self._open, self._pieces = self.elements[0], Counter(), []
         self._in_link, self._muted = False, []
-        parts = _MARKUP.split(html.removeprefix("\ufeff"))
+        parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         self._pieces.append(unescape(parts[0]))
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:

@@ -39,9 +39,10 @@ def on_its_own(html):
         (f"<table><tr><td><ul>{MENU}</ul><td><p>{ONE}<p>{TWO}<td>{prose(5, 9)}</table>", [ONE, TWO]),
         (f"<div><section><p>{LONG}</section><section><p>{ONE}</section></div>", [LONG, ONE]),
         (f"<div class=commentary><p>{ONE}<div id=cookiebar>no</div></div><div class=side><p>{LONG}</div>", [ONE]),
+        (f"a&#{'9' * 5000};b&#xD800;", ["a\ufffdb\ufffd"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(16),
+    ids=range(17),
 )
 def test_a_page_on_its_own(html, blocks):
     assert on_its_own(html) == blocks
