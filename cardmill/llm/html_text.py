@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.llm.html_pages import Page
-from cardmill.llm.texts import text_slices, utf8
+from cardmill.llm.texts import map_batches, text_slices, utf8
 from cardmill.operators.joins import lookup, measured
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
@@ -35,7 +35,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, templates_per_host:
 
     voters = rows.filter(F.col("host").isNotNull()).select("host", "text")
     tally = (
-        voters.mapInArrow(_count_votes, "host string, path long, votes long, pages long")
+        map_batches(voters, _count_votes, "host string, path long, votes long, pages long")
         .groupBy("host", "path")
         .agg(F.sum("votes").alias("votes"), F.sum("pages").alias("pages"))
         .filter((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
@@ -47,7 +47,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, templates_per_host:
         .agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
     )
     guided = lookup(rows, measured(winners, F.octet_length("host") + 8 * F.size("paths")), "host")
-    return guided.mapInArrow(_extract, "page_id long, url string, text string, by_consensus boolean")
+    return map_batches(guided, _extract, "page_id long, url string, text string, by_consensus boolean")
 
 
 def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.llm.arrays import GOLDEN
-from cardmill.llm.texts import map_texts, text_slices, utf8
+from cardmill.llm.texts import map_batches, map_texts, text_slices, utf8
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -88,7 +88,7 @@ def fit_language_filters(labelled: DataFrame, texts_per_language: int = 1000) ->
         number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
         cutoff = F.get(F.array(*(F.lit(draw).cast("long") for _, draw in cutoffs)), number)
         sample = rows.filter(F.col("draw") <= cutoff).select(number.alias("language"), "text").distinct()
-        counts = sample.mapInArrow(partial(_count_ngrams, filters.in_word), "language long, key long, uses long")
+        counts = map_batches(sample, partial(_count_ngrams, filters.in_word), "language long, key long, uses long")
         profiles = _typical_ngrams(counts).toArrow()
         for language, keys in zip(profiles["language"].to_pylist(), profiles["keys"]):
             slots = np.concatenate(_slots(keys.values.to_numpy().view(np.uint64)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cardmill.llm.arrays import first_of_equals, has_equal
 from cardmill.llm.partenum import Similarity, neighbourhoods, shared_signatures
 from cardmill.llm.selection import split_by_id
-from cardmill.llm.texts import map_texts, text_slices, utf8
+from cardmill.llm.texts import map_batches, map_texts, text_slices, utf8
 from cardmill.operators.components import connected_components, lowest_connected
 from cardmill.operators.joins import lookup
 from cardmill.workspace import checkpoint, checkpoint_measuring, temporary_table
@@ -121,7 +121,7 @@ def _block(blocks: str, seed: int) -> Column:
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect whatever is similar within each tile; the same ones if a task is run again."""
     filled = lookup(tiles, texts, "doc_id", "inner").repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
-    return filled.mapInArrow(partial(_link_tiles, similarity), "a long, b long")
+    return map_batches(filled, partial(_link_tiles, similarity), "a long, b long")
 
 
 def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

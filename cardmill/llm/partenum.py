@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.llm.arrays import GOLDEN, first_of_equals, has_equal, mix, places_in_runs, run_starts
-from cardmill.llm.texts import text_slices, word_hashes
+from cardmill.llm.texts import map_batches, text_slices, word_hashes
 from cardmill.operators.joins import lookup
 
 PARTS = 3
@@ -98,7 +98,7 @@ def shared_signatures(texts: DataFrame, similarity: Similarity, n_shingles: int)
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _ENTRY.items())
     # Where an entry goes depends on its slice, so a task that is run again must see its texts in the same order.
     ordered = texts.sortWithinPartitions("doc_id", "text")
-    packed = ordered.mapInArrow(partial(_deal_signatures, similarity, buckets), f"bucket int, {arrays}")
+    packed = map_batches(ordered, partial(_deal_signatures, similarity, buckets), f"bucket int, {arrays}")
     columns = ", ".join(f"{name} {kind}" for name, kind in _ENTRY.items())
     return packed.repartitionById(buckets, "bucket").mapInArrow(_keep_repeated, columns).drop("repeated")
 

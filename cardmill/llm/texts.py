@@ -19,6 +19,8 @@ SLICE_BYTES = 2 << 20
 CACHED_WORDS = 600_000
 LONGEST_CACHED_WORD = 64
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def utf8(column: str = "text") -> Column:
     """A text column as the bytes that `text_slices` expects; null becomes empty."""
@@ -34,6 +36,17 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield rows.drop_columns("text"), rows["text"].to_pylist()
 
 
+def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold texts.
+
+    By default Spark hands over up to 64 MB at once, which both sides buffer several times over, outside the heap.
+    So this lowers the session's limit to the size of a slice, unless the session has chosen one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows.mapInArrow(work, schema)
+
+
 def map_texts(
     docs: DataFrame,
     work: Callable[[list[bytes]], Iterable[Sequence]],
@@ -55,7 +68,7 @@ def map_texts(
             columns = [pa.array(values, kind) for values, kind in zip(work(texts), types, strict=True)]
             yield pa.record_batch(rows.columns + columns, names=rows.column_names + added.names)
 
-    return source.mapInArrow(run, StructType(source.schema.fields[:-1] + added.fields))
+    return map_batches(source, run, StructType(source.schema.fields[:-1] + added.fields))
 
 
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

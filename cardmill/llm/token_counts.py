@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.llm.pieces import Pieces
-from cardmill.llm.texts import map_texts, text_slices, utf8
+from cardmill.llm.texts import map_batches, map_texts, text_slices, utf8
 from cardmill.workspace import checkpoint_measuring
 
 WIDENING = 16
@@ -54,9 +54,10 @@ def count_tokens(docs: DataFrame, model_file: str, chunk_size: int = 32_768, ove
 def _splice(huge: DataFrame, pieces: Pieces, stride: int, overlap: int) -> DataFrame:
     """Each document's tokens between its seams, and whether it is `aligned`: both chunks agree on every seam."""
     cut = partial(_cut, stride, overlap)
-    chunks = huge.select("row", "text").mapInArrow(cut, "row long, start long, last boolean, text binary")
+    chunks = map_batches(huge.select("row", "text"), cut, "row long, start long, last boolean, text binary")
     encode = partial(_encode_chunks, pieces, stride, overlap)
-    parts = chunks.repartition("row", "start").mapInArrow(encode, "row long, start long, head long, tail long, n long")
+    spread = chunks.repartition("row", "start")
+    parts = map_batches(spread, encode, "row long, start long, head long, tail long, n long")
     meets = F.col("head") == F.lag("tail", default=0).over(Window.partitionBy("row").orderBy("start"))
     totals = (
         parts.withColumn("meets", F.coalesce(meets, F.lit(False)))

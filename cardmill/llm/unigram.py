@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.llm.texts import map_texts, text_slices, utf8, word_hashes
+from cardmill.llm.texts import map_batches, map_texts, text_slices, utf8, word_hashes
 from cardmill.operators.joins import lookup
 from cardmill.workspace import checkpoint, checkpoint_measuring
 
@@ -32,7 +32,7 @@ def unigram_scores(
     are read whole, and every row counts and is scored, also if it is repeated or its id is null. `common_words` does
     not affect the result.
     """
-    partial_counts = docs.filter(training).select(utf8()).mapInArrow(_count_words, "word long, uses long")
+    partial_counts = map_batches(docs.filter(training).select(utf8()), _count_words, "word long, uses long")
     counts, seen = checkpoint_measuring(
         partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")),
         tokens=F.sum("uses"),

@@ -25,6 +25,12 @@ def test_slices_are_bounded_and_hold_every_text_whole(monkeypatch):
     assert [own for _, own in texts.text_slices([batch, batch.slice(0, 0)])] == [values[:3], values[3:4], values[4:]]
 
 
+def test_spark_hands_texts_over_in_batches_no_larger_than_a_slice(spark):
+    megabytes = spark.range(12, numPartitions=1).selectExpr("repeat('x', 1000000) AS text")
+    sizes = texts.map_batches(megabytes, lambda batches: (pa.record_batch({"n": [len(b)]}) for b in batches), "n long")
+    assert max(sizes.collect()) <= (3,)
+
+
 def test_a_full_cache_starts_afresh(monkeypatch):
     monkeypatch.setattr(texts, "CACHED_WORDS", 2)
     cache = texts.WordCache(bytes.upper)
