@@ -1,6 +1,7 @@
 """Earliest arrival in a network of timed moves, where each move must be later than the one before."""
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from cardmill.operators.columns import as_rows
 from cardmill.operators.joins import ROW_BYTES, broadcast_if_small, lookup
 from cardmill.operators.ordered import with_previous
-from cardmill.workspace import checkpoint, checkpoint_measuring
+from cardmill.workspace import checkpoint_measuring, temporary_table
 
-# Shortcuts cost a join over all moves per pass, so they start only once a search proves this long.
+# Shortcuts cost a join over all moves per pass, so they start only once a search proves this long, and are
+# built anew at growing intervals.
 PASSES_BEFORE_SHORTCUTS = 20
 
 
@@ -20,22 +22,22 @@ def earliest_arrivals(
     """Each reached `node` with the time `at` which it is first reached and the `move`, lowest on ties.
 
     `seeds` are arrivals: `node`, `at`, `move`. `moves` have the same columns, a unique `move` id and a
-    `source`; one carries on if its source was reached strictly earlier. Each pass follows
-    moves only from nodes whose time has just improved. A long search then drops the moves that can no longer
-    improve anything, and crosses chains by shortcuts of doubling length, which speed it up but are not needed
-    for it to be complete.
+    `source`; one carries on if its source was reached strictly earlier. Each pass follows moves only from
+    nodes whose time has just improved. A long search then drops the moves that can no longer improve anything,
+    and crosses chains by shortcuts of doubling length, which speed it up but are not needed for it to be complete.
     """
     reached, improved = _settle(seeds.withColumn("known", F.lit(False)))
-    steps, shortcuts, passes = moves.withColumn("departs", F.col("at")), iter(()), 0
-    while improved:
-        passes += 1
-        offers = _follow(steps, broadcast_if_small(reached.filter("improved"), improved * ROW_BYTES))
-        if passes > passes_before_shortcuts:
-            if (paths := next(shortcuts, None)) is None:
-                steps = checkpoint(_still_useful(steps, reached))
-                paths = next(shortcuts := _shortcuts(steps))
-            offers = offers.unionByName(_follow(paths, reached))
-        reached, improved = _settle(offers.unionByName(reached.drop("improved").withColumn("known", F.lit(True))))
+    steps, shortcuts, passes, due = moves.withColumn("departs", F.col("at")), iter(()), 0, passes_before_shortcuts
+    with ExitStack() as tables:
+        while improved:
+            if (passes := passes + 1) > due:
+                # A checkpoint would keep Spark's size estimate, which every doubling of the shortcuts squares.
+                steps = tables.enter_context(temporary_table(steps.sparkSession, _still_useful(steps, reached)))
+                shortcuts, due = _shortcuts(steps), 2 * passes + PASSES_BEFORE_SHORTCUTS
+            offers = _follow(steps, broadcast_if_small(reached.filter("improved"), improved * ROW_BYTES))
+            if (paths := next(shortcuts, None)) is not None:
+                offers = offers.unionByName(_follow(paths, reached))
+            reached, improved = _settle(offers.unionByName(reached.drop("improved").withColumn("known", F.lit(True))))
     return reached.drop("improved")
 
 
@@ -58,9 +60,12 @@ def _settle(arrivals: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _still_useful(steps: DataFrame, reached: DataFrame) -> DataFrame:
-    """The moves that arrive no later than their node is known to be reached."""
-    known = lookup(steps, reached.select("node", F.col("at").alias("known_at")), "node")
-    return known.filter(F.col("at") <= F.coalesce("known_at", "at")).drop("known_at")
+    """The moves that arrive no later than their node is known to be reached, and depart after something arrived."""
+    arrivals = reached.select("node", "at")
+    soonest = steps.select("node", "at").union(arrivals).groupBy("node").agg(F.min("at").alias("since"))
+    fed = lookup(steps, soonest, {"source": "node"}, "inner").filter(F.col("departs") > F.col("since"))
+    known = lookup(fed, arrivals.withColumnRenamed("at", "known_at"), "node")
+    return known.filter(F.col("at") <= F.coalesce("known_at", "at")).select(*steps.columns)
 
 
 def _shortcuts(steps: DataFrame) -> Iterator[DataFrame]:

@@ -4,7 +4,8 @@ A block may be cut anywhere, so its bytes mean nothing on their own. They are sh
 what follows its last line break to the next; no character, byte order mark or pair of quotes is split after that,
 and a block can only start inside or outside a quoted field. Each block is read both ways, and the outcomes, a few
 numbers per block, settle which way is right. Then every block hands on what follows its last whole record. Only
-those remainders and the numbers are shuffled, for as long as they are few enough to be broadcast back.
+those remainders and the numbers are shuffled, for as long as they are few enough to be broadcast back; beyond that,
+each pass shuffles the blocks once, evenly, by their ids.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,7 @@ def inspect_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = _shifted(evaluated_once(texts.withColumn("cut", landing.length_of_lines(F.col("text"))), ["cut"]))
 
     readings = measured(_readings(lines), _key_bytes())
-    unmarked = lookup(lines, readings, _BLOCK, "inner").withColumn("text", F.substr("text", F.col("skip") + 1))
+    unmarked = lines.join(readings, _BLOCK).withColumn("text", F.substr("text", F.col("skip") + 1))
     text = F.when(F.col("is_utf8"), _as_utf8(F.col("text"))).otherwise(F.col("text"))
     parts = _shifted(unmarked).select(*_BLOCK, text.alias("text"))
 
@@ -42,7 +43,7 @@ def inspect_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     shapes = shapes.withColumn("first_record", F.col("so_far") - F.col("records"))
     findings = checkpoint(_findings(shapes, readings))
     readable = lookup(shapes, findings.filter(F.col("state") == landing.READABLE), "file_id", "left_semi")
-    return findings, lookup(parts, measured(readable.select(*_BLOCK, "first_record"), _key_bytes()), _BLOCK, "inner")
+    return findings, parts.join(measured(readable.select(*_BLOCK, "first_record"), _key_bytes()), _BLOCK)
 
 
 def _shifted(blocks: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ def _shifted(blocks: DataFrame) -> DataFrame:
     heirs = with_previous(backwards, ["file_id"], ["from_end"], F.when(F.col("cut") > 0, F.col("block_id")), "heir")
     in_order = F.sort_array(F.collect_list(F.struct("block_id", "text")))["text"]
     handed = heirs.dropna(subset="heir").groupBy("file_id", "heir").agg(F.array_join(in_order, "").alias("handed"))
-    handed = measured(handed, _key_bytes() + F.octet_length("handed"))
-    kept = lookup(blocks.filter(F.col("cut") > 0), handed, {"file_id": "file_id", "block_id": "heir"})
+    handed = measured(handed.withColumnRenamed("heir", "block_id"), _key_bytes() + F.octet_length("handed"))
+    kept = blocks.filter(F.col("cut") > 0).join(handed, _BLOCK, "left")
     return kept.withColumn("text", F.concat_ws("", "handed", F.left("text", "cut"))).drop("handed", "cut")
 
 

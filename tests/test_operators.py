@@ -120,14 +120,15 @@ def test_shortcuts_cross_a_long_chain_in_few_passes(spark, monkeypatch):
     assert calls["pass"] <= 12
 
 
-@pytest.mark.parametrize("noise", ["arrivals", "departures"])
-def test_unrelated_moves_between_the_hops_do_not_slow_a_long_chain(spark, monkeypatch, noise):
+def test_unrelated_moves_between_the_hops_do_not_slow_long_chains(spark, monkeypatch):
     calls = Counter()
     settle = reachability._settle
     monkeypatch.setattr(reachability, "_settle", lambda rows: calls.update(["pass"]) or settle(rows))
-    moves = [(2 * step, step, step, step + 1, step == 0) for step in range(500)]
-    for step in range(500):
-        ends = (1000 + step, step) if noise == "arrivals" else (step, 1000 + step)
-        moves.append((2 * step - 1, 1000 + step, *ends, False))
+    moves = []
+    for first, noise in ((0, ["funding", "arrival"]), (5000, ["arrival", "departure"])):
+        for card in range(first, first + 500):
+            ends = {"funding": (-1, 1000 + card), "arrival": (1000 + card, card), "departure": (card, 2000 + card)}
+            for source, node in (*map(ends.get, noise), (card, card + 1)):
+                moves.append((len(moves), len(moves), source, node, (source, node) == (first, first + 1)))
     assert_same_rows(search(spark, moves), brute_force.earliest_arrivals(moves))
     assert calls["pass"] < 40

@@ -25,7 +25,7 @@ from cardmill.sinks.jdbc import Database
 from cardmill.sinks.tables import AppendTable, ReplacedTable
 from cardmill.snapshot import AS_OF_SETTING, DESTINATION_SETTING, Snapshot
 from cardmill.sources.column_map import KNOWN_TABLES, ColumnMap, InvalidColumnMap
-from cardmill.workspace import leave_marker
+from cardmill.workspace import for_each, leave_marker
 from tests import brute_force
 from tests.brute_force import Landing
 from tests.made_up import COLUMN_MAP, write_table
@@ -166,27 +166,25 @@ def test_generic_refresh_takes_its_tables_from_the_map_alone(spark, destination)
     assert rows_of(log.groupBy("notes").count()) == [("error download", 2), ("loaded", 4)]
 
 
-@pytest.mark.parametrize(
-    ("job", "stored"),
-    [
-        ("ingest_tables", "transactions/0-*"),
-        ("ingest_tables_generic", "transactions/0-*"),
-        ("refresh_rules", "cleaned/transactions.csv"),
-        ("refresh_generic", "tables/transactions.csv"),
-        ("daily_etl_run", "runs/*/clean-*/transactions"),
-        ("stream_file_ingest", "decoded/transactions/0-*"),
-    ],
-)
-def test_every_file_job_keeps_a_thousand_columns_under_their_own_names(spark, tmp_path, destination, job, stored):
+def test_every_file_job_keeps_a_thousand_columns_under_their_own_names(spark, tmp_path, destination):
+    outputs = {
+        "ingest_tables": "transactions/0-*",
+        "ingest_tables_generic": "transactions/0-*",
+        "refresh_rules": "cleaned/transactions.csv",
+        "refresh_generic": "tables/transactions.csv",
+        "daily_etl_run": "runs/*/clean-*/transactions",
+        "stream_file_ingest": "decoded/transactions/0-*",
+    }
     unmapped = ["${a}", "${b}", "${env:HOME}", *(f"c{number}" for number in range(1000))]
     text = f"{','.join(unmapped)},id,from_card_id,amount,created_at\n{'x,' * len(unmapped)}77,1,12.5,2024-01-01"
     write_table(tmp_path / "landing_files.parquet", "landing_files", [(1, "t03.csv", text.encode())])
     write_table(tmp_path / "column_map.parquet", "column_map", [("current", COLUMN_MAP)])
     with settings(spark, {DESTINATION_SETTING: destination}):
-        named_queries()[job](spark, str(tmp_path))
-    row = spark.read.load(f"{destination}/{job}/{stored}", "csv" if "." in stored else "parquet", header=True).first()
-    assert [row[name] for name in unmapped] == ["x"] * len(unmapped)
-    assert (int(row["id"]), float(row["amount"])) == (77, 12.5)
+        for_each(spark, outputs, lambda job: named_queries()[job](spark, str(tmp_path)))
+    for job, path in outputs.items():
+        row = spark.read.load(f"{destination}/{job}/{path}", "csv" if "." in path else "parquet", header=True).first()
+        assert [row[name] for name in unmapped] == ["x"] * len(unmapped), job
+        assert (int(row["id"]), float(row["amount"])) == (77, 12.5), job
 
 
 def test_a_table_that_cannot_be_written_is_audited_and_stops_no_other(spark, column_map, destination):
