@@ -49,6 +49,7 @@ class _Activations(NamedTuple):
     """`features` has a row per prediction: its own embedding, and then what it has gathered by attention."""
 
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     features: np.ndarray
@@ -87,9 +88,9 @@ def gradient(weights: np.ndarray, batch: Batch) -> np.ndarray:
     d_hidden *= active
     slopes.feed_forward[:] = d_hidden @ seen.features
 
-    d_features = (d_hidden.T @ layers.feed_forward).reshape(-1, STRIDE, 2 * WIDTH)
-    d_own, d_context = d_features[..., :WIDTH], d_features[..., WIDTH:]
-    d_scores = d_context @ seen.embedded.mT
+    d_own = d_hidden.T @ layers.feed_forward[:, :WIDTH]
+    d_context = (d_hidden.T @ layers.feed_forward[:, WIDTH:]).reshape(-1, STRIDE, WIDTH)
+    d_scores = d_context @ seen.keys
     d_scores -= np.einsum("bsw,bsw->bs", d_scores, seen.attention)[..., None]
     d_scores *= seen.attention
     slopes.distance_bias[:] = np.bincount(_DISTANCES[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE])
@@ -98,10 +99,11 @@ def gradient(weights: np.ndarray, batch: Batch) -> np.ndarray:
 
     d_embedded = np.matmul(seen.attention.mT, d_context, out=seen.embedded)
     d_embedded += d_scores.mT @ seen.queries
-    d_embedded[:, OVERLAP:] += d_own + (d_queries @ layers.query.T).reshape(d_own.shape)
+    d_own += d_queries @ np.ascontiguousarray(layers.query.T)
+    d_embedded[:, OVERLAP:] += d_own.reshape(d_context.shape)
     # Adding pairs of values as complex numbers halves the number of scattered additions.
     pairs, half = np.result_type(weights, np.complex64), WIDTH // 2
-    cells = (batch.inputs.reshape(-1, 1) * half + np.arange(half)).ravel()
+    cells = np.arange(EMBEDDINGS * half).reshape(-1, half).take(batch.inputs, axis=0).ravel()
     np.add.at(slopes.embedding.ravel().view(pairs), cells, d_embedded.ravel().view(pairs))
     return flat
 
@@ -130,7 +132,9 @@ def _forward(layers: Layers, inputs: np.ndarray) -> _Activations:
     features[..., :WIDTH] = embedded[:, OVERLAP:]
     by_prediction = features.reshape(-1, 2 * WIDTH)
     queries = (by_prediction[:, :WIDTH] @ layers.query).reshape(-1, STRIDE, WIDTH)
-    attention = queries @ embedded.mT
+    # Small products are much faster with a contiguous right side than with a transposed view.
+    keys = np.ascontiguousarray(embedded.mT)
+    attention = queries @ keys
     np.exp(np.clip(attention, -_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
     attention *= np.exp(layers.distance_bias)[_DISTANCES] * _VISIBLE
     attention /= (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)).reshape(-1, STRIDE, 1)
@@ -141,7 +145,7 @@ def _forward(layers: Layers, inputs: np.ndarray) -> _Activations:
     logits = layers.output @ hidden
     logits += layers.output_bias
     logits -= logits.max(axis=0)
-    return _Activations(embedded, queries, attention, by_prediction, hidden, np.exp(logits, out=logits))
+    return _Activations(embedded, keys, queries, attention, by_prediction, hidden, np.exp(logits, out=logits))
 
 
 def _target_cells(batch: Batch) -> np.ndarray:

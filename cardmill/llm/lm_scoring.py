@@ -105,7 +105,7 @@ def score_documents(
     held_out = ~F.coalesce(training, F.lit(False))
     rows = docs.select("doc_id", held_out.alias("held_out"), "text").withColumn("key", F.xxhash64("*"))
     labels = ("doc_id", "held_out", "key")
-    as_ids = map_texts(rows, lambda texts: [list(map(subwords.encode, texts))], "ids binary", labels)
+    as_ids = map_texts(rows, lambda texts: [subwords.encode_all(texts)], "ids binary", labels)
     with temporary_table(docs.sparkSession, as_ids) as encoded:
         model = fit_subword_model(encoded.filter(~F.col("held_out")), subwords, tokens_per_shard)
         keep = (_identity(), (F.length("ids") / 2 + 1).cast("long").alias("n_subwords"))

@@ -1,17 +1,22 @@
 """The subwords that the language model reads: a byte-level BPE vocabulary, with ids added for begin and end."""
 
+import re
 from base64 import b64decode
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tiktoken import Encoding
 
-# How byte-level vocabularies cut a word before merging.
-_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+# How byte-level vocabularies cut a word before merging. A space only ever starts a part, so no part spans two words.
+_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+| ?[^\S ]+"
 # A longer word is merged in stretches of this many characters, since merging can take quadratic time.
 _STRETCH = 1024
+_LONG_WORD = re.compile(f" [^ ]{{{_STRETCH},}}")
 
 
 class Subwords:
@@ -32,15 +37,24 @@ class Subwords:
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a text's words, each with A to Z in lower case and one space before it."""
-        words = text.lower().split()
-        if max(map(len, words), default=0) < _STRETCH:
-            stretches = [b" ".join([b"", *words]).decode(errors="replace")]
-        else:
-            spaced = (" " + word.decode(errors="replace") for word in words)
-            stretches = (word[start : start + _STRETCH] for word in spaced for start in range(0, len(word), _STRETCH))
-        encoded = (self._encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in stretches if stretch)
+        spaced = b" ".join([b"", *text.lower().split()]).decode(errors="replace")
+        cuts = (cut for word in _LONG_WORD.finditer(spaced) for cut in range(*word.span(), _STRETCH))
+        stretches = (spaced[start:end] for start, end in pairwise([0, *cuts, len(spaced)]) if start < end)
+        encoded = (self._encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in stretches)
         return b"".join(map(pack_ids, encoded))
 
+    def encode_all(self, texts: Sequence[bytes]) -> pa.BinaryArray:
+        """What `encode` gives for each text, but a word that the texts use many times is merged only once."""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.binary()).view(pa.string())))
+        numbered = words.flatten().view(pa.binary()).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.frombuffer(self.encode(b" ".join(distinct)), "<u2")
+        starts = np.append(np.flatnonzero(self.starts_word[ids]), len(ids))
+        # White space at either end of a text leaves an empty word, which has no ids.
+        offsets = starts[np.append(0, np.cumsum(distinct.astype(bool)))].astype(np.int32) * ids.itemsize
+        spelled = pa.Array.from_buffers(pa.binary(), len(distinct), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, spelled.take(numbered.indices)), b"")
+
     @cached_property
     def _encoding(self) -> Encoding:
         return Encoding("subwords", pat_str=_PARTS, mergeable_ranks=self._ranks, special_tokens={})

@@ -51,6 +51,15 @@ def test_subwords_spell_the_words_of_a_text_whole():
     assert b"".join(map(spelling.get, ids)) == b" " + b" ".join(text.lower().split())
 
 
+def test_texts_encoded_together_get_the_ids_that_they_get_alone():
+    vocabulary, dice = Subwords(tokenizer_file(MULTILINGUAL_VOCABULARY)), random.Random(2)
+    # The invalid bytes are made up for the test.
+    parts = [*map(str.encode, ["The", "'s", " ", " ", "\n", "\v", "\xa0", "\x1c", "\0", "É", "🧪", "12"]), b"\xe2\x82"]
+    mixed = [b"".join(dice.choices(parts, k=count % 40)) for count in range(400)]
+    for texts in (mixed, [b"", b" "], [b""], [b"a " + b"xy" * 3000 + b" b", b"\0", b"A"]):
+        assert vocabulary.encode_all(texts).to_pylist() == list(map(vocabulary.encode, texts))
+
+
 def test_backpropagation_agrees_with_finite_differences(model):
     batch = model.batch(model.windows([subwords(40).tobytes(), b""])[0])
 
