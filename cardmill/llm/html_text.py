@@ -10,12 +10,13 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.llm.html_pages import Page
-from cardmill.llm.texts import map_batches, text_slices, utf8
+from cardmill.llm.texts import map_batches, map_texts, text_slices, utf8
 from cardmill.operators.joins import lookup, measured
+from cardmill.workspace import checkpoint
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -28,6 +29,9 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, templates_per_host:
     Paths with equal votes are tried in a fixed order, and of equally good containers the first counts. Null or empty
     html gives empty text; long html is read whole. Every row votes and gets a result, also if it is repeated or has
     a null id. Other columns are not read.
+
+    Every winning path counts. `templates_per_host` bounds the list of them that travels with a page and does not
+    affect the result: the pages of a host with more look up their own paths instead, and are parsed once more for it.
     """
     url = F.col("url").cast("string")
     host = F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
@@ -40,16 +44,44 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, templates_per_host:
         .agg(F.sum("votes").alias("votes"), F.sum("pages").alias("pages"))
         .filter((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
     )
-    winners = (
-        tally.withColumn("rank", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path")))
-        .filter(F.col("rank") <= templates_per_host)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "path")))["path"].alias("paths"))
-    )
-    guided = lookup(rows, measured(winners, F.octet_length("host") + 8 * F.size("paths")), "host")
+    winners = checkpoint(tally.drop("pages"))
+    crowded = winners.groupBy("host").count().filter(F.col("count") > templates_per_host).select("host")
+    crowded = measured(crowded, F.octet_length("host"))
+    guided = _with_host_paths(*(lookup(side, crowded, "host", "left_anti") for side in (rows, winners)))
+    if not crowded.isEmpty():
+        guided = guided.unionByName(_with_own_path(lookup(rows, crowded, "host", "left_semi"), winners))
     return map_batches(guided, _extract, "page_id long, url string, text string, by_consensus boolean")
 
 
+def _precedence() -> Column:
+    """Orders winning paths, from the most votes down."""
+    return F.struct((-F.col("votes")).alias("rank"), "path")
+
+
+def _with_host_paths(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """The pages with all the winning `paths` of their host, in order."""
+    listed = winners.groupBy("host").agg(F.sort_array(F.collect_list(_precedence()))["path"].alias("paths"))
+    return lookup(rows, measured(listed, F.octet_length("host") + 8 * F.size("paths")), "host")
+
+
+def _with_own_path(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """The pages with, as `paths`, the first winning path that each holds. Ids may repeat, so digests identify pages."""
+    key = ["host", "digest"]
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    held = map_texts(rows, _container_paths, "paths array<long>", key).select(*key, F.explode("paths").alias("path"))
+    chosen = (
+        lookup(held, measured(winners, F.octet_length("host")), ["host", "path"], "inner")
+        .groupBy(*key)
+        .agg(F.array(F.min(_precedence())["path"]).alias("paths"))
+    )
+    return lookup(rows, measured(chosen, F.octet_length("host") + F.octet_length("digest") + 8), key).drop("digest")
+
+
+def _container_paths(sources: list[bytes]) -> tuple[list[list[int]]]:
+    pages = (Page(html.decode(errors="replace")) for html in sources)
+    return ([list({container.path for container in page.containers}) for page in pages],)
+
+
 def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each host and path in a slice, the `pages` that have it and their `votes` for it."""
     for rows, sources in text_slices(batches):

@@ -1,5 +1,6 @@
 import re
 from html import unescape
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from cardmill.llm import queries
 from cardmill.llm.html_pages import Page
 from cardmill.llm.html_text import extract_main_text
+from cardmill.operators import joins
 from tests.llm.corpus import prose, stored, table
 from tests.support import assert_same_rows
 
@@ -65,6 +67,22 @@ def test_a_host_outvotes_a_misleading_page_in_each_of_its_templates(spark):
     assert_same_rows(found, list(zip(range(7), [ONE, ONE, ONE, TWO, TWO, "short", ONE], [True] * 6 + [False])))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_every_template_counts_on_a_host_that_has_many(spark, monkeypatch, broadcast_bytes):
+    def story(theme, text, beside, other="b"):
+        return f"<div class=theme-{theme}><p>{text}</div><div class=theme-{other}><p>{beside}</div>"
+
+    themes = list(map("".join, product("ghijklmnop", repeat=2)))
+    cases = [("many", story(theme, ONE, "brief"), ONE, True) for theme in [*themes, *themes, "pp", "pp"]]
+    cases += [("many", story(theme, "short", ONE), "short", True) for theme in themes]
+    cases += [("many", story("gg", ONE, "more votes", "pp"), "more votes", True), ("many", None, "", False)]
+    cases += [("few", story("gg", ONE, "brief"), ONE, True)] * 2 + [("few", story("pp", "short", ONE), ONE, False)]
+    rows = [(number % 2 or None, f"https://{host}.example", html) for number, (host, html, *_) in enumerate(cases)]
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    found = extract_main_text(table(spark, PAGES, [*rows, (2, None, "<p>a")]))
+    assert_same_rows(found, [*((*row[:2], *case[2:]) for row, case in zip(rows, cases)), (2, None, "a", False)])
+
+
 def test_odd_rows_long_pages_and_empty_tables(spark):
     rows = [(1, None, "<p>a"), (2, "no url", None), (3, "http://a.example", ""), (None, "http://b.example", "<p>b")]
     rows += [rows[-1], (4, "http://a.example", f"<p>{ONE}" * 20_000)]
