@@ -3,12 +3,14 @@
 Items and windows are bags of word shingles. A shingle weighs less the more items have it, so that a shared question
 template does not make items alike. Fingerprints are taken over the benchmark's own shingles; any other shingle would
 add only noise. They are cut into blocks, and two that are within `RADIUS` must have a block within `FLIPS` (Norouzi,
-Punjani and Fleet, CVPR 2012), so an equi-join on blocks finds every item within the radius of a window. The exact
-weighted Jaccard similarity then decides.
+Punjani and Fleet, CVPR 2012), so an equi-join on blocks finds every item within the radius of a window. A window that
+holds only part of an item may lie further off. Those are found by the item's rarest shingles, of which it must hold
+one, so no leak depends on the radius. The exact weighted share of the item that the window holds then decides.
 
-Windows that cannot win are not fingerprinted. One with too few benchmark shingles cannot reach the threshold, and
+Windows that cannot win are not fingerprinted. One with too little benchmark weight cannot reach the threshold, and
 one that starts on a shingle foreign to all items of its size does no worse for moving on by a word. So the corpus is
 read once, and while the benchmark is small enough to broadcast, only its shingles in the corpus are shuffled.
+Items too short for a shingle are looked up whole, in a second reading that happens only if there are any.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,24 +34,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold:
     """For each `doc_id` and `item_id` that it leaks, the best window: `similarity`, `first_word` and `distance`.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits in any case, so layout and punctuation
-    hide nothing, and texts are searched whole. The similarity is the weight of the item's shingles that the window
-    has, over the weight of all its shingles and a full weight for every other one in the window. Ties go to the first
-    window; words count from 0. A document or item that is null or has fewer than `width` words matches nothing.
-    Repeated rows of either table count once, rows that share an id are reported together, and null is an id.
+    hide nothing, and texts are searched whole. A window leaks an item if it holds the share `threshold` of the item's
+    shingles, by weight. The similarity ranks such windows and may be lower: it is the weight held, over the weight of
+    all the item's shingles and a full weight for every other one in the window. Ties go to the first window; words
+    count from 0. An item of fewer than `width` words is one shingle. A text that is null or has no word matches
+    nothing. Repeated rows of either table count once, rows that share an id are reported together, and null is an id.
     """
     items, vocabulary, longest = _prepare(benchmark, width)
     windows = _windows(_shingles(docs, ["doc_id"], width), vocabulary, longest, threshold)
-    details = measured(items.select("item", "item_id", "wanted"), 8 * F.size("wanted"))
-    candidates = lookup(_within_radius(windows, items), details, "item", "inner")
+    columns = ["doc_id", "place", "span", "features", "item", "distance"]
+    near = _within_radius(windows, items).select(columns)
+    far = _beyond_radius(windows, items, threshold).select(columns).distinct()
+    details = measured(items.select("item", "item_id", "wanted", "weight"), 8 * F.size("wanted"))
+    candidates = lookup(near.union(far), details, "item", "inner")
 
+    held = _weight(F.array_intersect("wanted", "features"))
     foreign = F.col("span") - F.size(F.filter("features", lambda feature: F.array_contains("wanted", feature)))
-    similarity = _weight(F.array_intersect("wanted", "features")) / (_weight(F.col("wanted")) + FULL_WEIGHT * foreign)
-    best = F.max(F.struct(similarity.alias("similarity"), (-F.col("place")).alias("earliness"), "distance"))
+    similarity = (held / (F.col("weight") + FULL_WEIGHT * foreign)).alias("similarity")
+    best = F.max(F.struct("similarity", (-F.col("place")).alias("earliness"), "distance"))
     return (
-        candidates.groupBy("doc_id", "item_id")
+        candidates.filter(held / F.col("weight") >= threshold)
+        .select("doc_id", "item_id", "place", similarity, "distance")
+        .unionByName(_short_leaks(docs, benchmark, width))
+        .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word"), "best.distance")
-        .filter(F.col("similarity") >= threshold)
     )
 
 
@@ -78,10 +87,30 @@ def _weight(features: Column) -> Column:
     return array_sum(F.transform(features, _weight_of))
 
 
+def _words(rows: DataFrame, keys: list[str]) -> DataFrame:
+    folded = F.replace(F.lower(whole_text()), F.lit("ß"), F.lit("ss"))
+    return rows.select(*keys, F.array_remove(F.split(folded, r"[^\p{L}\p{M}\p{N}]+"), "").alias("words"))
+
+
+def _short_leaks(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """Every `place` at which a document holds all of an item that has fewer than `width` words."""
+    short = _words(benchmark, ["item_id"]).filter(F.size("words").between(1, width - 1)).distinct()
+    short = measured(short.select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("shingle")))
+    lengths = short.agg(F.collect_set("length")).first()[0]
+    phrases = (
+        _words(docs if lengths else docs.limit(0), ["doc_id"])
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+        .select("*", F.posexplode("words").alias("place", "first"))
+        .withColumn("shingle", F.xxhash64(F.slice("words", F.col("place") + 1, "length")))
+        .drop("words", "first")
+    )
+    found = lookup(phrases, short, ["length", "shingle"], "inner")
+    return found.select("doc_id", "item_id", "place", F.lit(1.0).alias("similarity"), F.lit(0).alias("distance"))
+
+
 def _shingles(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
     """A row for the `shingle` at each `place` of each text, which has `total` places."""
-    folded = F.replace(F.lower(whole_text()), F.lit("ß"), F.lit("ss"))
-    words = rows.select(*keys, F.array_remove(F.split(folded, r"[^\p{L}\p{M}\p{N}]+"), "").alias("words"))
+    words = _words(rows, keys)
     placed = words.select(*keys, "words", F.posexplode(F.slice("words", width, F.size("words"))).alias("place", "last"))
     members = [F.get("words", F.col("place") + step) for step in range(width - 1)]
     shingle = F.shiftrightunsigned(F.xxhash64(*members, "last"), 64 - BITS)
@@ -89,22 +118,32 @@ def _shingles(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
 
 
 def _prepare(benchmark: DataFrame, width: int) -> tuple[DataFrame, DataFrame, int]:
-    """The fingerprinted items; each shingle's `feature` and the `sizes` of its items; and the largest size."""
+    """The fingerprinted items; each shingle's `feature` and the `sizes` of its items; and the largest size.
+
+    An item lists its `wanted` features from the rarest on. Each size comes with the weight of its `lightest` item.
+    """
     distinct = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct()
     shingles = checkpoint(_shingles(distinct, ["item", "item_id"], width).drop("place").distinct())
     weight = F.greatest(FULL_WEIGHT + 1 - F.length(F.bin(F.count("*"))), F.lit(1)).cast("long")
-    vocabulary = shingles.groupBy("shingle").agg(
-        (F.shiftleft(weight, BITS) + F.col("shingle")).alias("feature"), F.collect_set("total").alias("sizes")
+    features = shingles.groupBy("shingle").agg(
+        (F.shiftleft(weight, BITS) + F.col("shingle")).alias("feature"), F.count("*").alias("holders")
     )
-    vocabulary = measured(vocabulary, 4 * F.size("sizes"))
     items = (
-        lookup(shingles, vocabulary, "shingle")
+        lookup(shingles, features, "shingle")
         .groupBy("item", "item_id", F.col("total").alias("size"))
-        .agg(F.collect_list("feature").alias("wanted"))
-        .withColumn("target", simhash(F.col("wanted")))
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "feature")))["feature"].alias("wanted"))
+        .withColumns({"target": simhash(F.col("wanted")), "weight": _weight(F.col("wanted"))})
     )
     items, seen = checkpoint_measuring(items, longest=F.max("size"))
-    return items, vocabulary, seen["longest"] or 1
+    vocabulary = (
+        items.select("size", "weight", F.explode("wanted").alias("feature"))
+        .groupBy("feature", "size")
+        .agg(F.min("weight").alias("lightest"))
+        .groupBy("feature")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "lightest"))).alias("sizes"))
+        .withColumn("shingle", F.col("feature").bitwiseAND((1 << BITS) - 1))
+    )
+    return items, measured(vocabulary, 32 * F.size("sizes")), seen["longest"] or 1
 
 
 def _windows(shingles: DataFrame, vocabulary: DataFrame, longest: int, threshold: float) -> DataFrame:
@@ -113,13 +152,15 @@ def _windows(shingles: DataFrame, vocabulary: DataFrame, longest: int, threshold
     onwards = Window.partitionBy("doc_id", "total").orderBy("place").rangeBetween(0, longest - 1)
     starts = hits.withColumn("ahead", F.collect_list(F.struct("place", "feature")).over(onwards))
 
+    def features(size: Column) -> Column:
+        return F.filter("ahead", lambda hit: hit["place"] < F.col("place") + size)["feature"]
+
     def window(size: Column) -> Column:
-        features = F.filter("ahead", lambda hit: hit["place"] < F.col("place") + size)["feature"]
         span = F.least(size, F.col("total") - F.col("place"))
-        return F.struct(size.alias("size"), span.alias("span"), features.alias("features"))
+        return F.struct(size.alias("size"), span.alias("span"), features(size).alias("features"))
 
-    dense = F.filter(F.transform("sizes", window), lambda one: F.size(one["features"]) / one["span"] >= threshold)
-    windows = starts.select("doc_id", "place", F.inline(dense))
+    reachable = F.filter("sizes", lambda one: _weight(features(one["size"])) / one["lightest"] >= threshold)
+    windows = starts.select("doc_id", "place", F.inline(F.transform(reachable["size"], window)))
     return checkpoint(windows.withColumn("fingerprint", let(F.array_distinct("features"), simhash)))
 
 
@@ -141,6 +182,21 @@ def _within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _beyond_radius(windows: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Each window with every `item` of its size beyond the radius, once for each of its rarest features that it holds.
+
+    The rarest weigh most, so a window that lacks more than the share 1 - `threshold` of them falls short.
+    """
+    rarest = F.slice("wanted", 1, (F.ceil((1 - threshold) * F.size("wanted")) + 1).cast("int"))
+    index = items.select("item", "size", "target", F.explode(rarest).alias("feature"))
+    probes = windows.withColumn("feature", F.explode(F.array_distinct("features")))
+    return (
+        lookup(probes, measured(index), ["size", "feature"], "inner")
+        .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target"))))
+        .filter(F.col("distance") > RADIUS)
+    )
+
+
 def _blocks(fingerprint: Column) -> Column:
     mask = (1 << BLOCK_BITS) - 1
     return F.array(*(F.shiftright(fingerprint, block * BLOCK_BITS).bitwiseAND(mask) for block in range(BLOCKS)))

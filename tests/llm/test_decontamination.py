@@ -24,13 +24,15 @@ def by_trying_every_window(docs, items):
 
     def best(text, item):
         windows, wanted = (text[place : place + len(item)] for place in range(len(text))), set(item)
-        return max(
+        similarities = (
             weight(wanted.intersection(window)) / (weight(wanted) + 4 * sum(one not in wanted for one in window))
             for window in windows
+            if weight(wanted.intersection(window)) / weight(wanted) >= 0.8
         )
+        return max(similarities, default=None)
 
     pairs = [(doc[0], item[0], best(shingles(doc[1]), shingles(item[1]))) for doc in docs for item in items]
-    return [pair for pair in pairs if pair[2] >= 0.8]
+    return [pair for pair in pairs if pair[2] is not None]
 
 
 def test_leaks_are_those_of_trying_every_window(spark, monkeypatch, without_python_tasks):
@@ -50,6 +52,27 @@ def test_leaks_are_those_of_trying_every_window(spark, monkeypatch, without_pyth
     assert 20 < len(expected) < 80 and any(similarity < 0.85 for *_, similarity in expected)
 
 
+def test_a_passage_leaks_its_item_whatever_surrounds_it(spark):
+    items = [(number, prose(number, 59)) for number in range(30)]
+
+    def passage(number, n_words):
+        return " ".join(items[number][1].split()[:n_words])
+
+    docs = [(number, f"{passage(number, 48)} {passage(number - 1, 20)}") for number in range(30)]
+    docs += [(n_words, f"{prose('before', 30)} {passage(0, n_words)} {prose('after', 30)}") for n_words in (47, 48, 50)]
+    found = find_leaks(documents(spark, docs), benchmark(spark, items)).collect()
+    assert sorted(row[:2] for row in found) == [*zip(range(30), range(30)), (48, 0), (50, 0)]
+    assert any(row.distance > RADIUS for row in found)
+
+
+def test_short_items_leak_only_as_a_whole(spark, without_python_tasks):
+    items = benchmark(spark, [(1, "Alpha"), (2, "beta gamma"), (3, "one two three four"), (4, "?!")])
+    rows = [(1, "alpha"), (2, "x y z Beta, gamma: alpha alpha"), (3, "gamma beta"), (4, "alphabet one two three")]
+    rows += [(5, f"{prose(1, 9)} one two three four")]
+    found = find_leaks(documents(spark, rows), items).drop("distance")
+    assert_same_rows(found, [(1, 1, 1.0, 0), (2, 1, 1.0, 5), (2, 2, 1.0, 3), (5, 3, 1.0, 9)])
+
+
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
     dice = random.Random(6)
     targets = [dice.getrandbits(BITS) for _ in range(20)]
@@ -66,7 +89,7 @@ def test_disguises_ties_odd_rows_and_long_texts(spark):
     rows = [(1, f"x {item.upper().replace(' ', '!! | ')}"), (2, f"{item}\n{item}"), (3, "too few words")]
     rows += [(4, f"{prose(1, 300_000)} {item}"), (5, prose(4, 9)), *odd_rows(item)]
     found = find_leaks(documents(spark, rows), items).select("doc_id", "item_id", "first_word")
-    assert_same_rows(found, [(1, 1, 1), (2, 1, 0), (4, 1, 300_000), (5, None, 0), (9004, 1, 0), (None, 1, 0)])
+    assert_same_rows(found, [(1, 1, 1), (2, 1, 0), (3, 4, 0), (4, 1, 300_000), (5, None, 0), (9004, 1, 0), (None, 1, 0)])
 
 
 def test_empty_tables(spark):
