@@ -7,6 +7,8 @@ encoding and each doubling of the length, at a level that halves with every doub
 a long string easily and need more licence to see it in a short one. Texts are read once and never shuffled.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ _SHORTEST_ASSIGNED = 12
 _ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 _HEX = r"[0-9a-f]{16,}"
 _CANDIDATE = r"(?<![\w+/-])[\w+/-]{20,}+={0,2}"
+# No encoding has both kinds of separator. A run that does is cut at each kind in turn, and its pieces are tested.
+_PIECES = (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{20,}+={0,2}", r"(?<![\w-])[\w-]{20,}+={0,2}")
 _SHORTEST_BAND = 4
 # P-values are rounded up to a grid of 20 steps per power of ten, so the procedure needs only their histogram.
 _GRADES_PER_DECADE, _SMALLEST_P = 20, 1e-30
@@ -34,6 +38,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     The kinds are `assign` (a password, secret, token or key, from its name to the end of a value of 12 characters or
     more), `access` (a cloud access key), `hex` (16 or more hex digits) and `random` (a candidate that the tests did
     not clear). Spans of different kinds may overlap; they are ordered by start, and ties by kind as listed.
+    Candidates have 20 characters or more, and those that remain and overlap are reported as one span.
 
     A null or empty text has no spans, and a long one is searched whole. Every row is counted and gets a result of its
     own, also if it is repeated or its id is null. The secrets themselves are never stored.
@@ -45,14 +50,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         docs.select(
             "doc_id",
             F.concat(*(_spans(kind, matches) for kind, matches in matched)).alias("certain"),
-            F.filter(F.transform(_matches(text, _CANDIDATE), _tested), F.isnotnull).alias("candidates"),
+            F.filter(F.transform(_candidates(text), _tested), F.isnotnull).alias("candidates"),
         )
     )
     cleared_from = _clearing_grades(findings.select(F.inline("candidates")), false_discovery_rate)
     uncleared = F.filter(
         "candidates", lambda one: F.coalesce(one["grade"] < F.try_element_at(cleared_from, one["family"]), F.lit(True))
     )
-    spans = F.transform(F.sort_array(F.concat("certain", _spans("random", uncleared))), _with_kind)
+    spans = F.transform(F.sort_array(F.concat("certain", _spans("random", let(uncleared, _merged)))), _with_kind)
     return findings.select("doc_id", spans.alias("spans"))
 
 
@@ -77,6 +82,32 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
+def _candidates(text: Column) -> Column:
+    """The long runs of encoded characters, as matches; in place of a run that fits no alphabet, its pieces that do."""
+
+    def pieces(run: Column) -> Column:
+        def in_text(piece: Column) -> Column:
+            edges = ((run["start"] + piece[edge]).alias(edge) for edge in ("start", "end"))
+            return F.struct(piece["value"].alias("value"), *edges)
+
+        mixed = run["value"].rlike("[+/]") & run["value"].rlike("[_-]")
+        found = F.concat(*(_matches(run["value"], pattern) for pattern in _PIECES))
+        return F.when(mixed, F.transform(found, in_text)).otherwise(F.array(run))
+
+    return F.flatten(F.transform(_matches(text, _CANDIDATE), pieces))
+
+
+def _merged(spans: Column) -> Column:
+    """The `start` and `end` of each chain of overlapping spans: with both sorted, a start before an end is in one."""
+
+    def chains(starts: Column, ends: Column) -> Column:
+        first = F.filter(starts, lambda start, place: F.coalesce(F.get(ends, place - 1) <= start, F.lit(True)))
+        last = F.filter(ends, lambda end, place: F.coalesce(end <= F.get(starts, place + 1), F.lit(True)))
+        return F.zip_with(first, last, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return let(F.sort_array(spans["start"]), lambda starts: let(F.sort_array(spans["end"]), partial(chains, starts)))
+
+
 def _with_kind(span: Column) -> Column:
     kind = F.get(F.lit(list(KINDS)), span["rank"])
     return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))

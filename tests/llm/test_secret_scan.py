@@ -64,6 +64,22 @@ def test_random_keys_are_reported_and_orderly_strings_are_cleared(spark):
     assert not any(spans[number] for number in range(len(keys), len(rows)))
 
 
+def test_keys_are_found_in_runs_that_mix_the_separators_of_two_encodings(spark):
+    # These keys are made up for the test.
+    keys = random_keys(43, 50)
+    cases = [("é https://host.example/reset/", key, "/done") for key in keys if re.search("[_-]", key)]
+    cases += [("backup_key-", f"{key}=", " x") for key in keys if re.search("[+/]", key)]
+    texts = [*map("".join, cases), *["files/annual_report_for_the_year_2024_final"] * 40]
+    spans = dict(find_secrets(documents(spark, enumerate(texts))).collect())
+
+    def covered_once(number, lead, key, _):
+        return [start <= len(lead) and len(lead + key) <= end for _, start, end in spans[number]] == [True]
+
+    assert sum(covered_once(number, *case) for number, case in enumerate(cases)) >= 0.93 * len(cases)
+    assert any(spans[n] == [("random", len(lead), len(lead + key))] for n, (lead, key, _) in enumerate(cases))
+    assert not any(spans[number] for number in range(len(cases), len(texts)))
+
+
 def test_p_values_of_random_strings_are_no_smaller_than_chance_allows(spark):
     values = frame(spark, "value string", [(key,) for key in random_keys(40, 100)])
     p_value = randomness_p_value(F.col("value"), infer_encoding(F.col("value")))
