@@ -30,8 +30,10 @@ links AS (
     SELECT a, b FROM pairs JOIN sizes l ON l.doc_id = a JOIN sizes r ON r.doc_id = b
     WHERE 100 * shared >= 80 * (l.n + r.n - shared)
 ),
+degrees AS (SELECT doc_id, count(b) AS n_links FROM sizes LEFT JOIN links ON a = doc_id AND a <> b GROUP BY doc_id),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, n_links
+FROM sizes JOIN reached USING (doc_id) JOIN degrees USING (doc_id) GROUP BY ALL
 """

@@ -5,17 +5,20 @@ bounded size, and a tile reports only enough links to connect what it found, nev
 neighbourhoods are one tile. A large one is first verified in overlapping blocks, which takes linear time and
 connects a mass of near copies; only the members left outside its largest group are then held against all others.
 Shingles are compared by 64-bit hashes.
+
+Counting each document's links does take every pair of distinct sets in a neighbourhood. All its blocks then meet
+each other, a pair counts in the first neighbourhood that holds both, and only sums leave the tiles.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.llm.arrays import first_of_equals, has_equal
@@ -36,7 +39,7 @@ _TILE = ("anchor", "down", "across")
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = BLOCK_WEIGHT
+    docs: DataFrame, similarity: Similarity = Similarity(), block_weight: int = BLOCK_WEIGHT, count_links: bool = False
 ) -> DataFrame:
     """Each row's `doc_id`, its `n_shingles`, and `component_id`: the lowest id that a chain of similar texts reaches.
 
@@ -44,6 +47,10 @@ def near_duplicate_groups(
     the threshold is similar. A text that is null or has no word has no shingles and is linked with nothing, and
     neither is a row with a null id, whose component is null. Repeated rows each get a result; texts that share an id
     act as one document in a chain. `block_weight` sizes the tasks and does not affect the result.
+
+    `count_links` adds `n_links`, the number of other documents that are similar to the row's, exact copies included.
+    An id counts once for each different set of shingles that it has. The time for this grows with the square of a
+    mass of different near copies.
     """
     docs = docs.select(F.col("doc_id").cast("long"), utf8())
     sets = checkpoint(map_texts(docs, partial(_describe_sets, similarity), "n_shingles long, digest binary"))
@@ -51,16 +58,22 @@ def near_duplicate_groups(
     leaders = sets.groupBy("digest").agg(F.min("doc_id").alias("leader"))
     leads = F.col("doc_id").eqNullSafe(F.col("leader")) & F.col("leader").isNotNull()
     sets, seen = checkpoint_measuring(
-        lookup(sets, leaders, "digest").drop("digest"), shingles=F.sum(F.when(leads, F.col("n_shingles")))
+        lookup(sets, leaders, "digest"), shingles=F.sum(F.when(leads, F.col("n_shingles")))
     )
     followers = sets.groupBy("doc_id").agg(F.some(leads).alias("leads")).filter(~F.col("leads"))
     _, distinct = split_by_id(docs, followers)
 
     with temporary_table(docs.sparkSession, shared_signatures(distinct, similarity, seen["shingles"] or 0)) as shared:
         members = checkpoint(neighbourhoods(shared))
-    groups = _connect(members, distinct, similarity, block_weight)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "leader", "doc_id"))
-    return lookup(sets, groups, {"leader": "node"}).select("doc_id", "n_shingles", component.alias("component_id"))
+    columns = ["doc_id", "n_shingles", component.alias("component_id")]
+    if count_links:
+        groups, degrees = _connect_and_count(members, sets, distinct, similarity, block_weight)
+        sets = lookup(sets, degrees, "digest")
+        columns.append(F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("links")), F.lit(0)).alias("n_links"))
+    else:
+        groups = _connect(members, distinct, similarity, block_weight)
+    return lookup(sets, groups, {"leader": "node"}).select(columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -75,13 +88,46 @@ def _describe_sets(similarity: Similarity, texts: list[bytes]) -> tuple[list[int
     return list(map(len, sets)), [hashlib.sha256(one).digest() if len(one) else None for one in sets]
 
 
-def _connect(members: DataFrame, docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    """The `component` of each `node` that is similar to another member of one of its neighbourhoods."""
-    block_count = F.least(F.ceil(F.sum(F.col("size") + DOCUMENT_WEIGHT) / block_weight), F.count("*"))
+def _block_count(block_weight: int) -> Column:
+    return F.least(F.ceil(F.sum(F.col("size") + DOCUMENT_WEIGHT) / block_weight), F.count("*"))
+
+
+def _with_blocks(members: DataFrame, block_count: Column) -> DataFrame:
+    """The members that are not alone in their neighbourhood, with its number of `blocks`."""
     extents = members.groupBy("anchor").agg(F.count("*").alias("n"), block_count.alias("blocks"))
-    members, seen = checkpoint_measuring(
-        lookup(members, extents.filter(F.col("n") > 1).drop("n"), "anchor", "inner"), blocks=F.max("blocks")
+    return lookup(members, extents.filter(F.col("n") > 1).drop("n"), "anchor", "inner")
+
+
+def _connect_and_count(
+    members: DataFrame, sets: DataFrame, docs: DataFrame, similarity: Similarity, block_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `component` of each linked `node`, and the `links` of a document with each `digest`, from all pairs."""
+    kinds = checkpoint(
+        sets.filter(F.col("leader").isNotNull())
+        .groupBy("digest", "leader", F.col("n_shingles").alias("size"))
+        .agg(F.count_distinct("doc_id").alias("copies"))
+    )
+    members = lookup(members.select("anchor", "doc_id").distinct(), kinds, {"doc_id": "leader"}, "inner")
+    members = checkpoint(_with_blocks(members, _block_count(block_weight)))
+    texts = checkpoint(split_by_id(docs, members)[0])
+    so_far = Window.partitionBy("digest").orderBy("anchor")
+    tiles = (
+        members.withColumn("anchors_so_far", F.collect_list("anchor").over(so_far))
+        .withColumn("own", _block("blocks", 0))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"down": F.least("own", "other"), "across": F.greatest("own", "other")})
+        .select(*_TILE, "doc_id", "digest", "copies", "own", "anchors_so_far")
     )
+    found = checkpoint(_map_tiles(tiles, texts, similarity, _count_tile, "a long, b long, digest binary, links long"))
+    groups = connected_components(found.filter(F.col("a") != F.col("b")).select("a", "b")).drop("size")
+    links = found.select("digest", "links").union(kinds.select("digest", F.col("copies") - 1))
+    return groups, links.groupBy("digest").agg(F.sum("links").alias("links"))
+
+
+def _connect(members: DataFrame, docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """The `component` of each `node` that is similar to another member of one of its neighbourhoods."""
+    block_count = _block_count(block_weight)
+    members, seen = checkpoint_measuring(_with_blocks(members, block_count), blocks=F.max("blocks"))
     texts = checkpoint(split_by_id(docs, members)[0])
 
     # Each member lies in two blocks, chosen independently, which ties the blocks of a neighbourhood together.
@@ -120,29 +166,63 @@ def _block(blocks: str, seed: int) -> Column:
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect whatever is similar within each tile; the same ones if a task is run again."""
+    return _map_tiles(tiles, texts, similarity, _link_tile, "a long, b long")
+
+
+def _map_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity, report: Callable, schema: str) -> DataFrame:
+    """The rows that `report` makes of each tile's members, their sets, and the matrix of which are similar."""
     filled = lookup(tiles, texts, "doc_id", "inner").repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
-    return map_batches(filled, partial(_link_tiles, similarity), "a long, b long")
+    return map_batches(filled, partial(_report_tiles, similarity, report), schema)
 
 
-def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _report_tiles(
+    similarity: Similarity, report: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def members() -> Iterator[tuple]:
         for rows, texts in text_slices(batches):
-            tiles = zip(*(rows[name].to_pylist() for name in _TILE))
-            yield from zip(tiles, rows["doc_id"].to_pylist(), similarity.shingle_sets(texts))
+            columns = rows.to_pydict()
+            records = [dict(zip(columns, values)) for values in zip(*columns.values())]
+            yield from zip(map(itemgetter(*_TILE), records), records, similarity.shingle_sets(texts))
 
-    def links() -> Iterator[dict]:
+    def reports() -> Iterator[dict]:
         for _, tile in groupby(members(), itemgetter(0)):
-            _, ids, sets = zip(*tile)
+            _, records, sets = zip(*tile)
             sizes = np.array([len(one) for one in sets])
-            similar = np.array(np.nonzero(similarity.holds(_intersections(sets), sizes[:, None] + sizes)))
-            roots = lowest_connected(similar, len(ids)).tolist()
-            yield from ({"a": own, "b": ids[root]} for own, root in zip(ids, roots) if own != ids[root])
+            yield from report(records, sets, similarity.holds(_intersections(sets), sizes[:, None] + sizes))
 
-    found = links()
+    found = reports()
     while batch := list(islice(found, LINKS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(batch)
 
 
+def _to_roots(members: Sequence[dict], similar: np.ndarray) -> list[dict]:
+    """A link from each member of a tile to the first that it is connected with, which may be itself."""
+    roots = lowest_connected(np.array(np.nonzero(similar)), len(members)).tolist()
+    return [{"a": member["doc_id"], "b": members[root]["doc_id"]} for member, root in zip(members, roots)]
+
+
+def _link_tile(members: Sequence[dict], _: Sequence[np.ndarray], similar: np.ndarray) -> Iterator[dict]:
+    return (link for link in _to_roots(members, similar) if link["a"] != link["b"])
+
+
+def _count_tile(members: Sequence[dict], sets: Sequence[np.ndarray], similar: np.ndarray) -> Iterator[dict]:
+    """Each member's link to its root, and its number of `links` from the pairs that no other tile counts."""
+    # An id brings along all its rows; one of them stands for each set that the id leads.
+    standing = {
+        member["digest"]: place
+        for place, (member, shingles) in enumerate(zip(members, sets))
+        if hashlib.sha256(shingles).digest() == member["digest"]
+    }
+    copies = np.array([one["copies"] * (standing.get(one["digest"]) == place) for place, one in enumerate(members)])
+    diagonal = members[0]["down"] == members[0]["across"]
+    side = np.arange(len(members)) if diagonal else np.array([member["own"] for member in members])
+    first_meeting = _intersections([np.array(member["anchors_so_far"]) for member in members]) == 1
+    counts = ((similar & first_meeting & (side[:, None] != side)) @ copies) * (copies > 0)
+    for member, link, count in zip(members, _to_roots(members, similar), counts.tolist()):
+        if count or link["a"] != link["b"]:
+            yield link | {"digest": member["digest"], "links": count}
+
+
 def _intersections(sets: Sequence[np.ndarray]) -> np.ndarray:
     """How many shingles every two different sets share, as a product of incidence matrices."""
     shingles = np.concatenate(sets)

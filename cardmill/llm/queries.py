@@ -42,8 +42,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates: five-word shingles, and a similarity of 0.8 or more."""
-    return near_duplicate_groups(read_as_stored(spark, data_dir, "documents"))
+    """Each document's group and number of near duplicates: five-word shingles, and a similarity of 0.8 or more."""
+    return near_duplicate_groups(read_as_stored(spark, data_dir, "documents"), count_links=True)
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

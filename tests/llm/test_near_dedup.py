@@ -65,6 +65,19 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, similarity,
         assert_same_rows(found, by_comparing_all_pairs(samples, similarity.width, similarity.percent))
 
 
+def test_links_are_counted_once_across_blocks_neighbourhoods_and_copies(spark):
+    dice = random.Random(2)
+    samples = [edited(dice, prose(size, size), dice.randint(0, 3)) for size in [66, 130] * 50]
+    sets = [set(zip(*(text.split()[step:] for step in range(5)))) for text in samples]
+    links = [sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 for own in sets]
+    expected = [(*row, count) for row, count in zip(by_comparing_all_pairs(samples), links)]
+    rows = [*enumerate(samples), (9004, f"{prose(1, 59)} x"), (9005, prose(1, 60)), *odd_rows(prose(1, 60))]
+    expected += [*((n, 0, n, 0) for n in (9001, 9002, 9003)), *[(9004, 56, 9004, 2)] * 3, (9005, 56, 9004, 2)]
+    found = near_duplicate_groups(documents(spark, rows), block_weight=8_000, count_links=True)
+    assert_same_rows(found, [*expected, (None, 56, None, 0)])
+    assert near_duplicate_groups(documents(spark, []), count_links=True).collect() == []
+
+
 def test_boundaries_odd_rows_and_long_texts(spark):
     long = prose(1, 300_000)
     rows = [(1, "a b c d e f g h i"), (2, "A b\tc d e f g h"), (3, "k l m n o p q r"), (4, "k l m n o p q")]
