@@ -15,7 +15,9 @@ def test_task_functions_bring_all_their_code_along(tmp_path):
         language.LanguageFilters,
         licenses._Matcher,
         lm_scoring._train_shard,
-        near_dedup._link_tiles,
+        near_dedup._report_tiles,
+        near_dedup._link_tile,
+        near_dedup._count_tile,
         partenum._deal_signatures,
         token_counts._encode_chunks,
         unigram._CommonWords,

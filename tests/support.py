@@ -64,7 +64,7 @@ def started_queries(request, spark, data_dir):
 def run_sql(data_dir, sql):
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, "documents"):
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
