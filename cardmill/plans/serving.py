@@ -18,7 +18,7 @@ from cardmill.operators.constraints import ForeignKey
 from cardmill.policy import COMPLETED, FAILED, Policy
 from cardmill.quality.keys import WAREHOUSE_KEYS, WAREHOUSE_ROW_RULES
 from cardmill.sinks.jdbc import Database, foreign_key_declaration, sql_text
-from cardmill.sinks.tables import ReplacedTable
+from cardmill.sinks.tables import COMPACT, ReplacedTable
 from cardmill.sources.tables import as_staging
 from cardmill.workspace import checkpoint, for_each
 
@@ -87,7 +87,7 @@ class Namespace(Host):
     def stage(self, extracts: Mapping[str, DataFrame]) -> None:
         def store(extract: str) -> None:
             table = ReplacedTable(self.spark, f"{self.destination}/staging", extract)
-            table.replace(extracts[extract])
+            table.replace(extracts[extract], COMPACT)
             self._define(f"stg_{extract}", f"SELECT * FROM parquet.{quoted(table.commits.latest())}")
 
         for_each(self.spark, extracts, store)
