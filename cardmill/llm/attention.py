@@ -14,8 +14,12 @@ import numpy as np
 STRIDE, OVERLAP = 16, 8
 WINDOW = STRIDE + OVERLAP
 EMBEDDINGS, WIDTH, HIDDEN, CLASSES = 4096, 16, 32, 33
+# A batch is worked through this many windows at a time, whose activations fit into a processor's own cache.
+TILE = 49
 
-_DISTANCES = np.arange(OVERLAP, WINDOW)[:, None] - np.arange(WINDOW)
+_COLUMNS = TILE * STRIDE
+_CACHE_LINE = 64
+_DISTANCES = np.arange(OVERLAP, WINDOW) - np.arange(WINDOW)[:, None]
 _VISIBLE = _DISTANCES >= 0
 # Attention scores are clipped to this size, which keeps their exponentials within single precision.
 _LARGEST_SCORE = 30
@@ -45,18 +49,6 @@ class Batch(NamedTuple):
     counted: np.ndarray
 
 
-class _Activations(NamedTuple):
-    """`features` has a row per prediction: its own embedding, and then what it has gathered by attention."""
-
-    embedded: np.ndarray
-    keys: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    features: np.ndarray
-    hidden: np.ndarray
-    odds: np.ndarray
-
-
 def initial_weights(class_shares: np.ndarray) -> np.ndarray:
     """An untrained network, which predicts the classes in the given shares whatever it reads."""
     weights = np.random.default_rng(0).normal(0, WIDTH**-0.5, _ENDS[-1]).astype(np.float32)
@@ -69,85 +61,161 @@ def initial_weights(class_shares: np.ndarray) -> np.ndarray:
 
 def log10_probabilities(weights: np.ndarray, batch: Batch) -> np.ndarray:
     """The log10 probability of each target class, given the inputs up to its place."""
-    odds = _forward(_layers(weights), batch.inputs).odds
-    chosen = odds.take(_target_cells(batch)) / odds.sum(axis=0)
+    network = _Network(weights.dtype)
+    network.load(weights)
+    tiles = zip(_tiles(batch.inputs), _target_cells(batch))
+    chosen = np.concatenate([network.probabilities(inputs, cells) for inputs, cells in tiles])[: batch.targets.size]
     return np.log10(np.maximum(chosen, np.finfo(np.float32).tiny)).reshape(batch.targets.shape)
 
 
 def gradient(weights: np.ndarray, batch: Batch) -> np.ndarray:
     """The gradient of the mean cross-entropy of the counted targets, by backpropagation."""
-    layers, flat = _layers(weights), np.zeros_like(weights)
-    seen, slopes = _forward(layers, batch.inputs), _layers(flat)
-    share = batch.counted.ravel().astype(weights.dtype) / max(int(batch.counted.sum()), 1)
-
-    d_logits = np.multiply(seen.odds, share / seen.odds.sum(axis=0), out=seen.odds)
-    d_logits.ravel()[_target_cells(batch)] -= share
-    slopes.output[:], slopes.output_bias[:, 0] = d_logits @ seen.hidden.T, d_logits @ np.ones_like(share)
-    active = seen.hidden > 0
-    d_hidden = np.matmul(layers.output.T, d_logits, out=seen.hidden)
-    d_hidden *= active
-    slopes.feed_forward[:] = d_hidden @ seen.features
-
-    d_own = d_hidden.T @ layers.feed_forward[:, :WIDTH]
-    d_context = (d_hidden.T @ layers.feed_forward[:, WIDTH:]).reshape(-1, STRIDE, WIDTH)
-    d_scores = d_context @ seen.keys
-    d_scores -= np.einsum("bsw,bsw->bs", d_scores, seen.attention)[..., None]
-    d_scores *= seen.attention
-    slopes.distance_bias[:] = np.bincount(_DISTANCES[_VISIBLE], d_scores.sum(axis=0)[_VISIBLE])
-    d_queries = (d_scores @ seen.embedded).reshape(-1, WIDTH)
-    slopes.query[:] = seen.features[:, :WIDTH].T @ d_queries
-
-    d_embedded = np.matmul(seen.attention.mT, d_context, out=seen.embedded)
-    d_embedded += d_scores.mT @ seen.queries
-    d_own += d_queries @ np.ascontiguousarray(layers.query.T)
-    d_embedded[:, OVERLAP:] += d_own.reshape(d_context.shape)
-    # Adding pairs of values as complex numbers halves the number of scattered additions.
-    pairs, half = np.result_type(weights, np.complex64), WIDTH // 2
-    cells = np.arange(EMBEDDINGS * half).reshape(-1, half).take(batch.inputs, axis=0).ravel()
-    np.add.at(slopes.embedding.ravel().view(pairs), cells, d_embedded.ravel().view(pairs))
-    return flat
+    return _Network(weights.dtype).gradient(weights, batch)
 
 
 def train(weights: np.ndarray, batches: Iterable[Batch], steps: int, learning_rate: float) -> np.ndarray:
     """The weights after a step of Adam on each of `steps` batches, at a rate that falls evenly towards zero."""
+    network = _Network(weights.dtype)
+    # Both moments are kept as decaying sums; the factors that make them averages go into the rate.
     weights, momentum, variance = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
     for step, batch in enumerate(batches, 1):
-        # The offset keeps the averages of unused embeddings from decaying into slow subnormal numbers.
-        slope = gradient(weights, batch) + 1e-15
-        momentum += (1 - _MOMENTUM) * (slope - momentum)
-        variance += (1 - _VARIANCE_DECAY) * (slope * slope - variance)
-        rate = learning_rate * (1 - (step - 1) / steps) * (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM**step)
-        weights -= rate * momentum / (np.sqrt(variance) + 1e-7)
+        slope = network.gradient(weights, batch)
+        # The offset keeps the sums of unused embeddings from decaying into slow subnormal numbers.
+        slope += 1e-15
+        momentum *= _MOMENTUM
+        momentum += slope
+        variance *= _VARIANCE_DECAY
+        variance += np.square(slope, out=slope)
+        scale = ((1 - _VARIANCE_DECAY**step) / (1 - _VARIANCE_DECAY)) ** 0.5
+        change = np.sqrt(variance, out=slope)
+        change += 1e-7 / (1 - _VARIANCE_DECAY) ** 0.5
+        np.divide(momentum, change, out=change)
+        change *= learning_rate * (1 - (step - 1) / steps) * scale * (1 - _MOMENTUM) / (1 - _MOMENTUM**step)
+        weights -= change
     return weights
 
 
+class _Network:
+    """Runs tile after tile through one set of arrays.
+
+    Activations have a column per prediction, so that sums and factors run along long rows. `features` are a
+    prediction's own embedding and then what it has gathered by attention. A last row of ones under the hidden units
+    adds the output bias.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        def columns(*heights: int) -> list[np.ndarray]:
+            return [_aligned((height, _COLUMNS), dtype) for height in heights]
+
+        self.embedded = _aligned((TILE, WINDOW, WIDTH), dtype)
+        self.rows = _aligned((_COLUMNS, WIDTH), dtype)
+        self.queries, self.attention, self.features = columns(WIDTH, WINDOW, 2 * WIDTH)
+        self.hidden_and_one, self.odds = columns(HIDDEN + 1, CLASSES)
+        self.d_context, self.d_scores = columns(WIDTH, WINDOW)
+        self.hidden_and_one[HIDDEN] = 1
+        self.hidden, self.own, self.context = self.hidden_and_one[:HIDDEN], self.features[:WIDTH], self.features[WIDTH:]
+        # NumPy takes a minimum or maximum several times faster against a row than against a single number.
+        self.zero, self.lowest, self.highest = (np.full(_COLUMNS, sign * _LARGEST_SCORE, dtype) for sign in (0, -1, 1))
+        self.ones, self.own_places = np.ones(_COLUMNS, dtype), np.eye(WINDOW, STRIDE, -OVERLAP, dtype)
+
+    def load(self, weights: np.ndarray) -> None:
+        self.layers = _layers(weights)
+        self.nearness = np.tile(np.exp(self.layers.distance_bias)[_DISTANCES] * _VISIBLE, TILE)
+        self.output = np.hstack([self.layers.output, self.layers.output_bias])
+
+    def probabilities(self, inputs: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        totals = self._forward(inputs)
+        return self.odds.take(cells) / totals
+
+    def gradient(self, weights: np.ndarray, batch: Batch) -> np.ndarray:
+        self.load(weights)
+        flat, inputs = np.zeros_like(weights), _tiles(batch.inputs)
+        slopes, d_embedded = _layers(flat), _aligned((*inputs.shape, WIDTH), weights.dtype)
+        shares = _tiles(batch.counted).reshape(-1, _COLUMNS).astype(weights.dtype) / max(int(batch.counted.sum()), 1)
+        for tile, cells, share, out in zip(inputs, _target_cells(batch), shares, d_embedded):
+            self.odds *= share / self._forward(tile)
+            self.odds.ravel()[cells] -= share
+            self._backward(self.odds, slopes, out)
+        # Adding pairs of values as complex numbers halves the number of scattered additions.
+        pairs = np.result_type(weights, np.complex64)
+        for sums, values in zip(slopes.embedding.view(pairs).T, d_embedded.reshape(-1, WIDTH).view(pairs).T):
+            np.add.at(sums, inputs.ravel(), values)
+        return flat
+
+    def _forward(self, inputs: np.ndarray) -> np.ndarray:
+        """Fill the activations for a tile, and return the sum of each prediction's odds."""
+        layers, attention, logits = self.layers, self.attention, self.odds
+        embedded = layers.embedding.take(inputs, axis=0, out=self.embedded, mode="clip")
+        # A product transposes faster than a copy does.
+        np.matmul(embedded.mT, self.own_places, out=_by_window(self.own))
+        np.matmul(layers.query.T, self.own, out=self.queries)
+        np.matmul(embedded, _by_window(self.queries), out=_by_window(attention))
+        np.minimum(attention, self.highest, out=attention)
+        np.exp(np.maximum(attention, self.lowest, out=attention), out=attention)
+        attention *= self.nearness
+        attention *= 1 / (self.ones[:WINDOW] @ attention)
+        np.matmul(embedded.mT, _by_window(attention), out=_by_window(self.context))
+
+        np.maximum(np.matmul(layers.feed_forward, self.features, out=self.hidden), self.zero, out=self.hidden)
+        np.matmul(self.output, self.hidden_and_one, out=logits)
+        logits -= logits.max(axis=0)
+        return self.ones[:CLASSES] @ np.exp(logits, out=logits)
+
+    def _backward(self, d_logits: np.ndarray, slopes: Layers, d_embedded: np.ndarray) -> None:
+        """Add the last tile's part to the dense layers' `slopes`, and fill in those of its embedded inputs."""
+        layers, embedded, d_scores = self.layers, self.embedded, self.d_scores
+        of_own, of_context = layers.feed_forward[:, :WIDTH], layers.feed_forward[:, WIDTH:]
+        d_output = d_logits @ self.hidden_and_one.T
+        slopes.output[:] += d_output[:, :HIDDEN]
+        slopes.output_bias[:] += d_output[:, HIDDEN:]
+        active = self.hidden > 0
+        d_hidden = np.matmul(layers.output.T, d_logits, out=self.hidden)
+        d_hidden *= active
+        slopes.feed_forward[:] += d_hidden @ self.features.T
+
+        d_context = np.matmul(of_context.T, d_hidden, out=self.d_context)
+        np.matmul(embedded, _by_window(d_context), out=_by_window(d_scores))
+        d_scores -= self.ones[:WIDTH] @ np.multiply(d_context, self.context, out=d_context)
+        d_scores *= self.attention
+        by_place = self.ones[:TILE] @ d_scores.reshape(WINDOW, TILE, STRIDE)
+        slopes.distance_bias[:] += np.bincount(_DISTANCES[_VISIBLE], by_place[_VISIBLE])
+        d_queries = self.queries
+        np.matmul(embedded.mT, _by_window(d_scores), out=_by_window(d_queries))
+        slopes.query[:] += self.own @ d_queries.T
+
+        np.matmul(_by_window(self.attention), self._as_rows(d_hidden, of_context), out=d_embedded)
+        d_embedded += np.matmul(_by_window(d_scores), self._as_rows(self.own, layers.query), out=embedded)
+        d_own = (d_hidden.T @ of_own).reshape(TILE, STRIDE, WIDTH)
+        d_own += self._as_rows(d_queries, np.ascontiguousarray(layers.query.T))
+        d_embedded[:, OVERLAP:] += d_own
+
+    def _as_rows(self, columns: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """Each column times `matrix`, as a row of its window, since small products want a contiguous right side."""
+        return np.matmul(columns.T, matrix, out=self.rows).reshape(TILE, STRIDE, WIDTH)
+
+
 def _layers(flat: np.ndarray) -> Layers:
     return Layers(*(flat[end - prod(shape) : end].reshape(shape) for shape, end in zip(_SHAPES, _ENDS)))
 
 
-def _forward(layers: Layers, inputs: np.ndarray) -> _Activations:
-    """All windows at once. The last two layers have a column per prediction, so their sums run along long rows."""
-    embedded = layers.embedding.take(inputs, axis=0)
-    features = np.empty((len(inputs), STRIDE, 2 * WIDTH), embedded.dtype)
-    features[..., :WIDTH] = embedded[:, OVERLAP:]
-    by_prediction = features.reshape(-1, 2 * WIDTH)
-    queries = (by_prediction[:, :WIDTH] @ layers.query).reshape(-1, STRIDE, WIDTH)
-    # Small products are much faster with a contiguous right side than with a transposed view.
-    keys = np.ascontiguousarray(embedded.mT)
-    attention = queries @ keys
-    np.exp(np.clip(attention, -_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
-    attention *= np.exp(layers.distance_bias)[_DISTANCES] * _VISIBLE
-    attention /= (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)).reshape(-1, STRIDE, 1)
-    np.matmul(attention, embedded, out=features[..., WIDTH:])
-
-    hidden = layers.feed_forward @ by_prediction.T
-    np.clip(hidden, 0, np.inf, out=hidden)
-    logits = layers.output @ hidden
-    logits += layers.output_bias
-    logits -= logits.max(axis=0)
-    return _Activations(embedded, keys, queries, attention, by_prediction, hidden, np.exp(logits, out=logits))
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An unfilled array that starts on a cache line."""
+    size = prod(shape) * dtype.itemsize
+    memory = np.empty(size + _CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
+
+
+def _by_window(columns: np.ndarray) -> np.ndarray:
+    """A view of a tile's activations as one small matrix per window."""
+    return columns.reshape(-1, TILE, STRIDE).swapaxes(0, 1)
+
+
+def _tiles(windows: np.ndarray) -> np.ndarray:
+    """Windows in whole tiles, the last filled up with zeros."""
+    filling = np.zeros((-len(windows) % TILE, windows.shape[1]), windows.dtype)
+    return np.concatenate([windows, filling]).reshape(-1, TILE, windows.shape[1])
 
 
 def _target_cells(batch: Batch) -> np.ndarray:
-    """Where each target is in a flattened array with a row per class and a column per prediction."""
-    return batch.targets.ravel() * batch.targets.size + np.arange(batch.targets.size)
+    """For each tile, where its targets are in a flattened array with a row per class and a column per prediction."""
+    return _tiles(batch.targets).reshape(-1, _COLUMNS) * _COLUMNS + np.arange(_COLUMNS)

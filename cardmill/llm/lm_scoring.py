@@ -30,6 +30,7 @@ from cardmill.workspace import checkpoint, temporary_table
 
 TOKENS_PER_SHARD = 2_000_000
 WINDOWS_PER_BATCH = 192
+WINDOWS_SCORED_AT_ONCE = 64 * attention.TILE
 PILOT_STEPS, PILOT_RATE, EPOCH_RATE = 300, 0.02, 0.005
 # What is added to the count of every subword, so that an unseen one is improbable but possible.
 SUBWORD_SMOOTHING = 0.01
@@ -66,8 +67,8 @@ class SubwordModel:
         """The log10 probability of each text of packed ids, its end included."""
         windows, counts = self.windows(texts)
         totals = np.empty(len(windows))
-        for first in range(0, len(windows), WINDOWS_PER_BATCH):
-            ids = windows[first : first + WINDOWS_PER_BATCH]
+        for first in range(0, len(windows), WINDOWS_SCORED_AT_ONCE):
+            ids = windows[first : first + WINDOWS_SCORED_AT_ONCE]
             batch = self.batch(ids)
             scores = attention.log10_probabilities(self.weights, batch) + self.log_shares.take(ids[:, -STRIDE:])
             totals[first : first + len(ids)] = (scores * batch.counted).sum(axis=1)

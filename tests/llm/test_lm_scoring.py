@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from base64 import b64decode
 from collections import Counter
@@ -73,6 +74,24 @@ def test_backpropagation_agrees_with_finite_differences(model):
         assert slopes[place] == pytest.approx(measured, abs=1e-6)
 
 
+def test_the_gradient_of_many_windows_is_the_mean_of_their_own(model):
+    windows = model.windows([subwords(2000).tobytes(), b"", subwords(7).tobytes()])[0]
+    alone = [model.batch(window[None]) for window in windows]
+    slopes, counted = [attention.gradient(model.weights, one) for one in alone], [one.counted.sum() for one in alone]
+    together = attention.gradient(model.weights, model.batch(windows))
+    np.testing.assert_allclose(together, np.average(slopes, axis=0, weights=counted), atol=1e-12)
+
+
+def test_the_activations_of_a_batch_fit_into_a_processors_cache(model):
+    weights, batch = model.weights.astype(np.float32), model.batch(model.windows([subwords(3000).tobytes()])[0])
+    tracemalloc.start()
+    try:
+        attention.log10_probabilities(weights, batch)
+        assert tracemalloc.get_traced_memory()[1] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_prediction_sees_earlier_places_and_no_later_one(model):
     batch = attention.Batch(np.arange(WINDOW)[None], np.zeros((1, STRIDE), int), np.ones((1, STRIDE), bool))
     altered = batch._replace(inputs=np.where(batch.inputs == OVERLAP + 5, 99, batch.inputs))
