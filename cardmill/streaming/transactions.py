@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil, gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from cardmill.analytics.views import daily_transaction_summary, fraudulent_transactions
 from cardmill.cleaning import rules
 from cardmill.cleaning.warehouse import TRANSACTIONS, flag_reason, has_status
+from cardmill.operators.partitions import spread
 from cardmill.policy import COMPLETED, DEFAULT_POLICY, MONEY_TOLERANCE, Policy
 from cardmill.sinks.tables import BATCH, AppendTable, UpsertTable, on_days_of
 from cardmill.sources.tables import position_of
 from cardmill.streaming.state import FirstArrivals
-from cardmill.workspace import checkpoint
+from cardmill.workspace import checkpoint, checkpoint_measuring
 
 
 def accumulate(table: UpsertTable, increments: DataFrame, batch: int) -> None:
@@ -27,6 +29,35 @@ def accumulate(table: UpsertTable, increments: DataFrame, batch: int) -> None:
     table.upsert(increments, batch)
 
 
+def window_totals(payments: DataFrame, window: timedelta, slide: timedelta) -> DataFrame:
+    """The `transaction_count` and `total_amount` of each `card_id` per sliding window, by `day` and `window_start`.
+
+    Payments are first summed in panes, spans so short that no window cuts one. The calendar bounds a card's panes,
+    however busy it is, so they can share a task, and only there are they copied into their windows.
+    """
+    tick, overlap = timedelta.resolution, ceil(window / slide)
+
+    def rounded_down(time: str, span: timedelta) -> Column:
+        return F.window(time, f"{span.total_seconds():f} seconds")["start"]
+
+    pane = rounded_down("TransactionTimestamp", tick * gcd(window // tick, slide // tick))
+    panes, seen = checkpoint_measuring(
+        payments.select(F.col("FromCardID").alias("card_id"), pane.alias("pane"), "TransactionAmount")
+        .groupBy("card_id", "pane")
+        .agg(F.count("*").alias("payments"), F.sum("TransactionAmount").alias("amount")),
+        rows=F.count("*"),
+    )
+    start, offsets = F.col("window_start"), F.sequence(F.lit(0), F.lit(overlap - 1))
+    return (
+        spread(panes.withColumn("last_start", rounded_down("pane", slide)), ["card_id"], seen["rows"] * overlap)
+        .withColumn("slides_back", F.explode(offsets))
+        .withColumn("window_start", F.col("last_start") - F.col("slides_back") * F.lit(slide))
+        .filter(F.col("pane") < start + F.lit(window))
+        .groupBy(start.cast("date").alias("day"), "card_id", "window_start")
+        .agg(F.sum("payments").alias("transaction_count"), F.sum("amount").alias("total_amount"))
+    )
+
+
 class NewTransactions(FirstArrivals):
     """A stream job over the rows that the warehouse's Transactions table keeps, each as it arrives."""
 
@@ -113,25 +144,21 @@ class SplitPayments(NewTransactions):
         window: timedelta = timedelta(hours=1),
         slide: timedelta = timedelta(minutes=15),
     ):
+        if not timedelta(0) < slide <= window:
+            raise ValueError("The slide must be positive and no longer than the window.")
         amount = F.col("TransactionAmount")
         modest = (amount > 0) & (amount <= policy.amount_threshold)
         counts = has_status(COMPLETED) & F.col("FromCardID").isNotNull() & modest
         columns = ["FromCardID", "TransactionAmount", "TransactionTimestamp"]
         super().__init__(staged, columns, destination, counts)
         self.policy = policy
-        self.durations = [f"{span.total_seconds()} seconds" for span in (window, slide)]
+        self.window, self.slide = window, slide
         keys = ["card_id", "window_start"]
         self.windows = UpsertTable(self.spark, destination, "payment_windows", ["day", *keys], sort_by="day")
         self.alerts = UpsertTable(self.spark, destination, self.name, keys)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        start = F.col("window.start")
-        increments = (
-            rows.withColumn("window", F.window("TransactionTimestamp", *self.durations))
-            .groupBy(start.cast("date").alias("day"), F.col("FromCardID").alias("card_id"), start.alias("window_start"))
-            .agg(F.count("*").alias("transaction_count"), F.sum("TransactionAmount").alias("total_amount"))
-        )
-        accumulate(self.windows, increments, batch)
+        accumulate(self.windows, window_totals(rows, self.window, self.slide), batch)
         # Totals only rise, so an alert is updated but never withdrawn.
         over = F.col("total_amount") - self.policy.amount_threshold > MONEY_TOLERANCE
         self.alerts.upsert(self.windows.written_after(batch - 1).filter(over).drop("day", BATCH), batch)
